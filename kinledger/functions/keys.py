@@ -27,6 +27,12 @@ def all_present(fields: Iterable[str]) -> Column:
     return reduce(and_, [F.col(field).isNotNull() for field in fields])
 
 
+def least_row(columns: Sequence[str]) -> Column:
+    """An aggregate: the struct of the row that is least in ``columns``, with nulls last."""
+    nulls_last = ", ".join(f"isnull({name}) AS no_{name}, {name}" for name in columns)
+    return F.expr(f"min(struct({nulls_last}))")
+
+
 def key_values(fields: Sequence[str]) -> list[Column]:
     """A rule's fields as ``value1`` to ``value4``, with empty text in the unused positions."""
     padding = [F.lit("")] * (len(VALUE_COLUMNS) - len(fields))

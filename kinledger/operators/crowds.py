@@ -21,6 +21,8 @@ from kinledger.sources.tables import empty_frame
 
 # A key with more entities than this puts its records into a crowd.
 CROWDED_KEY_ENTITIES = 256
+# Pairing a record's entities costs the square of their number, so there crowds pay off sooner.
+CROWDED_FOR_PAIRING = 24
 
 
 @dataclass(frozen=True)
@@ -119,14 +121,11 @@ class FactoredMatches:
 
 
 def factor_matches(
-    records: DataFrame,
-    master: DataFrame,
-    rules: Rules = STANDARD_RULES,
-    crowded_above: int | None = None,
+    records: DataFrame, master: DataFrame, rules: Rules = STANDARD_RULES, for_pairing: bool = False
 ) -> FactoredMatches:
     """Match distinct, cleansed ``records`` to the master and keep the result factored."""
     keys, stored = rule_keys(records, rules, RECORD_KEY), entity_keys(master, rules)
-    threshold = crowded_above or CROWDED_KEY_ENTITIES
+    threshold = CROWDED_FOR_PAIRING if for_pairing else CROWDED_KEY_ENTITIES
     crowded = find_hot_keys(KEY, (stored, ["entityid"]), threshold=threshold)
     if crowded is None:
         return _without_crowds(fired_rules(rule_hits(keys, stored)))

@@ -20,6 +20,9 @@ from kinledger.sources.scratch import materialize
 MAX_EDITS = 2
 BLOCKS: Rules = {"postcode": ["postcode"], "birth": ["dob", "city"]}
 
+# A block with more stored names than this is matched by signatures.
+LARGE_BLOCK = 512
+
 # Stored names up to this length are signed by deletions, whose number is quadratic in it.
 # Longer ones are signed by their pieces, which are then long enough to be selective.
 SHORT_NAME = 32
@@ -30,7 +33,7 @@ def match_close_names(feed: DataFrame, master: DataFrame) -> DataFrame:
     incoming = _names_in_blocks(feed, RECORD_KEY, "name")
     stored = _names_in_blocks(master, ["entityid"], "stored_name").distinct()
     stored_id = ["entityid", "stored_name"]
-    large = find_hot_keys(KEY, (stored, stored_id))
+    large = find_hot_keys(KEY, (stored, stored_id), threshold=LARGE_BLOCK)
     if large is None:
         close = _keep_close(pair_join(incoming, stored, KEY, RECORD_KEY, stored_id))
     else:
@@ -59,7 +62,7 @@ def _keep_close(pairs: DataFrame) -> DataFrame:
 def _match_by_signature(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     incoming, stored = materialize(incoming), materialize(stored)
     probes = _signed(incoming, "name", _probe_signatures(F.col("name")))
-    targets = _signed(stored, "stored_name", _stored_signatures(F.col("stored_name")))
+    targets = materialize(_signed(stored, "stored_name", _stored_signatures(F.col("stored_name"))))
     met = pair_join(probes, targets, [*KEY, "signature"], ["name"], ["stored_name"])
     close_names = materialize(_keep_close(met).drop("signature").distinct())
     close_entities = materialize(

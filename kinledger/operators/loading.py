@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_date_now
 from kinledger.functions.dial_plans import DialPlans
-from kinledger.operators.cleansing import clean_records
+from kinledger.operators.cleansing import cleanse, distinct_records
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.master_rows import (
     as_base_rows,
@@ -34,6 +34,8 @@ from kinledger.operators.succession import Succession
 from kinledger.rules import STANDARD_RULES, Rules
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize, scratch_scope
+from kinledger.sources.sizes import fits_one_task
+from kinledger.sources.tables import empty_frame
 from kinledger.sources.warehouse import TAKEN_OVER, Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,8 +83,8 @@ class MasterLoader:
             log.info("No new batch has arrived")
             return None
         load_no = max(ledger.next_part(), TAKEN_OVER + 1)
-        records = with_ordinal(clean_records(waiting, self.plans), RECORD_KEY)
-        self.warehouse.staging.append(records, load_no)
+        records = with_ordinal(distinct_records(waiting), RECORD_KEY)
+        self.warehouse.staging.append(cleanse(records, self.plans), load_no)
         return load_no
 
     def append_to_master(self, load_no: int) -> None:
@@ -106,21 +108,18 @@ class MasterLoader:
         """A record's ``node`` number doubles as the id of the entity that it may found."""
         load_date = self.clock()
         founders = records.withColumn("entityid", F.col("node"))
-        if not self.batch_by_batch and stored.isEmpty():
-            return as_base_rows(founders, load_date)
-
-        matches = materialize(self._match_stored(records, stored))
-        if self.only_unmatched_found:
-            founders = founders.join(matches.select("node").distinct(), "node", "left_anti")
+        matches = self._match_stored(records, stored)
         matched_rows = filter_by_keys(stored, matches.select("entityid"), ["userid", "load_date"])
         origins = stored_founding_values(matched_rows)
+        if self.only_unmatched_found:
+            founders = founders.join(matches.select("node").distinct(), "node", "left_anti")
 
-        if self.batch_by_batch:
-            succession = Succession(records, self.rules)
+        succession = Succession.among(records, self.rules) if self.batch_by_batch else None
+        if succession is not None:
             if self.only_unmatched_found:
                 founders = founders.join(succession.successors(), "node", "left_anti")
-            placed = matches.union(founders.select(matches.columns))
-            matches = succession.hand_down(placed).where("node != entityid")
+            inherited = succession.inherited(matches.union(founders.select(matches.columns)))
+            matches = materialize(matches.union(inherited).distinct())
             origins = origins.union(as_base_rows(founders, load_date).select(origins.columns))
 
         versions = lookup(matches, records, ["node"], ["entityid"])
@@ -133,12 +132,16 @@ class MasterLoader:
         """``node, entityid`` for each record and stored entity that it matches.
 
         A regular load is tiny beside the master. Its keys are then broadcast to sift the
-        master during the scan, so that only stored keys that will match are shuffled.
+        master during a single scan, so that only stored keys that will match are shuffled.
         """
+        if stored.isEmpty():
+            return empty_frame(stored.sparkSession, "node bigint, entityid bigint")
         keys = rule_keys(records, self.rules, ["node"])
         stored_keys = rule_keys(stored, self.rules, ["entityid"])
-        if records.count() * len(self.rules) <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(keys.select(F.xxhash64(*KEY).alias("wanted")))
-            stored_keys = stored_keys.join(wanted, F.xxhash64(*KEY) == F.col("wanted"), "left_semi")
-        hits = rule_hits(keys, stored_keys.distinct(), ["node"])
-        return hits.select("node", "entityid").distinct()
+        if fits_one_task(stored) or records.count() * len(self.rules) > MAX_BROADCAST_KEYS:
+            stored_keys = stored_keys.distinct()
+        else:
+            wanted = F.broadcast(keys.select("key_hash"))
+            stored_keys = materialize(stored_keys.join(wanted, "key_hash", "left_semi").distinct())
+        hits = rule_hits(keys, stored_keys, ["node"])
+        return materialize(hits.select("node", "entityid").distinct())

@@ -7,7 +7,7 @@ carries a later record that matched the entity, and repeats those founding colum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.functions.keys import all_present
+from kinledger.functions.keys import all_present, least_row
 from kinledger.schema import (
     BASE_ROW,
     COMPOSITE_COLUMNS,
@@ -46,10 +46,9 @@ def stored_founding_values(master: DataFrame) -> DataFrame:
     In a sound master all rows of an entity agree. Where they do not, the base row wins and
     then the least values, with nulls last, so that the choice never depends on row order.
     """
-    nulls_last = ", ".join(f"isnull({name}) AS no_{name}, {name}" for name in FOUNDING_COLUMNS)
-    chosen = F.expr(f"min(struct(relatedid, {nulls_last}, entity_ref)) AS chosen")
-    columns = [f"chosen.{name}" for name in [*FOUNDING_COLUMNS, "entity_ref"]]
-    return master.groupBy("entityid").agg(chosen).select("entityid", *columns)
+    columns = [*FOUNDING_COLUMNS, "entity_ref"]
+    chosen = master.groupBy("entityid").agg(least_row(["relatedid", *columns]).alias("chosen"))
+    return chosen.selectExpr("entityid", *[f"chosen.{name}" for name in columns])
 
 
 def as_base_rows(records: DataFrame, load_date: str) -> DataFrame:

@@ -17,7 +17,9 @@ from kinledger.operators.skew import lookup, pair_join
 from kinledger.rules import STANDARD_RULES, Rules, fields_of
 from kinledger.schema import RECORD_KEY
 
-KEY = ["rule_no", "key"]
+# Keys compare by their whole text. The hash comes first only to speed up sorting, where Spark
+# orders rows by a prefix of the first column and reads the rest just to break ties.
+KEY = ["key_hash", "rule_no", "key"]
 
 
 def records_for(feed: DataFrame, plans: DialPlans, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -31,9 +33,10 @@ def rule_name(rules: Rules) -> Column:
 
 
 def rule_keys(rows: DataFrame, rules: Rules, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns with ``rule_no`` and ``key``, once per rule that a row can fire."""
+    """The ``keep`` columns with those of ``KEY``, once per rule that a row can fire."""
     keys = F.array(*[match_key(fields) for fields in rules.values()]).cast("array<string>")
-    return rows.select(*keep, F.posexplode(keys).alias(*KEY)).where(F.col("key").isNotNull())
+    unfolded = rows.select(*keep, F.posexplode(keys).alias("rule_no", "key"))
+    return unfolded.where("key IS NOT NULL").withColumn("key_hash", F.hash("rule_no", "key"))
 
 
 def rule_values(rows: DataFrame, rules: Rules, keep: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kinledger.operators.skew import find_hot_keys
+from kinledger.operators.skew import oversized_keys
 
 _SLICE = "_slice"
 _LANE = "_lane"
@@ -93,7 +93,7 @@ def in_ordered_groups(
     work: Callable[[DataFrame, Ordering], DataFrame],
 ) -> DataFrame:
     """Run ``work`` on all groups: ordinary ones by plain windows, hot ones in slices."""
-    hot = find_hot_keys(group, (rows, [*group, *order]))
+    hot = oversized_keys(rows, group, [*group, *order])
     if hot is None:
         return work(rows, Ordering(group, order))
     ordinary = work(hot.without(rows), Ordering(group, order))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_time
-from kinledger.functions.delimited import feed_columns, split_fields, typed_field
+from kinledger.functions.delimited import split_fields, typed_field
+from kinledger.functions.keys import least_row
 from kinledger.functions.text import has_text
 from kinledger.operators.increments import not_yet_stored
-from kinledger.schema import FEED_COLUMNS, RECORD_KEY
+from kinledger.schema import FEED_COLUMNS, RECORD_KEY, USER_FIELDS
+from kinledger.sources.landing import parsed_lines
 from kinledger.sources.scratch import materialize
 
 LINE_KEY = ["file_name", "line_no"]
@@ -71,14 +73,14 @@ def screen_lines(lines: DataFrame, accepted_before: DataFrame | None = None) ->
     accepted = checked.join(winners, LINE_KEY, "left_semi")
     rejected = checked.join(winners, LINE_KEY, "left_anti")
     return Screened(
-        accepted.select(split_fields(F.col("line")).alias("f")).select(feed_columns(F.col("f"))),
+        parsed_lines(accepted),
         rejected.select(*LINE_KEY, "line", F.coalesce("fault", F.lit("duplicate")).alias("reason")),
     )
 
 
 def screen_rows(rows: DataFrame) -> Screened:
-    """Keep the least of the feed rows with one batch and id, and none that lacks either."""
+    """Keep the least row, nulls last, of those with one batch and id, and none that lacks one."""
     keyed = rows.dropna(subset=RECORD_KEY).groupBy(RECORD_KEY)
-    least = keyed.agg(F.min(F.struct(*FEED_COLUMNS)).alias("least"))
-    accepted = materialize(least.select("least.*"))
+    least = keyed.agg(least_row(USER_FIELDS).alias("least")).select(*RECORD_KEY, "least.*")
+    accepted = materialize(least.select(FEED_COLUMNS))
     return Screened(accepted, rows.select(FEED_COLUMNS).exceptAll(accepted))

@@ -16,15 +16,18 @@ from kinledger.operators.skew import (
     lookup,
     pair_join,
     pairs_sharing,
-    shuffle_width,
     with_group_totals,
 )
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import shuffle_width
 
 COMPARED_FIELDS = ["first_name", "last_name", "dob", "address1", "postcode"]
 MIN_SIMILARITY = 0.8
 
+# A bucket with more texts than this is divided further before its texts are compared.
+CROWDED_BUCKET = 512
+
 
 def similar_records(feed: DataFrame) -> DataFrame:
     """Record pairs, the lesser on the left, with the Jaccard ``similarity`` of their trigrams."""
@@ -48,7 +51,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     buckets = materialize(
         texts.select("text_no", F.explode_outer(band_keys(F.col("text"))).alias("bucket"))
     )
-    crowded = find_hot_keys(["bucket"], (buckets, ["text_no"]))
+    crowded = find_hot_keys(["bucket"], (buckets, ["text_no"]), threshold=CROWDED_BUCKET)
     if crowded is not None:
         divided = _divide_by_rare_trigrams(crowded.only(buckets).join(texts, "text_no"))
         buckets = crowded.without(buckets).unionByName(materialize(divided))

@@ -1,8 +1,8 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows.
 
-Each operator first measures its input with a cheap job and then spreads the keys that turn out
-hot. The measurement only chooses the layout of the work: every row takes part in the result,
-whether or not its key was found hot. Without hot keys the plain Spark operator is used.
+Unless its input is small, each operator first measures it with a cheap job and then spreads the
+keys that turn out hot. The measurement only chooses the layout of the work: every row takes part
+in the result, whether or not its key was found hot.
 
 A ``row_id`` argument names columns that tell the rows of one key apart. Rows are sampled and
 salted by a hash of them, never at random, so a retried task repeats itself exactly.
@@ -15,7 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split into tiles of about this many rows a side.
+from kinledger.sources.sizes import fits_broadcast, fits_one_task, shuffle_width
+
+# Where the work grows in step with a key's rows, it is split into pieces of about this many.
+PIECE_ROWS = 32_768
+# Where its rows are paired, it is split into tiles of about this many rows a side.
 TILE_ROWS = 1_024
 # The sample is just large enough to expect this many rows of a key at the threshold.
 SAMPLED_AT_THRESHOLD = 16
@@ -67,14 +71,13 @@ class HotKeys:
 
 
 def find_hot_keys(
-    on: Sequence[str], *sides: tuple[DataFrame, Sequence[str]], threshold: int | None = None
+    on: Sequence[str], *sides: tuple[DataFrame, Sequence[str]], threshold: int
 ) -> HotKeys | None:
     """Estimate which keys have over ``threshold`` rows in one of the ``(rows, row_id)`` sides.
 
     The sampling condition is a function of ``row_id``, so Spark pushes it below aggregations
     and joins and the measurement costs little more than a scan.
     """
-    threshold = threshold or TILE_ROWS
     one_in = max(1, threshold // SAMPLED_AT_THRESHOLD)
     samples = [
         rows.where(F.xxhash64(*row_id) % one_in == 0).select(
@@ -103,6 +106,11 @@ def find_hot_keys(
     return HotKeys(on, hot.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
+def oversized_keys(rows: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than one task should go through."""
+    return None if fits_one_task(rows) else find_hot_keys(on, (rows, row_id), threshold=PIECE_ROWS)
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,
@@ -112,18 +120,24 @@ def pair_join(
 ) -> DataFrame:
     """An inner join in which a key may have very many rows on either side, or on both.
 
-    The pairs of a hot key form a grid that is cut into tiles, one task's worth each. Tiles
-    are small to read and large to produce, so their partition count is pinned: adaptive
-    execution, which only sees input sizes, would pack them back into a few tasks.
+    A small right side is broadcast, so that the left is never gathered by key. Otherwise the
+    pairs of a hot key form a grid that is cut into tiles, one task's worth each.
+
+    Such work is small to read and large to produce, so its partition count is pinned: adaptive
+    execution, which only sees input sizes, would pack it back into a few tasks. The strategy is
+    pinned too, because Spark underestimates unfolded rows and would broadcast far too many.
     """
-    hot = find_hot_keys(on, (left, left_id), (right, right_id))
+    tasks = shuffle_width(left)
+    if fits_broadcast(right):
+        spread = left.repartition(tasks, *left_id) if fits_one_task(left) else left
+        return spread.join(F.broadcast(right), list(on))
+    hot = find_hot_keys(on, (left, left_id), (right, right_id), threshold=TILE_ROWS)
     if hot is None:
-        return left.join(right, list(on))
+        return left.join(right.hint("merge"), list(on))
     tile = [*on, *hot.tile_columns]
-    tasks = shuffle_width(left)
     left_tiles = hot.tiled(left, 0, left_id).repartition(tasks, *tile)
     right_tiles = hot.tiled(right, 1, right_id).repartition(tasks, *tile)
-    return left_tiles.join(right_tiles, tile).drop(*hot.tile_columns)
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop(*hot.tile_columns)
 
 
 def pairs_sharing(rows: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
@@ -154,7 +168,9 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    hot = find_hot_keys(on, (rows, row_id))
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    hot = oversized_keys(rows, on, row_id)
     if hot is None:
         return rows.join(table, list(on), how)
     salted, repeated = hot.tiled(rows, 0, row_id), hot.tiled(table, 1, on)
@@ -169,8 +185,8 @@ def filter_by_keys(
     A short list is broadcast, which leaves the rows where they are; a long one is joined.
     """
     how = "left_semi" if listed else "left_anti"
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        kept = rows.join(F.broadcast(keys), keys.columns, how)
+    if fits_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS:
+        kept = rows.join(F.broadcast(keys.distinct()), keys.columns, how)
     else:
         kept = lookup(rows, keys.distinct(), keys.columns, row_id, how)
     return kept.select(rows.columns)
@@ -185,17 +201,10 @@ def with_group_totals(
     and the one row of totals per hot key is broadcast back.
     """
     over_key = {name: total.over(Window.partitionBy(*on)) for name, total in totals.items()}
-    hot = find_hot_keys(on, (rows, row_id))
+    hot = oversized_keys(rows, on, row_id)
     if hot is None:
         return rows.withColumns(over_key)
     crowded = hot.only(rows)
     per_hot_key = crowded.groupBy(*on).agg(*[total.alias(n) for n, total in totals.items()])
     ordinary = hot.without(rows).withColumns(over_key)
     return ordinary.unionByName(crowded.join(F.broadcast(per_hot_key), list(on)))
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle starts with in the session of ``rows``."""
-    conf = rows.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,10 @@ When batches load in turn, a record joins every entity under which a linked reco
 earlier batch was stored. Following those chains on narrow rows gives the same master as one
 load per batch, but reads and writes the wide tables once, and takes as many steps as the
 longest chain needs rather than as many as there are batches.
+
+The chains are followed from link group to link group, not from record to record. A group of
+``k`` records then carries ``k`` rows through the loop, and its members are paired with the
+entities just once, at the end.
 """
 
 from pyspark.sql import DataFrame
@@ -15,35 +19,60 @@ from kinledger.operators.skew import lookup, pair_join
 from kinledger.rules import Rules
 from kinledger.sources.scratch import materialize
 
-_PLACEMENT = ["node", "entityid"]
-
 
 class Succession:
-    """The links that lead from earlier to later batches among numbered ``records``."""
+    """The links that lead from earlier to later batches. A batch's ``turn`` is its order."""
 
-    def __init__(self, records: DataFrame, rules: Rules):
-        span = {"first_batch": F.min("batch"), "last_batch": F.max("batch")}
-        groups = link_groups(rule_keys(records, rules, ["node", "batch"]), span)
-        groups = materialize(groups.where("first_batch < last_batch"))
-        self._earlier = groups.where("batch < last_batch").select("node", "group", "batch")
-        self._later = groups.where("batch > first_batch").select("node", "group", "batch")
+    def __init__(self, groups: DataFrame):
+        self._givers = groups.where("turn < last_turn").select("node", "group", "turn")
+        self._takers = groups.where("turn > first_turn").select("node", "group", "turn")
+
+    @classmethod
+    def among(cls, records: DataFrame, rules: Rules) -> "Succession | None":
+        """The links among records whose ``node`` rises with their batch; None for one batch."""
+        turns = materialize(records.groupBy("batch").agg(F.min("node").alias("turn")))
+        if len(turns.take(2)) < 2:
+            return None
+        keys = rule_keys(lookup(records, turns, ["batch"], ["node"]), rules, ["node", "turn"])
+        groups = link_groups(keys, {"first_turn": F.min("turn"), "last_turn": F.max("turn")})
+        return cls(materialize(groups.where("first_turn < last_turn")))
 
     def successors(self) -> DataFrame:
         """The nodes that are linked to a record of an earlier batch."""
-        return self._later.select("node").distinct()
+        return self._takers.select("node").distinct()
+
+    def inherited(self, placed: DataFrame) -> DataFrame:
+        """``node, entityid`` wherever a forward chain leads from ``placed``, with repeats."""
+        offers = self._offers(placed)
+        taken = pair_join(self._takers, offers, ["group"], ["node"], ["entityid"])
+        return taken.where("turn > since").select("node", "entityid")
 
-    def hand_down(self, placed: DataFrame) -> DataFrame:
-        """Extend ``node, entityid`` rows to every node that a forward chain leads to."""
-        known = fresh = placed.select(_PLACEMENT)
+    def _offers(self, placed: DataFrame) -> DataFrame:
+        """``group, entityid, since``: from which turn on a group has a member in an entity."""
+        crossings = materialize(self._crossings())
+        held = lookup(placed, self._givers, ["node"], ["entityid"]).groupBy("group", "entityid")
+        known = fresh = materialize(held.agg(F.min("turn").alias("since")))
         while True:
-            offers = (
-                lookup(fresh, self._earlier, ["node"], ["entityid"])
+            passed_on = (
+                pair_join(fresh, crossings, ["group"], ["entityid"], ["onward", "turn"])
+                .where("turn > since")
+                .select(F.col("onward").alias("group"), "entityid", "turn")
+            )
+            fresh = materialize(
+                passed_on.unionByName(known, allowMissingColumns=True)
                 .groupBy("group", "entityid")
-                .agg(F.min("batch").alias("since"))
+                .agg(F.min("turn").alias("since"), F.min("since").alias("known_since"))
+                .where("since IS NOT NULL AND (known_since IS NULL OR since < known_since)")
+                .drop("known_since")
             )
-            taken = pair_join(self._later, offers, ["group"], ["node"], ["entityid"])
-            reached = taken.where("batch > since").select(_PLACEMENT).distinct()
-            fresh = materialize(reached.join(known, _PLACEMENT, "left_anti"))
             if fresh.isEmpty():
                 return known
-            known = known.union(fresh)
+            known = known.unionByName(fresh)
+
+    def _crossings(self) -> DataFrame:
+        """``group, onward, turn``: a record takes from one group and then gives to another.
+
+        A record is in one group per rule at most, which bounds this join.
+        """
+        onward = self._givers.select("node", F.col("group").alias("onward"))
+        return self._takers.join(onward, "node").where("group != onward").drop("node").distinct()

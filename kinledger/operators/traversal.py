@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.operators import in_task
-from kinledger.operators.skew import lookup, shuffle_width
+from kinledger.operators.skew import lookup
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import shuffle_width
 
 MAX_CLUSTER_IN_TASK = 50_000
 ROWS_PER_BUNDLE = 200_000

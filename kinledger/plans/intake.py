@@ -10,10 +10,10 @@ from kinledger.operators.screening import screen_lines, with_line_facts
 from kinledger.operators.skew import with_group_totals
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, PAYLOAD_COLUMNS
 from kinledger.sources.inputs import Inputs
-from kinledger.sources.landing import publish_polls, read_rows, restore_files
+from kinledger.sources.landing import publish_polls, read_published, restore_files
 from kinledger.sources.polls import with_header
 from kinledger.sources.scratch import materialize, work_folder
-from kinledger.sources.tables import replace_table
+from kinledger.sources.tables import AppendTable, replace_table
 from kinledger.streaming.consumers import ingest_landing
 
 
@@ -23,7 +23,7 @@ def publish_feed_batches(
     """Publish the polled payloads as batch-labelled CSV files and return what the folder holds."""
     landing = f"{out_dir or work_folder(spark)}/landing"
     publish_polls(Inputs(spark, data_dir).table("api_polls"), landing)
-    return read_rows(spark, landing)
+    return read_published(spark, landing)
 
 
 def stream_ingest_landing(
@@ -35,8 +35,9 @@ def stream_ingest_landing(
     """Stream the landed files into a table, each exactly once and with nothing rejected."""
     out_dir = out_dir or work_folder(spark)
     restore_files(Inputs(spark, data_dir).table("landing_lines"), f"{out_dir}/landing")
-    ingest_landing(spark, f"{out_dir}/landing", out_dir, files_per_trigger).awaitTermination()
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{out_dir}/rows")
+    rows = AppendTable(spark, f"{out_dir}/rows", FEED_SCHEMA)
+    ingest_landing(f"{out_dir}/landing", rows, out_dir, files_per_trigger).awaitTermination()
+    return rows.read()
 
 
 def quarantine_landing_lines(

@@ -14,8 +14,8 @@ from kinledger.operators.totals import count_per_batch
 from kinledger.rules import ALL_RULES
 from kinledger.schema import FEED_SCHEMA
 from kinledger.sources.inputs import Inputs
-from kinledger.sources.landing import publish_polls, read_rows, restore_files
-from kinledger.sources.replay import stream_deliveries, whole_batch_deliveries
+from kinledger.sources.landing import publish_polls, read_published, restore_files
+from kinledger.sources.replay import stream_feed
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import AppendTable
 from kinledger.sources.warehouse import Warehouse, added_by_loads
@@ -61,20 +61,15 @@ def merge_into_master(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _appended_rows(loader)
 
 
-def stream_master(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
-) -> DataFrame:
-    """Play the feed to the running consumer, so that each batch matches all that came before.
+def stream_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consume the feed's new files, so that each batch matches all that came before it.
 
-    The consumer is started anew for each of the ``deliveries``; their number does not change
-    the result. ``entity_ref`` names a row's entity independently of the ids that were drawn.
+    How the batches are spread over runs does not change the result. ``entity_ref`` names a
+    row's entity independently of the ids that were drawn.
     """
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
     loader = replace(_continuing_loader(inputs, out_dir), batch_by_batch=True)
-    inbox = AppendTable(spark, f"{out_dir}/inbox", FEED_SCHEMA)
-    for delivery in whole_batch_deliveries(inputs.feed, deliveries):
-        inbox.append(delivery)
-        consume_feed(stream_deliveries(spark, inbox.path), loader, out_dir).awaitTermination()
+    consume_feed(stream_feed(spark, inputs.path("user_feed")), loader, out_dir).awaitTermination()
     return added_by_loads(loader.warehouse.master)
 
 
@@ -97,7 +92,7 @@ def polls_to_master(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     master = loader.warehouse.master.read()
     counts = count_per_batch(
-        published_rows=read_rows(spark, landing),
+        published_rows=read_published(spark, landing),
         rejected_rows=rejected_rows_table(spark, out_dir).read(),
         base_rows=master.where(is_base_row()),
         version_rows=master.where(~is_base_row()),

@@ -21,9 +21,6 @@ from kinledger.rules import ALL_RULES, STANDARD_RULES
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.inputs import Inputs
 
-# Pairing a record's entities costs the square of their number, so crowds pay off sooner.
-_CROWDED_FOR_PAIRING = 24
-
 
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and rule: what the rule finds, and how many matches only it finds.
@@ -96,8 +93,7 @@ def entity_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of entities that one record matches both of, which are likely the same customer."""
     inputs = Inputs(spark, data_dir)
     records = records_for(inputs.feed, inputs.plans)
-    matches = factor_matches(records, inputs.master, crowded_above=_CROWDED_FOR_PAIRING)
-    return matches.bridged_entities()
+    return factor_matches(records, inputs.master, for_pairing=True).bridged_entities()
 
 
 def review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 100) -> DataFrame:

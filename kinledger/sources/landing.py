@@ -3,6 +3,10 @@
 It holds headed CSV files, either loose as ``*.csv`` or inside ``drop-*`` folders. A drop is
 written by many tasks and revealed by one rename, so a batch of any size arrives whole. Other
 folders, where unfinished files may lie, are not even listed.
+
+The producer's files are well formed, and Spark's CSV source reads them. Files from elsewhere
+are read as lines and split by ``functions.delimited``: the CSV source would repair or skip a
+broken line without a trace, and could not say where it stood.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -12,19 +16,22 @@ from pyspark.sql.streaming import DataStreamReader
 from kinledger.functions.delimited import feed_columns, split_fields
 from kinledger.functions.text import has_text
 from kinledger.operators.skew import lookup
-from kinledger.schema import FEED_COLUMNS, schema_of
+from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA
 from kinledger.sources.folders import exists, publishing
 from kinledger.sources.polls import poll_rows
 from kinledger.sources.scratch import materialize
-from kinledger.sources.tables import CSV_OPTIONS
+from kinledger.sources.tables import CSV_OPTIONS, AppendTable
 
 HEADER = ",".join(FEED_COLUMNS)
 
 # No file is written with more lines than this, so that no task has to write more.
 MAX_FILE_LINES = 1_000_000
 
+# The most files that one trigger may hand to ``data_rows``. Further files wait for the next.
+MAX_TRIGGER_FILES = 1_000_000
+
 _VISIBLE = "{*.csv,drop-*}"
-_ORIGIN = r"/landed_us=(-?\d+)/name=@([^/]*)/piece=(\d+)/[^/]*$"
+_RESTORED = r"/(drop-\w+/file=\w+)-(\d+)/[^/]*$"
 
 
 def publish_polls(polls: DataFrame, landing: str) -> None:
@@ -41,32 +48,52 @@ def publish_polls(polls: DataFrame, landing: str) -> None:
         writer.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_LINES).csv(draft)
 
 
+def read_published(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows of all the producer's files that are in the landing folder now."""
+    return _published(spark.read, landing)
+
+
+def stream_published(spark: SparkSession, landing: str) -> DataFrame:
+    """The rows of the producer's files as a stream. A trigger takes all new drops."""
+    return _published(spark.readStream, landing)
+
+
+def _published(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    reader = reader.schema(FEED_SCHEMA).options(**CSV_OPTIONS, recursiveFileLookup=True)
+    return reader.csv(f"{landing}/{_VISIBLE}")
+
+
 def restore_files(lines: DataFrame, landing: str) -> None:
     """Lay archived ``file_name, line_no, landed_at, line`` rows out as files again, once.
 
-    Each file's name and arrival time are kept in its path. A file longer than
-    ``MAX_FILE_LINES`` is restored in numbered pieces, each with a header of its own.
+    Each file's former name and arrival time go to the table ``landing/origins``. A file longer
+    than ``MAX_FILE_LINES`` is restored in numbered pieces, each with a header of its own.
     """
     spark = lines.sparkSession
-    drop = _drop_name(lines, "file_name", "line_no")
+    drop = _drop_name(lines, "file_name", "line_no", "landed_at")
     if exists(spark, f"{landing}/{drop}"):
         return
     files = lines.groupBy("file_name").agg(
-        F.unix_micros(F.min("landed_at")).alias("landed_us"),
+        F.concat(F.lit(f"{drop}/file="), F.sha1("file_name")).alias("place"),
+        F.min("landed_at").alias("landed_at"),
         F.min(F.when(has_text(F.col("line")), F.col("line_no"))).alias("header_no"),
     )
-    origin = ["landed_us", "name", "piece"]
-    pieces = lookup(lines, files, ["file_name"], ["file_name", "line_no"]).select(
-        "landed_us",
-        F.concat(F.lit("@"), F.url_encode("file_name")).alias("name"),
-        F.expr(f"greatest((line_no - header_no) div {MAX_FILE_LINES}, 0)").alias("piece"),
-        "line_no",
-        "line",
-    )
-    headers = pieces.where("piece > 0").select(*origin, F.lit(None), F.lit(HEADER)).distinct()
-    in_order = pieces.union(headers).repartition(*origin).sortWithinPartitions(*origin, "line_no")
+    origins = _origins(spark, landing)
+    header_nos = origins.read([origins.append(files)]).select("file_name", "header_no")
+
+    piece = F.expr(f"greatest((cast(line_no AS decimal(20)) - header_no) div {MAX_FILE_LINES}, 0)")
+    file = F.concat_ws("-", F.sha1("file_name"), piece).alias("file")
+    placed = lookup(lines, header_nos, ["file_name"], ["file_name", "line_no"])
+    headers = placed.where(piece > 0).select(file, F.lit(None), F.lit(HEADER)).distinct()
+    gathered = placed.select(file, "line_no", "line").union(headers).repartition("file")
+    in_order = gathered.sortWithinPartitions("file", "line_no").drop("line_no")
     with publishing(spark, landing, drop) as draft:
-        in_order.drop("line_no").write.partitionBy(*origin).option("maxRecordsPerFile", 0).text(draft)
+        in_order.write.partitionBy("file").option("maxRecordsPerFile", 0).text(draft)
+
+
+def _origins(spark: SparkSession, landing: str) -> AppendTable:
+    schema = "place string, file_name string, landed_at timestamp, header_no bigint"
+    return AppendTable(spark, f"{landing}/origins", schema)
 
 
 def _drop_name(rows: DataFrame, *unique_key: str) -> str:
@@ -74,75 +101,66 @@ def _drop_name(rows: DataFrame, *unique_key: str) -> str:
     return f"drop-{digest or 0}"
 
 
-def read_rows(spark: SparkSession, landing: str) -> DataFrame:
-    """The rows of all files that are in the landing folder now."""
-    return _rows(spark.read, landing)
-
-
-def stream_rows(
+def stream_lines(
     spark: SparkSession, landing: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The rows of the landing folder as a stream; by default a trigger takes all new files."""
-    reader = spark.readStream
+    """Every line of the landing folder as a stream; by default a trigger takes all new files."""
+    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _rows(reader, landing)
+    return reader.text(f"{landing}/{_VISIBLE}").select(
+        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
 
 
-def _rows(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """The CSV source skips blank lines and each file's header, and hands the rest over whole.
+def data_rows(trigger: DataFrame) -> DataFrame:
+    """A feed row for each line of a trigger, except blank lines and each file's first other one.
 
-    Fields are then split by the same expression as in validation, so the two cannot disagree.
+    A file scan repeats itself exactly, so a first pass can note where the headers stand and the
+    second drops them without a shuffle. There are ``MAX_TRIGGER_FILES`` headers at most.
     """
-    lines = (
-        reader.schema(schema_of([HEADER]))
-        .options(header=True, sep="\n\n", quote="", lineSep="\n", recursiveFileLookup=True)
-        .csv(f"{landing}/{_VISIBLE}")
+    lines = trigger.withColumn("read_no", F.monotonically_increasing_id())
+    lines = lines.where(has_text(F.col("line")))
+    headers = (
+        lines.groupBy("path", "block")
+        .agg(F.min("read_no").alias("read_no"))
+        .groupBy("path")
+        .agg(F.min_by("read_no", "block").alias("read_no"))
     )
-    line = F.rtrim(F.col(HEADER), F.lit("\r"))
-    return lines.select(split_fields(line).alias("fields")).select(feed_columns(F.col("fields")))
+    return parsed_lines(lines.join(F.broadcast(headers), "read_no", "left_anti"))
 
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every line of the landing folder as a stream, for ``number_lines`` to place in its file."""
-    lines = spark.readStream.text(f"{landing}/{_VISIBLE}", lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.rtrim("value", F.lit("\r")).alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """The feed's columns, filled by position from the fields of each ``line``."""
+    fields = lines.select(split_fields(F.col("line")).alias("fields"))
+    return fields.select(feed_columns(F.col("fields")))
 
 
-def number_lines(trigger: DataFrame) -> DataFrame:
+def number_lines(trigger: DataFrame, landing: str) -> DataFrame:
     """Turn one trigger of ``stream_lines`` into ``file_name, line_no, landed_at, line``.
 
     A large file is read in blocks by several tasks. Lines are numbered as they are read, and
-    the counts of a file's earlier blocks are added afterwards.
+    the counts of a file's earlier blocks, taken in a first pass, are added afterwards.
     """
-    lines = materialize(trigger.withColumn("read_no", F.monotonically_increasing_id()))
-    path = F.col("path")
-    landed_us, name, piece = (F.regexp_extract(path, _ORIGIN, group) for group in (1, 2, 3))
-    # The name was encoded for the folder, again as a partition value, and again in the URI.
-    restored_name = F.concat_ws(
-        "#",
-        F.url_decode(F.url_decode(F.url_decode(name))),
-        F.when(piece != "0", F.lpad(piece, 8, "0")),
-    )
-    own_name = F.regexp_extract(path, r"(drop-[^/]*/(?:[^/]*=[^/]*/)*)?[^/]*$", 0)
-    is_restored = path.rlike(_ORIGIN)
+    lines = trigger.withColumn("read_no", F.monotonically_increasing_id())
+    place, piece = (F.regexp_extract("path", _RESTORED, group) for group in (1, 2))
+    piece_suffix = F.when(piece != "0", F.concat(F.lit("#"), F.lpad(piece, 14, "0"))).otherwise("")
+    own_name = F.regexp_extract("path", r"(drop-[^/]*/(?:[^/]*=[^/]*/)*)?[^/]*$", 0)
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    blocks = (
+    blocks = materialize(
         lines.groupBy("path", "block", "modified_at")
         .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+        .withColumns({"shift": lines_so_far - F.col("last_read_no"), "place": place})
+        .join(_origins(trigger.sparkSession, landing).read().distinct(), "place", "left")
         .select(
             "path",
             "block",
-            (lines_so_far - F.col("last_read_no")).alias("shift"),
-            F.when(is_restored, restored_name).otherwise(own_name).alias("file_name"),
-            F.when(is_restored, F.timestamp_micros(landed_us.try_cast("bigint")))
-            .otherwise(F.col("modified_at"))
-            .alias("landed_at"),
+            "shift",
+            F.coalesce(F.concat("file_name", piece_suffix), own_name).alias("file_name"),
+            F.coalesce("landed_at", "modified_at").alias("landed_at"),
         )
     )
     return lookup(lines, blocks, ["path", "block"], ["read_no"]).selectExpr(

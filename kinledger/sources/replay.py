@@ -1,9 +1,8 @@
-"""Playing a stored feed back as a file stream, to backfill a streaming job from history."""
+"""A stored feed as a file stream, to follow its new files or to backfill from its history."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinledger.schema import FEED_SCHEMA
 from kinledger.sources.folders import exists, publishing
@@ -32,21 +31,13 @@ def replay_files(
     return reader.option("maxFilesPerTrigger", math.ceil(files / triggers)).parquet(feed_path)
 
 
-def whole_batch_deliveries(feed: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut the feed into at most that many runs of whole batches, in ascending label order."""
-    runs = feed.select("batch").distinct().repartitionByRange(deliveries, "batch")
-    spans = (
-        runs.withColumn("run", F.spark_partition_id())
-        .groupBy("run")
-        .agg(F.min("batch"), F.max("batch"))
-    )
-    return [
-        feed.where(F.col("batch").between(first, last))
-        for _, first, last in sorted(spans.collect())
-    ]
+def stream_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Stream a Parquet feed, a file or a folder, from where it lies.
 
-
-def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Stream the parts of an ``AppendTable`` of feed rows. A trigger sees whole parts only."""
+    A trigger takes all the files that have arrived, so it brings whole batches as long as the
+    files of a batch appear together, as the parts of an ``AppendTable`` do.
+    """
+    # A file stream accepts a single file only if its path is a pattern.
+    folder, _, name = feed_path.rpartition("/")
     reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/part=*")
+    return reader.parquet(f"{folder}/{{{name}}}")

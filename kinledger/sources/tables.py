@@ -28,7 +28,8 @@ CSV_OPTIONS = {
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of the given schema, in a form the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{fields}>) AS row) LIMIT 0")
 
 
 class _PartedTable:
@@ -46,13 +47,12 @@ class _PartedTable:
         """The number after the highest stored part."""
         return max(self.parts(), default=-1) + 1
 
-    def _write(self, rows: DataFrame, part: int | None) -> None:
-        if part is None:
-            part = self.next_part()
-        elif part in self.parts():
-            return
-        with publishing(self.spark, self.path, f"{PART}={part}") as draft:
-            rows.select(self.schema.names).to(self.schema).write.parquet(draft)
+    def _write(self, rows: DataFrame, part: int | None) -> int:
+        part = self.next_part() if part is None else part
+        if part not in self.parts():
+            with publishing(self.spark, self.path, f"{PART}={part}") as draft:
+                rows.selectExpr(self.schema.names).to(self.schema).write.parquet(draft)
+        return part
 
     def _scan(self, parts: Sequence[int]) -> DataFrame:
         if not parts:
@@ -64,9 +64,9 @@ class _PartedTable:
 class AppendTable(_PartedTable):
     """A table that only grows. It is created by the first append and reads as empty before."""
 
-    def append(self, rows: DataFrame, part: int | None = None) -> None:
-        """Add ``rows``, matching columns by name."""
-        self._write(rows, part)
+    def append(self, rows: DataFrame, part: int | None = None) -> int:
+        """Add ``rows``, matching columns by name, and return the number of their part."""
+        return self._write(rows, part)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows stored at this moment, or those of the given parts."""

@@ -26,7 +26,9 @@ REPEAT_SIGNUP_SCHEMA = (
 )
 REPEAT_SECONDS = 120
 
-_ARRIVAL_SCHEMA = "batch string, id bigint, userid bigint, second bigint, rule_no int, key string"
+_ARRIVAL_SCHEMA = (
+    "batch string, id bigint, userid bigint, second bigint, key_hash int, rule_no int, key string"
+)
 _VISIT = ["batch", "second", "userid"]
 
 

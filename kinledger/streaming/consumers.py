@@ -11,22 +11,32 @@ from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.loading import MasterLoader
 from kinledger.operators.screening import QUARANTINE_SCHEMA, screen_lines, screen_rows
 from kinledger.schema import FEED_SCHEMA
-from kinledger.sources.landing import number_lines, stream_lines, stream_rows
+from kinledger.sources.landing import (
+    MAX_TRIGGER_FILES,
+    data_rows,
+    number_lines,
+    stream_lines,
+    stream_published,
+)
 from kinledger.sources.tables import AppendTable
-from kinledger.streaming.triggers import for_each_trigger, start
+from kinledger.streaming.triggers import for_each_trigger
 
 
 def ingest_landing(
-    spark: SparkSession,
     landing: str,
+    rows: AppendTable,
     folder: str,
     files_per_trigger: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Copy every landed row, as it is and exactly once, to the Parquet table ``folder/rows``."""
-    rows = stream_rows(spark, landing, files_per_trigger)
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
-    return start(spark, writer, f"{folder}/checkpoint", every)
+    """Append every landed row to ``rows``, as it is and exactly once."""
+
+    def append_rows(lines: DataFrame, trigger_no: int) -> None:
+        rows.append(data_rows(lines), trigger_no)
+
+    limit = min(files_per_trigger or MAX_TRIGGER_FILES, MAX_TRIGGER_FILES)
+    lines = stream_lines(rows.spark, landing, limit)
+    return for_each_trigger(lines, append_rows, f"{folder}/checkpoint", every)
 
 
 def pass_records_once(
@@ -67,7 +77,7 @@ def consume_published(
         rejected.append(screened.rejected, trigger_no)
         loader.load(screened.accepted)
 
-    rows = stream_rows(spark, landing)
+    rows = stream_published(spark, landing)
     return for_each_trigger(rows, screen_and_load, f"{folder}/checkpoint", every)
 
 
@@ -83,7 +93,7 @@ def consume_landing(
     accepted = AppendTable(spark, f"{folder}/accepted", FEED_SCHEMA)
 
     def validate_and_load(lines: DataFrame, trigger_no: int) -> None:
-        screened = screen_lines(number_lines(lines), accepted.read_before(trigger_no))
+        screened = screen_lines(number_lines(lines, landing), accepted.read_before(trigger_no))
         quarantine.append(screened.rejected, trigger_no)
         accepted.append(screened.accepted, trigger_no)
         loader.load(accepted.read([trigger_no]))

@@ -6,9 +6,21 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from kinledger.operators import (
+    components,
+    crowds,
+    fuzzy_names,
+    increments,
+    pair_patterns,
+    similar_records,
+    skew,
+    traversal,
+)
 from kinledger.plans import sql
+from kinledger.sources import sizes
 from kinledger.sources.inputs import SCHEMAS
 
 
@@ -17,6 +29,23 @@ def supplied(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+def treat_as_large(patch: pytest.MonkeyPatch) -> None:
+    """Lower every size limit, so that a few hundred rows take the paths that billions would."""
+    patch.setattr(sizes, "ONE_TASK_BYTES", -1)
+    patch.setattr(sizes, "BROADCAST_BYTES", -1)
+    patch.setattr(skew, "PIECE_ROWS", 8)
+    patch.setattr(skew, "TILE_ROWS", 6)
+    patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    patch.setattr(components, "EDGES_PER_CHUNK", 50)
+    patch.setattr(crowds, "CROWDED_KEY_ENTITIES", 2)
+    patch.setattr(crowds, "CROWDED_FOR_PAIRING", 2)
+    patch.setattr(fuzzy_names, "LARGE_BLOCK", 2)
+    patch.setattr(increments, "MAX_LABELS_IN_FILTER", 2)
+    patch.setattr(pair_patterns, "MAX_COMPARED_GROUP", 4)
+    patch.setattr(similar_records, "CROWDED_BUCKET", 4)
+    patch.setattr(traversal, "MAX_CLUSTER_IN_TASK", 6)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with times in UTC and without a zone."""
     table = (frame.select(*columns) if columns else frame).toArrow()
