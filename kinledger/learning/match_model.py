@@ -46,7 +46,8 @@ class MatchModel:
     @property
     def weights(self) -> dict[str, float]:
         """What agreement in each field adds to the log-odds."""
-        return dict(zip(IDENTITY_FIELDS, self.regression.coefficients.toArray().tolist(), strict=True))
+        coefficients = self.regression.coefficients.toArray().tolist()
+        return dict(zip(IDENTITY_FIELDS, coefficients, strict=True))
 
     def probability(self, agreeing: Column) -> Column:
         """The match probability for a mask of agreeing identity fields."""

@@ -21,6 +21,12 @@ def distinct_records(feed: DataFrame, fields: Sequence[str] = USER_FIELDS) -> Da
     return feed.select("id", *fields, "batch").distinct()
 
 
+def records_to_cleanse(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``distinct_records``, with the ``country`` as well if a mobile number will need it."""
+    needs_country = "mobilephone" in fields and "country" not in fields
+    return distinct_records(feed, [*fields, "country"] if needs_country else fields)
+
+
 def with_clean_mobile(rows: DataFrame, plans: DialPlans) -> DataFrame:
     """Add ``mobile_clean``, calling code plus national number, and ``mobile_valid``, Y or N.
 
@@ -81,10 +87,7 @@ def clean_records(
     feed: DataFrame, plans: DialPlans, fields: Sequence[str] = USER_FIELDS
 ) -> DataFrame:
     """One cleansed row per record of the feed: ``id``, the wanted fields and ``batch``."""
-    needs_country = "mobilephone" in fields and "country" not in fields
-    borrowed = ["country"] if needs_country else []
-    records = cleanse(distinct_records(feed, [*fields, *borrowed]), plans)
-    return records.select("id", *fields, "batch")
+    return cleanse(records_to_cleanse(feed, fields), plans).select("id", *fields, "batch")
 
 
 def cleansing_outcomes(feed: DataFrame, plans: DialPlans) -> DataFrame:

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from kinledger.operators.in_task import contract_edges
 from kinledger.operators.skew import lookup
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import task_count
 
 # A task contracts this many edges at a time, in about 200 MB.
 EDGES_PER_CHUNK = 2_000_000
+# A task gets at least this much of the stored edges. Fewer cuts leave fewer links to follow.
+MIN_TASK_BYTES = 4 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,15 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         seen = materialize(_contract(edges, seed))
         passes.append(seen.where("hub = component").select("node", "component"))
-        open_links = seen.where("hub != component")
+        open_links = seen.where("hub != component").select(F.col("component").alias("node"), "hub")
         if open_links.isEmpty():
             break
-        edges = open_links.select(F.col("component").alias("node"), "hub").distinct()
+        edges = materialize(open_links.distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = lookup(earlier, labels.toDF("component", "into"), ["component"], ["node"], "left")
-        labels = materialize(merged.select("node", F.coalesce("into", "component").alias("component")))
+        component = F.coalesce("into", "component").alias("component")
+        labels = materialize(merged.select("node", component))
     return labels
 
 
@@ -50,7 +54,8 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every ``hub`` that a task gave it, and one of them as its ``component``."""
     both_ways = edges.selectExpr("stack(2, node, hub, hub, node) AS (node, hub)")
     # Ranges keep a node's edges together, yet cut those of a huge node into even pieces.
-    local = both_ways.repartitionByRange("node", "hub").sortWithinPartitions("node")
+    tasks = task_count(edges, MIN_TASK_BYTES)
+    local = both_ways.repartitionByRange(tasks, "node", "hub").sortWithinPartitions("node")
     hubs = local.mapInArrow(
         partial(contract_edges, rows=EDGES_PER_CHUNK, seed=seed), "node bigint, hub bigint"
     )

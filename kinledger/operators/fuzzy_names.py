@@ -108,7 +108,7 @@ def _deletions(name: Column) -> Column:
 
 
 def _pieces(name: Column, stored_length: Column, shifts: Sequence[int]) -> Column:
-    """``MAX_EDITS + 1`` equal pieces. The edits leave one intact, shifted by at most their number."""
+    """``MAX_EDITS + 1`` equal pieces. Edits leave one intact, shifted by at most their number."""
     width = F.floor(stored_length / (MAX_EDITS + 1)).cast("int")
     return F.array(
         *[

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.skew import filter_by_keys
 from kinledger.schema import RECORD_KEY
+from kinledger.sources.sizes import fits_one_task
 
 # Up to this many batch labels are turned into a filter that lets the scan skip other batches.
 MAX_LABELS_IN_FILTER = 1_000
@@ -25,7 +26,8 @@ def not_yet_stored(
     Only the key columns of the batches at hand are read, so the cost follows the size of the
     increment and not of the history.
     """
-    labels = [row.batch for row in rows.select("batch").distinct().take(MAX_LABELS_IN_FILTER + 1)]
-    if len(labels) <= MAX_LABELS_IN_FILTER:
-        stored = stored.where(F.col("batch").isin(labels))
+    if not fits_one_task(stored):
+        batches = rows.select("batch").distinct().take(MAX_LABELS_IN_FILTER + 1)
+        if len(batches) <= MAX_LABELS_IN_FILTER:
+            stored = stored.where(F.col("batch").isin([row.batch for row in batches]))
     return rows.distinct().join(stored.select(*key), list(key), "left_anti").select(rows.columns)

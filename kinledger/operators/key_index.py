@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from kinledger.functions.dates import load_time
 from kinledger.functions.keys import VALUE_COLUMNS
 from kinledger.operators.matching import rule_values
-from kinledger.operators.skew import filter_by_keys
+from kinledger.operators.skew import filter_by_keys, pair_join
 from kinledger.rules import STANDARD_RULES
-from kinledger.schema import schema_of
+from kinledger.schema import RECORD_KEY, schema_of
 from kinledger.sources.tables import AppendTable
 
-_ENTRY = ["rule_name", *VALUE_COLUMNS, "entityid"]
+_KEY = ["rule_name", *VALUE_COLUMNS]
+_ENTRY = [*_KEY, "entityid"]
 
 
 class KeyIndex:
@@ -30,6 +31,13 @@ class KeyIndex:
             entries = keys.groupBy(*_ENTRY, "load_date").agg(F.count("*").alias("master_rows"))
             self.table.append(entries.sortWithinPartitions(_ENTRY))
 
+    def match(self, records: DataFrame) -> DataFrame:
+        """``batch, id, entityid, rule_name`` for distinct, cleansed records, without the master."""
+        keys = rule_values(records, STANDARD_RULES, RECORD_KEY)
+        entries = self.table.read().select(_ENTRY).distinct()
+        hits = pair_join(keys, entries, _KEY, RECORD_KEY, ["entityid"])
+        return hits.select(*RECORD_KEY, "entityid", "rule_name")
+
     def read(self) -> DataFrame:
         """One row per rule, values and entity, with its ``master_rows`` and ``last_loaded``."""
         return (

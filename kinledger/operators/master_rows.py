@@ -13,6 +13,7 @@ from kinledger.schema import (
     COMPOSITE_COLUMNS,
     FOUNDING_COLUMNS,
     ORIGINAL_COLUMNS,
+    USER_FIELDS,
     VERSION_STATUS,
 )
 
@@ -40,6 +41,15 @@ def founding_values() -> dict[str, Column]:
     return {name: F.col(field) for name, field in ORIGINAL_COLUMNS.items()} | composite_values()
 
 
+def founder_fields() -> dict[str, Column]:
+    """What a master row tells of its founder: all fields, or just those of the original columns."""
+    remembered = {field: F.col(original) for original, field in ORIGINAL_COLUMNS.items()}
+    return {
+        name: F.when(is_base_row(), F.col(name)).otherwise(remembered.get(name))
+        for name in USER_FIELDS
+    }
+
+
 def stored_founding_values(master: DataFrame) -> DataFrame:
     """``entityid``, its founding columns and its ``entity_ref``, all taken from one stored row.
 

@@ -13,9 +13,10 @@ from kinledger.functions.dial_plans import DialPlans
 from kinledger.functions.keys import all_present, bit, key_values, match_key, names_in
 from kinledger.functions.literals import constant
 from kinledger.operators.cleansing import clean_records
-from kinledger.operators.skew import lookup, pair_join
+from kinledger.operators.skew import filter_by_keys, lookup, pair_join
 from kinledger.rules import STANDARD_RULES, Rules, fields_of
 from kinledger.schema import RECORD_KEY
+from kinledger.sources.scratch import materialize
 
 # Keys compare by their whole text. The hash comes first only to speed up sorting, where Spark
 # orders rows by a prefix of the first column and reads the rest just to break ties.
@@ -91,4 +92,4 @@ def unmatched_records(
     stored_keys = rule_keys(master, rules, []).distinct()
     keys = rule_keys(records, rules, RECORD_KEY)
     matched = lookup(keys, stored_keys, KEY, RECORD_KEY, "left_semi").select(RECORD_KEY).distinct()
-    return records.join(matched, RECORD_KEY, "left_anti").select(records.columns)
+    return filter_by_keys(records, materialize(matched), RECORD_KEY, listed=False)

@@ -56,7 +56,8 @@ def _compare(members: DataFrame, fields: Sequence[str], shared: Sequence[str]) -
     return (
         left.join(right, "group")
         .where("left_node < right_node")
-        .select(*shared, agreeing_fields(fields), comparable_fields(fields), F.lit(1).alias("pairs"))
+        .select(*shared, agreeing_fields(fields), comparable_fields(fields))
+        .withColumn("pairs", F.lit(1))
     )
 
 

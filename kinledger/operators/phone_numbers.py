@@ -67,7 +67,7 @@ def parse_mobiles(
 
 
 def _without_trunk(number: Column, plan: Column, form: Column) -> Column:
-    """After a calling code the trunk prefix is a slip, assumed only in a number that is too long."""
+    """After a calling code the trunk prefix is a slip, assumed only if the number is too long."""
     has_trunk = (form == "national") | (F.length(number) > plan.max_length)
     return without_prefix(number, F.when(has_trunk, plan.trunk_prefix))
 
@@ -102,7 +102,8 @@ def judge_mobiles(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     per_code = ranges.groupBy("calling_code").agg(F.collect_set("prefix"))
     allocated = constant(dict(read_settings(per_code)), "map<string, array<string>>")
     plan, national = F.col("plan"), F.col("national")
-    in_range = F.exists(F.try_element_at(allocated, plan.calling_code), lambda p: national.startswith(p))
+    prefixes = F.try_element_at(allocated, plan.calling_code)
+    in_range = F.exists(prefixes, lambda prefix: national.startswith(prefix))
     length, number = F.length(national), F.left(national, plan.max_length)
     verdict = (
         F.when(F.isnull("mobilephone"), "missing")

@@ -6,13 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinledger.functions.dial_plans import DialPlans
+from kinledger.operators.cleansing import cleanse, records_to_cleanse
 from kinledger.operators.components import with_component
 from kinledger.operators.links import link_groups
 from kinledger.operators.matching import rule_keys
-from kinledger.operators.numbering import numbered
+from kinledger.operators.numbering import ORDINAL, with_ordinal
 from kinledger.operators.pair_patterns import count_linked_pairs
 from kinledger.operators.skew import as_side, lookup, with_group_totals
-from kinledger.rules import STANDARD_RULES, Rules
+from kinledger.rules import STANDARD_RULES, Rules, fields_of
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize
 
@@ -21,12 +23,21 @@ class RecordGraph:
     """Views of one graph, each computed on first use and then kept.
 
     Records are numbered by batch and id, so all graph work runs on single integers and the
-    least ``node`` is the earliest record.
+    least ``node`` is the earliest record. ``records`` has the cleansed fields that the rules
+    compare, and any further ``fields``.
     """
 
-    def __init__(self, records: DataFrame, rules: Rules = STANDARD_RULES):
+    def __init__(
+        self,
+        feed: DataFrame,
+        plans: DialPlans,
+        fields: Sequence[str] = (),
+        rules: Rules = STANDARD_RULES,
+    ):
+        wanted = list(dict.fromkeys([*fields, *fields_of(rules)]))
+        in_order = with_ordinal(records_to_cleanse(feed, wanted), RECORD_KEY)
         self.rules = rules
-        self.records = numbered(records, RECORD_KEY, "node")
+        self.records = materialize(cleanse(in_order, plans).withColumnRenamed(ORDINAL, "node"))
 
     @cached_property
     def groups(self) -> DataFrame:

@@ -13,6 +13,7 @@ from kinledger.operators.increments import not_yet_stored
 from kinledger.schema import FEED_COLUMNS, RECORD_KEY, USER_FIELDS
 from kinledger.sources.landing import parsed_lines
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import dealt_out
 
 LINE_KEY = ["file_name", "line_no"]
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
@@ -38,7 +39,8 @@ def with_line_facts(lines: DataFrame) -> DataFrame:
     )
     fields = F.col("fields")
     return (
-        lines.join(headers, LINE_KEY, "left")
+        dealt_out(lines)
+        .join(headers, LINE_KEY, "left")
         .withColumn("fields", split_fields(F.col("line")))
         .select(
             *lines.columns,

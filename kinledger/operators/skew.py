@@ -4,6 +4,9 @@ Unless its input is small, each operator first measures it with a cheap job and
 keys that turn out hot. The measurement only chooses the layout of the work: every row takes part
 in the result, whether or not its key was found hot.
 
+Join strategies are stated outright. Spark's own estimate ignores that rows were unfolded into
+keys, and would let it broadcast many times more than its threshold.
+
 A ``row_id`` argument names columns that tell the rows of one key apart. Rows are sampled and
 salted by a hash of them, never at random, so a retried task repeats itself exactly.
 """
@@ -124,8 +127,7 @@ def pair_join(
     pairs of a hot key form a grid that is cut into tiles, one task's worth each.
 
     Such work is small to read and large to produce, so its partition count is pinned: adaptive
-    execution, which only sees input sizes, would pack it back into a few tasks. The strategy is
-    pinned too, because Spark underestimates unfolded rows and would broadcast far too many.
+    execution, which only sees input sizes, would pack it back into a few tasks.
     """
     tasks = shuffle_width(left)
     if fits_broadcast(right):
@@ -172,8 +174,8 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), how)
     hot = oversized_keys(rows, on, row_id)
     if hot is None:
-        return rows.join(table, list(on), how)
-    salted, repeated = hot.tiled(rows, 0, row_id), hot.tiled(table, 1, on)
+        return rows.join(table.hint("merge"), list(on), how)
+    salted, repeated = hot.tiled(rows, 0, row_id), hot.tiled(table, 1, on).hint("merge")
     return salted.join(repeated, [*on, *hot.tile_columns], how).drop(*hot.tile_columns)
 
 

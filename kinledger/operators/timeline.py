@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_time
+from kinledger.functions.text import has_text
 from kinledger.operators.ordered import Ordering, in_ordered_groups
 from kinledger.schema import USER_FIELDS
 
+GOLDEN_FIELDS = ["first_name", "last_name", "dob", "email", "mobilephone", "landline"]
+ADDRESS_FIELDS = ["address1", "postcode", "city"]
+
 
 def timed_rows(master: DataFrame) -> DataFrame:
     """The master rows whose load date is readable, with it as ``loaded_at``."""
@@ -24,6 +28,19 @@ def last_row() -> Column:
     return F.max(F.struct("loaded_at", *USER_FIELDS)).alias("last")
 
 
+def latest_known_values() -> list[Column]:
+    """Aggregates: each golden field's latest usable value, and the latest usable address whole."""
+
+    def latest(is_usable: Column, *fields: str) -> Column:
+        return F.max(F.when(is_usable, F.struct("loaded_at", *fields)))
+
+    address = latest(has_text(F.col("address1")) & has_text(F.col("postcode")), *ADDRESS_FIELDS)
+    return [
+        *[latest(has_text(F.col(name)), name)[name].alias(name) for name in GOLDEN_FIELDS],
+        *[address[name].alias(name) for name in ADDRESS_FIELDS],
+    ]
+
+
 def validity_intervals(master: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per entity, the numbered periods during which ``fields`` stayed the same."""
 

@@ -116,7 +116,9 @@ def _loose_branches(members: DataFrame) -> DataFrame:
         totals = level.join(tags, "node").withColumn("branch_size", F.lit(1).cast("bigint"))
         if subtrees:
             children = subtrees[-1].groupBy(F.col("parent").alias("node"))
-            below = children.agg(F.bit_xor("tag").alias("tags"), F.sum("branch_size").alias("nodes"))
+            below = children.agg(
+                F.bit_xor("tag").alias("tags"), F.sum("branch_size").alias("nodes")
+            )
             totals = totals.join(below, "node", "left").selectExpr(
                 *level.columns,
                 "tag ^ coalesce(tags, 0) AS tag",

@@ -12,6 +12,7 @@ from kinledger.operators.totals import stacked
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
+from kinledger.sources.sizes import dealt_out
 
 LOGGED_FIELDS = [
     "last_name",
@@ -92,7 +93,7 @@ def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, kind in IDENTIFIER_KINDS.items()
     ]
     uses = (
-        cleanse(inputs.feed.dropna(subset="userid"), inputs.plans)
+        cleanse(dealt_out(inputs.feed.dropna(subset="userid")), inputs.plans)
         .select("userid", *RECORD_KEY, F.inline(F.array(*identifiers)))
         .dropna(subset="id_value")
         .groupBy("userid", "kind", "id_value")

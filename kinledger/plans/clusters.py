@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.dates import exclusion_end
 from kinledger.functions.keys import names_in
 from kinledger.functions.pairs import PAIR_KEY, lesser_first
-from kinledger.operators.cleansing import clean_records
 from kinledger.operators.crosswalk import build_crosswalk, crosswalk_changes
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.matching import records_for
 from kinledger.operators.record_graph import RecordGraph
+from kinledger.operators.skew import lookup
+from kinledger.operators.timeline import latest_known_values, timed_rows
 from kinledger.operators.traversal import bridges, shortest_paths
 from kinledger.rules import STANDARD_RULES, fields_of
-from kinledger.schema import IDENTITY_FIELDS, RECORD_KEY
+from kinledger.schema import RECORD_KEY
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import materialize, work_folder
 from kinledger.sources.tables import AppendTable, KeyedTable, replace_table
@@ -33,8 +35,7 @@ def cluster_golden_records(
 ) -> DataFrame:
     """Write one customer row per cluster. Each field goes by majority, and ties to the latest."""
     inputs = Inputs(spark, data_dir)
-    fields = ["userid", "skinid", *IDENTITY_FIELDS]
-    graph = RecordGraph(clean_records(inputs.feed, inputs.plans, fields))
+    graph = RecordGraph(inputs.feed, inputs.plans, ["userid", "skinid", *VOTED_FIELDS])
     records = graph.records.join(graph.clusters.drop(*RECORD_KEY), "node")
     counts = records.groupBy("root", *_ROOT).agg(
         F.count("*").alias("records"),
@@ -109,6 +110,26 @@ def merge_master_entities(
     return replace_table(crosswalk, f"{out_dir or work_folder(spark)}/entity_groups")
 
 
+def customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one row per customer: accounts, self-exclusion and latest known details.
+
+    A customer is a group of linked entities, named by its ``survivor_id`` in the crosswalk. An
+    exclusion on any account, at any brand, shows as the customer's ``excluded_until``.
+    """
+    inputs = Inputs(spark, data_dir)
+    crosswalk = materialize(build_crosswalk(inputs.master))
+    rows = lookup(inputs.master_with_row_ids, crosswalk, ["entityid"], ["row_id"])
+    holdings = rows.groupBy("survivor_id").agg(
+        F.max("group_size").alias("entities"),
+        F.count_distinct("userid").alias("accounts"),
+        F.count_distinct("skinid").alias("brands"),
+        F.max(exclusion_end(F.col("selfexcludeduntil"))).alias("excluded_until"),
+    )
+    details = timed_rows(rows).groupBy("survivor_id").agg(*latest_known_values())
+    profiles = holdings.join(details, "survivor_id", "left")
+    return replace_table(profiles, f"{out_dir or work_folder(spark)}/customer_profiles")
+
+
 def update_entity_crosswalk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -138,4 +159,4 @@ def update_entity_crosswalk(
 
 def _feed_graph(spark: SparkSession, data_dir: str) -> RecordGraph:
     inputs = Inputs(spark, data_dir)
-    return RecordGraph(records_for(inputs.feed, inputs.plans))
+    return RecordGraph(inputs.feed, inputs.plans)

@@ -1,14 +1,20 @@
 """Views of the master by entity, and its upkeep."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import utc_day
-from kinledger.functions.text import has_text, or_unknown
-from kinledger.operators.master_rows import founding_values, is_base_row
+from kinledger.functions.text import or_unknown
+from kinledger.operators.integrity import broken_invariants, repaired
+from kinledger.operators.master_rows import is_base_row
 from kinledger.operators.skew import as_side, pairs_sharing
-from kinledger.operators.timeline import last_row, timed_rows, validity_intervals
-from kinledger.schema import FOUNDING_COLUMNS, MASTER_SCHEMA, ORIGINAL_COLUMNS, USER_FIELDS
+from kinledger.operators.timeline import (
+    last_row,
+    latest_known_values,
+    timed_rows,
+    validity_intervals,
+)
+from kinledger.schema import MASTER_SCHEMA, ORIGINAL_COLUMNS, USER_FIELDS
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import SnapshotTable, replace_table
@@ -22,8 +28,6 @@ HISTORY_FIELDS = [
     "postcode",
     "status",
 ]
-GOLDEN_FIELDS = ["first_name", "last_name", "dob", "email", "mobilephone", "landline"]
-ADDRESS_FIELDS = ["address1", "postcode", "city"]
 
 
 def entity_current_view(
@@ -44,19 +48,8 @@ def entity_current_view(
 
 def entity_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity, the latest known value of each field. The parts of an address stay together."""
-
-    def latest(is_usable: Column, *fields: str) -> Column:
-        return F.max(F.when(is_usable, F.struct("loaded_at", *fields)))
-
-    address = latest(has_text(F.col("address1")) & has_text(F.col("postcode")), *ADDRESS_FIELDS)
-    return (
-        timed_rows(Inputs(spark, data_dir).master)
-        .groupBy("entityid")
-        .agg(
-            *[latest(has_text(F.col(name)), name)[name].alias(name) for name in GOLDEN_FIELDS],
-            *[address[name].alias(name) for name in ADDRESS_FIELDS],
-        )
-    )
+    entities = timed_rows(Inputs(spark, data_dir).master).groupBy("entityid")
+    return entities.agg(*latest_known_values())
 
 
 def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,31 +123,14 @@ def original_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities that break an invariant of the master, with the number of rows at fault.
+    """The entities that break an invariant of the master, with the number of rows at fault."""
+    return broken_invariants(Inputs(spark, data_dir).master)
 
-    All checks share one aggregation of counters. An entity's founding columns are compared by
-    a 64-bit digest, which keeps their text out of the shuffle.
-    """
-    founding = F.array(*FOUNDING_COLUMNS)
-    digest = F.xxhash64(*[part for name in FOUNDING_COLUMNS for part in (F.isnull(name), name)])
-    is_stale = founding != F.array(*founding_values().values())
-    entityid, rows, base_rows = F.col("entityid"), F.count("*"), F.count_if(is_base_row())
-    bad_rows = {
-        "no_base_row": F.when(base_rows == 0, rows),
-        "several_base_rows": F.when(base_rows > 1, base_rows),
-        "id_mismatch": F.count_if(F.col("id") != entityid),
-        "bad_related_id": F.count_if(~is_base_row() & (F.col("relatedid") != entityid)),
-        "copies_differ": F.when(F.min("digest") != F.max("digest"), rows),
-        "stale_copy": F.count_if(is_base_row() & is_stale),
-    }
-    return (
-        Inputs(spark, data_dir)
-        .master.withColumn("digest", digest)
-        .groupBy("entityid")
-        .agg(*[count.alias(problem) for problem, count in bad_rows.items()])
-        .unpivot("entityid", list(bad_rows), "problem", "bad_rows")
-        .where("bad_rows > 0")
-    )
+
+def repair_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a master that passes the audit, without losing any record that an entity holds."""
+    master = repaired(Inputs(spark, data_dir).master)
+    return replace_table(master, f"{out_dir or work_folder(spark)}/repaired_master")
 
 
 def compact_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

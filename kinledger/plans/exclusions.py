@@ -28,7 +28,7 @@ def signups_while_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusion_suppression_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export every contact, past or present, of those still excluded on the day of the last load."""
+    """Export every contact, past or present, of those still excluded at the last load."""
     master = Inputs(spark, data_dir).master
     loads = master.select("load_date").distinct()
     today = loads.agg(utc_day(F.max(load_time(F.col("load_date"))))).scalar()
@@ -61,8 +61,7 @@ def stream_exclusion_alerts(
 def exclusion_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links lie between each record and the nearest one that has ever self-excluded."""
     inputs = Inputs(spark, data_dir)
-    fields = ["selfexcludeduntil", *fields_of(STANDARD_RULES)]
-    graph = RecordGraph(clean_records(inputs.feed, inputs.plans, fields))
+    graph = RecordGraph(inputs.feed, inputs.plans, ["selfexcludeduntil"])
     records = graph.records.withColumn("is_excluded", has_text(F.col("selfexcludeduntil")))
     members = graph.members.join(records.select("node", "is_excluded"), "node")
     reached = shortest_paths(members, F.col("is_excluded")).where("hops > 0")

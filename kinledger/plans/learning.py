@@ -11,14 +11,14 @@ from kinledger.learning.match_model import MatchModel, comparable_form, cross_fi
 from kinledger.learning.rule_search import choose_rules, rule_quality
 from kinledger.operators.cleansing import clean_records
 from kinledger.operators.links import star_edges
-from kinledger.operators.master_rows import is_base_row
+from kinledger.operators.master_rows import founder_fields, is_base_row
 from kinledger.operators.matching import rule_keys
 from kinledger.operators.record_graph import RecordGraph
 from kinledger.operators.skew import as_side, lookup
-from kinledger.schema import IDENTITY_FIELDS, ORIGINAL_COLUMNS, RECORD_KEY
+from kinledger.schema import IDENTITY_FIELDS
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import materialize, work_folder
-from kinledger.sources.tables import replace_table
+from kinledger.sources.tables import literal_frame, replace_table
 
 
 def rule_review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,9 @@ def learn_field_weights(
 def learn_weights_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the fields' reliability, and the share of true links, without any verdict."""
     inputs = Inputs(spark, data_dir)
-    graph = RecordGraph(clean_records(inputs.feed, inputs.plans, IDENTITY_FIELDS))
-    return spark.createDataFrame(
+    graph = RecordGraph(inputs.feed, inputs.plans, IDENTITY_FIELDS)
+    return literal_frame(
+        spark,
         weights_without_verdicts(graph.linked_pairs(IDENTITY_FIELDS)),
         "field_name string, m_prob double, u_prob double, match_share double",
     )
@@ -46,7 +47,8 @@ def learn_weights_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_match_rules(spark: SparkSession, data_dir: str, max_rules: int = 8) -> DataFrame:
     """A short list of two-field rules that reproduces the clerks' verdicts, best first."""
-    return spark.createDataFrame(
+    return literal_frame(
+        spark,
         choose_rules(_exact_pairs(Inputs(spark, data_dir)), max_rules),
         "step_no int, field_a string, field_b string, new_same bigint, new_different bigint",
     )
@@ -72,7 +74,7 @@ def learned_customer_clusters(
     """
     inputs = Inputs(spark, data_dir)
     learned = _model(inputs, model_dir).as_rules()
-    graph = RecordGraph(clean_records(inputs.feed, inputs.plans, IDENTITY_FIELDS))
+    graph = RecordGraph(inputs.feed, inputs.plans, IDENTITY_FIELDS)
     shared = graph.clusters.where("cluster_size > 1").selectExpr("node", "string(root) AS cluster")
     records = materialize(comparable_form(graph.records.join(shared, "node")))
     within_cluster = {name: ["cluster", *fields] for name, fields in learned.items()}
@@ -93,14 +95,11 @@ def score_stored_versions(
     """
     inputs = Inputs(spark, data_dir)
     model = _model(inputs, model_dir)
-    remembered = {field: F.col(original) for original, field in ORIGINAL_COLUMNS.items()}
-    founder = [
-        F.when(is_base_row(), F.col(name)).otherwise(remembered.get(name)).alias(name)
-        for name in IDENTITY_FIELDS
-    ]
+    founder = F.struct(is_base_row().alias("has_base_row"), *IDENTITY_FIELDS)
     founders = (
-        inputs.master.groupBy("entityid")
-        .agg(F.max(F.struct(is_base_row().alias("has_base_row"), *founder)).alias("founder"))
+        inputs.master.withColumns(founder_fields())
+        .groupBy("entityid")
+        .agg(F.max(founder).alias("founder"))
         .select("entityid", "founder.*")
     )
     shown = ["userid", "load_date", "first_name", "last_name", "dob", "master_rows"]

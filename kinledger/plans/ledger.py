@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_time, load_time
-from kinledger.operators.cleansing import distinct_records
+from kinledger.operators.cleansing import clean_records, distinct_records
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.master_rows import highest_id, is_base_row
 from kinledger.operators.numbering import numbered
 from kinledger.operators.ordered import MAX, SlicedOrdering
+from kinledger.operators.skew import filter_by_keys, lookup
 from kinledger.operators.totals import count_per_batch, stacked
-from kinledger.schema import FEED_SCHEMA, LEDGER_SCHEMA, RECORD_KEY
+from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, LEDGER_SCHEMA, RECORD_KEY, USER_FIELDS
 from kinledger.sources.folders import exists
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
@@ -91,6 +92,20 @@ def ledger_master_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def records_missing_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed records of entered batches that no master row holds.
+
+    A load skips every batch that the ledger lists, so a row that arrives after its batch would
+    otherwise be lost without notice. The master is shuffled only as digests of its user fields.
+    """
+    inputs = Inputs(spark, data_dir)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*USER_FIELDS)), 224)).alias("digest")
+    entered = filter_by_keys(inputs.feed, inputs.ledger, ["id"])
+    records = clean_records(entered, inputs.plans).select("*", digest)
+    stored = inputs.master.select(digest).distinct()
+    return lookup(records, stored, ["digest"], RECORD_KEY, "left_anti").select(FEED_COLUMNS)
+
+
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the sizes of master, feed and ledger, and the highest id in use."""
     inputs = Inputs(spark, data_dir)

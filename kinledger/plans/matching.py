@@ -202,11 +202,9 @@ def version_rows_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full evidence trail: a version row for each rule and master row that a record matches."""
     inputs, rules = Inputs(spark, data_dir), STANDARD_RULES
     keys = rule_keys(clean_records(inputs.feed, inputs.plans), rules, FEED_COLUMNS)
-    # Master rows have no key and may repeat; their place in the files tells them apart.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    master = inputs.master.withColumns({"matched_id": F.col("id"), "place": place})
-    stored = rule_keys(master, rules, ["place", "matched_id", "entityid", *FOUNDING_COLUMNS])
-    hits = pair_join(keys, stored, KEY, RECORD_KEY, ["place"])
+    master = inputs.master_with_row_ids.withColumnRenamed("id", "matched_id")
+    stored = rule_keys(master, rules, ["row_id", "matched_id", "entityid", *FOUNDING_COLUMNS])
+    hits = pair_join(keys, stored, KEY, RECORD_KEY, ["row_id"])
     versions = as_version_rows(hits, F.col("matched_id"), load_date_now())
     return versions.select(rule_name(rules), "batch", "source_id", *MASTER_COLUMNS)
 

@@ -39,7 +39,8 @@ def stream_signup_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Runs of registrations from one IP address, each within half an hour of the one before."""
-    slots = _summarize(spark, data_dir, out_dir, summaries.signup_slots, ["regip", "slot", "userid"])
+    key = ["regip", "slot", "userid"]
+    slots = _summarize(spark, data_dir, out_dir, summaries.signup_slots, key)
     return summaries.bursts_from_slots(slots)
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinledger.functions.dial_plans import DialPlans
@@ -51,6 +52,12 @@ class Inputs:
         """The customer master as earlier loads left it."""
         return self.table("user_master")
 
+    @property
+    def master_with_row_ids(self) -> DataFrame:
+        """The master, whose rows may repeat, with a hash of each row's place as ``row_id``."""
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        return self.master.withColumn("row_id", place)
+
     @property
     def ledger(self) -> DataFrame:
         """The labels of the batches that have been loaded."""

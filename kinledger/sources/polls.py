@@ -7,11 +7,15 @@ from kinledger.functions.dates import batch_label
 from kinledger.functions.delimited import split_fields, typed_field
 from kinledger.functions.literals import constant
 from kinledger.schema import PAYLOAD_COLUMNS
+from kinledger.sources.sizes import dealt_out
+
+# The first line that is not empty. Finding it does not take splitting the whole body.
+_FIRST_LINE = r"(?s)\A(?:\r?\n)*+(.*?)(?:\r?\n|\z)"
 
 
 def with_header(polls: DataFrame) -> DataFrame:
     """Add a body's non-empty ``lines``, its lower-cased header ``names``, and ``is_usable``."""
-    header = split_fields(F.lower(F.get("lines", 0)))
+    header = split_fields(F.lower(F.regexp_extract("body", _FIRST_LINE, 1)))
     return (
         polls.withColumn("lines", F.array_remove(F.split("body", r"\r?\n"), ""))
         .withColumn("names", header)
@@ -26,7 +30,7 @@ def poll_rows(polls: DataFrame) -> DataFrame:
         lambda name: F.array_position("names", name).cast("int") - 1,
     )
     lines = (
-        with_header(polls)
+        with_header(dealt_out(polls))
         .where("is_usable")
         .select("lines", positions.alias("at"), batch_label(F.col("polled_at")).alias("batch"))
         .select("at", "batch", F.posexplode("lines").alias("line_index", "line"))

@@ -3,41 +3,47 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinledger.schema import FEED_SCHEMA
-from kinledger.sources.folders import exists, publishing
+from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
+from kinledger.sources.tables import AppendTable
 
 # A backfill is cut into this many triggers, so that a failure repeats only part of it.
 TRIGGERS = 3
 
 
-def replay_files(
-    spark: SparkSession, feed_path: str, spare_folder: str, triggers: int = TRIGGERS
+def stream_feed(
+    spark: SparkSession, feed_path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet feed in about ``triggers`` triggers, in no particular order of rows.
+    """Stream a Parquet feed, a file or a folder, from where it lies.
 
-    The files are read where they lie. Only a feed with too few files to divide is first
-    copied into more, under ``spare_folder``.
+    By default a trigger takes all the files that have arrived. It then brings whole batches, as
+    long as the files of a batch appear together.
     """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-    files = len(feed.inputFiles())
-    if files < triggers:
-        files = triggers * spark.sparkContext.defaultParallelism
-        feed_path = f"{spare_folder}/feed"
-        if not exists(spark, feed_path):
-            with publishing(spark, spare_folder, "feed") as draft:
-                feed.repartition(files).write.parquet(draft)
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / triggers)).parquet(feed_path)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A file stream accepts a single file only if its path is a pattern.
+    folder, slash, name = feed_path.rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def stream_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Stream a Parquet feed, a file or a folder, from where it lies.
+def replay_files(spark: SparkSession, feed_path: str, spare_folder: str) -> DataFrame:
+    """Stream a Parquet feed in about ``TRIGGERS`` triggers, in no particular order of rows.
 
-    A trigger takes all the files that have arrived, so it brings whole batches as long as the
-    files of a batch appear together, as the parts of an ``AppendTable`` do.
+    The files are read where they lie. Only a feed that starts with too few files to divide is
+    cut into more, under ``spare_folder``, and so are the files that it gains later.
     """
-    # A file stream accepts a single file only if its path is a pattern.
-    folder, _, name = feed_path.rpartition("/")
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+    pieces = AppendTable(spark, f"{spare_folder}/feed", schema_of([*FEED_COLUMNS, "cut_from"]))
+    files = len(feed.inputFiles())
+    if files >= TRIGGERS and not pieces.parts():
+        return stream_feed(spark, feed_path, math.ceil(files / TRIGGERS))
+
+    per_trigger = spark.sparkContext.defaultParallelism
+    new_rows = feed.withColumn("cut_from", F.col("_metadata.file_path")).join(
+        pieces.read().select("cut_from").distinct(), "cut_from", "left_anti"
+    )
+    if not pieces.parts() or not new_rows.isEmpty():
+        pieces.append(new_rows.repartition(TRIGGERS * per_trigger))
+    return stream_feed(spark, pieces.path, per_trigger)

@@ -57,8 +57,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a work folder and return them as read from there."""
+    """Compute ``rows`` once into a work folder and return them as read from there.
+
+    Without dictionaries the files are quicker to write, and their size bounds their row count.
+    """
     spark = rows.sparkSession
     path = work_folder(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ The checks hold for rows that grow in step with the files that they come from. S
 of a many-to-many join before asking about it.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 # Rows from less input than this are no burden to one task, however they are keyed.
@@ -12,6 +14,9 @@ ONE_TASK_BYTES = 16 * 2**20
 # Rows from less input than this are broadcast, unless the session allows less.
 BROADCAST_BYTES = 8 * 2**20
 
+# Input up to this size may be one Parquet row group, which Spark cannot split among tasks.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of what ``rows`` are read from. A source of unknown size counts as huge."""
@@ -30,6 +35,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= min(BROADCAST_BYTES, allowed)
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks ``rows`` keep busy, at most as many as a shuffle has."""
+    return max(1, min(math.ceil(input_bytes(rows) / bytes_per_task), shuffle_width(rows)))
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that a single task may be reading, ahead of costly work on each of them."""
+    tasks = task_count(rows, bytes_per_task=2**20)
+    return rows.repartition(tasks) if tasks > 1 and input_bytes(rows) <= ROW_GROUP_BYTES else rows
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle starts with in the session of ``rows``."""
     conf = rows.sparkSession.conf

@@ -7,11 +7,13 @@ table at a time.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinledger.functions.literals import constant
 from kinledger.sources.folders import list_names, publishing, publishing_version
 
 PART = "part"
@@ -32,6 +34,12 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{fields}>) AS row) LIMIT 0")
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[NamedTuple], schema: str) -> DataFrame:
+    """A handful of rows as part of the plan, which spares starting Python workers for them."""
+    values = constant([row._asdict() for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 class _PartedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark

@@ -1 +1 @@
-"""Structured Streaming queries: the consumers and the monitors of the feed."""
+"""Structured Streaming queries: the producer, the consumers and the monitors of the feed."""

@@ -49,8 +49,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     Unlike its batch form, streaming ``dropDuplicates`` sends every copy through the shuffle to
     a single task. Thinning the copies in the tasks that read them keeps a hot value harmless.
     """
-    thinned = stream.mapInArrow(partial(thin_repeats, rows=_THINNED_ROWS), stream.schema.toNullable())
-    return thinned.dropDuplicates()
+    thin = partial(thin_repeats, rows=_THINNED_ROWS)
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates()
 
 
 def rows_per_batch(feed: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import io
 import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -123,11 +125,29 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables. Those not given are empty, except for the dial plans."""
     tables.setdefault("dial_plans", DIAL_PLANS)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(_as_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def add_feed_files(folder: Path, *files: list[dict]) -> str:
+    """Deliver further files to a feed that is a folder, beside the odd master and the plans."""
+    feed = folder / "user_feed.parquet"
+    if not feed.exists():
+        feed.mkdir(parents=True)
+        write_table(folder / "user_master.parquet", "user_master", odd_tables()["user_master"])
+        write_table(folder / "dial_plans.parquet", "dial_plans", DIAL_PLANS)
+        write_table(folder / "batch_ledger.parquet", "batch_ledger", [{"batch": batch(0)}])
+    for number, rows in enumerate(files, len(list(feed.iterdir()))):
+        write_table(feed / f"{number}.parquet", "user_feed", rows)
+    return str(folder)
+
+
+def write_table(path: Path, name: str, rows: list[dict]) -> None:
+    """Write one Parquet file with the columns of the named input table."""
+    pq.write_table(_as_arrow(rows, SCHEMAS[name]), path)
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Small tables that keep the inputs' guarantees and break every other expectation."""
     dice = random.Random(seed)
@@ -274,8 +294,9 @@ def _odd_polls(dice: random.Random, feed: list[dict]) -> list[dict]:
 
 
 def _odd_reviews(dice: random.Random, feed: list[dict]) -> list[dict]:
-    by_name = sorted(feed, key=lambda row: row["last_name"] or "")
-    pairs = [*zip(by_name, by_name[1:]), (feed[0], record(999, 999))]
+    pairs = [(feed[0], record(999, 999))]
+    for field in ("last_name", "lastip"):
+        pairs += pairwise(sorted((row for row in feed if row[field]), key=itemgetter(field)))
     pairs += [pair[::-1] for pair in dice.sample(pairs, 60)]
     return [
         {

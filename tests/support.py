@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -37,6 +38,7 @@ def treat_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(skew, "TILE_ROWS", 6)
     patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
     patch.setattr(components, "EDGES_PER_CHUNK", 50)
+    patch.setattr(components, "MIN_TASK_BYTES", 500)
     patch.setattr(crowds, "CROWDED_KEY_ENTITIES", 2)
     patch.setattr(crowds, "CROWDED_FOR_PAIRING", 2)
     patch.setattr(fuzzy_names, "LARGE_BLOCK", 2)
@@ -63,7 +65,8 @@ def run_sql(text: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         for table in SCHEMAS:
             path = f"{data_dir}/{table}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            if os.path.exists(path):
+                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
         result = database.sql(text)
         return list(result.columns), result.fetchall()
 
@@ -90,6 +93,11 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     assert_same_rows(rows_of(stated), expected)
 
 
+def stored_files(folder: Path | str) -> dict[Path, bytes]:
+    """The content of every Parquet file under a folder, to show that a run changed none."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

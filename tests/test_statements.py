@@ -18,7 +18,8 @@ from tests.support import assert_matches_statement, supplied, treat_as_large
 def comparisons(request, spark, odd_dir, empty_dir):
     """Start the selected comparisons side by side. One tiny job leaves most cores idle."""
     data_dir = {"supplied": supplied("sf0.001"), "odd": odd_dir, "empty": empty_dir}[request.param]
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def compare(name: str) -> None:
         assert_matches_statement(JOBS[name](spark.newSession(), data_dir), name, data_dir)
