@@ -16,6 +16,7 @@ from kinledger.operators.skew import find_hot_keys, pair_join
 from kinledger.rules import Rules, fields_of
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import shuffle_width
 
 MAX_EDITS = 2
 BLOCKS: Rules = {"postcode": ["postcode"], "birth": ["dob", "city"]}
@@ -61,9 +62,9 @@ def _keep_close(pairs: DataFrame) -> DataFrame:
 
 def _match_by_signature(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     incoming, stored = materialize(incoming), materialize(stored)
-    probes = _signed(incoming, "name", _probe_signatures(F.col("name")))
-    targets = materialize(_signed(stored, "stored_name", _stored_signatures(F.col("stored_name"))))
-    met = pair_join(probes, targets, [*KEY, "signature"], ["name"], ["stored_name"])
+    probes = _signed(incoming, "name", slack=MAX_EDITS)
+    targets = materialize(_signed(stored, "stored_name", slack=0).distinct())
+    met = pair_join(probes, targets, ["signature", *KEY], ["name"], ["stored_name"])
     close_names = materialize(_keep_close(met).drop("signature").distinct())
     close_entities = materialize(
         pair_join(close_names, stored, [*KEY, "stored_name"], ["name"], ["entityid"])
@@ -73,47 +74,36 @@ def _match_by_signature(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return pair_join(incoming, close_entities, [*KEY, "name"], RECORD_KEY, ["entityid"])
 
 
-def _signed(rows: DataFrame, name: str, signatures: Column) -> DataFrame:
-    each = F.explode(F.array_distinct(F.transform(signatures, lambda text: F.xxhash64(text))))
-    return rows.select(*KEY, name).distinct().withColumn("signature", each)
+def _signed(rows: DataFrame, column: str, slack: int) -> DataFrame:
+    """Each distinct name with the signatures of the stored names up to ``slack`` edits from it."""
+    names = rows.select(*KEY, column).distinct().repartition(shuffle_width(rows), *KEY, column)
+    name, length = F.col(column), F.length(column)
+    short = _deletions(names.where(length - slack <= SHORT_NAME), name)
+    long = _pieces(names.where(length + slack > SHORT_NAME), name, slack)
+    return short.union(long).select(*KEY, column, F.xxhash64("part").alias("signature"))
 
 
-def _stored_signatures(name: Column) -> Column:
-    length = F.length(name)
-    return F.when(length <= SHORT_NAME, _deletions(name)).otherwise(_pieces(name, length, [0]))
-
-
-def _probe_signatures(name: Column) -> Column:
-    """The signatures of every stored name that could be close to ``name``."""
-    length, near = F.length(name), range(-MAX_EDITS, MAX_EDITS + 1)
-    lengths = F.sequence(length - MAX_EDITS, length + MAX_EDITS)
-    pieces = F.flatten(F.transform(lengths, lambda stored: _pieces(name, stored, near)))
-    return F.concat(
-        F.when(length - MAX_EDITS <= SHORT_NAME, _deletions(name)).otherwise(F.array()),
-        F.when(length + MAX_EDITS > SHORT_NAME, pieces).otherwise(F.array()),
-    )
-
-
-def _deletions(name: Column) -> Column:
-    """What is left after deleting up to ``MAX_EDITS`` characters. Close names share a result."""
-
-    def delete_at_most_one(text: Column) -> Column:
-        positions = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1))
-
-    variants = F.array(name)
+def _deletions(names: DataFrame, name: Column) -> DataFrame:
+    """Each ``part`` left after deleting up to ``MAX_EDITS`` characters. Close names share one."""
+    parts = names.withColumns({"part": name, "at": F.lit(1)})
     for _ in range(MAX_EDITS):
-        variants = F.flatten(F.transform(variants, delete_at_most_one))
-    return variants
-
-
-def _pieces(name: Column, stored_length: Column, shifts: Sequence[int]) -> Column:
-    """``MAX_EDITS + 1`` equal pieces. Edits leave one intact, shifted by at most their number."""
-    width = F.floor(stored_length / (MAX_EDITS + 1)).cast("int")
-    return F.array(
-        *[
-            F.substr(name, width * piece + shift + 1, width)
-            for piece in range(MAX_EDITS + 1)
-            for shift in shifts
-        ]
+        # Deleting after the last character stands for not deleting.
+        parts = parts.withColumn("at", F.explode(F.sequence("at", F.length("part") + 1)))
+        parts = parts.withColumn("part", F.overlay("part", F.lit(""), "at", 1))
+    return parts.drop("at")
+
+
+def _pieces(names: DataFrame, name: Column, slack: int) -> DataFrame:
+    """Each ``part`` that could be one of a stored name's ``MAX_EDITS + 1`` equal pieces.
+
+    The edits leave one piece intact, and shift it by no more than their number.
+    """
+    near = range(-slack, slack + 1)
+    widths = [F.floor((F.length(name) + extra) / (MAX_EDITS + 1)).cast("int") for extra in near]
+    width = F.col("width")
+    starts = [width * piece + shift + 1 for piece in range(MAX_EDITS + 1) for shift in near]
+    return (
+        names.withColumn("width", F.explode(F.array_distinct(F.array(*widths))))
+        .withColumn("part", F.explode(F.array(*[F.substr(name, at, width) for at in starts])))
+        .drop("width")
     )

@@ -25,6 +25,7 @@ from kinledger.operators.master_rows import (
     as_base_rows,
     as_version_rows,
     highest_id,
+    is_base_row,
     stored_founding_values,
 )
 from kinledger.operators.matching import rule_hits, rule_keys
@@ -92,11 +93,9 @@ class MasterLoader:
         master = self.warehouse.master
         if load_no in master.parts():
             return
-        stored = master.read_before(load_no)
-        staged = self.warehouse.staging.read([load_no])
-        records = with_position(staged, "node", after=max(highest_id(stored), 0))
+        records = with_position(self.warehouse.staging.read([load_no]), "node")
         with scratch_scope(master.spark):
-            master.append(self._new_rows(records, stored), load_no)
+            master.append(self._new_rows(records, master.read()), load_no)
 
     def enter_in_ledger(self, load_no: int) -> None:
         """List each batch of a load once. Call it only after the master has the load's rows."""
@@ -104,10 +103,17 @@ class MasterLoader:
         self.warehouse.ledger.append(batches, load_no)
         log.info("Load %d is complete", load_no)
 
+    def _last_id(self) -> int:
+        """Ids only rise, so the whole master is read only if the last load founded nothing."""
+        master = self.warehouse.master
+        last_load = [part for part in master.parts()[-1:] if part != TAKEN_OVER]
+        last_given = highest_id(master.read(last_load).where(is_base_row())) if last_load else 0
+        return last_given or max(highest_id(master.read()), 0)
+
     def _new_rows(self, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """A record's ``node`` number doubles as the id of the entity that it may found."""
+        """The base and version rows of records whose ``node`` is their position in the load."""
         load_date = self.clock()
-        founders = records.withColumn("entityid", F.col("node"))
+        founders = records.withColumn("entityid", F.col("node") + self._last_id())
         matches = self._match_stored(records, stored)
         matched_rows = filter_by_keys(stored, matches.select("entityid"), ["userid", "load_date"])
         origins = stored_founding_values(matched_rows)

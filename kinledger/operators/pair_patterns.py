@@ -1,9 +1,14 @@
 """Counting the linked pairs of records by the fields in which they agree.
 
-Pairs are compared one by one only in groups of up to ``MAX_COMPARED_GROUP`` records. A larger
-group is counted exactly without forming a pair: for every subset of the fields, grouping tells
-how many pairs agree on at least that subset, and inclusion-exclusion turns "at least" into
-"exactly". That costs a fixed number of rows per record, however large the group is.
+Pairs are compared one by one only among up to ``MAX_COMPARED_GROUP`` records. A larger group is
+counted exactly without forming its pairs. Within it, a value is *common* if more records than
+that hold it, and otherwise *rare*:
+
+1. For each subset of a record's common values, grouping tells how many pairs agree on at least
+   that subset, and inclusion-exclusion turns "at least" into "exactly".
+2. The few pairs that also share a rare value are compared, and moved to their true pattern.
+
+Both steps cost a bounded number of rows per record, however large the group is.
 """
 
 from collections.abc import Sequence
@@ -12,12 +17,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.functions.keys import has_all, mask_where
+from kinledger.functions.keys import bit, has_all, mask_where
 from kinledger.functions.pairs import agreeing_fields, comparable_fields, fires
-from kinledger.operators.skew import as_side
+from kinledger.operators.skew import as_side, with_group_totals
 from kinledger.rules import Rules, mask_of
+from kinledger.sources.scratch import materialize
 
-MAX_COMPARED_GROUP = 1_000
+MAX_COMPARED_GROUP = 256
 
 # The pairs of a group of several billion records do not fit 64 bits.
 _COUNT = "decimal(38, 0)"
@@ -33,9 +39,12 @@ def count_linked_pairs(
     """
     is_small = F.col("size") <= MAX_COMPARED_GROUP
     shared = [*by, "rules"]
-    counted = _compare(members.where(is_small), fields, shared)
+    counted = _compare(members.where(is_small), ["group"], fields, shared)
+    counted = counted.withColumn("pairs", F.lit(1))
     if not members.where(~is_small).isEmpty():
-        counted = counted.unionByName(_count(members.where(~is_small), rules, fields, shared))
+        large = materialize(_with_value_masks(members.where(~is_small), fields))
+        counted = counted.union(_count_by_common_values(large, rules, fields, shared))
+        counted = counted.union(_correct_for_rare_values(large, fields, shared))
     first_rule = F.coalesce(
         *[
             F.when(fires(F.col("agreeing"), rule, fields), 1 << number)
@@ -50,20 +59,40 @@ def count_linked_pairs(
     )
 
 
-def _compare(members: DataFrame, fields: Sequence[str], shared: Sequence[str]) -> DataFrame:
-    left = as_side(members, "left", keep=["group", *shared])
-    right = as_side(members.select("group", "node", *fields), "right", keep=["group"])
+def _compare(
+    members: DataFrame, on: Sequence[str], fields: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The masks of each two members that are equal in ``on``, beside the first one's ``keep``."""
+    left = as_side(members, "left", keep=[*on, *keep])
+    right = as_side(members.select(*on, "node", *fields), "right", keep=on)
     return (
-        left.join(right, "group")
+        left.join(right, list(on))
         .where("left_node < right_node")
-        .select(*shared, agreeing_fields(fields), comparable_fields(fields))
-        .withColumn("pairs", F.lit(1))
+        .select(*keep, agreeing_fields(fields), comparable_fields(fields))
+    )
+
+
+def _with_value_masks(members: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the masks of each member's ``common`` values, and of ``rare`` ones that it shares."""
+    values = members.select("group", "node", _each_value(fields)).dropna()
+    sizes = {"holders": F.count("*")}
+    counted = with_group_totals(values, ["group", "field_no", "value"], ["node"], sizes)
+    is_common = F.col("holders") > MAX_COMPARED_GROUP
+    masks = (
+        counted.where("holders > 1")
+        .groupBy("group", "node")
+        .agg(
+            F.bit_or(F.when(is_common, bit("field_no")).otherwise(0)).alias("common"),
+            F.bit_or(F.when(~is_common, bit("field_no")).otherwise(0)).alias("rare"),
+        )
     )
+    return members.join(masks, ["group", "node"])
 
 
-def _count(
+def _count_by_common_values(
     members: DataFrame, rules: Rules, fields: Sequence[str], shared: Sequence[str]
 ) -> DataFrame:
+    """All pairs by pattern, as if no two records agreed on a rare value."""
     # The whole group agrees on its rules' fields, so only subsets that include them matter.
     rule_fields = [
         F.when(has_all(F.col("rules"), 1 << number), mask_of(rule, fields)).otherwise(0)
@@ -78,7 +107,7 @@ def _count(
     scope = [*shared, "fixed", "subset"]
     values = [F.when(has_all(F.col("subset"), 1 << n), F.col(f)) for n, f in enumerate(fields)]
     cells = (
-        _subsets(marked, "subset", F.col("present"), len(fields))
+        _subsets(marked, "subset", F.col("common"), len(fields))
         .groupBy(*scope, "group", F.array(*values).alias("values"), "present")
         .agg(F.count("*").alias("records"))
         # One entry per combination of present fields: 2 ** len(fields) at most.
@@ -105,6 +134,24 @@ def _count(
     )
 
 
+def _correct_for_rare_values(
+    members: DataFrame, fields: Sequence[str], shared: Sequence[str]
+) -> DataFrame:
+    """Add each pair with a rare value to its true pattern, and take it from the one it was in."""
+    holders = members.select("*", _each_value(fields)).withColumn("field", bit("field_no"))
+    holders = holders.where(has_all(F.col("rare"), F.col("field")))
+    pairs = _compare(holders, ["group", "field", "value"], fields, [*shared, "common", "field"])
+    at_first_rare_value = pairs.where("agreeing & ~common & (field - 1) = 0")
+    moves = "stack(2, bigint(agreeing), 1, agreeing & common, -1) AS (agreeing, pairs)"
+    return at_first_rare_value.selectExpr(*shared, "comparable", moves).select(
+        *shared, "agreeing", "comparable", "pairs"
+    )
+
+
+def _each_value(fields: Sequence[str]) -> Column:
+    return F.posexplode(F.array(*fields)).alias("field_no", "value")
+
+
 def _subsets(rows: DataFrame, name: str, whole: Column, bits: int) -> DataFrame:
     """Repeat each row for every mask between its ``fixed`` bits and ``whole``."""
     unfolded = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit((1 << bits) - 1))))

@@ -15,7 +15,7 @@ from kinledger.operators.timeline import latest_known_values, timed_rows
 from kinledger.operators.traversal import bridges, shortest_paths
 from kinledger.rules import STANDARD_RULES, fields_of
 from kinledger.schema import RECORD_KEY
-from kinledger.sources.inputs import Inputs
+from kinledger.sources.inputs import ROW_ID, Inputs
 from kinledger.sources.scratch import materialize, work_folder
 from kinledger.sources.tables import AppendTable, KeyedTable, replace_table
 
@@ -118,7 +118,7 @@ def customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs = Inputs(spark, data_dir)
     crosswalk = materialize(build_crosswalk(inputs.master))
-    rows = lookup(inputs.master_with_row_ids, crosswalk, ["entityid"], ["row_id"])
+    rows = lookup(inputs.master_with_row_ids, crosswalk, ["entityid"], ROW_ID)
     holdings = rows.groupBy("survivor_id").agg(
         F.max("group_size").alias("entities"),
         F.count_distinct("userid").alias("accounts"),

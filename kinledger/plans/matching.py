@@ -25,7 +25,7 @@ from kinledger.operators.matching import (
     unmatched_records,
     with_rule_names,
 )
-from kinledger.operators.skew import pair_join, pairs_sharing
+from kinledger.operators.skew import lookup, pair_join, pairs_sharing
 from kinledger.rules import (
     FOUR_OF_FIVE_RULES,
     MINIMAL_RULES,
@@ -35,13 +35,12 @@ from kinledger.rules import (
 )
 from kinledger.schema import (
     COMPOSITE_COLUMNS,
-    FEED_COLUMNS,
     FOUNDING_COLUMNS,
     IDENTITY_FIELDS,
     MASTER_COLUMNS,
     RECORD_KEY,
 )
-from kinledger.sources.inputs import Inputs
+from kinledger.sources.inputs import ROW_ID, Inputs
 from kinledger.sources.scratch import materialize, work_folder
 from kinledger.sources.tables import replace_table
 
@@ -199,13 +198,20 @@ def score_matches_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_rows_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full evidence trail: a version row for each rule and master row that a record matches."""
+    """The full evidence trail: a version row for each rule and master row that a record matches.
+
+    Only keys are matched. The wide columns of both sides are attached to the hits afterwards.
+    """
     inputs, rules = Inputs(spark, data_dir), STANDARD_RULES
-    keys = rule_keys(clean_records(inputs.feed, inputs.plans), rules, FEED_COLUMNS)
-    master = inputs.master_with_row_ids.withColumnRenamed("id", "matched_id")
-    stored = rule_keys(master, rules, ["row_id", "matched_id", "entityid", *FOUNDING_COLUMNS])
-    hits = pair_join(keys, stored, KEY, RECORD_KEY, ["row_id"])
-    versions = as_version_rows(hits, F.col("matched_id"), load_date_now())
+    records = materialize(clean_records(inputs.feed, inputs.plans))
+    master = inputs.master_with_row_ids
+    keys, stored_keys = rule_keys(records, rules, RECORD_KEY), rule_keys(master, rules, ROW_ID)
+    hits = pair_join(keys, stored_keys, KEY, RECORD_KEY, ROW_ID)
+    hits = materialize(hits.select("rule_no", *RECORD_KEY, *ROW_ID))
+
+    matched_rows = master.selectExpr(*ROW_ID, "id AS matched_id", "entityid", *FOUNDING_COLUMNS)
+    evidence = lookup(lookup(hits, records, RECORD_KEY, ROW_ID), matched_rows, ROW_ID, RECORD_KEY)
+    versions = as_version_rows(evidence, F.col("matched_id"), load_date_now())
     return versions.select(rule_name(rules), "batch", "source_id", *MASTER_COLUMNS)
 
 

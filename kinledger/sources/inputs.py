@@ -26,6 +26,8 @@ SCHEMAS: dict[str, StructType | str] = {
     "match_rules": "rule_name string, field_names array<string>, enabled boolean",
 }
 
+ROW_ID = ["row_in_file", "file_hash"]
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -54,9 +56,9 @@ class Inputs:
 
     @property
     def master_with_row_ids(self) -> DataFrame:
-        """The master, whose rows may repeat, with a hash of each row's place as ``row_id``."""
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return self.master.withColumn("row_id", place)
+        """The master, whose rows may repeat, with each row's place in the files as ``ROW_ID``."""
+        place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
+        return self.master.withColumns(dict(zip(ROW_ID, place, strict=True)))
 
     @property
     def ledger(self) -> DataFrame:

@@ -243,7 +243,7 @@ def _odd_master(dice: random.Random) -> list[dict]:
         rows.append(version_row(bases[9], load_date=load_date, **changed))
     rows += [
         base_row(11, **loaded()),
-        version_row(bases[13], id=2**41),
+        version_row(bases[13], id=2**62),
         version_row(bases[14], relatedid=-7, originalcity=None),
         base_row(99, first_name="Chained", username="link0", originalfirstname="Stale"),
     ]
