@@ -28,10 +28,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def list_jobs() -> None:
     """List the jobs and what each is for."""
+    lines = []
     for area in AREAS:
-        print(f"\n{_summary(area)}")
-        for name, job in jobs_in(area).items():
-            print(f"  {name:30}{_summary(job)}")
+        jobs = [f"  {name:30}{_summary(job)}" for name, job in jobs_in(area).items()]
+        lines += [_summary(area), *jobs, ""]
+    print("\n".join(lines), end="")
 
 
 def run_job(job: Job, save: str | None, **arguments) -> None:

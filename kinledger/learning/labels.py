@@ -12,7 +12,7 @@ from kinledger.functions.pairs import (
     is_in_order,
     lesser_first,
 )
-from kinledger.operators.skew import as_side, filter_by_keys, lookup
+from kinledger.operators.skew import as_side, lookup, sifted
 from kinledger.schema import IDENTITY_FIELDS, RECORD_KEY
 from kinledger.sources.scratch import materialize
 
@@ -24,10 +24,10 @@ def deciding_verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy(PAIR_KEY).agg(latest.alias("same_person"))
 
 
-def reviewed_rows(feed: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The feed rows that some review names: all that training has to cleanse and shuffle."""
+def sifted_by_reviews(feed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The feed less rows that no review names, which training need not cleanse or shuffle."""
     named = reviews.select(LEFT_RECORD).union(reviews.select(RIGHT_RECORD)).toDF(*RECORD_KEY)
-    return filter_by_keys(feed, named, RECORD_KEY)
+    return sifted(feed, named)
 
 
 def labelled_pairs(reviews: DataFrame, records: DataFrame) -> DataFrame:

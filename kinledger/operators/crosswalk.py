@@ -7,10 +7,8 @@ from kinledger.operators.components import connected_components, with_component
 from kinledger.operators.links import star_edges
 from kinledger.operators.master_rows import highest_id
 from kinledger.operators.matching import KEY, rule_keys
-from kinledger.operators.numbering import numbered
 from kinledger.operators.skew import lookup, with_group_totals
 from kinledger.rules import STANDARD_RULES, Rules
-from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize
 
 
@@ -32,7 +30,8 @@ def crosswalk_changes(
     Only the records and the survivors that they touch form the graph. One entity stands for
     each stored key, because all entities with a key are in one group already.
     """
-    new_nodes = numbered(records, RECORD_KEY, "node", after=highest_id(master))
+    above_all_entities = F.monotonically_increasing_id() + highest_id(master) + 1
+    new_nodes = materialize(records.withColumn("node", above_all_entities))
     stored_keys = rule_keys(master, rules, ["entityid"]).groupBy(KEY)
     keys = rule_keys(new_nodes, rules, ["node"]).unionByName(
         stored_keys.agg(F.min("entityid").alias("node"))

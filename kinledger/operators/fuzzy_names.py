@@ -76,7 +76,7 @@ def _match_by_signature(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _signed(rows: DataFrame, column: str, slack: int) -> DataFrame:
     """Each distinct name with the signatures of the stored names up to ``slack`` edits from it."""
-    names = rows.select(*KEY, column).distinct().repartition(shuffle_width(rows), *KEY, column)
+    names = rows.select(*KEY, column).distinct().repartition(shuffle_width(rows), column)
     name, length = F.col(column), F.length(column)
     short = _deletions(names.where(length - slack <= SHORT_NAME), name)
     long = _pieces(names.where(length + slack > SHORT_NAME), name, slack)

@@ -4,6 +4,8 @@ A sound entity has exactly one base row, its own id on every row, and on every r
 columns that follow from the base row's fields.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +46,12 @@ def broken_invariants(master: DataFrame) -> DataFrame:
     )
 
 
-def repaired(master: DataFrame) -> DataFrame:
+def repaired(master: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """The master with every entity sound. Entities that already are pass through unchanged."""
     broken = materialize(broken_invariants(master).select("entityid").distinct())
-    sound = filter_by_keys(master, broken, _OWN_COLUMNS, listed=False)
-    rows = materialize(filter_by_keys(master, broken, _OWN_COLUMNS))
-    return sound.select(MASTER_COLUMNS).union(_mended(rows).select(MASTER_COLUMNS))
+    sound = filter_by_keys(master, broken, row_id, listed=False)
+    rows = materialize(filter_by_keys(master, broken, row_id).select(MASTER_COLUMNS).distinct())
+    return sound.select(MASTER_COLUMNS).union(_mended(rows))
 
 
 def _mended(rows: DataFrame) -> DataFrame:

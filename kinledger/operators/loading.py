@@ -30,7 +30,7 @@ from kinledger.operators.master_rows import (
 )
 from kinledger.operators.matching import rule_hits, rule_keys
 from kinledger.operators.numbering import with_ordinal, with_position
-from kinledger.operators.skew import MAX_BROADCAST_KEYS, filter_by_keys, lookup
+from kinledger.operators.skew import MAX_BROADCAST_KEYS, lookup, sifted
 from kinledger.operators.succession import Succession
 from kinledger.rules import STANDARD_RULES, Rules
 from kinledger.schema import RECORD_KEY
@@ -115,8 +115,7 @@ class MasterLoader:
         load_date = self.clock()
         founders = records.withColumn("entityid", F.col("node") + self._last_id())
         matches = self._match_stored(records, stored)
-        matched_rows = filter_by_keys(stored, matches.select("entityid"), ["userid", "load_date"])
-        origins = stored_founding_values(matched_rows)
+        origins = stored_founding_values(sifted(stored, matches.select("entityid")))
         if self.only_unmatched_found:
             founders = founders.join(matches.select("node").distinct(), "node", "left_anti")
 

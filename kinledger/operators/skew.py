@@ -129,14 +129,14 @@ def pair_join(
     Such work is small to read and large to produce, so its partition count is pinned: adaptive
     execution, which only sees input sizes, would pack it back into a few tasks.
     """
-    tasks = shuffle_width(left)
     if fits_broadcast(right):
-        spread = left.repartition(tasks, *left_id) if fits_one_task(left) else left
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        spread = left.repartition(cores, *left_id) if fits_one_task(left) else left
         return spread.join(F.broadcast(right), list(on))
     hot = find_hot_keys(on, (left, left_id), (right, right_id), threshold=TILE_ROWS)
     if hot is None:
         return left.join(right.hint("merge"), list(on))
-    tile = [*on, *hot.tile_columns]
+    tile, tasks = [*on, *hot.tile_columns], shuffle_width(left)
     left_tiles = hot.tiled(left, 0, left_id).repartition(tasks, *tile)
     right_tiles = hot.tiled(right, 1, right_id).repartition(tasks, *tile)
     return left_tiles.join(right_tiles.hint("merge"), tile).drop(*hot.tile_columns)
@@ -187,13 +187,24 @@ def filter_by_keys(
     A short list is broadcast, which leaves the rows where they are; a long one is joined.
     """
     how = "left_semi" if listed else "left_anti"
-    if fits_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS:
+    if _is_short_list(keys):
         kept = rows.join(F.broadcast(keys.distinct()), keys.columns, how)
     else:
         kept = lookup(rows, keys.distinct(), keys.columns, row_id, how)
     return kept.select(rows.columns)
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop early the rows that a later join on ``keys`` would drop, if that takes no shuffle."""
+    if not _is_short_list(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def _is_short_list(keys: DataFrame) -> bool:
+    return fits_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS
+
+
 def with_group_totals(
     rows: DataFrame, on: Sequence[str], row_id: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:

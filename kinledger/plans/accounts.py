@@ -38,7 +38,7 @@ def upsert_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     inputs = Inputs(spark, data_dir)
     accounts = account_table(spark, f"{out_dir or work_folder(spark)}/accounts")
     accounts.upsert(accounts_in_master(inputs.master), part=0)
-    waiting = unseen_batches(inputs.feed, inputs.ledger)
+    waiting = dealt_out(unseen_batches(inputs.feed, inputs.ledger))
     accounts.upsert(merged_accounts(accounts.read(), waiting, inputs.plans))
     return accounts.read()
 

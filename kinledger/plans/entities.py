@@ -15,7 +15,7 @@ from kinledger.operators.timeline import (
     validity_intervals,
 )
 from kinledger.schema import MASTER_SCHEMA, ORIGINAL_COLUMNS, USER_FIELDS
-from kinledger.sources.inputs import Inputs
+from kinledger.sources.inputs import ROW_ID, Inputs
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import SnapshotTable, replace_table
 
@@ -129,7 +129,7 @@ def master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a master that passes the audit, without losing any record that an entity holds."""
-    master = repaired(Inputs(spark, data_dir).master)
+    master = repaired(Inputs(spark, data_dir).master_with_row_ids, ROW_ID)
     return replace_table(master, f"{out_dir or work_folder(spark)}/repaired_master")
 
 

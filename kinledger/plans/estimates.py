@@ -15,6 +15,7 @@ from kinledger.rules import STANDARD_RULES, fields_of
 from kinledger.schema import IDENTITY_FIELDS
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
+from kinledger.sources.sizes import dealt_out
 from kinledger.sources.tables import AppendTable, replace_table
 
 # A theta sketch keeps the 2 ** 14 least hashes: 128 KiB, and a standard error of 0.8%. Unlike
@@ -79,7 +80,8 @@ def approx_hot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Inputs(spark, data_dir).feed
     total_rows = feed.count()
     values = (
-        feed.unpivot([], IDENTITY_FIELDS, "field_name", "field_value")
+        dealt_out(feed)
+        .unpivot([], IDENTITY_FIELDS, "field_name", "field_value")
         .dropna()
         .withColumn("cell", F.pmod(F.xxhash64("field_value"), F.lit(_CELLS_PER_FIELD)))
     )

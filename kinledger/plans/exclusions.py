@@ -15,7 +15,11 @@ from kinledger.sources.inputs import Inputs
 from kinledger.sources.replay import replay_files
 from kinledger.sources.scratch import materialize, work_folder
 from kinledger.sources.tables import AppendTable, export_csv
-from kinledger.streaming.alerts import EXCLUSION_ALERT_SCHEMA, alert_on_exclusions
+from kinledger.streaming.alerts import (
+    EXCLUSION_ALERT_INPUT,
+    EXCLUSION_ALERT_SCHEMA,
+    alert_on_exclusions,
+)
 
 
 def signups_while_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def stream_exclusion_alerts(
     """Alert, as records arrive, on unrestricted accounts that match an excluded customer."""
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
     alerts = AppendTable(spark, f"{out_dir}/exclusion_alerts", EXCLUSION_ALERT_SCHEMA)
-    feed = replay_files(spark, inputs.path("user_feed"), out_dir)
+    feed = replay_files(spark, inputs.path("user_feed"), out_dir, EXCLUSION_ALERT_INPUT)
     alert_on_exclusions(feed, inputs.master, inputs.plans, alerts, out_dir).awaitTermination()
     return alerts.read()
 

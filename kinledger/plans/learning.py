@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.keys import names_in
 from kinledger.functions.pairs import PAIR_KEY, agreeing_fields
 from kinledger.learning.field_weights import weights_from_verdicts, weights_without_verdicts
-from kinledger.learning.labels import labelled_pairs, reviewed_rows
+from kinledger.learning.labels import labelled_pairs, sifted_by_reviews
 from kinledger.learning.match_model import MatchModel, comparable_form, cross_fit, train
 from kinledger.learning.rule_search import choose_rules, rule_quality
 from kinledger.operators.cleansing import clean_records
@@ -125,7 +125,7 @@ def score_stored_versions(
 
 
 def _reviewed_records(inputs: Inputs) -> DataFrame:
-    rows = reviewed_rows(inputs.feed, inputs.table("pair_reviews"))
+    rows = sifted_by_reviews(inputs.feed, inputs.table("pair_reviews"))
     return clean_records(rows, inputs.plans, IDENTITY_FIELDS)
 
 

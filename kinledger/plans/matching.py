@@ -105,6 +105,7 @@ def match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches that ignore case, accents and punctuation, flagging those exact matching misses.
 
     The folded and the exact form of each rule run in one join, as the halves of one mask.
+    Folding is the costly step, so both sides are stored once it is done.
     """
     inputs = Inputs(spark, data_dir)
     folds = {f"folded_{name}": folded(F.col(name)) for name in NORMALIZED_FIELDS}
@@ -112,9 +113,10 @@ def match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
         f"folded {name}": [f"folded_{f}" if f in NORMALIZED_FIELDS else f for f in fields]
         for name, fields in STANDARD_RULES.items()
     }
+    stored = inputs.master.select("entityid", *fields_of(STANDARD_RULES)).distinct()
     matches = match_entities(
-        records_for(inputs.feed, inputs.plans).withColumns(folds),
-        inputs.master.withColumns(folds),
+        materialize(records_for(inputs.feed, inputs.plans).withColumns(folds)),
+        materialize(stored.withColumns(folds)),
         {**folded_rules, **STANDARD_RULES},
     )
     return matches.select(

@@ -1,7 +1,5 @@
 """Streaming jobs that watch the feed, here played back from the stored feed table."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.schema import FEED_SCHEMA
@@ -9,8 +7,7 @@ from kinledger.sources.inputs import Inputs
 from kinledger.sources.replay import replay_files
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import AppendTable, KeyedTable
-from kinledger.streaming import summaries
-from kinledger.streaming.alerts import REPEAT_SIGNUP_SCHEMA, alert_on_repeat_signups
+from kinledger.streaming import alerts, summaries
 from kinledger.streaming.consumers import pass_records_once
 
 
@@ -18,30 +15,26 @@ def stream_batch_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """How many rows each batch has brought, and how many have arrived up to it."""
-    arrivals = _summarize(spark, data_dir, out_dir, summaries.rows_per_batch, ["batch"])
-    return summaries.with_rows_so_far(arrivals)
+    return summaries.with_rows_so_far(_summarize(spark, data_dir, out_dir, summaries.ARRIVALS))
 
 
 def stream_account_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each account's activity and latest status. A late row counts but never overwrites."""
-    return _summarize(spark, data_dir, out_dir, summaries.account_states, ["userid"])
+    return _summarize(spark, data_dir, out_dir, summaries.ACCOUNTS)
 
 
 def stream_ip_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """IP addresses from which three or more accounts arrive within a minute."""
-    key = ["window_start", "ip_address"]
-    return _summarize(spark, data_dir, out_dir, summaries.busy_addresses, key)
+    return _summarize(spark, data_dir, out_dir, summaries.VELOCITY)
 
 
 def stream_signup_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Runs of registrations from one IP address, each within half an hour of the one before."""
-    key = ["regip", "slot", "userid"]
-    slots = _summarize(spark, data_dir, out_dir, summaries.signup_slots, key)
-    return summaries.bursts_from_slots(slots)
+    return summaries.bursts_from_slots(_summarize(spark, data_dir, out_dir, summaries.SIGNUPS))
 
 
 def stream_dedupe_records(
@@ -50,7 +43,8 @@ def stream_dedupe_records(
     """Pass each record on exactly once, however often and however late it is delivered."""
     out_dir = out_dir or work_folder(spark)
     records = AppendTable(spark, f"{out_dir}/records", FEED_SCHEMA)
-    pass_records_once(_feed_stream(spark, data_dir, out_dir), records, out_dir).awaitTermination()
+    feed = replay_files(spark, Inputs(spark, data_dir).path("user_feed"), out_dir)
+    pass_records_once(feed, records, out_dir).awaitTermination()
     return records.read()
 
 
@@ -58,26 +52,18 @@ def stream_repeat_signups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Records of different accounts that meet a minimal rule and arrive within two minutes."""
-    out_dir = out_dir or work_folder(spark)
-    pairs = AppendTable(spark, f"{out_dir}/repeat_signups", REPEAT_SIGNUP_SCHEMA)
-    feed = _feed_stream(spark, data_dir, out_dir)
-    alert_on_repeat_signups(feed, pairs, out_dir).awaitTermination()
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    pairs = AppendTable(spark, f"{out_dir}/repeat_signups", alerts.REPEAT_SIGNUP_SCHEMA)
+    feed = replay_files(spark, inputs.path("user_feed"), out_dir, alerts.REPEAT_SIGNUP_INPUT)
+    alerts.alert_on_repeat_signups(feed, pairs, out_dir).awaitTermination()
     return pairs.read()
 
 
-def _feed_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    return replay_files(spark, Inputs(spark, data_dir).path("user_feed"), out_dir)
-
-
 def _summarize(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    summarize: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
+    spark: SparkSession, data_dir: str, out_dir: str | None, summary: summaries.Summary
 ) -> DataFrame:
-    out_dir = out_dir or work_folder(spark)
-    summary = summarize(_feed_stream(spark, data_dir, out_dir))
-    table = KeyedTable(spark, f"{out_dir}/{summarize.__name__}", summary.schema.toNullable(), key)
-    summaries.keep_current(summary, table, out_dir).awaitTermination()
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    rows = summary.aggregate(replay_files(spark, inputs.path("user_feed"), out_dir, summary.reads))
+    table = KeyedTable(spark, f"{out_dir}/summary", rows.schema.toNullable(), summary.key)
+    summaries.keep_current(rows, table, out_dir).awaitTermination()
     return table.read()

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession, path: str):
@@ -27,6 +28,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def file_stream(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of the files under a path. By default a trigger takes all that have arrived.
+
+    Left to itself, Spark would ignore a late file whose time stamp is a week behind the newest.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
 @contextmanager
 def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, then reveal it as ``parent/name`` by one rename.

@@ -17,7 +17,7 @@ from kinledger.functions.delimited import feed_columns, split_fields
 from kinledger.functions.text import has_text
 from kinledger.operators.skew import lookup
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA
-from kinledger.sources.folders import exists, publishing
+from kinledger.sources.folders import exists, file_stream, publishing
 from kinledger.sources.polls import poll_rows
 from kinledger.sources.scratch import materialize
 from kinledger.sources.tables import CSV_OPTIONS, AppendTable
@@ -50,17 +50,16 @@ def publish_polls(polls: DataFrame, landing: str) -> None:
 
 def read_published(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of all the producer's files that are in the landing folder now."""
-    return _published(spark.read, landing)
+    return _published(spark.read.option("recursiveFileLookup", True), landing)
 
 
 def stream_published(spark: SparkSession, landing: str) -> DataFrame:
     """The rows of the producer's files as a stream. A trigger takes all new drops."""
-    return _published(spark.readStream, landing)
+    return _published(file_stream(spark), landing)
 
 
 def _published(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    reader = reader.schema(FEED_SCHEMA).options(**CSV_OPTIONS, recursiveFileLookup=True)
-    return reader.csv(f"{landing}/{_VISIBLE}")
+    return reader.schema(FEED_SCHEMA).options(**CSV_OPTIONS).csv(f"{landing}/{_VISIBLE}")
 
 
 def restore_files(lines: DataFrame, landing: str) -> None:
@@ -105,10 +104,8 @@ def stream_lines(
     spark: SparkSession, landing: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Every line of the landing folder as a stream; by default a trigger takes all new files."""
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.text(f"{landing}/{_VISIBLE}").select(
+    lines = file_stream(spark, files_per_trigger).text(f"{landing}/{_VISIBLE}", lineSep="\n")
+    return lines.select(
         F.rtrim("value", F.lit("\r")).alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -1,11 +1,13 @@
 """A stored feed as a file stream, to follow its new files or to backfill from its history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
+from kinledger.sources.folders import file_stream
 from kinledger.sources.tables import AppendTable
 
 # A backfill is cut into this many triggers, so that a failure repeats only part of it.
@@ -20,25 +22,25 @@ def stream_feed(
     By default a trigger takes all the files that have arrived. It then brings whole batches, as
     long as the files of a batch appear together.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = file_stream(spark, files_per_trigger).schema(FEED_SCHEMA)
     # A file stream accepts a single file only if its path is a pattern.
     folder, slash, name = feed_path.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def replay_files(spark: SparkSession, feed_path: str, spare_folder: str) -> DataFrame:
-    """Stream a Parquet feed in about ``TRIGGERS`` triggers, in no particular order of rows.
+def replay_files(
+    spark: SparkSession, feed_path: str, spare_folder: str, columns: Sequence[str] = FEED_COLUMNS
+) -> DataFrame:
+    """Stream columns of a Parquet feed in about ``TRIGGERS`` triggers, in no order of rows.
 
     The files are read where they lie. Only a feed that starts with too few files to divide is
     cut into more, under ``spare_folder``, and so are the files that it gains later.
     """
     feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-    pieces = AppendTable(spark, f"{spare_folder}/feed", schema_of([*FEED_COLUMNS, "cut_from"]))
+    pieces = AppendTable(spark, f"{spare_folder}/feed", schema_of([*columns, "cut_from"]))
     files = len(feed.inputFiles())
     if files >= TRIGGERS and not pieces.parts():
-        return stream_feed(spark, feed_path, math.ceil(files / TRIGGERS))
+        return stream_feed(spark, feed_path, math.ceil(files / TRIGGERS)).select(*columns)
 
     per_trigger = spark.sparkContext.defaultParallelism
     new_rows = feed.withColumn("cut_from", F.col("_metadata.file_path")).join(
@@ -46,4 +48,4 @@ def replay_files(spark: SparkSession, feed_path: str, spare_folder: str) -> Data
     )
     if not pieces.parts() or not new_rows.isEmpty():
         pieces.append(new_rows.repartition(TRIGGERS * per_trigger))
-    return stream_feed(spark, pieces.path, per_trigger)
+    return stream_feed(spark, pieces.path, per_trigger).select(*columns)

@@ -48,6 +48,19 @@ class Warehouse:
         self.master.read().createOrReplaceTempView("master")
         self.ledger.read().createOrReplaceTempView("ledger")
 
+    def register_tables(self, database: str) -> None:
+        """Enter the three tables in the catalog for other sessions, or refresh them there.
+
+        They are external tables: dropping one leaves its files alone.
+        """
+        for name, table in vars(self).items():
+            table.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {database}.{name} ({table.schema.toDDL()})
+                    USING parquet OPTIONS (recursiveFileLookup true) LOCATION {{path}}""",
+                path=table.path,
+            )
+            table.spark.catalog.refreshTable(f"{database}.{name}")
+
 
 def added_by_loads(table: AppendTable) -> DataFrame:
     """The rows of a warehouse table without those that were taken over."""

@@ -11,16 +11,21 @@ from kinledger.operators.cleansing import clean_records
 from kinledger.operators.exclusions import rows_of_excluded_entities
 from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.matching import KEY, rule_hits, rule_keys
-from kinledger.operators.skew import as_side, pair_join
+from kinledger.operators.skew import as_side, pair_join, with_group_totals
 from kinledger.rules import MINIMAL_RULES, STANDARD_RULES, fields_of
 from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize
 from kinledger.sources.tables import AppendTable
 from kinledger.streaming.triggers import for_each_trigger
 
+_SCREENED_FIELDS = ["userid", "skinid", "selfexcludeduntil", "country", *fields_of(STANDARD_RULES)]
+
+EXCLUSION_ALERT_INPUT = [*RECORD_KEY, *_SCREENED_FIELDS]
 EXCLUSION_ALERT_SCHEMA = (
     "batch string, id bigint, entityid bigint, userid bigint, skinid string, excluded_until date"
 )
+
+REPEAT_SIGNUP_INPUT = [*RECORD_KEY, "userid", *fields_of(MINIMAL_RULES)]
 REPEAT_SIGNUP_SCHEMA = (
     "left_batch string, left_id bigint, right_batch string, right_id bigint, seconds_apart bigint"
 )
@@ -48,12 +53,11 @@ def alert_on_exclusions(
     excluded = rows_of_excluded_entities(master, fields_of(STANDARD_RULES))
     watched = rule_keys(excluded, STANDARD_RULES, ["entityid", "excluded_until"])
     watched = materialize(watched.distinct())
-    fields = ["userid", "skinid", "selfexcludeduntil", *fields_of(STANDARD_RULES)]
 
     def raise_alerts(rows: DataFrame, trigger_no: int) -> None:
         own_end = exclusion_end(F.col("selfexcludeduntil"))
         unrestricted = (
-            clean_records(rows, plans, fields)
+            clean_records(rows, plans, _SCREENED_FIELDS)
             .withColumn("day", utc_day(batch_time(F.col("batch"))))
             .where(F.coalesce(own_end < F.col("day"), F.lit(True)))
         )
@@ -86,11 +90,20 @@ def alert_on_repeat_signups(
         first, last = fresh.agg(F.min("second"), F.max("second")).first()
         if first is not None:
             around = F.col("second").between(first - REPEAT_SECONDS, last + REPEAT_SECONDS)
-            pairs.append(_repeats(fresh, arrivals.read().where(around)), trigger_no)
+            shared = _shared_keys(fresh, arrivals.read_before(trigger_no).where(around))
+            pairs.append(_repeats(shared.where("is_fresh"), shared), trigger_no)
 
     return for_each_trigger(keys, pair_up, f"{folder}/checkpoint", every)
 
 
+def _shared_keys(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The few arrivals that can be in a new pair: their key has two accounts and a fresh row."""
+    arrivals = fresh.withColumn("is_fresh", F.lit(True)).union(earlier.select("*", F.lit(False)))
+    totals = {"least": F.min("userid"), "most": F.max("userid"), "has_fresh": F.max("is_fresh")}
+    described = with_group_totals(arrivals, KEY, RECORD_KEY, totals)
+    return materialize(described.where("least < most AND has_fresh").drop(*totals))
+
+
 def _repeats(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Pair accounts first and records after, so that a busy account never meets itself."""
     left, right = as_side(fresh, "left", keep=KEY), as_side(stored, "right", keep=KEY)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kinledger.sources.folders import file_stream
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.landing import publish_polls
 from kinledger.streaming.triggers import for_each_trigger
@@ -19,5 +20,5 @@ def publish_arriving_polls(
     def publish(arrived: DataFrame, trigger_no: int) -> None:
         publish_polls(arrived, landing)
 
-    stream = spark.readStream.schema(SCHEMAS["api_polls"]).parquet(polls)
+    stream = file_stream(spark).schema(SCHEMAS["api_polls"]).parquet(polls)
     return for_each_trigger(stream, publish, f"{folder}/checkpoint", every)

@@ -4,7 +4,9 @@ Rows may come in any order, years late and more than once, and all of them count
 no watermarks, and every aggregate is one that order cannot change.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ MIN_BURST_ACCOUNTS = 2
 _THINNED_ROWS = 1_000_000
 
 
+class Summary(NamedTuple):
+    """A streaming aggregation, the feed columns that it reads, and the key of its rows."""
+
+    aggregate: Callable[[DataFrame], DataFrame]
+    reads: Sequence[str]
+    key: Sequence[str]
+
+
 def keep_current(
     summary: DataFrame, table: KeyedTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -153,3 +163,21 @@ def bursts_from_slots(stored: DataFrame) -> DataFrame:
         .agg(F.max("last_at").alias("burst_end"), F.count_distinct("userid").alias("accounts"))
         .where(F.col("accounts") >= MIN_BURST_ACCOUNTS)
     )
+
+
+ARRIVALS = Summary(rows_per_batch, reads=["batch"], key=["batch"])
+ACCOUNTS = Summary(
+    account_states,
+    reads=["batch", "id", "userid", "ip_address", "status", "selfexcludeduntil"],
+    key=["userid"],
+)
+VELOCITY = Summary(
+    busy_addresses,
+    reads=["batch", "id", "userid", "ip_address", "first_name"],
+    key=["window_start", "ip_address"],
+)
+SIGNUPS = Summary(
+    signup_slots,
+    reads=["regip", "userid", "regdate"],
+    key=["regip", "slot", "userid"],
+)

@@ -69,11 +69,27 @@ def test_ingestion_takes_each_finished_file_once_across_restarts(spark, folder):
         (folder / unfinished / "part.csv").write_text(file_text(99))
     assert ingest(spark, folder, files_per_trigger=1).parts() == [0, 1]
 
-    (folder / "c.csv").write_text(file_text(3, 4))
+    (folder / "years_old.csv").write_text(file_text(3, 4))
+    os.utime(folder / "years_old.csv", (1, 1))
     ingested = rows_of(ingest(spark, folder).read(), "id", "batch")
     assert_same_rows(ingested, [(number, batch(0)) for number in (1, 2, 3, 3, 4)])
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, folder, tmp_path):
+    rows = AppendTable(spark, f"{tmp_path}/rows", FEED_SCHEMA)
+    query = ingest_landing(str(folder), rows, str(tmp_path), every="100 milliseconds")
+    try:
+        for number in range(2):
+            (folder / "unfinished").write_text(file_text(number))
+            (folder / "unfinished").rename(folder / f"{number}.csv")
+            # The first wait may be ended by a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(rows_of(rows.read(), "id"), zip(range(number + 1)))
+    finally:
+        query.stop()
+
+
 def test_only_the_header_is_dropped_from_a_file_read_in_blocks(small_blocks, folder):
     (folder / "long.csv").write_text(" \n" * 400 + file_text(*range(40)))
     assert_same_rows(rows_of(ingest(small_blocks, folder).read(), "id"), zip(range(40)))

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinledger.operators.integrity import broken_invariants
 from kinledger.operators.loading import MasterLoader
@@ -79,6 +80,20 @@ def test_the_tables_are_created_even_from_an_empty_feed(spark, plans, tmp_path):
     assert set(MASTER_COLUMNS) <= set(master.columns) and master.isEmpty()
 
 
+def test_an_older_master_is_taken_over_and_served_through_the_catalog(spark, plans, tmp_path):
+    older = master_frame(spark, [STORED]).withColumn("relatedid", F.col("relatedid").cast("int"))
+    older = older.select([F.col(name).alias(name.upper()) for name in reversed(MASTER_COLUMNS)])
+    warehouse = Warehouse.at(spark, f"{tmp_path}/it's here")
+    warehouse.take_over(older, frame(spark, "batch string", []))
+    warehouse.register_tables("default")
+    assert rows_of(spark.table("default.master"), "entityid") == [(40,)]
+
+    MasterLoader(warehouse, plans).load(feed_frame(spark, CHAIN[:1]))
+    warehouse.register_tables("default")
+    assert_same_rows(rows_of(spark.table("default.master"), "entityid"), [(40,), (40,), (41,)])
+    assert rows_of(spark.table("default.ledger")) == [(batch(20),)]
+
+
 @pytest.mark.parametrize("master_is_written", [False, True])
 def test_a_stopped_load_is_finished_without_loss_or_repeats(
     spark, plans, tmp_path, master_is_written

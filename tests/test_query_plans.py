@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinledger.operators.cleansing import clean_records
+from kinledger.operators.master_rows import stored_founding_values
+from kinledger.operators.skew import sifted
 from kinledger.plans import sql
 from kinledger.plans.catalog import JOBS
 from kinledger.rules import STANDARD_RULES, fields_of
@@ -34,6 +37,14 @@ def test_all_rules_share_one_equi_join_on_pruned_columns(spark, odd_dir, as_larg
     assert read == {"batch", "id", "country", "entityid", *fields_of(STANDARD_RULES)}
 
 
+def test_a_short_key_list_filters_the_master_before_it_is_aggregated(spark, odd_dir, plan_of):
+    master = Inputs(spark, odd_dir).master.withColumn("entity_ref", F.lit(""))
+    wanted = spark.range(3).toDF("entityid")
+    plan = plan_of(stored_founding_values(sifted(master, wanted)))
+    tree = plan.partition("\n\n")[0]
+    assert tree.rindex("SortAggregate") < tree.index("BroadcastHashJoin LeftSemi")
+
+
 @pytest.mark.parametrize("name", ["match_key_hotspots", "review_sample"])
 def test_top_lists_are_trimmed_ahead_of_the_shuffle(spark, odd_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, odd_dir)))
