@@ -22,9 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in a text of at least that length."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, F.lit(3))))
+    """The distinct runs of three code points in a text, found in one pass over it."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
 
 
 def band_keys(text: Column) -> Column:

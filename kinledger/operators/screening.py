@@ -10,6 +10,7 @@ from kinledger.functions.delimited import split_fields, typed_field
 from kinledger.functions.keys import least_row
 from kinledger.functions.text import has_text
 from kinledger.operators.increments import not_yet_stored
+from kinledger.operators.skew import filter_by_keys
 from kinledger.schema import FEED_COLUMNS, RECORD_KEY, USER_FIELDS
 from kinledger.sources.landing import parsed_lines
 from kinledger.sources.scratch import materialize
@@ -82,7 +83,9 @@ def screen_lines(lines: DataFrame, accepted_before: DataFrame | None = None) ->
 
 def screen_rows(rows: DataFrame) -> Screened:
     """Keep the least row, nulls last, of those with one batch and id, and none that lacks one."""
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
     keyed = rows.dropna(subset=RECORD_KEY).groupBy(RECORD_KEY)
-    least = keyed.agg(least_row(USER_FIELDS).alias("least")).select(*RECORD_KEY, "least.*")
-    accepted = materialize(least.select(FEED_COLUMNS))
-    return Screened(accepted, rows.select(FEED_COLUMNS).exceptAll(accepted))
+    least = keyed.agg(least_row([*USER_FIELDS, "row_no"]).alias("least"))
+    accepted = materialize(least.select(*RECORD_KEY, "least.*").select(rows.columns))
+    rejected = filter_by_keys(rows, accepted.select("row_no"), ["row_no"], listed=False)
+    return Screened(accepted.drop("row_no"), rejected.drop("row_no"))

@@ -30,13 +30,13 @@ def poll_rows(polls: DataFrame) -> DataFrame:
         lambda name: F.array_position("names", name).cast("int") - 1,
     )
     lines = (
-        with_header(dealt_out(polls))
+        with_header(polls)
         .where("is_usable")
         .select("lines", positions.alias("at"), batch_label(F.col("polled_at")).alias("batch"))
         .select("at", "batch", F.posexplode("lines").alias("line_index", "line"))
         .where("line_index > 0")
-        .withColumn("fields", split_fields(F.col("line")))
     )
+    lines = dealt_out(lines).withColumn("fields", split_fields(F.col("line")))
     fields, at = F.col("fields"), F.col("at")
     return lines.select(
         *[typed_field(fields, at[n], name) for n, name in enumerate(PAYLOAD_COLUMNS)], "batch"

@@ -33,13 +33,17 @@ class Warehouse:
         )
 
     def take_over(self, master: DataFrame, ledger: DataFrame) -> None:
-        """Start from copies of an existing master and ledger. Later calls do nothing."""
+        """Start from copies of an existing master and ledger. Later calls do nothing.
+
+        Taking over another warehouse keeps its lineage and gathers its many parts into one.
+        """
         lineage = {
             "batch": F.lit(None).cast("string"),
             "source_id": F.lit(None).cast("bigint"),
             "entity_ref": F.col("entityid").cast("string"),
         }
-        self.master.append(master.withColumns(lineage), TAKEN_OVER)
+        missing = {name: value for name, value in lineage.items() if name not in master.columns}
+        self.master.append(master.withColumns(missing), TAKEN_OVER)
         self.ledger.append(ledger, TAKEN_OVER)
 
     def register_views(self) -> None:

@@ -8,6 +8,7 @@ from kinledger.functions import dates
 from kinledger.functions.contacts import clean_email, clean_landline
 from kinledger.functions.delimited import split_fields, typed_field
 from kinledger.functions.keys import match_key
+from kinledger.functions.minhash import trigrams
 from kinledger.functions.text import folded
 from tests.made_up import frame
 from tests.support import rows_of
@@ -94,6 +95,15 @@ def test_folding_keeps_only_letters_and_digits(spark):
     assert_maps(spark, folded, expected)
 
 
+def test_trigrams_run_over_code_points_to_the_end_of_a_long_text(spark):
+    expected = {
+        "a😀\n😀😀": ["a😀\n", "😀\n😀", "\n😀😀"],
+        "😀😀": [],
+        "é" * 500_000 + "z": ["ééé", "ééz"],
+    }
+    assert_maps(spark, trigrams, expected)
+
+
 def test_different_fields_never_make_the_same_key(spark):
     pairs = [("a_b", "c"), ("a", "b_c"), ("", "1:a"), ("1:a", ""), ("a", ""), ("", "a")]
     rows = frame(spark, "one string, other string", [*pairs, ("a", None), (None, "a")])

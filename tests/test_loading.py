@@ -94,6 +94,17 @@ def test_an_older_master_is_taken_over_and_served_through_the_catalog(spark, pla
     assert rows_of(spark.table("default.ledger")) == [(batch(20),)]
 
 
+def test_a_new_warehouse_gathers_the_parts_of_an_old_one_and_carries_on(spark, plans, tmp_path):
+    old, new = start_loader(spark, plans, tmp_path / "old"), Warehouse.at(spark, f"{tmp_path}/new")
+    old.load(feed_frame(spark, CHAIN[4:5]))
+    new.take_over(old.warehouse.master.read(), old.warehouse.ledger.read())
+    assert_same_rows(rows_of(new.master.read([0])), rows_of(old.warehouse.master.read()))
+
+    MasterLoader(new, plans).load(feed_frame(spark, CHAIN[4:]))
+    appended = rows_of(added_by_loads(new.master), "entityid", "entity_ref")
+    assert_same_rows(appended, [(41, f"{batch(20)}/3"), (42, f"{batch(60)}/2")])
+
+
 @pytest.mark.parametrize("master_is_written", [False, True])
 def test_a_stopped_load_is_finished_without_loss_or_repeats(
     spark, plans, tmp_path, master_is_written
