@@ -28,6 +28,11 @@ def records_for(feed: DataFrame, plans: DialPlans, rules: Rules = STANDARD_RULES
     return clean_records(feed, plans, fields_of(rules))
 
 
+def each_rule_no(rules: Rules) -> Column:
+    """``rule_no``: repeats a row for every rule."""
+    return F.explode(constant(list(range(len(rules))), "array<int>")).alias("rule_no")
+
+
 def rule_name(rules: Rules) -> Column:
     """``rule_name``: the name of the rule that ``rule_no`` stands for."""
     return constant(list(rules), "array<string>")[F.col("rule_no")].alias("rule_name")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dial_plans import DialPlans
+from kinledger.functions.keys import bit
 from kinledger.operators.cleansing import cleanse, records_to_cleanse
-from kinledger.operators.components import with_component
+from kinledger.operators.components import connected_components, with_component
 from kinledger.operators.links import link_groups
-from kinledger.operators.matching import rule_keys
+from kinledger.operators.matching import each_rule_no, rule_keys
 from kinledger.operators.numbering import ORDINAL, with_ordinal
 from kinledger.operators.pair_patterns import count_linked_pairs
 from kinledger.operators.skew import as_side, lookup, with_group_totals
@@ -67,6 +68,21 @@ class RecordGraph:
             .toDF("node", *RECORD_KEY, "root", "root_batch", "root_id", "cluster_size")
         )
 
+    def clusters_without_each_rule(self) -> DataFrame:
+        """``rule_no, cluster_size`` for each cluster of several records if that rule were off.
+
+        One copy of the graph per rule is laid side by side, so a single search serves them all.
+        """
+        copies = len(self.rules)
+        edges = (
+            self.groups.where("node != hub")
+            .select("*", each_rule_no(self.rules))
+            .where(F.col("rules") != bit("rule_no"))
+            .selectExpr(*[f"{end} * {copies} + rule_no AS {end}" for end in ("node", "hub")])
+        )
+        sizes = connected_components(edges.distinct()).groupBy("component").count()
+        return sizes.selectExpr(f"int(component % {copies}) AS rule_no", "count AS cluster_size")
+
     def linked_pairs(self, fields: Sequence[str], per_cluster: bool = False) -> DataFrame:
         """Directly linked pairs counted by their agreement in ``fields``, and by ``root``."""
         members, by = (self.members, ["root"]) if per_cluster else (self.groups, [])

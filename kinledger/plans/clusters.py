@@ -8,10 +8,11 @@ from kinledger.functions.keys import names_in
 from kinledger.functions.pairs import PAIR_KEY, lesser_first
 from kinledger.operators.crosswalk import build_crosswalk, crosswalk_changes
 from kinledger.operators.increments import unseen_batches
-from kinledger.operators.matching import records_for
+from kinledger.operators.matching import each_rule_no, records_for, rule_name
 from kinledger.operators.record_graph import RecordGraph
 from kinledger.operators.skew import lookup
 from kinledger.operators.timeline import latest_known_values, timed_rows
+from kinledger.operators.totals import stacked
 from kinledger.operators.traversal import bridges, shortest_paths
 from kinledger.rules import STANDARD_RULES, fields_of
 from kinledger.schema import RECORD_KEY
@@ -102,6 +103,25 @@ def cluster_bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_order.select(*PAIR_KEY, "rule_list", "left_size", "right_size")
 
 
+def rule_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clusters there would be without each rule, and how large the largest would be.
+
+    A rule that finds few matches alone may still be what chains strangers together.
+    """
+    graph = _feed_graph(spark, data_dir)
+    records = graph.records.agg(F.count("*").alias("records"))
+    all_records, size = F.sum("records"), F.col("cluster_size")
+    return (
+        stacked(records.select("*", each_rule_no(graph.rules)), graph.clusters_without_each_rule())
+        .groupBy(rule_name(graph.rules))
+        .agg(
+            (all_records - F.coalesce(F.sum(size - 1), F.lit(0))).alias("clusters"),
+            (all_records - F.coalesce(F.sum(size), F.lit(0))).alias("unlinked_records"),
+            F.coalesce(F.max(size), F.least(all_records, F.lit(1))).alias("largest_cluster"),
+        )
+    )
+
+
 def merge_master_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

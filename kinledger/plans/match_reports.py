@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.keys import VALUE_COLUMNS, names_in
 from kinledger.operators.crowds import factor_matches
+from kinledger.operators.increments import unseen_batches
 from kinledger.operators.matching import (
     KEY,
+    each_rule_no,
     entity_keys,
     match_entities,
     records_for,
@@ -22,6 +24,30 @@ from kinledger.schema import RECORD_KEY
 from kinledger.sources.inputs import Inputs
 
 
+def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``load_master`` would append for each waiting batch, without writing anything.
+
+    A value that very many records and entities share would flood the master with version rows.
+    They are counted here without being listed, so the warning costs far less than the load.
+    """
+    inputs = Inputs(spark, data_dir)
+    waiting = unseen_batches(inputs.feed, inputs.ledger)
+    matches = factor_matches(records_for(waiting, inputs.plans), inputs.master).per_record()
+    versions = F.col("versions")
+    return (
+        stacked(waiting.select(RECORD_KEY), matches)
+        .groupBy(RECORD_KEY)
+        .agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("versions"))
+        .groupBy("batch")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(versions > 0).alias("matched_records"),
+            F.sum(versions).alias("version_rows"),
+            F.max(versions).alias("most_per_record"),
+        )
+    )
+
+
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and rule: what the rule finds, and how many matches only it finds.
 
@@ -45,8 +71,7 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("bit_count(rules) = 1")
         .selectExpr("batch", "bit_count(rules - 1) AS rule_no", "pairs AS sole_pairs")
     )
-    each_rule = F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1)))
-    every_cell = inputs.feed.select("batch").distinct().withColumn("rule_no", each_rule)
+    every_cell = inputs.feed.select("batch").distinct().select("batch", each_rule_no(rules))
     counts = ["row_pairs", "entity_pairs", "records", "sole_pairs"]
     return (
         stacked(every_cell, found, sole)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_label
 from kinledger.functions.delimited import split_fields, typed_field
-from kinledger.functions.literals import constant
 from kinledger.schema import PAYLOAD_COLUMNS
 from kinledger.sources.sizes import dealt_out
 
@@ -25,10 +24,8 @@ def with_header(polls: DataFrame) -> DataFrame:
 
 def poll_rows(polls: DataFrame) -> DataFrame:
     """One feed row per data line of the usable polls, labelled with the time of its poll."""
-    positions = F.transform(
-        constant(PAYLOAD_COLUMNS, "array<string>"),
-        lambda name: F.array_position("names", name).cast("int") - 1,
-    )
+    places = [F.array_position("names", name) - 1 for name in PAYLOAD_COLUMNS]
+    positions = F.array(*places).cast("array<int>")
     lines = (
         with_header(polls)
         .where("is_usable")

@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 
 from kinledger.operators.components import connected_components
-from kinledger.plans.clusters import cluster_bridge_links
-from tests.brute_force import links_among, reachable
+from kinledger.plans.clusters import cluster_bridge_links, rule_removal_impact
+from kinledger.rules import STANDARD_RULES
+from tests.brute_force import key_of, links_among, reachable
 from tests.made_up import frame
 from tests.support import assert_same_rows, rows_of, shared_rows, treat_as_large
 
@@ -27,6 +28,17 @@ def test_components_of_a_long_chain_a_giant_star_and_a_sparse_graph(spark, as_la
         assert nodes == reachable(component, edges)
 
 
+def test_each_rules_impact_equals_clustering_again_without_it(spark, odd_dir):
+    records = shared_rows("clean", odd_dir)
+    links, expected = links_among(records), []
+    for rule in STANDARD_RULES:
+        kept = [pair for pair, fired in links.items() if fired != rule]
+        sizes = [len(cluster) for cluster in {reachable(key_of(row), kept) for row in records}]
+        expected.append((rule, len(sizes), sizes.count(1), max(sizes)))
+    assert len({row[1:] for row in expected}) > 3
+    assert_same_rows(rows_of(rule_removal_impact(spark, odd_dir)), expected)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_bridges_are_the_links_whose_removal_splits_a_cluster(
     spark, odd_dir, monkeypatch, is_large

@@ -52,5 +52,5 @@ def test_top_lists_are_trimmed_ahead_of_the_shuffle(spark, odd_dir, plan_of, nam
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(sql.names())))
 def test_jobs_without_a_statement_run_on_empty_tables(spark, empty_dir, name):
-    has_total_row = name == "approx_distinct_customers"
-    assert len(JOBS[name](spark, empty_dir).collect()) == has_total_row
+    fixed_rows = {"approx_distinct_customers": 1, "rule_removal_impact": len(STANDARD_RULES)}
+    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
