@@ -49,11 +49,12 @@ def contract_edges(
             ends.view(np.uint64) * shuffle, return_index=True, return_inverse=True
         )
         nodes = ends[first_seen]
-        hubs = _least_connected(len(nodes), *np.split(ranks, 2))
+        hubs = least_connected(len(nodes), *np.split(ranks, 2))
         yield pa.record_batch({"node": nodes, "hub": nodes[hubs]})
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the least node that the edges ``left, right`` connect it to."""
     least = np.arange(count)
     while len(left):
         np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
