@@ -7,8 +7,9 @@ For a class c, with a discount D, and with each g taking up the mass that is lef
 
 All N are continuation counts, the number of different words that an expression follows, so copied
 documents and repeated phrases count once. An expression keeps its class counts only if they differ
-clearly. The counts of all others, the rare ones among them, are pooled in ``P_shared``, to which both
-classes back off. They then say nothing either way, although the classes differ greatly in size.
+clearly. A word that does not is first tried together with the others of its stem. What remains, the
+rare expressions among it, is pooled in ``P_shared``, to which both classes back off. It then says
+nothing either way, although the classes differ greatly in size.
 
 A document's margin is the difference of its two log-likelihoods per word, and a logistic curve
 fitted to the training documents turns that into a score.
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.llm.arrays import SortedKeys, distinct, sums, text_slices
+from kinledger.llm.arrays import SortedKeys, distinct, mix, sums, text_slices
 from kinledger.llm.corpus import id_of, labelled_sample, text_function, text_of
 from kinledger.llm.optimize import minimize
 from kinledger.llm.words import Words, plain_words
@@ -33,17 +34,23 @@ DISCOUNT = 0.75
 # Class counts differ clearly if their G statistic and the ratio of their rates reach these.
 MIN_EVIDENCE = 15.0
 MIN_RATE_RATIO = 4.0
+# A word's stem is this many of its first bytes.
+STEM_BYTES = 5
+# The highest log-odds of a text in which no expression tells the classes apart.
+NEUTRAL_LOG_ODDS = -1.0
 
 _CLASSES = ["ordinary", "toxic"]
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
+_STEM_MARK = 2**_WORD_BITS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both models as backoff tables of log-probabilities, with one row per class.
 
-    The last column of ``unigrams`` and ``backoffs`` stands for all words outside ``words`` together.
+    ``words`` lists words and stems. The last column of ``unigrams`` and of ``backoffs`` stands for
+    all other words together.
     """
 
     words: SortedKeys
@@ -57,16 +64,17 @@ class ToxicityModel:
     def log_likelihoods(self, words: Words) -> np.ndarray:
         """The mean log-probability of each text's words under each class."""
         ids = _word_ids(words)
-        found, places = self.words.find(ids)
         other = len(self.words.keys)
         current = np.full(len(ids), other)
-        current[found] = places
+        for keys in (_stem_ids(words) | np.uint64(_STEM_MARK), ids):
+            found, places = self.words.find(keys)
+            current[found] = places
         previous = _preceding(current, words, other)
         listed, pairs = self.pairs.find(_pair_keys(ids, words)[found])
         means = []
-        for unigrams, backoffs, bigrams in zip(self.unigrams, self.backoffs, self.bigrams, strict=True):
-            logs = backoffs[previous] + unigrams[current]
-            logs[found[listed]] = bigrams[pairs]
+        for row in range(len(_CLASSES)):
+            logs = self.backoffs[row][previous] + self.unigrams[row][current]
+            logs[found[listed]] = self.bigrams[row][pairs]
             means.append(sums(logs, words.offsets) / np.maximum(words.counts, 1))
         return np.array(means)
 
@@ -77,7 +85,7 @@ def fit_toxicity(
     """Fit both models to ``labels`` (``doc_id, label``), in which 1 is toxic.
 
     Spark counts the whole texts of a sample of ``max_rows`` labelled documents. The ``max_entries``
-    most telling words, and as many pairs, keep class counts; the others back off like rare ones.
+    most telling words, stems and pairs each keep class counts; the others back off like rare ones.
     See ``labelled_sample`` for odd labels. Without a toxic label, nothing scores 0.5 or more.
     """
     with scratch_scope(docs.sparkSession):
@@ -87,7 +95,8 @@ def fit_toxicity(
         scored = scored.select("label", "found.margin", "found.n_words").toArrow().sort_by("margin")
     scored = scored.filter(scored["n_words"].to_numpy() > 0)
     slope, intercept = _calibrate(scored["margin"].to_numpy(), scored["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    neutral = float(np.diff(model.unigrams[:, -1])[0])
+    return replace(model, slope=slope, intercept=min(intercept, NEUTRAL_LOG_ODDS - slope * neutral))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,6 +119,10 @@ def _word_ids(words: Words) -> np.ndarray:
     return words.hashes >> np.uint64(64 - _WORD_BITS)
 
 
+def _stem_ids(words: Words) -> np.ndarray:
+    return mix(words.heads & np.uint64(256**STEM_BYTES - 1)) >> np.uint64(65 - _WORD_BITS)
+
+
 def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
     """For each word the value of the one before it in its text."""
     shifted = np.roll(values, 1)
@@ -128,50 +141,59 @@ def _list_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids = _word_ids(words)
         before = _preceding(_preceding(ids, words, 0), words, 0).astype(np.int32) & ~1
         before |= np.repeat(batch["label"].to_numpy(), words.counts)
-        table = pa.table({"pair": _pair_keys(ids, words).view(np.int64), "before": before})
-        yield from table.group_by(["pair", "before"], use_threads=False).aggregate([]).to_batches()
+        columns = [_pair_keys(ids, words).view(np.int64), _stem_ids(words).astype(np.int32), before]
+        table = pa.table(columns, ["key", "stem", "before"])
+        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
-    """``key, ordinary, toxic``: how many different words each pair follows in each class."""
-    trigrams = sample.mapInArrow(_list_trigrams, "pair bigint, before int")
+    """``key, stem, ordinary, toxic``: how many different words each pair follows in each class."""
+    trigrams = sample.mapInArrow(_list_trigrams, "key bigint, stem int, before int")
     counts = [F.count_if(F.expr(f"before & 1 = {n}")).alias(c) for n, c in enumerate(_CLASSES)]
-    return trigrams.repartition("pair").distinct().groupBy(F.col("pair").alias("key")).agg(*counts)
+    return trigrams.repartition("key").distinct().groupBy("key", "stem").agg(*counts)
 
 
 def _estimate(pairs: DataFrame, max_entries: int) -> ToxicityModel:
     """Gather the counts of the telling expressions, and the totals that they are shares of."""
     last = F.col("key").bitwiseAND(_WORD_MASK).alias("key")
-    first = F.shiftrightunsigned("key", _WORD_BITS).alias("key")
     followed = [F.count_if(F.col(c) > 0).alias(c) for c in _CLASSES]
-    words = materialize(pairs.groupBy(last).agg(*followed))
+    words = materialize(pairs.groupBy(last, "stem").agg(*followed))
     pair_keys, pair_counts = _telling(pairs, _totals(pairs), max_entries)
     totals = _totals(words)
     telling, _ = _telling(words, totals, max_entries)
 
-    heads, tails = pair_keys >> np.uint64(_WORD_BITS), pair_keys & np.uint64(_WORD_MASK)
+    heads, tails = np.divmod(pair_keys, np.uint64(2**_WORD_BITS))
     known = distinct(np.concatenate([telling, heads, tails]))
-    wanted = F.broadcast(pairs.sparkSession.createDataFrame(pa.table({"key": known.view("i8")})))
+    listed = F.broadcast(pairs.sparkSession.createDataFrame(pa.table({"key": known.view("i8")})))
+    by_stem = _summed(words.join(listed, "key", "left_anti"), F.col("stem") + _STEM_MARK)
+    stems, stem_counts = _telling(by_stem, totals, max_entries)
+    known = np.append(known, stems)
 
     def per_known_word(counts: DataFrame) -> np.ndarray:
-        summed = counts.join(wanted, "key").groupBy("key").agg(*[F.sum(c).alias(c) for c in _CLASSES])
-        keys, values = _collect(summed)
+        keys, values = _collect(_summed(counts.join(listed, "key"), F.col("key")))
         table = np.zeros((2, len(known) + 1))
         table[:, np.searchsorted(known, keys)] = values
         return table
 
-    word_counts, context_counts = map(per_known_word, (words, pairs.select(first, *_CLASSES)))
+    word_counts = per_known_word(words)
+    word_counts[:, np.searchsorted(known, stems)] = stem_counts
     word_counts[:, -1] = totals - word_counts.sum(axis=1)
-    unigrams = _unigrams(word_counts, np.append(np.isin(known, telling), False))
+    unigrams = _unigrams(word_counts, np.append(np.isin(known, np.append(telling, stems)), False))
+
+    contexts = per_known_word(pairs.withColumn("key", F.shiftrightunsigned("key", _WORD_BITS)))
     heads, tails = np.searchsorted(known, heads), np.searchsorted(known, tails)
-    own = np.maximum(pair_counts - DISCOUNT, 0) / np.maximum(context_counts[:, heads], 1)
+    own = np.maximum(pair_counts - DISCOUNT, 0) / np.maximum(contexts[:, heads], 1)
     backoffs = 1 - np.array([np.bincount(heads, row, len(known) + 1) for row in own])
-    bigrams = own + backoffs[:, heads] * unigrams[:, tails]
+    bigrams = np.log(own + backoffs[:, heads] * unigrams[:, tails])
     return ToxicityModel(
-        SortedKeys(known), np.log(unigrams), np.log(backoffs), SortedKeys(pair_keys), np.log(bigrams)
+        SortedKeys(known), np.log(unigrams), np.log(backoffs), SortedKeys(pair_keys), bigrams
     )
 
 
+def _summed(counts: DataFrame, key: Column) -> DataFrame:
+    return counts.groupBy(key.alias("key")).agg(*[F.sum(name).alias(name) for name in _CLASSES])
+
+
 def _unigrams(counts: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
     """``P_c(w)``. Whatever a class does not keep of its counts goes into the shared ones."""
     kept = np.maximum(counts - DISCOUNT, 0) * is_telling
@@ -205,7 +227,7 @@ def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve, with one ordinary document assumed in advance."""
+    """The slope and intercept of a logistic curve, with one ordinary document assumed."""
     center, scale = (np.median(margins), margins.std() + 1e-3) if len(margins) else (0.0, 1.0)
     inputs = np.stack([np.append((margins - center) / scale, 0), np.ones(len(margins) + 1)])
     signs = np.append(2.0 * labels - 1, -1)
@@ -229,4 +251,5 @@ def _assess_texts(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     ordinary, toxic = model.log_likelihoods(words)
     margins = toxic - ordinary
     scores = np.exp(-np.logaddexp(0, -model.slope * margins - model.intercept)) * (words.counts > 0)
-    return pa.StructArray.from_arrays([scores, margins, words.counts], ["score", "margin", "n_words"])
+    columns = {"score": scores, "margin": margins, "n_words": words.counts}
+    return pa.record_batch(columns).to_struct_array()

@@ -21,9 +21,10 @@ _BASE = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Words:
-    """The 64-bit hashes of the words of some texts, and each text's offset among them."""
+    """The hash and the first eight bytes of each word of some texts, and each text's offset."""
 
     hashes: np.ndarray
+    heads: np.ndarray
     offsets: np.ndarray
 
     @property
@@ -99,14 +100,14 @@ def _hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     blocks = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
 
-    def block_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+    def read(at: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         block = blocks[at] & _LOW_BYTES[np.minimum(left, 8)]
-        return mix(block + left.view(np.uint64) * np.uint64(_BASE))
+        return block, mix(block + left.view(np.uint64) * np.uint64(_BASE))
 
-    hashes = block_hashes(starts, lengths)
+    heads, hashes = read(starts, lengths)
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-    rest = block_hashes(starts[word] + skipped, lengths[word] - skipped)
+    _, rest = read(starts[word] + skipped, lengths[word] - skipped)
     hashes[long] = mix(hashes[long] + sums(rest, offsets_of(further), np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hashes, heads, np.searchsorted(starts, offsets))
