@@ -68,7 +68,8 @@ class JoinPlan:
             lost = 1 - together * equal / TOKENS
             together = 1 - lost**children * (1 - extra + extra * lost)
         trees = next(n for n in count(1) if chance @ (1 - together) ** n <= 1 - recall)
-        return cls(shingle_words, Fraction(threshold).limit_denominator(10**6), trees, min_agreement)
+        exact = Fraction(threshold).limit_denominator(10**6)
+        return cls(shingle_words, exact, trees, min_agreement)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = spaced_words(texts)
     widths = np.minimum(words.counts, width)
     counts = words.counts - widths + (widths > 0)
-    values = KarpRabin(words.hashes).of(ranges(words.offsets[:-1], counts), np.repeat(widths, counts))
+    values = KarpRabin(words.hashes).of(ranges(words.offsets[:-1], counts), widths.repeat(counts))
     offsets = offsets_of(counts)
     for start, stop in pairwise(offsets.tolist()):
         values[start:stop].sort()
@@ -104,7 +105,7 @@ def sign(plan: JoinPlan, batches: Batches) -> Batches:
 
 
 def descend(plan: JoinPlan, batches: Batches) -> Batches:
-    """``node, member`` some levels below each row's ``node``, or below every root if it has none."""
+    """``node, member`` some levels below each row's ``node``, or else below every root."""
     for batch in batches:
         rows, signatures = np.arange(len(batch)), _signatures(batch["signature"])
         if "node" in batch.column_names:
@@ -170,7 +171,8 @@ def _branch(
     """One level down. A node's hash fixes its choices, so its members need not be together."""
     children, extra = divmod(1 / plan.threshold, 1)
     counts = children + ((nodes >> np.uint64(40)) < int(extra * 2**24))
-    choices, rows = mix(nodes.repeat(counts) + ranges(1, counts).view(np.uint64)), rows.repeat(counts)
+    choices = mix(nodes.repeat(counts) + ranges(1, counts).view(np.uint64))
+    rows = rows.repeat(counts)
     return mix(choices ^ signatures[rows, choices.view(np.int64) & (TOKENS - 1)]), rows
 
 

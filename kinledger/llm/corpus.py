@@ -37,7 +37,8 @@ def text_function(
     """A column function that hands ``compute`` about ``slice_bytes`` of text at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[s]) for s in spans(byte_lengths(texts), slice_bytes)])
+        slices = spans(byte_lengths(texts), slice_bytes)
+        return pa.concat_arrays([compute(texts[span]) for span in slices])
 
     return F.arrow_udf(in_slices, data_type)
 

@@ -86,7 +86,7 @@ def drop_contaminated(
 
 
 def greedy_tiles(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
-    """``doc_word, item_word, words`` of each tile. Of equally long ones the earliest comes first."""
+    """``doc_word, item_word, words`` of each tile. The earliest wins a tie in length."""
     sides = _Marked(doc), _Marked(item)
     tiles, longest = [], min(len(doc), len(item))
     while length := _longest_match(*sides, min_match, longest):
@@ -188,7 +188,7 @@ def _find_leaks(
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, hashed into ever more blocks until each is measured to be small enough."""
+    """The distinct items, hashed into ever more blocks until each one is small enough."""
     items = benchmark.select(id_of(benchmark, "item_id"), text_of(benchmark)).distinct()
     size, count = F.octet_length("text") + 8, 1
     while True:

@@ -8,6 +8,7 @@ as near as the query's k-th neighbour so far. Survivors are scored on the origin
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ DENSE_SHARE = 0.05
 ROUNDING = 1e-4
 
 
+class _Candidates(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    blocks: np.ndarray
+
+
 @dataclass(frozen=True)
 class Scan:
     """The rotation, the number of neighbours, and how cautious the hypothesis test is."""
@@ -37,23 +44,28 @@ class Scan:
         """``query_id, vec_id, score`` of each query's best candidates that reach its ``floor``."""
         dimensions = len(self.rotation)
         query_ids, asked = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"], dimensions)
-        ids, stored = self._without_surplus_copies(candidates)
-        blocks, floors = self._column_blocks(stored), queries["floor"].to_numpy()
+        ids, vectors = self._without_surplus_copies(candidates)
+        stored = _Candidates(ids, vectors, self._column_blocks(vectors))
+        floors = queries["floor"].to_numpy()
         found = [(query_ids[:0], ids[:0], floors[:0])]
         for first in range(0, len(asked), QUERIES_PER_STEP):
             step = slice(first, first + QUERIES_PER_STEP)
-            found.append(self._search(query_ids[step], asked[step], floors[step], ids, stored, blocks))
+            found.append(self._search(query_ids[step], asked[step], floors[step], stored))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    def _search(self, query_ids, asked, floors, ids, stored, blocks) -> tuple[np.ndarray, ...]:
+    def _search(
+        self, query_ids: np.ndarray, asked: np.ndarray, floors: np.ndarray, candidates: _Candidates
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Go through the candidates in growing steps, raising each query's floor on the way."""
+        ids, stored, blocks = candidates
         own_blocks, floors = self._column_blocks(asked), floors.copy()
         rows, places, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         start = 0
         while start < len(ids):
             stop = start + min(max(3 * start, 64), CANDIDATES_PER_STEP)
-            row, place = self._survivors(own_blocks, blocks[:, start:stop], 2 - 2 * floors + ROUNDING)
+            bounds = 2 - 2 * floors + ROUNDING
+            row, place = self._survivors(own_blocks, blocks[:, start:stop], bounds)
             foreign = query_ids[row] != ids[start + place]
             row, place = row[foreign], start + place[foreign]
             rows, places = np.append(rows, row), np.append(places, place)
@@ -116,7 +128,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
-def _cosines(left: np.ndarray, rows: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _cosines(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, places: np.ndarray
+) -> np.ndarray:
     scores, size = np.empty(len(rows)), max(1, 2**20 // left.shape[1])
     for step in (slice(first, first + size) for first in range(0, len(rows), size)):
         a, b = left[rows[step]], right[places[step]]

@@ -108,7 +108,7 @@ def fit_languages(docs: DataFrame, max_rows: int = 50_000) -> LanguageModel:
 def identify_pages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """``page_id, host, declared, text_language, language, confidence`` for each web page.
 
-    ``pages`` has ``page_id, url, html``. ``text_language`` is the verdict of the visible text alone,
+    ``pages`` has ``page_id, url, html``. ``text_language`` is the verdict of the visible text,
     and ``confidence`` the posterior of ``language``. A text unlike all known languages is ``und``.
 
     A page without letters, such as a null or empty one, is ``und`` with confidence 0. Pages without
@@ -117,18 +117,18 @@ def identify_pages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     each get their row, an empty table gives an empty result, and other columns are ignored.
     """
     pages = pages.select(id_of(pages, "page_id"), text_of(pages, "url"), text_of(pages, "html"))
-    declarations = [F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS]
+    declared = [F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS]
     texts = pages.select(
         F.col("page_id").alias("key"),
         F.regexp_replace("html", _NOT_TEXT, " ").alias("text"),
         F.col("url").alias("address"),
-        F.lower(F.coalesce(*declarations)).alias("declared"),
+        F.lower(F.coalesce(*declared)).alias("declared"),
     )
     return _identify(texts, model).withColumnRenamed("key", "page_id")
 
 
 def identify_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Like ``identify_pages`` for ``doc_id, text, source``: plain texts with a host or an address."""
+    """Like ``identify_pages`` for ``doc_id, text, source``, where the source is the host."""
     found = _identify_documents(docs, model)
     return found.select(F.col("key.id").alias("doc_id"), *found.drop("key", "declared").columns)
 
@@ -163,7 +163,7 @@ def _identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
     evidence = materialize(_own_evidence(texts, model, names))
     hosts, overall = _address_counts(evidence, size)
 
-    by_suffix = {s: name for name in model.languages for s in COUNTRY_SUFFIXES.get(name, "").split()}
+    by_suffix = {s: n for n in model.languages for s in COUNTRY_SUFFIXES.get(n, "").split()}
     national = constant(by_suffix, "map<string, string>")[F.col("suffix")]
     prior = F.zip_with(
         names,
@@ -172,7 +172,7 @@ def _identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rows = lookup(evidence, hosts, ["host"], ["key"]).withColumn("belief", prior)
     for level in _LEVELS:
-        others = F.zip_with(f"{level}_counts", "own", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+        others = F.zip_with(f"{level}_counts", "own", lambda n, own: F.greatest(n - own, F.lit(0)))
         smoothed = F.zip_with(others, "belief", lambda n, parent: n + PRIOR_TEXTS * parent)
         rows = _with_normalized(rows, "belief", smoothed)
     rows = _with_normalized(rows, "belief", F.zip_with("own", "belief", lambda a, b: a * b))

@@ -12,6 +12,7 @@
 
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +104,8 @@ def _candidate_groups(plan: JoinPlan, sets: DataFrame) -> DataFrame:
     descending, fits_task = sets, F.col("size") <= TASK_NODE_SIZE
     while True:
         places = descending.mapInArrow(partial(chosen_path.descend, plan), "node long, member long")
-        nodes = materialize(places.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
+        sizes = places.groupBy("node").agg(F.count("*").alias("size"))
+        nodes = materialize(sizes.where("size > 1"))
         groups.append(
             places.join(nodes.where(fits_task), "node", "left_semi")
             .join(sets, "member")
@@ -128,10 +130,11 @@ def _judge_nodes(plan: JoinPlan, members: DataFrame, sets: DataFrame) -> DataFra
     """``node, dense, anchor`` for each node that is too large for a task."""
     sample = members.where(F.pmod(F.xxhash64("node", "member"), F.col("size")) < DENSITY_SAMPLE)
 
-    def judge(rows):
+    def judge(rows: pa.Table) -> pa.Table:
         return chosen_path.judge_density(plan, rows)
 
-    density = sample.join(sets, "member").groupBy("node").applyInArrow(judge, "node long, dense boolean")
+    per_node = sample.join(sets, "member").groupBy("node")
+    density = per_node.applyInArrow(judge, "node long, dense boolean")
     anchors = members.groupBy("node").agg(F.min("member").alias("anchor"))
     return materialize(anchors.join(density, "node", "left").fillna({"dense": False}))
 

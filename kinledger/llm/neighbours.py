@@ -112,8 +112,8 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int) -> float:
     """
     exact = search(replace(index, probes=len(index.centroids)), queries, k, caution=math.inf)
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("found"))
-    share = exact.join(found, ["query_id", "vec_id"], "left").fillna(0).agg(F.avg("found")).first()[0]
-    return 1.0 if share is None else share
+    compared = exact.join(found, ["query_id", "vec_id"], "left").fillna({"found": 0})
+    return compared.agg(F.coalesce(F.avg("found"), F.lit(1.0))).first()[0]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -146,12 +146,14 @@ def _cluster(sample: np.ndarray, lists: int) -> np.ndarray:
     centroids = sample[np.sort(firsts)[:lists]]
     for _ in range(CLUSTERING_PASSES):
         homes = _nearest_lists(sample, centroids, 1).ravel()
-        totals = np.stack([np.bincount(homes, column, len(centroids)) for column in sample.T], axis=1)
+        totals = np.array([np.bincount(homes, column, len(centroids)) for column in sample.T]).T
         centroids = unit(totals + 1e-6 * centroids).astype(np.float32)
     return centroids
 
 
-def _probes_needed(trials: np.ndarray, rest: np.ndarray, centroids: np.ndarray, recall: float) -> int:
+def _probes_needed(
+    trials: np.ndarray, rest: np.ndarray, centroids: np.ndarray, recall: float
+) -> int:
     homes = _nearest_lists(rest, centroids, 1).ravel()
     turn_of_list = _nearest_lists(trials, centroids, len(centroids)).argsort()
     turns = [
@@ -162,7 +164,7 @@ def _probes_needed(trials: np.ndarray, rest: np.ndarray, centroids: np.ndarray,
 
 
 def _probe(vectors: DataFrame, centroids: np.ndarray, first: int, stop: int) -> DataFrame:
-    """Each row once for each ``list`` from its ``first`` nearest, counted from 0, up to ``stop``."""
+    """Each row with each ``list`` from its ``first`` nearest, counted from 0, up to ``stop``."""
     schema = vectors.withColumn("list", F.lit(0)).schema.toNullable()
     return vectors.mapInArrow(partial(_probe_batches, centroids, first, stop), schema)
 

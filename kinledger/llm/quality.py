@@ -82,7 +82,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the field to ``labels`` (``doc_id, label``), in which 1 is good.
 
-    It sees those of a sample of ``max_rows`` labelled documents that have up to ``max_lines`` lines.
+    Of a sample of ``max_rows`` labelled documents, it sees those with up to ``max_lines`` lines.
     See ``labelled_sample`` for odd labels. Without any, every line is good with probability 0.5.
     """
     describe = text_function(_feature_rows, "array<float>").asNondeterministic()

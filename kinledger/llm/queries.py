@@ -35,7 +35,8 @@ shingles AS (
     ) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    SELECT doc_id, count(shingle) AS n
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -117,8 +118,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The number of each document's SentencePiece ids, and digests of them and of their decoding."""
+def piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     docs = read_table(spark, data_dir, "documents")
     encoded = encode_documents(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir), with_decoded=True)
     return encoded.select(

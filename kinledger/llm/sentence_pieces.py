@@ -196,9 +196,12 @@ def _encode_batches(
         encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
         for span in spans(byte_lengths(batch["text"]), PORTION_BYTES):
             rows = encoded[span]
-            yield rows.append_column("decoded", _decode(model, rows["ids"])) if with_decoded else rows
+            if with_decoded:
+                rows = rows.append_column("decoded", _decode(model, rows["ids"]))
+            yield rows
 
 
 def _decode(model: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
     ids, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-    return pa.array([model.decode(ids[a:b]) if b > a else "" for a, b in pairwise(offsets)], "string")
+    texts = [model.decode(ids[a:b]) if b > a else "" for a, b in pairwise(offsets)]
+    return pa.array(texts, pa.string())
