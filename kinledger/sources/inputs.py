@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from kinledger.functions.dial_plans import DialPlans
 from kinledger.schema import FEED_SCHEMA, LEDGER_SCHEMA, MASTER_SCHEMA
+from kinledger.sources.folders import exists
+from kinledger.sources.tables import empty_frame
 
 SCHEMAS: dict[str, StructType | str] = {
     "user_feed": FEED_SCHEMA,
     "user_master": MASTER_SCHEMA,
+    "master_recent": MASTER_SCHEMA,
     "batch_ledger": LEDGER_SCHEMA,
     "landing_lines": "file_name string, line_no bigint, landed_at timestamp, line string",
     "api_polls": "poll_id bigint, endpoint string, polled_at timestamp, body string",
@@ -23,12 +26,21 @@ SCHEMAS: dict[str, StructType | str] = {
     "dial_plans": (
         "country string, calling_code string, trunk_prefix string, min_length int, max_length int"
     ),
+    "exit_codes": "country string, exit_code string",
+    "mobile_ranges": "calling_code string, prefix string",
+    "phone_updates": "id bigint, userid bigint, mobilephone string, country string, batch string",
     "match_rules": "rule_name string, field_names array<string>, enabled boolean",
 }
 
 ROW_ID = ["row_in_file", "file_hash"]
 
 
+def with_row_ids(stored: DataFrame) -> DataFrame:
+    """Add each row's place in its Parquet files as ``ROW_ID``."""
+    place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
+    return stored.withColumns(dict(zip(ROW_ID, place, strict=True)))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Readers for the tables in ``folder``. Schemas are fixed, never inferred."""
@@ -44,6 +56,11 @@ class Inputs:
         """The named table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def table_if_any(self, name: str) -> DataFrame:
+        """The named table, or no rows if the folder does not have it."""
+        is_there = exists(self.spark, self.path(name))
+        return self.table(name) if is_there else empty_frame(self.spark, SCHEMAS[name])
+
     @property
     def feed(self) -> DataFrame:
         """Incoming account records: parsed, not cleansed, some delivered more than once."""
@@ -57,8 +74,7 @@ class Inputs:
     @property
     def master_with_row_ids(self) -> DataFrame:
         """The master, whose rows may repeat, with each row's place in the files as ``ROW_ID``."""
-        place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
-        return self.master.withColumns(dict(zip(ROW_ID, place, strict=True)))
+        return with_row_ids(self.master)
 
     @property
     def ledger(self) -> DataFrame:

@@ -4,9 +4,13 @@ A table is a folder of ``part=<n>`` subfolders, so any Parquet reader can open i
 appears atomically and is never modified. Writing a part number that already exists does
 nothing, which makes a repeated load or a replayed trigger harmless. One job writes to a
 table at a time.
+
+Parts that a newer one supersedes are moved to the table's hidden ``_retired`` folder, where
+readers do not look. Nothing is deleted: how long they are kept is up to the owner of the storage.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinledger.functions.literals import constant
-from kinledger.sources.folders import list_names, publishing, publishing_version
+from kinledger.sources.folders import list_names, locate, publishing, publishing_version
 
 PART = "part"
 
+# A table that can merge its parts starts to do so at this many.
+MAX_PARTS = 8
+
 # Headed CSV that keeps every character of a value: quotes are doubled and nothing is trimmed.
 CSV_OPTIONS = {
     "header": True,
@@ -40,7 +47,9 @@ def literal_frame(spark: SparkSession, rows: Sequence[NamedTuple], schema: str)
     return spark.range(1, numPartitions=1).select(F.inline(values))
 
 
-class _PartedTable:
+class PartedTable:
+    """What all kinds of table share: numbered parts that appear and retire by a rename."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -59,17 +68,60 @@ class _PartedTable:
         part = self.next_part() if part is None else part
         if part not in self.parts():
             with publishing(self.spark, self.path, f"{PART}={part}") as draft:
-                rows.select(self.schema.names).to(self.schema).write.parquet(draft)
+                self._write_files(rows.select(self.schema.names).to(self.schema), draft)
         return part
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _scan(self, parts: Sequence[int]) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, self.schema).withColumn(PART, F.lit(0))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{PART}={part}" for part in parts])
+        return reader.parquet(*map(self._folder, parts))
+
+    def _folder(self, part: int) -> str:
+        return f"{self.path}/{PART}={part}"
+
+    def _is_written(self, part: int | None) -> bool:
+        """Whether a part of this number exists or has been superseded."""
+        return part is not None and part < self.next_part()
 
+    def _parts_to_merge(self) -> list[int]:
+        """The newest parts, from one on that is no larger than all after it together.
 
-class AppendTable(_PartedTable):
+        So a row is rewritten only when its part at least doubles, and parts stay few.
+        """
+        parts = self.parts()
+        if len(parts) < MAX_PARTS:
+            return []
+        folders = (locate(self.spark, self._folder(part)) for part in parts)
+        sizes = [files.getContentSummary(folder).getLength() for files, folder in folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return parts[next(outweighed, len(parts)) :]
+
+    def _retire(self, parts: Sequence[int]) -> None:
+        for part in parts:
+            files, folder = locate(self.spark, self._folder(part))
+            _, target = locate(self.spark, f"{self.path}/_retired/{part}-{uuid.uuid4().hex}")
+            if not (files.mkdirs(target.getParent()) and files.rename(folder, target)):
+                raise OSError(f"Could not retire {self._folder(part)}")
+
+    def _enter_in_catalog(self, name: str, folder: str) -> None:
+        """Make ``name`` an external table over ``folder``; dropping it leaves the files alone."""
+        files, location = locate(self.spark, folder)
+        files.mkdirs(location)
+        folder = files.makeQualified(location).toString()
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()})
+                USING parquet OPTIONS (recursiveFileLookup true) LOCATION {{folder}}""",
+            folder=folder,
+        )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+        self.spark.catalog.refreshTable(name)
+
+
+class AppendTable(PartedTable):
     """A table that only grows. It is created by the first append and reads as empty before."""
 
     def append(self, rows: DataFrame, part: int | None = None) -> int:
@@ -84,20 +136,76 @@ class AppendTable(_PartedTable):
         """The table as it was before ``part`` was appended."""
         return self.read([earlier for earlier in self.parts() if earlier < part])
 
+    def read_from(self, part: int) -> DataFrame:
+        """The rows of ``part`` and of all later ones."""
+        return self.read([later for later in self.parts() if later >= part])
+
+    def register(self, name: str) -> None:
+        """Enter the table in the catalog, or refresh it there."""
+        self._enter_in_catalog(name, self.path)
+
+
+class DerivedTable(AppendTable):
+    """A table of rows that are derived from a Parquet source, each of whose files is read once."""
+
+    def follow(
+        self, source: str, schema: StructType, derive: Callable[[DataFrame], Sequence[DataFrame]]
+    ) -> None:
+        """Append the parts that ``derive`` makes of the files that are new in ``source``.
+
+        The files are noted last, and parts that a stopped run left without such a note are
+        retired. If a noted file has changed or gone, the table is derived anew.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        present = reader.load(source).drop("content")
+        noted = AppendTable(self.spark, f"{self.path}/_files", present.schema.toNullable())
+        if noted.parts() and not noted.read().subtract(present).isEmpty():
+            noted._retire(noted.parts()[::-1])
+        first_open = noted.next_part()
+        self._retire([part for part in self.parts() if part >= first_open])
 
-class SnapshotTable(_PartedTable):
-    """A table that is replaced as a whole. Readers keep the old rows until the new are complete."""
+        reader, new, paths = self.spark.read.schema(schema), present, [source]
+        if noted.parts():
+            reader, new = reader.option("basePath", source), present.subtract(noted.read())
+            paths = [file.path for file in new.collect()]
+        if paths:
+            for rows in derive(reader.parquet(*paths)):
+                self.append(rows)
+            noted.append(new, self.parts()[-1])
+
+
+class SnapshotTable(PartedTable):
+    """A table that is replaced as a whole. Readers keep the old rows until the new are complete.
+
+    ``read`` and the catalog table ``name`` change over in one step. A plain reader of the folder
+    would see both versions between the two renames that reveal the new and retire the old.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, name: str | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self.name = name
 
     def replace(self, rows: DataFrame, part: int | None = None) -> None:
         """Make ``rows`` the content of the table."""
-        self._write(rows, part)
+        if not self._is_written(part):
+            self._write(rows, part)
+        self.settle()
+
+    def settle(self) -> None:
+        """Point the catalog at the newest content and retire any other, also after a stop."""
+        *older, newest = self.parts()
+        if self.name:
+            self._enter_in_catalog(self.name, self._folder(newest))
+        self._retire(older)
 
     def read(self) -> DataFrame:
         """The newest complete content."""
         return self._scan(self.parts()[-1:]).drop(PART)
 
 
-class KeyedTable(_PartedTable):
+class KeyedTable(PartedTable):
     """A table with one current row per key. An update writes only the rows that it changes."""
 
     def __init__(
@@ -107,18 +215,25 @@ class KeyedTable(_PartedTable):
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, part: int | None = None) -> None:
-        """Insert or replace ``rows``, which must be unique in the key."""
+        """Insert or replace ``rows``, which must be unique in the key, merging small parts."""
+        if self._is_written(part):
+            return
+        if merged := self._parts_to_merge():
+            added = rows.select(*self.schema.names, F.lit(self.next_part()))
+            rows = self._newest(self._scan(merged).union(added))
         self._write(rows, part)
+        self._retire(merged)
 
-    def read(self) -> DataFrame:
-        """The row that was written last for each key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The row written last for each key. ``narrow`` drops keys before their rows are compared."""
         parts = self.parts()
-        written = self._scan(parts)
-        if len(parts) > 1:
-            values = F.struct(*[name for name in self.schema.names if name not in self.key])
-            newest = written.groupBy(self.key).agg(F.max_by(values, PART).alias("newest"))
-            written = newest.select(*self.key, "newest.*")
-        return written.select(self.schema.names)
+        written = narrow(self._scan(parts)) if narrow else self._scan(parts)
+        return (self._newest(written) if len(parts) > 1 else written).select(self.schema.names)
+
+    def _newest(self, written: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self.schema.names if name not in self.key])
+        newest = written.groupBy(self.key).agg(F.max_by(values, PART).alias("newest"))
+        return newest.select(*self.key, "newest.*")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

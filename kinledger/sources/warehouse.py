@@ -58,14 +58,9 @@ class Warehouse:
         They are external tables: dropping one leaves its files alone.
         """
         for name, table in vars(self).items():
-            table.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {database}.{name} ({table.schema.toDDL()})
-                    USING parquet OPTIONS (recursiveFileLookup true) LOCATION {{path}}""",
-                path=table.path,
-            )
-            table.spark.catalog.refreshTable(f"{database}.{name}")
+            table.register(f"{database}.{name}")
 
 
 def added_by_loads(table: AppendTable) -> DataFrame:
     """The rows of a warehouse table without those that were taken over."""
-    return table.read([part for part in table.parts() if part != TAKEN_OVER])
+    return table.read_from(TAKEN_OVER + 1)

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from kinledger.sources import sizes
+from kinledger.sources import sizes, sorted_table, tables
 from kinledger.sources.folders import exists
 from kinledger.sources.scratch import materialize, scratch_scope, shared_folder, work_folder
 from kinledger.sources.settings import MAX_SETTINGS, read_settings
-from kinledger.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from kinledger.sources.tables import AppendTable, DerivedTable, KeyedTable, SnapshotTable
 from tests.made_up import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -52,6 +52,52 @@ def test_the_last_upsert_of_a_key_wins_even_with_nulls(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [(1, "a"), (2, None), (3, "c")])
 
 
+def test_a_stop_before_the_old_version_is_retired_is_made_good(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, "default.replaced")
+    table.replace(frame(spark, SCHEMA, [(1, "old")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "settle", lambda: None)
+        table.replace(frame(spark, SCHEMA, [(1, "new")]))
+    assert rows_of(spark.newSession().table("default.replaced")) == [(1, "old")]
+    table.settle()
+    assert rows_of(spark.newSession().table("default.replaced")) == [(1, "new")]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "value") == [("new",)]
+
+
+def test_small_parts_are_merged_and_a_replay_still_does_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for part in (0, 1, 2, 3, 4, 1):
+        table.upsert(frame(spark, SCHEMA, [(part % 3, str(part))]), part)
+    assert table.parts() == [3, 4]
+    assert dict(rows_of(table.read())) == {0: "3", 1: "4", 2: "2"}
+
+
+def test_rows_derived_by_a_stopped_run_do_not_count_twice(spark, tmp_path):
+    source = frame(spark, SCHEMA, [(1, "a")])
+    source.write.parquet(f"{tmp_path}/source")
+    table = DerivedTable(spark, f"{tmp_path}/derived", SCHEMA)
+    table.append(source)
+    table.follow(f"{tmp_path}/source", source.schema, lambda rows: [rows])
+    assert rows_of(table.read()) == [(1, "a")]
+
+
+def test_a_sorted_table_reads_only_the_files_that_can_hold_a_value(spark, tmp_path, monkeypatch):
+    for name, limit in (("ROWS_PER_FILE", 100), ("MAX_PAGE_LOOKUPS", 40), ("MAX_FILE_LOOKUPS", 99)):
+        monkeypatch.setattr(sorted_table, name, limit)
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = sorted_table.SortedTable(spark, f"{tmp_path}/a table", "id bigint", ["id"])
+    stored = set()
+    for part, stop in enumerate((-900, 0, 1_000, 1_000)):
+        table.append(spark.range(part - 1_000, stop, 4), part)
+        stored.update(range(part - 1_000, stop, 4))
+    assert table.parts() == [2, 3]
+    for start, stop, most_files in ((0, 0, 0), (-30, 0, 4), (-999, -920, 4), (0, 500, 99)):
+        found = table.around(spark.range(start, stop))
+        assert stored & {*range(start, stop)} <= {number for (number,) in rows_of(found)}
+        assert len(found.inputFiles()) <= most_files
+
+
 def test_a_scope_removes_its_own_work_folders_and_nothing_else(spark):
     outer = work_folder(spark)
     with scratch_scope(spark):
