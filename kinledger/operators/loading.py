@@ -11,36 +11,32 @@ and the next run finishes it before it takes new rows. Nothing is ever deleted o
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_date_now
 from kinledger.functions.dial_plans import DialPlans
-from kinledger.operators.cleansing import cleanse, distinct_records
-from kinledger.operators.increments import unseen_batches
-from kinledger.operators.master_rows import (
-    as_base_rows,
-    as_version_rows,
-    highest_id,
-    is_base_row,
-    stored_founding_values,
-)
+from kinledger.operators.cleansing import cleanse
+from kinledger.operators.increments import MAX_LABELS_IN_FILTER, unseen_batches
+from kinledger.operators.master_index import MasterIndex
+from kinledger.operators.master_rows import as_base_rows, as_version_rows, highest_id, is_base_row
 from kinledger.operators.matching import rule_hits, rule_keys
-from kinledger.operators.numbering import with_ordinal, with_position
-from kinledger.operators.skew import MAX_BROADCAST_KEYS, lookup, sifted
+from kinledger.operators.numbering import distinct_with_ordinal, with_position
+from kinledger.operators.skew import lookup
 from kinledger.operators.succession import Succession
 from kinledger.rules import STANDARD_RULES, Rules
-from kinledger.schema import RECORD_KEY
 from kinledger.sources.scratch import materialize, scratch_scope
-from kinledger.sources.sizes import fits_one_task
 from kinledger.sources.tables import empty_frame
 from kinledger.sources.warehouse import TAKEN_OVER, Warehouse
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_STEP = 200_000_000
+
 
 @dataclass(frozen=True)
 class MasterLoader:
@@ -50,6 +46,9 @@ class MasterLoader:
         the load's records see only the master as it was, and never each other.
     only_unmatched_found: a record founds an entity only if it matches none. Otherwise every
         record does.
+    rows_per_step: with ``batch_by_batch``, a backlog is committed in runs of whole batches that
+        have at most this many rows, or are one batch. The master comes out the same.
+    publish: is called whenever the tables are complete, to bring what depends on them up to date.
     """
 
     warehouse: Warehouse
@@ -58,12 +57,18 @@ class MasterLoader:
     batch_by_batch: bool = False
     only_unmatched_found: bool = False
     clock: Callable[[], str] = load_date_now
+    rows_per_step: int = ROWS_PER_STEP
+    publish: Callable[[], None] | None = None
 
-    def load(self, feed: DataFrame) -> None:
-        """Finish any stopped load, then load the batches of ``feed`` that are new."""
-        self.finish_staged()
-        self.stage(feed)
+    def load(self, feed: DataFrame, order: Sequence[str] = ("batch",)) -> None:
+        """Finish any stopped load, then load the batches of ``feed`` that are new.
+
+        Batches take their turns by the columns ``order``, the last of which is ``batch``.
+        """
         self.finish_staged()
+        for run in self._runs(feed, order):
+            if self.stage(run, order) is not None:
+                self.finish_staged()
 
     def finish_staged(self) -> None:
         """Carry every staged load through to the ledger."""
@@ -72,19 +77,21 @@ class MasterLoader:
             if load_no not in entered:
                 self.append_to_master(load_no)
                 self.enter_in_ledger(load_no)
+        if self.publish:
+            self.publish()
 
-    def stage(self, feed: DataFrame) -> int | None:
+    def stage(self, feed: DataFrame, order: Sequence[str] = ("batch",)) -> int | None:
         """Stage the new batches and return the load's number, or None if there is nothing to do.
 
         The very first load runs even without rows, in order to create the tables.
         """
         ledger = self.warehouse.ledger
-        waiting = unseen_batches(feed, ledger.read())
+        waiting = unseen_batches(feed, ledger.read()) if ledger.parts() else feed
         if ledger.parts() and waiting.isEmpty():
             log.info("No new batch has arrived")
             return None
         load_no = max(ledger.next_part(), TAKEN_OVER + 1)
-        records = with_ordinal(distinct_records(waiting), RECORD_KEY)
+        records = distinct_with_ordinal(waiting, [*order, "id"])
         self.warehouse.staging.append(cleanse(records, self.plans), load_no)
         return load_no
 
@@ -95,7 +102,7 @@ class MasterLoader:
             return
         records = with_position(self.warehouse.staging.read([load_no]), "node")
         with scratch_scope(master.spark):
-            master.append(self._new_rows(records, master.read()), load_no)
+            master.append(self._new_rows(records), load_no)
 
     def enter_in_ledger(self, load_no: int) -> None:
         """List each batch of a load once. Call it only after the master has the load's rows."""
@@ -103,19 +110,35 @@ class MasterLoader:
         self.warehouse.ledger.append(batches, load_no)
         log.info("Load %d is complete", load_no)
 
+    def _runs(self, feed: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+        """The feed in steps. Each must be in the ledger before the next is asked for."""
+        if not self.batch_by_batch or feed.count() <= self.rows_per_step:
+            yield feed
+            return
+        ledger = self.warehouse.ledger
+        waiting = materialize(unseen_batches(feed, ledger.read()).sortWithinPartitions(*order))
+        sizes = materialize(waiting.groupBy(*order).agg(F.count("*").alias("rows")))
+        while due := unseen_batches(sizes, ledger.read()).sort(*order).take(MAX_LABELS_IN_FILTER):
+            totals = accumulate(batch.rows for batch in due)
+            fitting = sum(total <= self.rows_per_step for total in totals)
+            yield waiting.where(F.col("batch").isin([row.batch for row in due[: max(fitting, 1)]]))
+
     def _last_id(self) -> int:
-        """Ids only rise, so the whole master is read only if the last load founded nothing."""
+        """Ids only rise, so the newest load that founded an entity has the highest."""
         master = self.warehouse.master
-        last_load = [part for part in master.parts()[-1:] if part != TAKEN_OVER]
-        last_given = highest_id(master.read(last_load).where(is_base_row())) if last_load else 0
-        return last_given or max(highest_id(master.read()), 0)
+        for part in reversed(master.parts()):
+            rows = master.read([part])
+            if last_given := highest_id(rows if part == TAKEN_OVER else rows.where(is_base_row())):
+                return max(last_given, 0)
+        return 0
 
-    def _new_rows(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+    def _new_rows(self, records: DataFrame) -> DataFrame:
         """The base and version rows of records whose ``node`` is their position in the load."""
-        load_date = self.clock()
+        load_date, index = self.clock(), MasterIndex(self.warehouse.master, self.rules)
+        index.catch_up()
         founders = records.withColumn("entityid", F.col("node") + self._last_id())
-        matches = self._match_stored(records, stored)
-        origins = stored_founding_values(sifted(stored, matches.select("entityid")))
+        matches = self._match_stored(records, index)
+        origins = index.founding_values(matches.select("entityid"))
         if self.only_unmatched_found:
             founders = founders.join(matches.select("node").distinct(), "node", "left_anti")
 
@@ -133,20 +156,10 @@ class MasterLoader:
             as_version_rows(versions, F.col("entityid"), load_date)
         )
 
-    def _match_stored(self, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """``node, entityid`` for each record and stored entity that it matches.
-
-        A regular load is tiny beside the master. Its keys are then broadcast to sift the
-        master during a single scan, so that only stored keys that will match are shuffled.
-        """
-        if stored.isEmpty():
-            return empty_frame(stored.sparkSession, "node bigint, entityid bigint")
+    def _match_stored(self, records: DataFrame, index: MasterIndex) -> DataFrame:
+        """``node, entityid`` for each record and stored entity that it matches."""
+        if not self.warehouse.master.parts():
+            return empty_frame(records.sparkSession, "node bigint, entityid bigint")
         keys = rule_keys(records, self.rules, ["node"])
-        stored_keys = rule_keys(stored, self.rules, ["entityid"])
-        if fits_one_task(stored) or records.count() * len(self.rules) > MAX_BROADCAST_KEYS:
-            stored_keys = stored_keys.distinct()
-        else:
-            wanted = F.broadcast(keys.select("key_hash"))
-            stored_keys = materialize(stored_keys.join(wanted, "key_hash", "left_semi").distinct())
-        hits = rule_hits(keys, stored_keys, ["node"])
+        hits = rule_hits(keys, index.stored_keys(keys), ["node"])
         return materialize(hits.select("node", "entityid").distinct())

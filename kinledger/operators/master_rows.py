@@ -17,6 +17,9 @@ from kinledger.schema import (
     VERSION_STATUS,
 )
 
+# The row that is least in these columns counts as the one that founded its entity.
+FOUNDER_ORDER = ["relatedid", *FOUNDING_COLUMNS]
+
 
 def is_base_row() -> Column:
     """Whether a master row founds its entity."""
@@ -50,17 +53,22 @@ def founder_fields() -> dict[str, Column]:
     }
 
 
-def stored_founding_values(master: DataFrame) -> DataFrame:
-    """``entityid``, its founding columns and its ``entity_ref``, all taken from one stored row.
+def founding_rows(master: DataFrame) -> DataFrame:
+    """``entityid``, ``relatedid``, the founding columns and ``entity_ref`` of one row per entity.
 
     In a sound master all rows of an entity agree. Where they do not, the base row wins and
     then the least values, with nulls last, so that the choice never depends on row order.
     """
-    columns = [*FOUNDING_COLUMNS, "entity_ref"]
-    chosen = master.groupBy("entityid").agg(least_row(["relatedid", *columns]).alias("chosen"))
+    columns = [*FOUNDER_ORDER, "entity_ref"]
+    chosen = master.groupBy("entityid").agg(least_row(columns).alias("chosen"))
     return chosen.selectExpr("entityid", *[f"chosen.{name}" for name in columns])
 
 
+def stored_founding_values(master: DataFrame) -> DataFrame:
+    """What the version rows of each entity repeat."""
+    return founding_rows(master).drop("relatedid")
+
+
 def as_base_rows(records: DataFrame, load_date: str) -> DataFrame:
     """Turn cleansed records that have been given an ``entityid`` into base rows."""
     return records.withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.literals import constant
+from kinledger.operators.skew import oversized_keys
 from kinledger.sources.scratch import materialize
 
 ORDINAL = "ordinal"
@@ -26,6 +27,18 @@ def with_ordinal(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return in_order.withColumn(ORDINAL, F.monotonically_increasing_id())
 
 
+def distinct_with_ordinal(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``with_ordinal`` of the distinct rows, in one shuffle. Rows equal in ``order`` are copies.
+
+    Copies meet in the sort. Only those of a row that has very many are merged ahead of it.
+    """
+    sampled = rows.select(*order, F.monotonically_increasing_id().alias(ORDINAL))
+    if hot := oversized_keys(sampled, order, [ORDINAL]):
+        rows = hot.without(rows).unionByName(hot.only(rows).distinct())
+    in_order = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    return in_order.withColumn(ORDINAL, F.monotonically_increasing_id())
+
+
 def with_position(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Close the gaps in stored ordinals. Only one row count per sorted partition is gathered."""
     partition = F.shiftright(ORDINAL, _ROW_BITS).cast("int")

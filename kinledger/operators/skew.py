@@ -18,7 +18,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinledger.sources.sizes import fits_broadcast, fits_one_task, shuffle_width
+from kinledger.sources.sizes import (
+    fits_broadcast,
+    fits_one_task,
+    shuffle_width,
+    within_broadcast_limit,
+)
 
 # Where the work grows in step with a key's rows, it is split into pieces of about this many.
 PIECE_ROWS = 32_768
@@ -31,8 +36,6 @@ MAX_SPLITS = 4_096
 # Only the largest keys are split, which bounds the broadcast that lists them. Any other key
 # then holds less than this fraction's inverse of the rows and is no burden to one task.
 MAX_HOT_KEYS = 100_000
-# A list of keys up to this length is broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
 
 _KEY_HASH = "_key_hash"
 
@@ -168,9 +171,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Few rows are just shuffled,
+    which is quicker than measuring the table for a broadcast.
     """
-    if fits_broadcast(table):
+    if not fits_one_task(rows) and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     hot = oversized_keys(rows, on, row_id)
     if hot is None:
@@ -186,23 +190,20 @@ def filter_by_keys(
 
     A short list is broadcast, which leaves the rows where they are; a long one is joined.
     """
-    how = "left_semi" if listed else "left_anti"
-    if _is_short_list(keys):
-        kept = rows.join(F.broadcast(keys.distinct()), keys.columns, how)
+    keys, how = keys.distinct(), "left_semi" if listed else "left_anti"
+    if within_broadcast_limit(keys):
+        kept = rows.join(F.broadcast(keys), keys.columns, how)
     else:
-        kept = lookup(rows, keys.distinct(), keys.columns, row_id, how)
+        kept = lookup(rows, keys, keys.columns, row_id, how)
     return kept.select(rows.columns)
 
 
 def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop early the rows that a later join on ``keys`` would drop, if that takes no shuffle."""
-    if not _is_short_list(keys):
+    keys = keys.distinct()
+    if not within_broadcast_limit(keys):
         return rows
-    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
-
-
-def _is_short_list(keys: DataFrame) -> bool:
-    return fits_broadcast(keys) or keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
 
 def with_group_totals(

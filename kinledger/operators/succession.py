@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.links import link_groups
 from kinledger.operators.matching import rule_keys
-from kinledger.operators.skew import lookup, pair_join
+from kinledger.operators.skew import lookup, pair_join, sifted
 from kinledger.rules import Rules
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import fits_one_task
 
 
 class Succession:
@@ -33,7 +34,12 @@ class Succession:
         turns = materialize(records.groupBy("batch").agg(F.min("node").alias("turn")))
         if len(turns.take(2)) < 2:
             return None
-        keys = rule_keys(lookup(records, turns, ["batch"], ["node"]), rules, ["node", "turn"])
+        return cls.by_turn(lookup(records, turns, ["batch"], ["node"]), rules)
+
+    @classmethod
+    def by_turn(cls, rows: DataFrame, rules: Rules) -> "Succession":
+        """The links among rows that each have a ``node`` of their own and a ``turn``."""
+        keys = rule_keys(rows, rules, ["node", "turn"])
         groups = link_groups(keys, {"first_turn": F.min("turn"), "last_turn": F.max("turn")})
         return cls(materialize(groups.where("first_turn < last_turn")))
 
@@ -53,18 +59,13 @@ class Succession:
         held = lookup(placed, self._givers, ["node"], ["entityid"]).groupBy("group", "entityid")
         known = fresh = materialize(held.agg(F.min("turn").alias("since")))
         while True:
-            passed_on = (
+            offered = (
                 pair_join(fresh, crossings, ["group"], ["entityid"], ["onward", "turn"])
                 .where("turn > since")
-                .select(F.col("onward").alias("group"), "entityid", "turn")
-            )
-            fresh = materialize(
-                passed_on.unionByName(known, allowMissingColumns=True)
-                .groupBy("group", "entityid")
-                .agg(F.min("turn").alias("since"), F.min("since").alias("known_since"))
-                .where("since IS NOT NULL AND (known_since IS NULL OR since < known_since)")
-                .drop("known_since")
+                .groupBy(F.col("onward").alias("group"), "entityid")
+                .agg(F.min("turn").alias("since"))
             )
+            fresh = materialize(_earlier_than(offered, known))
             if fresh.isEmpty():
                 return known
             known = known.unionByName(fresh)
@@ -76,3 +77,13 @@ class Succession:
         """
         onward = self._givers.select("node", F.col("group").alias("onward"))
         return self._takers.join(onward, "node").where("group != onward").drop("node").distinct()
+
+
+def _earlier_than(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that improve on ``known``, of which only the same groups are shuffled."""
+    if not fits_one_task(known):
+        offered = materialize(offered)
+        known = sifted(known, offered.select("group"))
+    known = known.toDF("known_group", "known_entityid", "known_since").hint("merge")
+    is_known = F.expr("group = known_group AND entityid = known_entityid AND since >= known_since")
+    return offered.join(known, is_known, "left_anti")

@@ -1,22 +1,27 @@
-"""How much data lies behind a DataFrame, known from the file listing without running a job.
+"""How much data lies behind a DataFrame.
 
-The checks hold for rows that grow in step with the files that they come from. Store the result
-of a many-to-many join before asking about it.
+File sizes are known without running a job, and serve to choose the layout of work. They hold for
+rows that grow in step with their files, so store the result of a many-to-many join before asking
+about it. They say little about memory, so whatever is to be broadcast is measured itself.
 """
 
 import math
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 # Rows from less input than this are no burden to one task, however they are keyed.
 ONE_TASK_BYTES = 16 * 2**20
 
-# Rows from less input than this are broadcast, unless the session allows less.
+# Rows from more input than this are not even measured for a broadcast.
 BROADCAST_BYTES = 8 * 2**20
 
 # Input up to this size may be one Parquet row group, which Spark cannot split among tasks.
 ROW_GROUP_BYTES = 128 * 2**20
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of what ``rows`` are read from. A source of unknown size counts as huge."""
@@ -30,9 +35,27 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to be sent to every executor."""
+    """Whether ``rows`` come from little input and are measured to be within the session's limit."""
+    return input_bytes(rows) <= BROADCAST_BYTES and within_broadcast_limit(rows)
+
+
+def within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether ``rows``, uncompressed, take no more than the session allows a broadcast."""
     allowed = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= min(BROADCAST_BYTES, allowed)
+    return allowed > 0 and row_bytes(rows) <= allowed
+
+
+def row_bytes(rows: DataFrame) -> int:
+    """About what ``rows`` take in memory. A job measures it, once for each DataFrame."""
+    if rows not in _measured:
+        sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+        for field in rows.schema:
+            if isinstance(field.dataType, (StringType, BinaryType)):
+                sizes.append(f"nvl(octet_length(`{field.name}`), 0)")
+            elif not isinstance(field.dataType, AtomicType):
+                sizes.append(f"4L * nvl(octet_length(string(`{field.name}`)), 0)")
+        _measured[rows] = rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return _measured[rows]
 
 
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:

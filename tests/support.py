@@ -36,7 +36,7 @@ def treat_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(sizes, "BROADCAST_BYTES", -1)
     patch.setattr(skew, "PIECE_ROWS", 8)
     patch.setattr(skew, "TILE_ROWS", 6)
-    patch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    patch.setattr(skew, "within_broadcast_limit", lambda keys: keys.count() <= 3)
     patch.setattr(components, "EDGES_PER_CHUNK", 50)
     patch.setattr(components, "MIN_TASK_BYTES", 500)
     patch.setattr(crowds, "CROWDED_KEY_ENTITIES", 2)
