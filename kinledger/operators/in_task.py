@@ -1,9 +1,8 @@
 """The few steps that run in Python, each on a piece of data whose size the caller has bounded."""
 
-import random
 import sys
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PATH_COLUMNS = ["node", "parent", "via", "hops", "source"]
+PATH_COLUMNS = ["node", "hops", "source"]
 BRANCH_COLUMNS = ["node", "parent", "via", "branch_size"]
 
 
@@ -29,12 +28,6 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def thin_repeats(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The distinct rows of each chunk of a partition."""
-    for chunk in _chunks(batches, rows):
-        yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def contract_edges(
     batches: Iterator[pa.RecordBatch], rows: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -67,49 +60,78 @@ def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 def shortest_paths(members: pa.Table) -> pa.Table:
     """``PATH_COLUMNS`` for each node that a source reaches."""
-    return _as_table(_breadth_first(members), PATH_COLUMNS)
+    graph = _Graph(members)
+    levels = graph.levels()
+    nodes, _, _, sources = map(np.concatenate, zip(*levels, strict=True))
+    hops = np.arange(len(levels)).repeat([len(level.nodes) for level in levels])
+    return pa.table([graph.node_ids[nodes], hops, graph.node_ids[sources]], PATH_COLUMNS)
 
 
 def loose_branches(members: pa.Table) -> pa.Table:
-    """``BRANCH_COLUMNS`` for each subtree of the search that only its ``via`` group leaves."""
-    draw = random.Random(0).getrandbits
-    tags, totals, below = {}, defaultdict(int), Counter()
-    for node, group, hub in _rows(members, "node", "group", "hub"):
-        tags[node, group] = tag = draw(128)
-        totals[node] ^= tag
-        totals[hub] ^= tag
-    tag_groups = {tag: group for (_, group), tag in tags.items()}
-    branches = []
-    for node, parent, via, hops, _ in reversed(_breadth_first(members)):
-        if hops and tag_groups.get(totals[node]) == via:
-            branches.append((node, parent, via, below[node] + 1))
-        totals[parent] ^= totals[node]
-        below[parent] += below[node] + 1
-    return _as_table(branches, BRANCH_COLUMNS)
-
-
-def _breadth_first(members: pa.Table) -> list[tuple]:
-    groups_of, nodes_of, seen = defaultdict(list), defaultdict(list), set()
-    for node, group, is_source in _rows(members, "node", "group", "is_source"):
-        groups_of[node].append(group)
-        nodes_of[group].append(node)
-        if is_source:
-            seen.add(node)
-    # Lesser sources start first and stay ahead at every distance, which settles ties.
-    paths = [(source, None, None, 0, source) for source in sorted(seen)]
-    for parent, _, _, hops, source in paths:
-        for group in groups_of[parent]:
-            for node in nodes_of.pop(group, ()):
-                if node not in seen:
-                    seen.add(node)
-                    paths.append((node, parent, group, hops + 1, source))
-    return paths
-
-
-def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_numpy().tolist() for name in names), strict=True)
-
-
-def _as_table(rows: list[tuple], names: list[str]) -> pa.Table:
-    columns = [pa.array([row[n] for row in rows], pa.int64()) for n in range(len(names))]
-    return pa.table(columns, names)
+    """``BRANCH_COLUMNS`` for each subtree of the search that only a ``via`` group of two leaves."""
+    graph = _Graph(members)
+    levels, hubs = graph.levels()[1:], np.searchsorted(graph.node_ids, members["hub"].to_numpy())
+    tags = np.random.PCG64(0).random_raw((len(members), 2)) * (graph.nodes != hubs)[:, None]
+    totals, group_tags = np.zeros((2, len(members), 2), np.uint64)
+    for target, places in ((totals, graph.nodes), (totals, hubs), (group_tags, graph.groups)):
+        np.bitwise_xor.at(target, places, tags)
+    sizes = np.ones(len(graph.node_ids), np.int64)
+    for level in reversed(levels):
+        np.bitwise_xor.at(totals, level.parents, totals[level.nodes])
+        np.add.at(sizes, level.parents, sizes[level.nodes])
+    nodes, parents, vias, _ = map(np.concatenate, zip(*levels, strict=True))
+    branches = [graph.node_ids[nodes], graph.node_ids[parents], graph.group_ids[vias], sizes[nodes]]
+    return pa.table(branches, BRANCH_COLUMNS).filter((totals[nodes] == group_tags[vias]).all(axis=1))
+
+
+class _Level(NamedTuple):
+    """The nodes at one distance, each with the node, the group and the source that led to it."""
+
+    nodes: np.ndarray
+    parents: np.ndarray
+    vias: np.ndarray
+    sources: np.ndarray
+
+
+class _Graph:
+    """Memberships of nodes in groups, both numbered densely in the order of their ids."""
+
+    def __init__(self, members: pa.Table):
+        self.node_ids, self.nodes = np.unique(members["node"].to_numpy(), return_inverse=True)
+        self.group_ids, self.groups = np.unique(members["group"].to_numpy(), return_inverse=True)
+        self._sources = np.unique(self.nodes[members["is_source"].to_numpy()])
+
+    def levels(self) -> list[_Level]:
+        """A breadth-first search from all sources, down to an empty level.
+
+        Lesser sources start first and stay ahead at every distance, which settles ties.
+        """
+        to_groups, to_nodes = _Arcs(self.nodes, self.groups), _Arcs(self.groups, self.nodes)
+        to_nodes.visited[self._sources] = True
+        levels = [_Level(*[self._sources] * 4)]
+        while len((last := levels[-1]).nodes):
+            entered_from, groups = to_groups.advance(last.nodes)
+            through, nodes = to_nodes.advance(groups)
+            back = entered_from[through]
+            levels.append(_Level(nodes, last.nodes[back], groups[through], last.sources[back]))
+        return levels
+
+
+class _Arcs:
+    """Arcs sorted by their tails, and the heads that a search has visited."""
+
+    def __init__(self, tails: np.ndarray, heads: np.ndarray):
+        self._heads, self._counts = heads[np.lexsort((heads, tails))], np.bincount(tails)
+        self._ends = np.cumsum(self._counts)
+        self.visited = np.zeros(heads.max() + 1, bool)
+
+    def advance(self, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Visit the new heads. Each comes with the first place in ``frontier`` that leads to it."""
+        counts = self._counts[frontier]
+        places = np.arange(len(frontier)).repeat(counts)
+        shifts = self._ends[frontier] - np.cumsum(counts)
+        heads = self._heads[np.arange(len(places)) + shifts[places]]
+        different, firsts = np.unique(heads, return_index=True)
+        firsts = np.sort(firsts[~self.visited[different]])
+        self.visited[different] = True
+        return places[firsts], heads[firsts]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinledger.operators.skew import oversized_keys
+from kinledger.sources.sizes import shuffle_width
 
 _SLICE = "_slice"
 _LANE = "_lane"
@@ -57,6 +58,7 @@ class SlicedOrdering(Ordering):
         return (
             self._sliced(rows)
             .withColumns({name: F.lag(value, step).over(in_slice), _LANE: lane})
+            .transform(_task_for_each, _LANE)
             .withColumn(name, F.coalesce(name, F.lag(value, step).over(self._window(_LANE))))
             .drop(_SLICE, _LANE)
         )
@@ -71,7 +73,9 @@ class SlicedOrdering(Ordering):
             self._sliced(rows)
             .withColumn(name, fold.aggregate(value).over(_up_to(in_slice, 0)))
             .withColumn(_LANE, F.lead(_SLICE).over(in_slice))
+            .transform(_task_for_each, _LANE)
             .withColumn("_carried", of_earlier_slices)
+            .transform(_task_for_each, _SLICE)
             .withColumn("_carried", F.max(F.when(F.isnull(_LANE), carried)).over(whole_slice))
             .withColumn(name, F.coalesce(fold.merge(carried, so_far), carried, so_far))
             .drop(_SLICE, _LANE, "_carried")
@@ -79,7 +83,12 @@ class SlicedOrdering(Ordering):
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         in_ranges = rows.repartitionByRange(*self.group, *self.order)
-        return in_ranges.withColumn(_SLICE, F.spark_partition_id())
+        return _task_for_each(in_ranges.withColumn(_SLICE, F.spark_partition_id()), _SLICE)
+
+
+def _task_for_each(rows: DataFrame, number: str) -> DataFrame:
+    """Partition by a slice's own number. Left to hash it, a window would let slices collide."""
+    return rows.repartitionById(shuffle_width(rows), number)
 
 
 def _up_to(window: WindowSpec, last: int) -> WindowSpec:

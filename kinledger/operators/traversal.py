@@ -22,6 +22,8 @@ from kinledger.sources.sizes import shuffle_width
 
 MAX_CLUSTER_IN_TASK = 50_000
 ROWS_PER_BUNDLE = 200_000
+# After so many steps in a large cluster, the nodes that the search has left behind are dropped.
+STEPS_BETWEEN_SWEEPS = 4
 
 
 def shortest_paths(members: DataFrame, is_source: Column) -> DataFrame:
@@ -103,6 +105,9 @@ def _levels(members: DataFrame) -> list[DataFrame]:
             .selectExpr("node", "way.parent", "way.via", f"{len(levels)}L AS hops", "way.source")
         )
         levels.append(materialize(reached))
+        if (len(levels) - 1) % STEPS_BETWEEN_SWEEPS == 0:
+            spent = reduce(DataFrame.union, levels[-STEPS_BETWEEN_SWEEPS - 1 : -1])
+            members = materialize(members.join(spent, "node", "left_anti"))
     return levels
 
 

@@ -52,12 +52,20 @@ def exclusion_suppression_list(
 
 
 def stream_exclusion_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
+    feed_dir: str | None = None,
 ) -> DataFrame:
-    """Alert, as records arrive, on unrestricted accounts that match an excluded customer."""
+    """Alert, as records arrive, on unrestricted accounts that match an excluded customer.
+
+    ``feed_dir`` holds the feed if it does not lie beside the master.
+    """
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
     alerts = AppendTable(spark, f"{out_dir}/exclusion_alerts", EXCLUSION_ALERT_SCHEMA)
-    feed = replay_files(spark, inputs.path("user_feed"), out_dir, EXCLUSION_ALERT_INPUT)
+    path = Inputs(spark, feed_dir or data_dir).path("user_feed")
+    feed = replay_files(spark, path, bytes_per_trigger, EXCLUSION_ALERT_INPUT)
     alert_on_exclusions(feed, inputs.master, inputs.plans, alerts, out_dir).awaitTermination()
     return alerts.read()
 

@@ -1,5 +1,7 @@
 """Streaming jobs that watch the feed, here played back from the stored feed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinledger.schema import FEED_SCHEMA
@@ -7,63 +9,102 @@ from kinledger.sources.inputs import Inputs
 from kinledger.sources.replay import replay_files
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import AppendTable, KeyedTable
-from kinledger.streaming import alerts, summaries
+from kinledger.streaming import activity, alerts, summaries
 from kinledger.streaming.consumers import pass_records_once
 
 
 def stream_batch_arrivals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """How many rows each batch has brought, and how many have arrived up to it."""
-    return summaries.with_rows_so_far(_summarize(spark, data_dir, out_dir, summaries.ARRIVALS))
+    arrivals = _summarize(spark, data_dir, out_dir, bytes_per_trigger, summaries.ARRIVALS)
+    return summaries.with_rows_so_far(arrivals)
 
 
 def stream_account_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each account's activity and latest status. A late row counts but never overwrites."""
-    return _summarize(spark, data_dir, out_dir, summaries.ACCOUNTS)
+    feed = _replay(spark, data_dir, bytes_per_trigger, activity.ACCOUNT_INPUT)
+    states = activity.AccountStates(spark, out_dir or work_folder(spark))
+    states.follow(feed).awaitTermination()
+    return states.read()
 
 
-def stream_ip_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ip_velocity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """IP addresses from which three or more accounts arrive within a minute."""
-    return _summarize(spark, data_dir, out_dir, summaries.VELOCITY)
+    feed = _replay(spark, data_dir, bytes_per_trigger, activity.VELOCITY_INPUT)
+    addresses = activity.BusyAddresses(spark, out_dir or work_folder(spark))
+    addresses.follow(feed).awaitTermination()
+    return addresses.read()
 
 
 def stream_signup_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Runs of registrations from one IP address, each within half an hour of the one before."""
-    return summaries.bursts_from_slots(_summarize(spark, data_dir, out_dir, summaries.SIGNUPS))
+    slots = _summarize(spark, data_dir, out_dir, bytes_per_trigger, summaries.SIGNUPS)
+    return summaries.bursts_from_slots(slots)
 
 
 def stream_dedupe_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pass each record on exactly once, however often and however late it is delivered."""
     out_dir = out_dir or work_folder(spark)
     records = AppendTable(spark, f"{out_dir}/records", FEED_SCHEMA)
-    feed = replay_files(spark, Inputs(spark, data_dir).path("user_feed"), out_dir)
+    feed = _replay(spark, data_dir, bytes_per_trigger, FEED_SCHEMA.names)
     pass_records_once(feed, records, out_dir).awaitTermination()
     return records.read()
 
 
 def stream_repeat_signups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records of different accounts that meet a minimal rule and arrive within two minutes."""
-    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    out_dir = out_dir or work_folder(spark)
     pairs = AppendTable(spark, f"{out_dir}/repeat_signups", alerts.REPEAT_SIGNUP_SCHEMA)
-    feed = replay_files(spark, inputs.path("user_feed"), out_dir, alerts.REPEAT_SIGNUP_INPUT)
+    feed = _replay(spark, data_dir, bytes_per_trigger, alerts.REPEAT_SIGNUP_INPUT)
     alerts.alert_on_repeat_signups(feed, pairs, out_dir).awaitTermination()
     return pairs.read()
 
 
+def _replay(
+    spark: SparkSession, data_dir: str, bytes_per_trigger: int | None, columns: Sequence[str]
+) -> DataFrame:
+    path = Inputs(spark, data_dir).path("user_feed")
+    return replay_files(spark, path, bytes_per_trigger, columns)
+
+
 def _summarize(
-    spark: SparkSession, data_dir: str, out_dir: str | None, summary: summaries.Summary
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    bytes_per_trigger: int | None,
+    summary: summaries.Summary,
 ) -> DataFrame:
-    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
-    rows = summary.aggregate(replay_files(spark, inputs.path("user_feed"), out_dir, summary.reads))
+    out_dir = out_dir or work_folder(spark)
+    rows = summary.aggregate(_replay(spark, data_dir, bytes_per_trigger, summary.reads))
     table = KeyedTable(spark, f"{out_dir}/summary", rows.schema.toNullable(), summary.key)
     summaries.keep_current(rows, table, out_dir).awaitTermination()
     return table.read()

@@ -1,51 +1,43 @@
 """A stored feed as a file stream, to follow its new files or to backfill from its history."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
+from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA
 from kinledger.sources.folders import file_stream
-from kinledger.sources.tables import AppendTable
+from kinledger.sources.sizes import input_bytes
 
-# A backfill is cut into this many triggers, so that a failure repeats only part of it.
-TRIGGERS = 3
+# By default a trigger of a backfill takes at most this share of the feed and this many bytes,
+# so that a failure repeats only part of the work.
+TRIGGER_SHARE = 0.4
+TRIGGER_BYTES = 256 * 2**30
 
 
 def stream_feed(
-    spark: SparkSession, feed_path: str, files_per_trigger: int | None = None
+    spark: SparkSession, feed_path: str, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream a Parquet feed, a file or a folder, from where it lies.
 
     By default a trigger takes all the files that have arrived. It then brings whole batches, as
     long as the files of a batch appear together.
     """
-    reader = file_stream(spark, files_per_trigger).schema(FEED_SCHEMA)
+    reader = file_stream(spark).schema(FEED_SCHEMA)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A file stream accepts a single file only if its path is a pattern.
     folder, slash, name = feed_path.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def replay_files(
-    spark: SparkSession, feed_path: str, spare_folder: str, columns: Sequence[str] = FEED_COLUMNS
+    spark: SparkSession,
+    feed_path: str,
+    bytes_per_trigger: int | None = None,
+    columns: Sequence[str] = FEED_COLUMNS,
 ) -> DataFrame:
-    """Stream columns of a Parquet feed in about ``TRIGGERS`` triggers, in no order of rows.
-
-    The files are read where they lie. Only a feed that starts with too few files to divide is
-    cut into more, under ``spare_folder``, and so are the files that it gains later.
-    """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-    pieces = AppendTable(spark, f"{spare_folder}/feed", schema_of([*columns, "cut_from"]))
-    files = len(feed.inputFiles())
-    if files >= TRIGGERS and not pieces.parts():
-        return stream_feed(spark, feed_path, math.ceil(files / TRIGGERS)).select(*columns)
-
-    per_trigger = spark.sparkContext.defaultParallelism
-    new_rows = feed.withColumn("cut_from", F.col("_metadata.file_path")).join(
-        pieces.read().select("cut_from").distinct(), "cut_from", "left_anti"
-    )
-    if not pieces.parts() or not new_rows.isEmpty():
-        pieces.append(new_rows.repartition(TRIGGERS * per_trigger))
-    return stream_feed(spark, pieces.path, per_trigger).select(*columns)
+    """Stream columns of a Parquet feed in bounded triggers of one file or more, in no order."""
+    if bytes_per_trigger is None:
+        stored = input_bytes(spark.read.schema(FEED_SCHEMA).parquet(feed_path))
+        bytes_per_trigger = min(int(stored * TRIGGER_SHARE) + 1, TRIGGER_BYTES)
+    return stream_feed(spark, feed_path, bytes_per_trigger).select(*columns)

@@ -5,30 +5,22 @@ no watermarks, and every aggregate is one that order cannot change.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinledger.functions.dates import batch_time, full_time
-from kinledger.operators.in_task import thin_repeats
+from kinledger.functions.dates import full_time
 from kinledger.operators.ordered import MAX, Ordering, SlicedOrdering, in_ordered_groups
 from kinledger.operators.skew import lookup
 from kinledger.sources.scratch import materialize
 from kinledger.sources.tables import KeyedTable
 from kinledger.streaming.triggers import for_each_trigger
 
-VELOCITY_WINDOW = "60 seconds"
-VELOCITY_SLIDE = "20 seconds"
-MIN_VELOCITY_ACCOUNTS = 3
-
 BURST_GAP_SECONDS = 30 * 60
 MIN_BURST_ACCOUNTS = 2
 
-_THINNED_ROWS = 1_000_000
-
 
 class Summary(NamedTuple):
     """A streaming aggregation, the feed columns that it reads, and the key of its rows."""
@@ -53,16 +45,6 @@ def keep_current(
     return for_each_trigger(summary, upsert, f"{folder}/checkpoint", every, "update")
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    Unlike its batch form, streaming ``dropDuplicates`` sends every copy through the shuffle to
-    a single task. Thinning the copies in the tasks that read them keeps a hot value harmless.
-    """
-    thin = partial(thin_repeats, rows=_THINNED_ROWS)
-    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates()
-
-
 def rows_per_batch(feed: DataFrame) -> DataFrame:
     """``new_rows`` per ``batch``, repeats included."""
     return feed.groupBy("batch").agg(F.count("*").alias("new_rows"))
@@ -73,63 +55,6 @@ def with_rows_so_far(arrivals: DataFrame) -> DataFrame:
     return SlicedOrdering([], ["batch"]).running(arrivals, "total_rows", F.col("new_rows"))
 
 
-def account_states(feed: DataFrame) -> DataFrame:
-    """Per ``userid``: distinct records and addresses, its batch span, and its latest status.
-
-    A row yields two facts, its record and its address. Counting first sightings of each keeps
-    an account's state to one small row, however busy the account is.
-    """
-    facts = feed.dropna(subset="userid").selectExpr(
-        "userid",
-        """stack(2,
-             batch, id,   status, selfexcludeduntil, NULL,
-             NULL,  NULL, NULL,   NULL,              ip_address
-           ) AS (batch, id, status, selfexcludeduntil, ip_address)""",
-    )
-    latest = F.max(F.struct("batch", "id", "status", "selfexcludeduntil"))
-    return (
-        first_sightings(facts)
-        .groupBy("userid")
-        .agg(
-            F.count("id").alias("records"),
-            F.count("ip_address").alias("ip_addresses"),
-            F.min("batch").alias("first_batch"),
-            latest.batch.alias("last_batch"),
-            latest.status.alias("status"),
-            latest.selfexcludeduntil.alias("selfexcludeduntil"),
-        )
-    )
-
-
-def busy_addresses(feed: DataFrame) -> DataFrame:
-    """Sliding windows in which several accounts came from one ``ip_address``."""
-    window = F.window("seen_at", VELOCITY_WINDOW, VELOCITY_SLIDE)
-    facts = (
-        feed.withColumn("seen_at", batch_time(F.col("batch")))
-        .dropna(subset=["ip_address", "seen_at"])
-        .withColumn("window_start", window.start)
-        .selectExpr(
-            "window_start",
-            "ip_address",
-            """stack(3,
-                 userid, NULL,    NULL, NULL,
-                 NULL,   seen_at, id,   NULL,
-                 NULL,   NULL,    NULL, first_name
-               ) AS (userid, seen_at, id, first_name)""",
-        )
-    )
-    return (
-        first_sightings(facts)
-        .groupBy("window_start", "ip_address")
-        .agg(
-            F.count("userid").alias("accounts"),
-            F.count("id").alias("records"),
-            F.count("first_name").alias("first_names"),
-        )
-        .where(F.col("accounts") >= MIN_VELOCITY_ACCOUNTS)
-    )
-
-
 def signup_slots(feed: DataFrame) -> DataFrame:
     """The first and last sign-up per ``regip``, ``userid`` and ``slot`` of the burst gap's length.
 
@@ -166,16 +91,6 @@ def bursts_from_slots(stored: DataFrame) -> DataFrame:
 
 
 ARRIVALS = Summary(rows_per_batch, reads=["batch"], key=["batch"])
-ACCOUNTS = Summary(
-    account_states,
-    reads=["batch", "id", "userid", "ip_address", "status", "selfexcludeduntil"],
-    key=["userid"],
-)
-VELOCITY = Summary(
-    busy_addresses,
-    reads=["batch", "id", "userid", "ip_address", "first_name"],
-    key=["window_start", "ip_address"],
-)
 SIGNUPS = Summary(
     signup_slots,
     reads=["regip", "userid", "regdate"],

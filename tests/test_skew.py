@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kinledger.operators import skew
-from kinledger.operators.numbering import numbered
+from kinledger.operators.numbering import distinct_with_ordinal, numbered
 from kinledger.operators.ordered import MAX, Ordering, SlicedOrdering, in_ordered_groups
 from kinledger.plans.match_reports import rule_match_counts
 from kinledger.plans.matching import best_entity_match, unmatched_incoming
@@ -74,6 +74,7 @@ def test_a_hot_group_is_ordered_in_slices(uncoalesced):
     sliced = in_ordered_groups(rows, ["key"], ["id"], neighbours_and_totals)
     plain = neighbours_and_totals(rows, Ordering(["key"], ["id"]))
     assert_same_rows(rows_of(sliced), rows_of(plain))
+    assert busiest_share(sliced.where("key = 0")) < 0.2
 
 
 @pytest.mark.parametrize("count", [3, 1_500])
@@ -83,6 +84,13 @@ def test_a_whole_table_is_ordered_in_slices(uncoalesced, count):
     assert_same_rows(rows_of(sliced), rows_of(neighbours_and_totals(rows, Ordering([], ["id"]))))
 
 
+def test_copies_of_one_row_do_not_meet_in_one_task_of_a_sort(uncoalesced):
+    rows = skewed(uncoalesced, 3_000).select("key")
+    in_order = sorted(rows_of(distinct_with_ordinal(rows, ["key"]), "ordinal", "key"))
+    assert [key for _, key in in_order] == list(range(1_001))
+    assert busiest_share(distinct_with_ordinal(rows, ["key"])) < 0.17
+
+
 def test_numbers_have_no_gaps_across_partitions(uncoalesced):
     rows = uncoalesced.range(1_000).selectExpr("id * 7919 % 1000 AS rank")
     positions = rows_of(numbered(rows, ["rank"], "position", after=2**40))
