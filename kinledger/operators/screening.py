@@ -27,43 +27,41 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def with_line_facts(lines: DataFrame) -> DataFrame:
-    """Add a line's ``field_count``, ``id`` and ``batch``, and whether it ``is_data``.
-
-    Blank lines are not data, and neither is a file's first other line.
-    """
+def with_data_mark(lines: DataFrame) -> DataFrame:
+    """Add ``is_data``. Blank lines are not data, and neither is a file's first other line."""
     is_filled = has_text(F.col("line"))
     headers = (
         lines.where(is_filled)
         .groupBy("file_name")
         .agg(F.min("line_no").alias("line_no"), F.lit(True).alias("is_header"))
     )
+    is_data = (is_filled & F.isnull("is_header")).alias("is_data")
+    return dealt_out(lines).join(headers, LINE_KEY, "left").select(*lines.columns, is_data)
+
+
+def with_line_facts(lines: DataFrame) -> DataFrame:
+    """Add a line's ``field_count``, ``id`` and ``batch``."""
     fields = F.col("fields")
-    return (
-        dealt_out(lines)
-        .join(headers, LINE_KEY, "left")
-        .withColumn("fields", split_fields(F.col("line")))
-        .select(
-            *lines.columns,
-            (is_filled & F.isnull("is_header")).alias("is_data"),
-            F.size(fields).alias("field_count"),
-            *[typed_field(fields, FEED_COLUMNS.index(name), name) for name in RECORD_KEY],
-        )
+    return lines.withColumn("fields", split_fields(F.col("line"))).select(
+        *lines.columns,
+        F.size(fields).alias("field_count"),
+        *[typed_field(fields, FEED_COLUMNS.index(name), name) for name in RECORD_KEY],
     )
 
 
 def screen_lines(lines: DataFrame, accepted_before: DataFrame | None = None) -> Screened:
-    """Validate ``file_name, line_no, landed_at, line`` rows; rejects have ``QUARANTINE_SCHEMA``.
+    """Validate data lines, ``file_name, line_no, landed_at, line``.
 
     Of the sound lines with one batch and id, the one that landed first is accepted, unless
-    ``accepted_before`` has that record already.
+    ``accepted_before`` has that record already. It keeps its ``file_name`` and ``landed_at``.
+    Rejects have ``QUARANTINE_SCHEMA``.
     """
     fault = (
         F.when(F.col("field_count") != len(FEED_COLUMNS), "field_count")
         .when(F.isnull("id"), "bad_id")
         .when(batch_time(F.col("batch")).isNull(), "bad_batch")
     )
-    checked = materialize(with_line_facts(lines).where("is_data").withColumn("fault", fault))
+    checked = materialize(with_line_facts(lines).withColumn("fault", fault))
     firsts = (
         checked.where(F.isnull("fault"))
         .groupBy(RECORD_KEY)
@@ -76,7 +74,7 @@ def screen_lines(lines: DataFrame, accepted_before: DataFrame | None = None) ->
     accepted = checked.join(winners, LINE_KEY, "left_semi")
     rejected = checked.join(winners, LINE_KEY, "left_anti")
     return Screened(
-        parsed_lines(accepted),
+        parsed_lines(accepted, "file_name", "landed_at"),
         rejected.select(*LINE_KEY, "line", F.coalesce("fault", F.lit("duplicate")).alias("reason")),
     )
 

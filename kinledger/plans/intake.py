@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.dates import batch_time
 from kinledger.functions.literals import constant
 from kinledger.operators.ordered import Ordering, in_ordered_groups
-from kinledger.operators.screening import screen_lines, with_line_facts
+from kinledger.operators.screening import screen_lines, with_data_mark, with_line_facts
 from kinledger.operators.skew import with_group_totals
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, PAYLOAD_COLUMNS
 from kinledger.sources.inputs import Inputs
@@ -45,8 +45,9 @@ def quarantine_landing_lines(
 ) -> DataFrame:
     """Divide the landed lines into an accepted and a quarantine table; return the latter."""
     out_dir = out_dir or work_folder(spark)
-    screened = screen_lines(Inputs(spark, data_dir).table("landing_lines"))
-    replace_table(screened.accepted, f"{out_dir}/accepted")
+    lines = with_data_mark(Inputs(spark, data_dir).table("landing_lines"))
+    screened = screen_lines(lines.where("is_data"))
+    replace_table(screened.accepted.select(FEED_COLUMNS), f"{out_dir}/accepted")
     return replace_table(screened.rejected, f"{out_dir}/quarantine")
 
 
@@ -61,7 +62,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return ordering.running(lines, "rank", F.lit(1))
 
     halves = {"digest_a": F.xxhash64("line"), "digest_b": F.xxhash64(F.lit(1), "line")}
-    lines = with_line_facts(Inputs(spark, data_dir).table("landing_lines"))
+    lines = with_line_facts(with_data_mark(Inputs(spark, data_dir).table("landing_lines")))
     is_data, width = F.col("is_data"), len(FEED_COLUMNS)
     names_batch = is_data & batch_time(F.col("batch")).isNotNull()
     files = materialize(

@@ -1,8 +1,9 @@
 """The landing folder, which is all that the producer and the consumer share.
 
-It holds headed CSV files, either loose as ``*.csv`` or inside ``drop-*`` folders. A drop is
-written by many tasks and revealed by one rename, so a batch of any size arrives whole. Other
-folders, where unfinished files may lie, are not even listed.
+It holds headed CSV files, either loose or inside drops: folders named ``drop-`` and a hexadecimal
+number. A drop is written by many tasks and revealed by one rename, so a batch of any size arrives
+whole. A loose file may have any name, and be compressed. What is unfinished must lie in another
+folder or have a name that starts with a dot or an underscore.
 
 The producer's files are well formed, and Spark's CSV source reads them. Files from elsewhere
 are read as lines and split by ``functions.delimited``: the CSV source would repair or skip a
@@ -17,7 +18,7 @@ from kinledger.functions.delimited import feed_columns, split_fields
 from kinledger.functions.text import has_text
 from kinledger.operators.skew import lookup
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA
-from kinledger.sources.folders import exists, file_stream, publishing
+from kinledger.sources.folders import exists, file_stream, locate, publishing
 from kinledger.sources.polls import poll_rows
 from kinledger.sources.scratch import materialize
 from kinledger.sources.tables import CSV_OPTIONS, AppendTable
@@ -30,8 +31,9 @@ MAX_FILE_LINES = 1_000_000
 # The most files that one trigger may hand to ``data_rows``. Further files wait for the next.
 MAX_TRIGGER_FILES = 1_000_000
 
-_VISIBLE = "{*.csv,drop-*}"
-_RESTORED = r"/(drop-\w+/file=\w+)-(\d+)/[^/]*$"
+_VISIBLE = "[^_.]*"
+_IN_DROP = "drop-[0-9A-F]{1,16}/(?:[^/]*=[^/]*/)*"
+_RESTORED = r"/(drop-\w+/file=\w+)-(-?\d+)/[^/]*$"
 
 
 def publish_polls(polls: DataFrame, landing: str) -> None:
@@ -59,14 +61,26 @@ def stream_published(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _published(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    return reader.schema(FEED_SCHEMA).options(**CSV_OPTIONS).csv(f"{landing}/{_VISIBLE}")
+    rows = reader.schema(FEED_SCHEMA).options(**CSV_OPTIONS).csv(f"{landing}/{_VISIBLE}")
+    return _of_finished_files(rows, landing)
 
 
-def restore_files(lines: DataFrame, landing: str) -> None:
+def _of_finished_files(rows: DataFrame, landing: str) -> DataFrame:
+    """Keep loose files and those in drops. Spark does not open the files that this leaves out."""
+    files, folder = locate(rows.sparkSession, landing)
+    depth = files.makeQualified(folder).depth()
+    finished = f"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:{_IN_DROP})?[^/]+$"
+    return rows.where(F.col("_metadata.file_path").rlike(finished))
+
+
+def restore_files(lines: DataFrame, landing: str, in_order: bool = False) -> None:
     """Lay archived ``file_name, line_no, landed_at, line`` rows out as files again, once.
 
-    Each file's former name and arrival time go to the table ``landing/origins``. A file longer
-    than ``MAX_FILE_LINES`` is restored in numbered pieces, each with a header of its own.
+    Each file's former name and arrival time go to the table ``landing/_origins``. A file longer
+    than ``MAX_FILE_LINES`` is restored in pieces, each named after the line number of its header,
+    and gaps become blank lines, so every line can be traced to its place in the archive.
+
+    With ``in_order`` the files are dated so that a stream takes them by arrival time and name.
     """
     spark = lines.sparkSession
     drop = _drop_name(lines, "file_name", "line_no", "landed_at")
@@ -78,21 +92,52 @@ def restore_files(lines: DataFrame, landing: str) -> None:
         F.min(F.when(has_text(F.col("line")), F.col("line_no"))).alias("header_no"),
     )
     origins = _origins(spark, landing)
-    header_nos = origins.read([origins.append(files)]).select("file_name", "header_no")
-
-    piece = F.expr(f"greatest((cast(line_no AS decimal(20)) - header_no) div {MAX_FILE_LINES}, 0)")
-    file = F.concat_ws("-", F.sha1("file_name"), piece).alias("file")
-    placed = lookup(lines, header_nos, ["file_name"], ["file_name", "line_no"])
-    headers = placed.where(piece > 0).select(file, F.lit(None), F.lit(HEADER)).distinct()
-    gathered = placed.select(file, "line_no", "line").union(headers).repartition("file")
-    in_order = gathered.sortWithinPartitions("file", "line_no").drop("line_no")
+    files = origins.read([origins.append(files)])
+    header_nos = files.select("file_name", "header_no")
+
+    piece = f"(cast(line_no AS decimal(20)) - header_no) div {MAX_FILE_LINES}"
+    header_at = f"nvl(header_no + greatest(cast({piece} AS decimal(20)) * {MAX_FILE_LINES} - 1, 0), 0)"
+    placed = (
+        lookup(lines, header_nos, ["file_name"], ["file_name", "line_no"])
+        .withColumn("header_at", F.expr(header_at).cast("bigint"))
+        .withColumn("file", F.concat_ws("-", F.sha1("file_name"), "header_at"))
+    )
+    headers = placed.where("header_at > header_no").select("file", "header_at").distinct()
+    gap = F.col("line_no") - F.lag("line_no").over(Window.partitionBy("file").orderBy("line_no")) - 1
+    blanks = F.when(F.col("line_no") > F.col("header_at"), F.repeat(F.lit("\n"), gap.cast("int")))
+    texts = (
+        placed.select("file", "header_at", "line_no", "line")
+        .union(headers.select("*", "header_at", F.lit(HEADER)))
+        .withColumn("line", F.concat_ws("", blanks, "line"))
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
+    )
     with publishing(spark, landing, drop) as draft:
-        in_order.write.partitionBy("file").option("maxRecordsPerFile", 0).text(draft)
+        texts.write.partitionBy("file").option("maxRecordsPerFile", 0).text(draft)
+        if in_order and not files.isEmpty():
+            _date_in_order(draft, files)
+
+
+def _date_in_order(draft: str, files: DataFrame) -> None:
+    """Date each restored piece at its arrival, or a millisecond after the one before it."""
+    spark, name = files.sparkSession, r"/file=(\w+)-(-?\d+)/[^/]*$"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    pieces = (
+        reader.load(f"{draft}/file=*")
+        .join(files, F.regexp_extract("path", name, 1) == F.sha1("file_name"))
+        .orderBy("landed_at", "file_name", F.regexp_extract("path", name, 2).cast("bigint"))
+        .select("path", F.unix_millis("landed_at"))
+    )
+    dated = 0
+    for path, landed in pieces.toLocalIterator():
+        dated = max(dated + 1, landed)
+        system, location = locate(spark, path)
+        system.setTimes(location, dated, -1)
 
 
 def _origins(spark: SparkSession, landing: str) -> AppendTable:
     schema = "place string, file_name string, landed_at timestamp, header_no bigint"
-    return AppendTable(spark, f"{landing}/origins", schema)
+    return AppendTable(spark, f"{landing}/_origins", schema)
 
 
 def _drop_name(rows: DataFrame, *unique_key: str) -> str:
@@ -105,7 +150,7 @@ def stream_lines(
 ) -> DataFrame:
     """Every line of the landing folder as a stream; by default a trigger takes all new files."""
     lines = file_stream(spark, files_per_trigger).text(f"{landing}/{_VISIBLE}", lineSep="\n")
-    return lines.select(
+    return _of_finished_files(lines, landing).select(
         F.rtrim("value", F.lit("\r")).alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -130,36 +175,46 @@ def data_rows(trigger: DataFrame) -> DataFrame:
     return parsed_lines(lines.join(F.broadcast(headers), "read_no", "left_anti"))
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """The feed's columns, filled by position from the fields of each ``line``."""
-    fields = lines.select(split_fields(F.col("line")).alias("fields"))
-    return fields.select(feed_columns(F.col("fields")))
+def parsed_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """The feed's columns, filled by position from the fields of each ``line``, and ``keep``."""
+    fields = lines.select(split_fields(F.col("line")).alias("fields"), *keep)
+    return fields.select(*feed_columns(F.col("fields")), *keep)
 
 
 def number_lines(trigger: DataFrame, landing: str) -> DataFrame:
-    """Turn one trigger of ``stream_lines`` into ``file_name, line_no, landed_at, line``.
+    """``file_name, line_no, landed_at, line`` for the data lines of a trigger of ``stream_lines``.
 
     A large file is read in blocks by several tasks. Lines are numbered as they are read, and
     the counts of a file's earlier blocks, taken in a first pass, are added afterwards.
     """
     lines = trigger.withColumn("read_no", F.monotonically_increasing_id())
-    place, piece = (F.regexp_extract("path", _RESTORED, group) for group in (1, 2))
-    piece_suffix = F.when(piece != "0", F.concat(F.lit("#"), F.lpad(piece, 14, "0"))).otherwise("")
-    own_name = F.regexp_extract("path", r"(drop-[^/]*/(?:[^/]*=[^/]*/)*)?[^/]*$", 0)
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+    is_filled, of_file = has_text(F.col("line")), Window.partitionBy("path")
+    place, header_at = (F.regexp_extract("path", _RESTORED, group) for group in (1, 2))
+    own_name = F.regexp_extract("path", f"/((?:{_IN_DROP})?[^/]*)$", 1)
+    own_name = F.url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
+    origins = _origins(trigger.sparkSession, landing).read().drop("header_no").distinct()
     blocks = materialize(
         lines.groupBy("path", "block", "modified_at")
-        .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
-        .withColumns({"shift": lines_so_far - F.col("last_read_no"), "place": place})
-        .join(_origins(trigger.sparkSession, landing).read().distinct(), "place", "left")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(F.when(is_filled, F.col("read_no"))).alias("first_filled"),
+            F.max("read_no").alias("last"),
+        )
+        .withColumn("shift", F.sum("lines").over(of_file.orderBy("block")) - F.col("last"))
+        .withColumn("header_line", F.min(F.col("first_filled") + F.col("shift")).over(of_file))
+        .withColumn("header_no", F.coalesce(header_at.try_cast("bigint"), "header_line"))
+        .withColumn("place", place)
+        .join(origins, "place", "left")
         .select(
             "path",
             "block",
-            "shift",
-            F.coalesce(F.concat("file_name", piece_suffix), own_name).alias("file_name"),
+            "header_no",
+            (F.col("shift") - F.col("header_line")).alias("shift"),
+            F.coalesce("file_name", own_name).alias("file_name"),
             F.coalesce("landed_at", "modified_at").alias("landed_at"),
         )
     )
-    return lookup(lines, blocks, ["path", "block"], ["read_no"]).selectExpr(
-        "file_name", "read_no + shift AS line_no", "landed_at", "line"
+    placed = lookup(lines.where(is_filled), blocks, ["path", "block"], ["read_no"])
+    return placed.where("read_no + shift > 0").selectExpr(
+        "file_name", "read_no + shift + header_no AS line_no", "landed_at", "line"
     )

@@ -2,15 +2,22 @@
 
 Each function starts a query and returns it. ``folder`` holds its checkpoint and any tables of
 its own, and ``every`` is as in ``triggers.start``.
+
+A batch is loaded once. The consumers that load the master put any record that comes after its
+batch was entered in the ledger into ``folder/late_rows``. To wait for the rest of a batch, and to
+bound the files of a trigger, use ``backlog.BacklogConsumer``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.loading import MasterLoader
 from kinledger.operators.screening import QUARANTINE_SCHEMA, screen_lines, screen_rows
-from kinledger.schema import FEED_SCHEMA
+from kinledger.operators.skew import filter_by_keys
+from kinledger.schema import FEED_SCHEMA, RECORD_KEY
 from kinledger.sources.landing import (
     MAX_TRIGGER_FILES,
     data_rows,
@@ -34,8 +41,9 @@ def ingest_landing(
     def append_rows(lines: DataFrame, trigger_no: int) -> None:
         rows.append(data_rows(lines), trigger_no)
 
-    limit = min(files_per_trigger or MAX_TRIGGER_FILES, MAX_TRIGGER_FILES)
-    lines = stream_lines(rows.spark, landing, limit)
+    if (files_per_trigger or 0) > MAX_TRIGGER_FILES:
+        raise ValueError(f"A trigger can take {MAX_TRIGGER_FILES} files at most")
+    lines = stream_lines(rows.spark, landing, files_per_trigger or MAX_TRIGGER_FILES)
     return for_each_trigger(lines, append_rows, f"{folder}/checkpoint", every)
 
 
@@ -57,8 +65,8 @@ def pass_records_once(
 def consume_feed(
     feed: DataFrame, loader: MasterLoader, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load a stream of feed rows into the master. Every trigger must bring whole batches."""
-    return for_each_trigger(feed, lambda rows, _: loader.load(rows), f"{folder}/checkpoint", every)
+    """Load a stream of feed rows into the master. A trigger should bring whole batches."""
+    return for_each_trigger(feed, partial(_load, loader, folder), f"{folder}/checkpoint", every)
 
 
 def rejected_rows_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -75,7 +83,7 @@ def consume_published(
     def screen_and_load(rows: DataFrame, trigger_no: int) -> None:
         screened = screen_rows(rows)
         rejected.append(screened.rejected, trigger_no)
-        loader.load(screened.accepted)
+        _load(loader, folder, screened.accepted, trigger_no)
 
     rows = stream_published(spark, landing)
     return for_each_trigger(rows, screen_and_load, f"{folder}/checkpoint", every)
@@ -96,7 +104,17 @@ def consume_landing(
         screened = screen_lines(number_lines(lines, landing), accepted.read_before(trigger_no))
         quarantine.append(screened.rejected, trigger_no)
         accepted.append(screened.accepted, trigger_no)
-        loader.load(accepted.read([trigger_no]))
+        _load(loader, folder, accepted.read([trigger_no]), trigger_no)
 
     lines = stream_lines(spark, landing)
     return for_each_trigger(lines, validate_and_load, f"{folder}/checkpoint", every)
+
+
+def _load(loader: MasterLoader, folder: str, rows: DataFrame, trigger_no: int) -> None:
+    """Set late records aside, but not redelivered ones, and only then let the ledger change."""
+    warehouse = loader.warehouse
+    late = AppendTable(rows.sparkSession, f"{folder}/late_rows", FEED_SCHEMA)
+    known = warehouse.staging.read().select(RECORD_KEY).union(late.read().select(RECORD_KEY))
+    listed = filter_by_keys(rows, warehouse.ledger.read(), ["id"])
+    late.append(not_yet_stored(listed, known), trigger_no)
+    loader.load(rows)

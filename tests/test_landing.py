@@ -1,5 +1,6 @@
 """The producer, the landing folder and its consumers. Broken lines are made up on purpose."""
 
+import gzip
 import os
 from datetime import timedelta
 
@@ -7,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinledger.operators.loading import MasterLoader
+from kinledger.plans.intake import quarantine_landing_lines
+from kinledger.plans.loads import landing_to_master
 from kinledger.schema import FEED_SCHEMA
 from kinledger.sources import landing
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.landing import HEADER, publish_polls, read_published, restore_files
 from kinledger.sources.tables import AppendTable
 from kinledger.sources.warehouse import Warehouse
+from kinledger.streaming.backlog import BacklogConsumer
 from kinledger.streaming.consumers import consume_landing, ingest_landing
-from tests.made_up import NOON, batch, feed_line, frame, record
+from tests.made_up import NOON, batch, feed_line, frame, record, write_tables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -64,15 +68,17 @@ def test_each_file_holds_one_batch_and_polls_are_published_once(spark, folder):
 def test_ingestion_takes_each_finished_file_once_across_restarts(spark, folder):
     (folder / "a.csv").write_text(file_text(1, 2))
     (folder / "b.csv").write_text(file_text(3, end="\r\n"))
-    for unfinished in ("2024_12_31_12_00.tmp", "_draft-1"):
-        (folder / unfinished).mkdir()
-        (folder / unfinished / "part.csv").write_text(file_text(99))
     assert ingest(spark, folder, files_per_trigger=1).parts() == [0, 1]
 
+    for unfinished in ("2024_12_31_12_00.tmp", "_draft-1", "tmp.csv", "drop-1.tmp", "drop-2/tmp"):
+        (folder / unfinished).mkdir(parents=True)
+        (folder / unfinished / "part.csv").write_text(file_text(99))
+    (folder / "B.CSV").write_text(file_text(5))
+    (folder / "c.csv.gz").write_bytes(gzip.compress(file_text(6).encode()))
     (folder / "years_old.csv").write_text(file_text(3, 4))
     os.utime(folder / "years_old.csv", (1, 1))
     ingested = rows_of(ingest(spark, folder).read(), "id", "batch")
-    assert_same_rows(ingested, [(number, batch(0)) for number in (1, 2, 3, 3, 4)])
+    assert_same_rows(ingested, [(number, batch(0)) for number in (1, 2, 3, 3, 4, 5, 6)])
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, folder, tmp_path):
@@ -80,8 +86,8 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, folder, tmp_path):
     query = ingest_landing(str(folder), rows, str(tmp_path), every="100 milliseconds")
     try:
         for number in range(2):
-            (folder / "unfinished").write_text(file_text(number))
-            (folder / "unfinished").rename(folder / f"{number}.csv")
+            (folder / ".unfinished").write_text(file_text(number))
+            (folder / ".unfinished").rename(folder / f"{number}.csv")
             # The first wait may be ended by a listing that began before the file was there.
             query.processAllAvailable()
             query.processAllAvailable()
@@ -104,6 +110,19 @@ def test_a_huge_archived_file_is_restored_in_pieces(spark, folder, monkeypatch):
     assert_same_rows(rows_of(ingest(spark, folder).read(), "id"), zip(range(35)))
 
 
+def test_rejects_of_a_file_in_pieces_keep_their_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_FILE_LINES", 10)
+    texts = {1: " ", 3: HEADER} | {n: feed_line(record(0, n % 20)) for n in range(4, 30)}
+    texts |= {n: f"cut,{n}" for n in (12, 13, 27, 36, 39, 2**62)}
+    place = {"file_name": "big.csv", "landed_at": NOON}
+    lines = [place | {"line_no": line_no, "line": line} for line_no, line in texts.items()]
+    data_dir = write_tables(tmp_path, landing_lines=lines)
+    landing_to_master(spark, data_dir, f"{tmp_path}/out")
+    quarantine = rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("part"))
+    assert ("big.csv", 27, "cut,27", "field_count") in quarantine
+    assert_same_rows(quarantine, rows_of(quarantine_landing_lines(spark, data_dir)))
+
+
 def test_quarantine_names_the_file_and_line_across_triggers(small_blocks, plans, folder, tmp_path):
     spark = small_blocks
     loader = MasterLoader(Warehouse.at(spark, str(tmp_path)), plans)
@@ -111,7 +130,7 @@ def test_quarantine_names_the_file_and_line_across_triggers(small_blocks, plans,
     os.utime(folder / "z.csv", (1, os.path.getmtime(folder / "z.csv") - 60))
     (folder / "a.csv").write_text(file_text(30) + feed_line(record(0, 31, batch="2024")))
     consume_landing(spark, str(folder), loader, str(tmp_path)).awaitTermination()
-    (folder / "again.csv").write_text(file_text(7))
+    (folder / "again.csv").write_text(file_text(7, 77))
     consume_landing(spark, str(folder), loader, str(tmp_path)).awaitTermination()
 
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
@@ -125,3 +144,32 @@ def test_quarantine_names_the_file_and_line_across_triggers(small_blocks, plans,
     assert_same_rows(rows_of(quarantine, "file_name", "line_no", "reason"), expected)
     loaded = loader.warehouse.master.read().where(F.col("batch") == batch(0))
     assert_same_rows(rows_of(loaded, "source_id"), zip(range(31)))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/late_rows"), "id") == [(77,)]
+
+
+def test_a_batch_is_held_across_triggers_and_a_restart(spark, plans, folder, tmp_path):
+    def land(name: str, second: int, *rows: dict) -> None:
+        (folder / name).write_text("\n".join([HEADER, *map(feed_line, rows)]))
+        os.utime(folder / name, (1, NOON.timestamp() + second))
+
+    def restarted() -> BacklogConsumer:
+        loader = MasterLoader(Warehouse.at(spark, str(tmp_path)), plans, batch_by_batch=True)
+        return BacklogConsumer(str(folder), loader, str(tmp_path), timedelta(seconds=10))
+
+    ada = {"first_name": "Ada", "username": "ada"}
+    land("a b.csv", 0, record(20, 1, **ada))
+    restarted().start().awaitTermination()
+    assert restarted().outcomes().isEmpty()
+
+    land("at_close.csv", 10, record(20, 2, **ada), record(0, 1, **ada))
+    land("after.csv", 11, record(20, 3, **ada))
+    consumer = restarted()
+    consumer.run(files_per_trigger=1)
+    expected = [
+        (batch(20), 1, "a b.csv", "loaded", 0),
+        (batch(20), 2, "at_close.csv", "loaded", 0),
+        (batch(20), 3, "after.csv", "late", 0),
+        (batch(0), 1, "at_close.csv", "loaded", 2),
+    ]
+    assert_same_rows(rows_of(consumer.outcomes()), expected)
+    assert consumer.loader.warehouse.ledger.parts() == [1, 2]
