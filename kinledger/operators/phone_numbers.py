@@ -1,7 +1,5 @@
 """Full parsing of mobile numbers, for when cleansing by length alone is not enough."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,56 +7,64 @@ from kinledger.functions.dial_plans import DialPlans
 from kinledger.functions.literals import constant
 from kinledger.functions.text import decomposed, without_prefix
 from kinledger.operators.cleansing import MIN_NATIONAL_DIGITS
+from kinledger.operators.skew import lookup
 from kinledger.sources.settings import read_settings
 
-# What is dialled instead of a plus sign: the ITU recommendation, and the North American code.
-EXIT_CODES = ("00", "011")
-
 # The letters on a telephone keypad and their digits.
 KEYPAD_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 KEYPAD_DIGITS = "22233344455566677778889999"
 
-# A range is taken to be in use if it holds this share of its calling code's numbers.
-RANGE_DIGITS = 2
-MIN_RANGE_SHARE = 0.005
-
+_REMARK = r"\s(?:\([a-z ]+\)|cell|ext|home|mobile|work)\s*+\z"
 _EXTENSION = r"(?<=[0-9\s,;)])(?:extension|ext|x|#)[.:=]?\s*([0-9]{1,7})#?\s*\z"
-_SPELLED = r"(?:[a-z][^a-z]*+){3}"
+_SECOND_NUMBER = r"(?s)\s(?:/|or)\s(?=(?:[^0-9]*+[0-9]){8}).*"
 
 
-def parse_mobiles(
-    records: DataFrame, plans: DialPlans, exit_codes: Sequence[str] = EXIT_CODES
-) -> DataFrame:
+def parse_mobiles(records: DataFrame, plans: DialPlans, exit_codes: DataFrame) -> DataFrame:
     """Add ``dial_form``, the ``plan`` that applies, the ``national`` digits and any ``extension``.
 
-    Full-width digits count as digits, words ahead of the number are ignored, and three or more
-    letters inside it are dialled on the keypad. ``dial_form`` tells how the country was given:
-    by ``plus``, ``exit_code``, a ``bare_code``, or not at all (``national``).
+    Full-width digits count as digits, and letters inside the number are dialled on the keypad.
+    Words ahead of it, a remark after it and a second number are ignored. ``dial_form`` tells how
+    the country was given: by ``plus``, by an ``exit_code`` that ``exit_codes`` lists for the
+    record's country, by a ``foreign_exit_code``, by a ``bare_code``, or not at all (``national``).
     """
-    text, dialled, digits, home = (F.col(n) for n in ("_text", "_dialled", "_digits", "_home"))
-    form, plan = F.col("dial_form"), F.col("plan")
-    keyed = F.when(dialled.rlike(_SPELLED), F.translate(dialled, KEYPAD_LETTERS, KEYPAD_DIGITS))
-    abroad = F.regexp_replace(digits, f"^(?:{'|'.join(exit_codes)})", "")
+    listed = sorted(set(read_settings(exit_codes.select("country", "exit_code"))))
+    listed.sort(key=lambda row: -len(row.exit_code))
+    by_country = {c: [code for other, code in listed if other == c] for c, _ in listed}
+    text, dialled, digits, home, own_codes, exit_code, abroad = map(
+        F.col, ["_text", "_dialled", "_digits", "_home", "_own_codes", "_exit_code", "_abroad"]
+    )
+    form, plan, has_plus = F.col("dial_form"), F.col("plan"), dialled.startswith("+")
     length_at_home = F.length(without_prefix(digits, home.trunk_prefix))
     fits_home = (length_at_home <= home.max_length).eqNullSafe(True)
-    named = F.when(abroad.startswith(home.calling_code), home).otherwise(plans.for_number(abroad))
-    after_code = F.when(form == "national", digits).otherwise(
-        without_prefix(abroad, plan.calling_code)
-    )
+
+    def leads_abroad(code: Column) -> Column:
+        return digits.startswith(code) & plans.for_number(without_prefix(digits, code)).isNotNull()
+
+    codes = F.concat(own_codes, constant([code for _, code in listed], "array<string>"))
+    first_number = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _SECOND_NUMBER, "")
+    is_at_home = (form == "national") | abroad.startswith(home.calling_code)
+    after_code = without_prefix(abroad, F.when(form != "national", plan.calling_code))
     steps = {
-        "_text": F.lower(decomposed(F.col("mobilephone"), compatibility=True)),
+        "_text": F.regexp_replace(F.lower(decomposed(F.col("mobilephone"), True)), _REMARK, ""),
         "_home": plans.for_country(F.upper(F.trim("country"))),
+        "_own_codes": F.coalesce(
+            constant(by_country, "map<string, array<string>>")[home.country], F.array()
+        ),
         "extension": F.nullif(F.regexp_extract(text, _EXTENSION, 1), F.lit("")),
-        "_dialled": F.regexp_extract(F.regexp_replace(text, _EXTENSION, ""), "(?s)[+0-9].*", 0),
-        "_digits": F.regexp_replace(keyed.otherwise(dialled), "[^0-9]+", ""),
-        "_named": named,
+        "_dialled": F.regexp_extract(first_number, "(?s)[+0-9].*", 0),
+        "_digits": F.regexp_replace(F.translate(dialled, KEYPAD_LETTERS, KEYPAD_DIGITS), r"\D", ""),
+        "_exit_code": F.when(~has_plus & ~fits_home, F.get(F.filter(codes, leads_abroad), 0)),
+        "_abroad": without_prefix(digits, exit_code),
         "dial_form": (
-            F.when(dialled.startswith("+"), "plus")
-            .when(~fits_home & (abroad != digits) & F.col("_named").isNotNull(), "exit_code")
+            F.when(has_plus, "plus")
+            .when(F.array_contains(own_codes, exit_code), "exit_code")
+            .when(exit_code.isNotNull(), "foreign_exit_code")
             .when(~fits_home & digits.startswith(home.calling_code), "bare_code")
             .when(digits != "", "national")
         ),
-        "plan": F.when(form == "national", home).otherwise(F.col("_named")),
+        "plan": F.when(is_at_home, home).otherwise(
+            F.when(form != "national", plans.for_number(abroad))
+        ),
         "national": F.ltrim(_without_trunk(after_code, plan, form), F.lit("0")),
     }
     for name, value in steps.items():
@@ -72,52 +78,42 @@ def _without_trunk(number: Column, plan: Column, form: Column) -> Column:
     return without_prefix(number, F.when(has_trunk, plan.trunk_prefix))
 
 
-def ranges_in_use(parsed: DataFrame) -> DataFrame:
-    """``calling_code, prefix``: a stand-in for a regulator's list, drawn from the numbers seen.
-
-    Distinct numbers are counted, so a placeholder typed by thousands opens no range.
-    """
-    plan = F.col("plan")
-    prefix = F.substring("national", 1, RANGE_DIGITS).alias("prefix")
-    per_code = (
-        parsed.where(F.length("national").between(plan.min_length, plan.max_length))
-        .groupBy(plan.calling_code.alias("calling_code"), prefix)
-        .agg(F.count_distinct("national").alias("numbers"))
-        .groupBy("calling_code")
-        .agg(
-            F.collect_list(F.struct("prefix", "numbers")).alias("ranges"),
-            F.sum("numbers").alias("total"),
-        )
-    )
-    ranges = per_code.select("calling_code", "total", F.inline("ranges"))
-    in_use = F.col("numbers") >= F.col("total") * MIN_RANGE_SHARE
-    return ranges.where(in_use).select("calling_code", "prefix")
-
-
 def judge_mobiles(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give parsed numbers a ``verdict`` by length and by the allocated ``calling_code, prefix``.
 
-    A number that is too long but starts in an allocated range is cut to size: ``truncated``.
+    A number that is too long but starts in an allocated range is cut to size: ``truncated``. Where
+    ``ranges`` has no row for the calling code, a number of a possible length is ``range_unknown``
+    and ``is_valid`` is null. A verdict depends on nothing but the number and these tables.
     """
-    per_code = ranges.groupBy("calling_code").agg(F.collect_set("prefix"))
-    allocated = constant(dict(read_settings(per_code)), "map<string, array<string>>")
     plan, national = F.col("plan"), F.col("national")
-    prefixes = F.try_element_at(allocated, plan.calling_code)
-    in_range = F.exists(prefixes, lambda prefix: national.startswith(prefix))
-    length, number = F.length(national), F.left(national, plan.max_length)
+    shortest = ranges.agg(F.min(F.length("prefix"))).first()[0] or 0
+    # Ranges are filed under their first digits, so that a number meets only the few that can fit.
+    blocks = ranges.groupBy("calling_code", F.substring("prefix", 1, shortest).alias("lead"))
+    codes = ranges.groupBy("calling_code").agg(F.lit(True).alias("has_ranges"))
+    key = {"calling_code": plan.calling_code, "lead": F.substring(national, 1, shortest)}
+    rows = lookup(parsed.withColumns(key), codes, ["calling_code"], parsed.columns, "left")
+    blocks = blocks.agg(F.collect_set("prefix").alias("prefixes"))
+    rows = lookup(rows, blocks, list(key), parsed.columns, "left")
+
+    length, is_unlisted = F.length(national), F.isnull("has_ranges")
+    in_range = F.exists("prefixes", lambda prefix: national.startswith(prefix))
     verdict = (
         F.when(F.isnull("mobilephone"), "missing")
         .when(F.isnull("dial_form") | (length < MIN_NATIONAL_DIGITS), "not_a_number")
         .when(plan.isNull(), "unknown_country")
         .when(length < plan.min_length, "too_short")
+        .when(is_unlisted & (length > plan.max_length), "too_long")
+        .when(is_unlisted, "range_unknown")
         .when(~in_range.eqNullSafe(True), "unallocated")
         .when(length > plan.max_length, "truncated")
         .otherwise("valid")
     )
-    is_valid = F.col("verdict").isin("valid", "truncated")
-    described = {
-        "region": plan.country,
-        "e164": F.when(is_valid, F.concat(F.lit("+"), plan.calling_code, number)),
-        "is_valid": is_valid,
-    }
-    return parsed.withColumn("verdict", verdict).withColumns(described).drop("plan", "national")
+    is_valid = F.expr("nullif(verdict, 'range_unknown') IN ('valid', 'truncated')")
+    number = F.concat(F.lit("+"), plan.calling_code, F.left(national, plan.max_length))
+    return rows.withColumn("verdict", verdict).select(
+        *parsed.drop("plan", "national").columns,
+        "verdict",
+        plan.country.alias("region"),
+        F.when(~is_valid.eqNullSafe(False), number).alias("e164"),
+        is_valid.alias("is_valid"),
+    )

@@ -12,7 +12,7 @@ from kinledger.operators.cleansing import (
     distinct_records,
     with_clean_mobile,
 )
-from kinledger.operators.phone_numbers import judge_mobiles, parse_mobiles, ranges_in_use
+from kinledger.operators.phone_numbers import judge_mobiles, parse_mobiles
 from kinledger.schema import RECORD_KEY, TEXT_FIELDS
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import materialize
@@ -25,19 +25,20 @@ def cleanse_mobile(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_clean_mobile(records, inputs.plans)
 
 
-def validate_mobile_ranges(
-    spark: SparkSession, data_dir: str, ranges_path: str | None = None
-) -> DataFrame:
-    """Parse each mobile number by the full dialling rules and say why it is or is not valid.
+def validate_mobile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse each record's mobile number by the full dialling rules and say why it is valid or not.
 
-    ``ranges_path`` is a Parquet table of allocated ``calling_code, prefix`` rows. Without one,
-    the ranges that the feed's own numbers commonly use stand in for it.
+    The allocated ranges and the exit codes come from ``mobile_ranges`` and ``exit_codes``.
     """
     inputs = Inputs(spark, data_dir)
-    records = inputs.feed.select(*RECORD_KEY, "mobilephone", "country").distinct()
-    parsed = materialize(parse_mobiles(records, inputs.plans))
-    ranges = spark.read.parquet(ranges_path) if ranges_path else ranges_in_use(parsed)
-    return judge_mobiles(parsed, ranges)
+    return _validate_numbers(inputs, inputs.feed.select(*RECORD_KEY, "mobilephone", "country"))
+
+
+def validate_phone_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the numbers that customers gave to support, before they replace stored ones."""
+    inputs = Inputs(spark, data_dir)
+    updates = inputs.table("phone_updates").select(*RECORD_KEY, "userid", "mobilephone", "country")
+    return _validate_numbers(inputs, updates)
 
 
 def cleansing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +138,8 @@ def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(typed)
         .select(*RECORD_KEY, *typed, F.concat_ws(",", *unreadable).alias("unreadable"))
     )
+
+
+def _validate_numbers(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    parsed = parse_mobiles(rows.distinct(), inputs.plans, inputs.table_if_any("exit_codes"))
+    return judge_mobiles(materialize(parsed), inputs.table_if_any("mobile_ranges"))

@@ -3,6 +3,7 @@
 from kinledger.operators.cleansing import with_clean_mobile
 from kinledger.operators.phone_numbers import judge_mobiles, parse_mobiles
 from kinledger.plans.quality import validate_mobile_ranges
+from kinledger.sources.inputs import SCHEMAS
 from tests.made_up import frame, record, write_tables
 from tests.support import rows_of
 
@@ -36,6 +37,12 @@ def test_full_parsing_explains_each_verdict(spark, plans):
         ("+28 (0)7700 900123", None): ("plus", None, "valid", number),
         ("00 28 7700 900123", "XB"): ("exit_code", None, "valid", number),
         ("011 28 7700 900123", "XH"): ("exit_code", None, "valid", number),
+        ("011 28 7700 900123", "XB"): ("foreign_exit_code", None, "valid", number),
+        ("002 83 123456789", "XH"): ("exit_code", None, "valid", "+83123456789"),
+        ("07700 900123 / 07700 900999 #7", "XA"): ("national", "7", "valid", number),
+        ("07700 9001AD (work)", "XA"): ("national", None, "valid", number),
+        ("1234 5678", "XH"): ("national", None, "range_unknown", "+69312345678"),
+        ("1234 56789", "XH"): ("national", None, "too_long", None),
         ("287700900123", "XA"): ("bare_code", None, "valid", number),
         ("０７７００９００１２３", "XA"): ("national", None, "valid", number),
         ("Mobile 07700 900123 ext. 45", "XA"): ("national", "45", "valid", number),
@@ -48,13 +55,17 @@ def test_full_parsing_explains_each_verdict(spark, plans):
         (None, "XA"): (None, None, "missing", None),
     }
     ranges = frame(spark, "calling_code string, prefix string", [("28", "770"), ("83", "1")])
-    judged = judge_mobiles(parse_mobiles(frame(spark, NUMBERS, expected), plans), ranges)
+    codes = frame(spark, SCHEMAS["exit_codes"], [("XB", "00"), ("XH", "011"), ("XH", "002")])
+    judged = judge_mobiles(parse_mobiles(frame(spark, NUMBERS, expected), plans, codes), ranges)
     rows = rows_of(judged, "mobilephone", "country", "dial_form", "extension", "verdict", "e164")
     assert {row[:2]: row[2:] for row in rows} == expected
 
 
-def test_a_placeholder_typed_by_many_opens_no_range(spark, tmp_path):
-    numbers = [f"07700 900{n:03}" for n in range(300)] + ["01111 111111"] * 150
+def test_a_verdict_does_not_depend_on_how_many_share_the_range(spark, tmp_path):
+    numbers = [f"07700 900{n:03}" for n in range(300)] + [f"01111 111{n:03}" for n in range(150)]
+    numbers.append("05555 500000")
     feed = [record(0, n, mobilephone=text, country="XA") for n, text in enumerate(numbers)]
-    judged = validate_mobile_ranges(spark, write_tables(tmp_path, user_feed=feed + feed[:5]))
-    assert dict(rows_of(judged.groupBy("verdict").count())) == {"valid": 300, "unallocated": 150}
+    ranges = [{"calling_code": "28", "prefix": prefix} for prefix in ("77", "77", "7700", "55555")]
+    data_dir = write_tables(tmp_path, user_feed=feed + feed[:5], mobile_ranges=ranges)
+    counts = validate_mobile_ranges(spark, data_dir).groupBy("verdict").count()
+    assert dict(rows_of(counts)) == {"valid": 301, "unallocated": 150}
