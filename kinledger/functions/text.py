@@ -32,7 +32,9 @@ def decomposed(value: Column, compatibility: bool = False) -> Column:
 
 
 def folded(value: Column) -> Column:
-    """Only the letters and digits, lower-cased and without accents; null if none are left."""
-    return F.regexp_substr(
-        F.regexp_replace(F.lower(decomposed(value)), r"[^\p{L}\p{Nd}]+", ""), F.lit(".+")
-    )
+    """Only the letters and digits, lower-cased and without accents; null if none are left.
+
+    The Greek final sigma becomes the ordinary one, as dropping spaces moves the ends of words.
+    """
+    lower = F.replace(F.lower(decomposed(value)), F.lit("ς"), F.lit("σ"))
+    return F.regexp_substr(F.regexp_replace(lower, r"[^\p{L}\p{Nd}]+", ""), F.lit(".+"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.functions.keys import names_in
+from kinledger.functions.keys import least_row, names_in
 from kinledger.functions.pairs import PAIR_KEY, agreeing_fields
 from kinledger.learning.field_weights import weights_from_verdicts, weights_without_verdicts
 from kinledger.learning.labels import labelled_pairs, sifted_by_reviews
@@ -11,7 +11,7 @@ from kinledger.learning.match_model import MatchModel, comparable_form, cross_fi
 from kinledger.learning.rule_search import choose_rules, rule_quality
 from kinledger.operators.cleansing import clean_records
 from kinledger.operators.links import star_edges
-from kinledger.operators.master_rows import founder_fields, is_base_row
+from kinledger.operators.master_rows import FOUNDER_ORDER, founder_fields, is_base_row
 from kinledger.operators.matching import rule_keys
 from kinledger.operators.record_graph import RecordGraph
 from kinledger.operators.skew import as_side, lookup
@@ -90,30 +90,31 @@ def score_stored_versions(
 ) -> DataFrame:
     """Score each distinct version in the master against the record that founded its entity.
 
-    ``is_suspect`` marks those more likely than not to be another person. Where the base row is
-    lost, the entity's original columns stand in for the founder.
+    A version is named by ``entityid``, ``userid``, ``load_date`` and the ten identity fields, and
+    ``is_suspect`` marks those more likely than not to be another person. The founder is the row
+    that a load takes for it; where the base row is lost, its original columns stand in.
     """
     inputs = Inputs(spark, data_dir)
     model = _model(inputs, model_dir)
-    founder = F.struct(is_base_row().alias("has_base_row"), *IDENTITY_FIELDS)
     founders = (
         inputs.master.withColumns(founder_fields())
         .groupBy("entityid")
-        .agg(F.max(founder).alias("founder"))
+        .agg(least_row([*FOUNDER_ORDER, *IDENTITY_FIELDS]).alias("founder"))
         .select("entityid", "founder.*")
+        .select("entityid", is_base_row().alias("has_base_row"), *IDENTITY_FIELDS)
     )
-    shown = ["userid", "load_date", "first_name", "last_name", "dob", "master_rows"]
+    version = ["userid", "load_date", *IDENTITY_FIELDS]
     versions = (
         inputs.master.where(~is_base_row())
-        .groupBy("entityid", "userid", "load_date", *IDENTITY_FIELDS)
+        .groupBy("entityid", *version)
         .agg(F.count("*").alias("master_rows"))
-        .withColumn("shown", F.struct(*shown))
+        .withColumn("shown", F.struct(*version, "master_rows"))
     )
     pairs = lookup(
         as_side(comparable_form(versions), "left", keep=["entityid", "shown"]),
         as_side(comparable_form(founders), "right", keep=["entityid", "has_base_row"]),
         ["entityid"],
-        ["left_userid", "left_load_date", "left_dob"],
+        ["shown"],
     ).select("entityid", "shown.*", "has_base_row", agreeing_fields(IDENTITY_FIELDS))
     agreeing = F.col("agreeing")
     return (

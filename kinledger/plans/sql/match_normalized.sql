@@ -2,7 +2,8 @@
 WITH folded AS (
     SELECT * REPLACE (list_transform(vals, lambda val, place: if(
         fields[place] IN ('ip_address', 'dob', 'mobilephone'), val,
-        nullif(regexp_replace(lower(strip_accents(val)), '[^\p{L}\p{Nd}]', '', 'g'), ''))) AS vals)
+        nullif(regexp_replace(replace(lower(strip_accents(val)), 'ς', 'σ'),
+                              '[^\p{L}\p{Nd}]', '', 'g'), ''))) AS vals)
     FROM (FROM record_keys UNION ALL BY NAME FROM stored_keys) JOIN rules USING (rule_name)
 ), found AS (
     SELECT r.batch, r.id, m.entityid,
