@@ -1,20 +1,14 @@
 """The account table: one current row per ``userid``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_time
-from kinledger.functions.dial_plans import DialPlans
-from kinledger.operators.cleansing import cleanse
 from kinledger.operators.timeline import last_row, timed_rows
 from kinledger.schema import TEXT_FIELDS, USER_FIELDS, schema_of
-from kinledger.sources.tables import KeyedTable
 
-
-def account_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at ``path``. ``outcome`` is what the last merge that had the account did to it."""
-    schema = schema_of(USER_FIELDS).add("updated_at", "timestamp").add("outcome", "string")
-    return KeyedTable(spark, path, schema, ["userid"])
+# ``outcome`` is what merging the newest record did to the account's stored row.
+ACCOUNT_SCHEMA = schema_of(USER_FIELDS).add("updated_at", "timestamp").add("outcome", "string")
 
 
 def accounts_in_master(master: DataFrame) -> DataFrame:
@@ -24,27 +18,41 @@ def accounts_in_master(master: DataFrame) -> DataFrame:
     return latest.selectExpr(*fields, "last.loaded_at AS updated_at", "'kept' AS outcome")
 
 
-def merged_accounts(accounts: DataFrame, feed: DataFrame, plans: DialPlans) -> DataFrame:
-    """The new row of each account in the feed. A record older than the stored row loses."""
-    newest = (
+def newest_records(feed: DataFrame) -> DataFrame:
+    """Each account's last record, with the time of its batch as ``updated_at``."""
+    return (
         feed.where(F.col("userid").isNotNull() & batch_time(F.col("batch")).isNotNull())
         .groupBy("userid")
         .agg(F.max(F.struct("batch", "id", *TEXT_FIELDS)).alias("record"))
         .select("userid", "record.*", batch_time(F.col("record.batch")).alias("updated_at"))
     )
+
+
+def merged_accounts(accounts: DataFrame, newest: DataFrame) -> DataFrame:
+    """All accounts after merging cleansed ``newest`` records. One older than the row loses."""
     version = F.struct(F.struct(*TEXT_FIELDS).alias("fields"), "updated_at")
-    incoming = cleanse(newest, plans).select("userid", version.alias("new"))
-    stored = accounts.select("userid", version.alias("old"))
+    incoming = newest.select("userid", version.alias("new"))
+    stored = accounts.select("userid", version.alias("old"), "outcome")
     old, new = F.col("old"), F.col("new")
     is_stale = new.updated_at < old.updated_at
     outcome = (
         F.when(old.isNull(), "inserted")
+        .when(new.isNull(), F.col("outcome"))
         .when(is_stale, "stale")
         .when(new.fields == old.fields, "unchanged")
         .otherwise("updated")
     )
+    winner = F.when(new.isNull() | is_stale, old).otherwise(new)
     return (
-        incoming.join(stored, "userid", "left")
-        .withColumns({"winner": F.when(is_stale, old).otherwise(new), "outcome": outcome})
+        incoming.join(stored, "userid", "full")
+        .withColumns({"winner": winner, "outcome": outcome})
         .select("userid", "winner.fields.*", "winner.updated_at", "outcome")
     )
+
+
+def account_changes(accounts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accounts that are new, or that differ from their stored row and are not older."""
+    row = F.struct(*ACCOUNT_SCHEMA.names)
+    both = accounts.join(stored.select("userid", row.alias("old")), "userid", "left")
+    is_older = (F.col("updated_at") < F.col("old.updated_at")).eqNullSafe(True)
+    return both.where(~is_older & ~row.eqNullSafe(F.col("old"))).drop("old")

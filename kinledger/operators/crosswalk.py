@@ -22,6 +22,23 @@ def build_crosswalk(master: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     return grouped.select(F.col("node").alias("entityid"), *totals)
 
 
+def master_changes(
+    crosswalk: DataFrame, master: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """``entityid, old_survivor_id, new_survivor_id`` where the master has outgrown the crosswalk.
+
+    A new entity has no old survivor. Groups only ever merge.
+    """
+    nodes, known = (rows.withColumnRenamed("entityid", "node") for rows in (master, crosswalk))
+    links = star_edges(rule_keys(nodes, rules, ["node"]).distinct())
+    edges = links.union(known.where("node != survivor_id"))
+    labelled = with_component(nodes.select("node").distinct().join(known, "node", "full"), edges)
+    merged = with_group_totals(labelled, ["component"], ["node"], {"least": F.min("node")})
+    return merged.where("survivor_id IS DISTINCT FROM least").selectExpr(
+        "node AS entityid", "survivor_id AS old_survivor_id", "least AS new_survivor_id"
+    )
+
+
 def crosswalk_changes(
     crosswalk: DataFrame, master: DataFrame, records: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

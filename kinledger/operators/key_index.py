@@ -6,30 +6,25 @@ from pyspark.sql import functions as F
 from kinledger.functions.dates import load_time
 from kinledger.functions.keys import VALUE_COLUMNS
 from kinledger.operators.matching import rule_values
-from kinledger.operators.skew import filter_by_keys, pair_join
+from kinledger.operators.skew import pair_join
 from kinledger.rules import STANDARD_RULES
-from kinledger.schema import RECORD_KEY, schema_of
-from kinledger.sources.tables import AppendTable
+from kinledger.schema import MASTER_SCHEMA, RECORD_KEY, schema_of
+from kinledger.sources.tables import DerivedTable
 
 _KEY = ["rule_name", *VALUE_COLUMNS]
 _ENTRY = [*_KEY, "entityid"]
 
 
 class KeyIndex:
-    """The index of the standard rules. Each merge appends the entries of its own loads only."""
+    """The index of the standard rules. Each part holds the entries of its own loads only."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schema_of([*_ENTRY, "load_date"]).add("master_rows", "long")
-        self.table = AppendTable(spark, path, schema)
+        self.table = DerivedTable(spark, path, schema)
 
-    def merge(self, master_rows: DataFrame) -> None:
-        """Add the rows of whole loads. A load, known by its ``load_date``, is added only once."""
-        indexed = self.table.read().select("load_date").distinct()
-        new_rows = filter_by_keys(master_rows, indexed, ["entityid"], listed=False)
-        keys = rule_values(new_rows, STANDARD_RULES, ["entityid", "load_date"])
-        if not keys.isEmpty():
-            entries = keys.groupBy(*_ENTRY, "load_date").agg(F.count("*").alias("master_rows"))
-            self.table.append(entries.sortWithinPartitions(_ENTRY))
+    def follow(self, master_path: str) -> None:
+        """Index the master files that are new: first their history, then their latest load."""
+        self.table.follow(master_path, MASTER_SCHEMA, _history_and_latest_load)
 
     def match(self, records: DataFrame) -> DataFrame:
         """``batch, id, entityid, rule_name`` for distinct, cleansed records, without the master."""
@@ -48,3 +43,12 @@ class KeyIndex:
                 F.max(load_time(F.col("load_date"))).alias("last_loaded"),
             )
         )
+
+
+def _history_and_latest_load(rows: DataFrame) -> list[DataFrame]:
+    loads = rows.select("load_date").distinct()
+    latest = loads.agg(F.max_by("load_date", load_time(F.col("load_date")))).first()[0]
+    is_latest = F.col("load_date").eqNullSafe(latest)
+    keys = rule_values(rows, STANDARD_RULES, ["entityid", "load_date"])
+    entries = keys.groupBy(*_ENTRY, "load_date").agg(F.count("*").alias("master_rows"))
+    return [entries.where(chosen).sortWithinPartitions(_ENTRY) for chosen in (~is_latest, is_latest)]

@@ -16,6 +16,7 @@ from kinledger.operators.cleansing import clean_records
 from kinledger.operators.skew import filter_by_keys, lookup, pair_join
 from kinledger.rules import STANDARD_RULES, Rules, fields_of
 from kinledger.schema import RECORD_KEY
+from kinledger.sources.inputs import ROW_ID, with_row_ids
 from kinledger.sources.scratch import materialize
 
 # Keys compare by their whole text. The hash comes first only to speed up sorting, where Spark
@@ -91,10 +92,14 @@ def with_rule_names(matches: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
 
 
 def unmatched_records(
-    records: DataFrame, master: DataFrame, rules: Rules = STANDARD_RULES
+    feed: DataFrame, plans: DialPlans, master: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """The records that match no entity. Only the existence of keys is tested; no pairs form."""
+    """The cleansed records of a stored feed that match no entity.
+
+    Only the existence of keys is tested, so no pairs form. No other record is shuffled whole.
+    """
     stored_keys = rule_keys(master, rules, []).distinct()
-    keys = rule_keys(records, rules, RECORD_KEY)
+    keys = rule_keys(records_for(feed, plans, rules), rules, RECORD_KEY)
     matched = lookup(keys, stored_keys, KEY, RECORD_KEY, "left_semi").select(RECORD_KEY).distinct()
-    return filter_by_keys(records, materialize(matched), RECORD_KEY, listed=False)
+    rest = filter_by_keys(with_row_ids(feed), materialize(matched), ROW_ID, listed=False)
+    return clean_records(rest, plans)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.functions.dates import load_time
+from kinledger.functions.dates import batch_time, load_time
 from kinledger.functions.text import has_text
-from kinledger.operators.ordered import Ordering, in_ordered_groups
+from kinledger.operators.ordered import MAX, Ordering, SlicedOrdering, in_ordered_groups
+from kinledger.operators.totals import stacked
 from kinledger.schema import USER_FIELDS
 
 GOLDEN_FIELDS = ["first_name", "last_name", "dob", "email", "mobilephone", "landline"]
@@ -28,6 +29,33 @@ def last_row() -> Column:
     return F.max(F.struct("loaded_at", *USER_FIELDS)).alias("last")
 
 
+def current_entities(master: DataFrame) -> DataFrame:
+    """Each entity's latest user fields, with ``first_loaded``, ``last_loaded`` and ``loads``."""
+    per_load = timed_rows(master).groupBy("entityid", "loaded_at").agg(last_row())
+    totals = {
+        "first_loaded": F.min("loaded_at"),
+        "last_loaded": F.max("loaded_at"),
+        "loads": F.count("*"),
+    }
+    entities = per_load.groupBy("entityid").agg(
+        F.max("last").alias("last"), *[total.alias(name) for name, total in totals.items()]
+    )
+    return entities.select("entityid", *[f"last.{name}" for name in USER_FIELDS], *totals)
+
+
+def batch_timeline(ledger: DataFrame, loads: DataFrame) -> DataFrame:
+    """The ledger's batches and one row per ``load_date``, each with its time ``at``.
+
+    ``owner`` is the latest batch at or before that time, and null where a time is unreadable.
+    """
+    batches = ledger.distinct().withColumn("at", batch_time(F.col("batch")))
+    rows = stacked(batches, loads.withColumn("at", load_time(F.col("load_date"))))
+    # A batch has no load date, so it sorts ahead of a load at the same second.
+    return SlicedOrdering([], ["at", "load_date", "batch"]).running(
+        rows, "owner", F.when(F.col("at").isNotNull(), F.col("batch")), MAX
+    )
+
+
 def latest_known_values() -> list[Column]:
     """Aggregates: each golden field's latest usable value, and the latest usable address whole."""
 

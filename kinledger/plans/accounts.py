@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.operators.accounts import account_table, accounts_in_master, merged_accounts
+from kinledger.operators.accounts import (
+    ACCOUNT_SCHEMA,
+    account_changes,
+    accounts_in_master,
+    merged_accounts,
+    newest_records,
+)
 from kinledger.operators.cleansing import clean_records, cleanse
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.ordered import Ordering, in_ordered_groups
@@ -13,6 +19,7 @@ from kinledger.schema import RECORD_KEY
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.sizes import dealt_out
+from kinledger.sources.tables import KeyedTable
 
 LOGGED_FIELDS = [
     "last_name",
@@ -34,12 +41,18 @@ IDENTIFIER_KINDS = {
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the waiting batches into the account table, which starts out from the master."""
-    inputs = Inputs(spark, data_dir)
-    accounts = account_table(spark, f"{out_dir or work_folder(spark)}/accounts")
-    accounts.upsert(accounts_in_master(inputs.master), part=0)
-    waiting = unseen_batches(inputs.feed, inputs.ledger)
-    accounts.upsert(merged_accounts(accounts.read(), waiting, inputs.plans))
+    """Merge the master's rows and the waiting batches into the account table.
+
+    The table starts out from the master. A run writes only the accounts that it changes.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    accounts = KeyedTable(spark, f"{out_dir}/accounts", ACCOUNT_SCHEMA, ["userid"])
+    in_master = accounts_in_master(inputs.master)
+    if not accounts.parts():
+        accounts.upsert(in_master)
+        in_master = accounts.read()
+    newest = cleanse(newest_records(unseen_batches(inputs.feed, inputs.ledger)), inputs.plans)
+    accounts.upsert(account_changes(merged_accounts(in_master, newest), accounts.read()))
     return accounts.read()
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from kinledger.functions.dates import exclusion_end
 from kinledger.functions.keys import names_in
 from kinledger.functions.pairs import PAIR_KEY, lesser_first
-from kinledger.operators.crosswalk import build_crosswalk, crosswalk_changes
+from kinledger.learning.labels import deciding_verdicts
+from kinledger.operators.crosswalk import build_crosswalk, crosswalk_changes, master_changes
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.matching import each_rule_no, records_for, rule_name
 from kinledger.operators.record_graph import RecordGraph
 from kinledger.operators.skew import lookup
+from kinledger.operators.stewardship import overruled_clusters
 from kinledger.operators.timeline import latest_known_values, timed_rows
 from kinledger.operators.totals import stacked
 from kinledger.operators.traversal import bridges, shortest_paths
@@ -155,8 +157,8 @@ def update_entity_crosswalk(
 ) -> DataFrame:
     """Apply the waiting records to the stored crosswalk and return the survivors that changed.
 
-    The changes are published first and the crosswalk is updated from what was published, so a
-    run that stops in between loses none.
+    What the master has gained since the last run is folded in first. Changes are published before
+    the crosswalk is updated from what was published, so a run that stops in between loses none.
     """
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
     crosswalk = KeyedTable(
@@ -167,14 +169,38 @@ def update_entity_crosswalk(
         f"{out_dir}/crosswalk_changes",
         "entityid bigint, old_survivor_id bigint, new_survivor_id bigint",
     )
-    if not crosswalk.parts():
+
+    def apply(part: int) -> DataFrame:
+        changes = published.read([part])
+        crosswalk.upsert(changes.withColumnRenamed("new_survivor_id", "survivor_id"), part)
+        return changes
+
+    def publish(changes: DataFrame) -> int:
+        return published.append(changes, crosswalk.next_part())
+
+    if crosswalk.next_part() in published.parts():
+        apply(crosswalk.next_part())
+    if crosswalk.parts():
+        apply(publish(master_changes(crosswalk.read(), inputs.master)))
+    else:
         crosswalk.upsert(build_crosswalk(inputs.master))
-    part = crosswalk.next_part()
     records = records_for(unseen_batches(inputs.feed, inputs.ledger), inputs.plans)
-    published.append(crosswalk_changes(crosswalk.read(), inputs.master, records), part)
-    changes = published.read([part])
-    crosswalk.upsert(changes.withColumnRenamed("new_survivor_id", "survivor_id"), part)
-    return changes
+    return apply(publish(crosswalk_changes(crosswalk.read(), inputs.master, records)))
+
+
+def apply_steward_verdicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Cluster the records with the clerks' verdicts overruling the rules, and count the conflicts.
+
+    Pairs that a clerk parted but that other links still join go to the table ``verdict_conflicts``.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    graph = RecordGraph(inputs.feed, inputs.plans)
+    verdicts = deciding_verdicts(inputs.table("pair_reviews"))
+    customers, conflicts = overruled_clusters(graph, verdicts)
+    replace_table(conflicts, f"{out_dir}/verdict_conflicts")
+    return replace_table(customers, f"{out_dir}/stewarded_customers")
 
 
 def _feed_graph(spark: SparkSession, data_dir: str) -> RecordGraph:

@@ -9,15 +9,16 @@ from kinledger.operators.integrity import broken_invariants, repaired
 from kinledger.operators.master_rows import is_base_row
 from kinledger.operators.skew import as_side, pairs_sharing
 from kinledger.operators.timeline import (
+    current_entities,
     last_row,
     latest_known_values,
     timed_rows,
     validity_intervals,
 )
-from kinledger.schema import MASTER_SCHEMA, ORIGINAL_COLUMNS, USER_FIELDS
+from kinledger.schema import ORIGINAL_COLUMNS
 from kinledger.sources.inputs import ROW_ID, Inputs
 from kinledger.sources.scratch import work_folder
-from kinledger.sources.tables import SnapshotTable, replace_table
+from kinledger.sources.tables import replace_table
 
 HISTORY_FIELDS = [
     "first_name",
@@ -34,15 +35,7 @@ def entity_current_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish each entity's latest row as a table that replaces the previous one."""
-    entities = timed_rows(Inputs(spark, data_dir).master).groupBy("entityid")
-    latest = entities.agg(last_row())
-    # Counted apart, the distinct times take their extra shuffle without the wide rows.
-    loads = entities.agg(
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"),
-        F.count_distinct("loaded_at").alias("loads"),
-    )
-    view = latest.select("entityid", *[f"last.{n}" for n in USER_FIELDS]).join(loads, "entityid")
+    view = current_entities(Inputs(spark, data_dir).master)
     return replace_table(view, f"{out_dir or work_folder(spark)}/current_entities")
 
 
@@ -134,11 +127,9 @@ def repair_master(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def compact_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite a copy of the master without repeated rows. The old rows serve until it is done."""
-    master = SnapshotTable(spark, f"{out_dir or work_folder(spark)}/compact_master", MASTER_SCHEMA)
-    master.replace(Inputs(spark, data_dir).master, part=0)
-    master.replace(master.read().distinct())
-    return master.read()
+    """Store the master without repeated rows. The previous copy serves until it is done."""
+    compacted = Inputs(spark, data_dir).master.distinct()
+    return replace_table(compacted, f"{out_dir or work_folder(spark)}/compact_master")
 
 
 def brand_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

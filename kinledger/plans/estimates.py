@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from kinledger.functions.keys import all_present
 from kinledger.functions.text import or_unknown
 from kinledger.operators.cleansing import clean_records
-from kinledger.operators.increments import unseen_batches
 from kinledger.operators.key_filter import build_key_filter, possibly_known
 from kinledger.operators.matching import KEY, entity_keys, records_for, rule_keys, rule_name
 from kinledger.operators.ordered import Fold, SlicedOrdering
 from kinledger.operators.similar_records import similar_records
 from kinledger.rules import STANDARD_RULES, fields_of
-from kinledger.schema import IDENTITY_FIELDS
+from kinledger.schema import FEED_SCHEMA, IDENTITY_FIELDS
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.scratch import work_folder
-from kinledger.sources.tables import AppendTable, replace_table
+from kinledger.sources.tables import DerivedTable, replace_table
 
 # A theta sketch keeps the 2 ** 14 least hashes: 128 KiB, and a standard error of 0.8%. Unlike
 # that of Spark's HLL sketch, its estimate does not depend on the order of the rows.
@@ -53,15 +52,22 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cumulative_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimated accounts per batch and so far. A batch is summarized once and never read again."""
+    """Estimated accounts per batch and so far, from stored sketches.
+
+    Each file of the feed is read once, and the sketch of late rows is merged with their batch's.
+    """
+
+    def summarize(feed: DataFrame) -> list[DataFrame]:
+        totals = F.count("*").alias("feed_rows"), _sketch("userid").alias("sketch")
+        return [feed.groupBy("batch").agg(*totals)]
+
     schema = "batch string, feed_rows bigint, sketch binary"
-    summaries = AppendTable(spark, f"{out_dir or work_folder(spark)}/account_sketches", schema)
-    new_batches = unseen_batches(Inputs(spark, data_dir).feed, summaries.read()).groupBy("batch")
-    summaries.append(
-        new_batches.agg(F.count("*").alias("feed_rows"), _sketch("userid").alias("sketch"))
-    )
+    summaries = DerivedTable(spark, f"{out_dir or work_folder(spark)}/account_sketches", schema)
+    summaries.follow(Inputs(spark, data_dir).path("user_feed"), FEED_SCHEMA, summarize)
+    merged = F.sum("feed_rows").alias("feed_rows"), _union_all(F.col("sketch")).alias("sketch")
+    batches = summaries.read().groupBy("batch").agg(*merged)
     union = Fold(_union_all, lambda left, right: F.theta_union(left, right, SKETCH_BITS))
-    totals = SlicedOrdering([], ["batch"]).running(summaries.read(), "all", F.col("sketch"), union)
+    totals = SlicedOrdering([], ["batch"]).running(batches, "all", F.col("sketch"), union)
     return totals.select(
         "batch",
         "feed_rows",

@@ -156,20 +156,15 @@ def match_capped_keys(
 
 def match_key_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored key index up to date, history first and then the latest load."""
-    master = Inputs(spark, data_dir).master
     index = KeyIndex(spark, f"{out_dir or work_folder(spark)}/key_index")
-    loads = master.select("load_date").distinct()
-    latest = loads.agg(F.max_by("load_date", load_time(F.col("load_date")))).first()[0]
-    is_latest = F.col("load_date").eqNullSafe(latest)
-    index.merge(master.where(~is_latest))
-    index.merge(master.where(is_latest))
+    index.follow(Inputs(spark, data_dir).path("user_master"))
     return index.read()
 
 
 def unmatched_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed records that match no entity: the new customers."""
     inputs = Inputs(spark, data_dir)
-    return unmatched_records(materialize(clean_records(inputs.feed, inputs.plans)), inputs.master)
+    return unmatched_records(inputs.feed, inputs.plans, inputs.master)
 
 
 def best_entity_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that store tables can be run again on the same folder, and store what they promise."""
 
+import shutil
+
 import pytest
 
 from kinledger.operators.integrity import broken_invariants
@@ -9,9 +11,15 @@ from kinledger.plans.catalog import JOBS
 from kinledger.rules import configured_rules
 from kinledger.schema import USER_FIELDS
 from kinledger.sources.inputs import Inputs
-from kinledger.sources.tables import CSV_OPTIONS
-from tests.made_up import batch, record, write_table
-from tests.support import assert_same_rows, rows_of, shared_rows, stored_files
+from kinledger.sources.tables import CSV_OPTIONS, KeyedTable
+from tests.made_up import base_row, batch, odd_tables, record, write_table, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    rows_of,
+    shared_rows,
+    stored_files,
+)
 
 
 @pytest.mark.parametrize("name", ["landing_to_master", "polls_to_master", "match_key_index"])
@@ -27,9 +35,7 @@ def test_a_second_run_writes_nothing(spark, odd_dir, tmp_path, name):
     ["stage_clean_records", "compact_master", "upsert_accounts", "approx_cumulative_accounts"],
 )
 def test_a_second_run_leaves_the_same_rows(spark, odd_dir, tmp_path, name):
-    first, second = (
-        rows_of(JOBS[name](spark, odd_dir, str(tmp_path)).drop("outcome")) for _ in range(2)
-    )
+    first, second = (rows_of(JOBS[name](spark, odd_dir, str(tmp_path))) for _ in range(2))
     assert first
     assert_same_rows(second, first)
 
@@ -40,6 +46,53 @@ def test_a_second_run_finds_nothing_new(spark, odd_dir, tmp_path, name):
     assert JOBS[name](spark, odd_dir, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name, grows_by",
+    [
+        ("compact_master", "rewriting"),
+        ("upsert_accounts", "adding files"),
+        ("approx_cumulative_accounts", "adding files"),
+        ("approx_cumulative_accounts", "rewriting"),
+        ("match_key_index", "adding files"),
+        ("match_key_index", "rewriting"),
+    ],
+)
+def test_a_stored_result_follows_its_grown_input(spark, odd_dir, tmp_path, name, grows_by):
+    tables = odd_tables()
+    growing = {table: tables.pop(table) for table in ("user_feed", "user_master")}
+    for table in ("batch_ledger", "dial_plans"):
+        shutil.copy(f"{odd_dir}/{table}.parquet", tmp_path)
+    for step in (0, 1):
+        for table, rows in growing.items():
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            if grows_by == "rewriting":
+                write_table(folder / "all.parquet", table, rows[:: 2 - step])
+            else:
+                write_table(folder / f"{step}.parquet", table, rows[step::2])
+        followed = rows_of(JOBS[name](spark, str(tmp_path), f"{tmp_path}/out"))
+    assert_same_rows(followed, rows_of(JOBS[name](spark, odd_dir)))
+
+
+def test_the_crosswalk_takes_in_entities_of_later_loads(spark, tmp_path):
+    home, login = {"dob": "1990-01-01", "postcode": "Q1"}, {"first_name": "Ada", "username": "ada"}
+    master = [base_row(1, **home), base_row(4), base_row(2, **login), base_row(3, **login)]
+    for known in (2, 4):
+        feed = [record(0, 1, **home, **login)]
+        data_dir = write_tables(tmp_path, user_master=master[:known], user_feed=feed)
+        changes = JOBS["update_entity_crosswalk"](spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(rows_of(changes), [(2, 2, 1), (3, 2, 1)])
+    schema = "entityid bigint, survivor_id bigint"
+    stored = KeyedTable(spark, f"{tmp_path}/out/crosswalk", schema, ["entityid"])
+    assert dict(rows_of(stored.read())) == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
+def test_any_parquet_reader_sees_only_the_latest_view(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        JOBS["entity_current_view"](spark, odd_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/current_entities").drop("part")
+    assert_matches_statement(stored, "entity_current_view", odd_dir)
+
+
 def test_the_ledger_is_created_if_there_is_none(spark, tmp_path):
     write_table(tmp_path / "user_feed.parquet", "user_feed", [record(0, 1), record(0, 2)])
     assert JOBS["take_new_batches"](spark, str(tmp_path), f"{tmp_path}/out").count() == 2
@@ -48,7 +101,7 @@ def test_the_ledger_is_created_if_there_is_none(spark, tmp_path):
 
 def test_the_key_index_matches_as_the_master_does(spark, odd_dir, tmp_path):
     inputs, index = Inputs(spark, odd_dir), KeyIndex(spark, str(tmp_path))
-    index.merge(inputs.master)
+    index.follow(inputs.path("user_master"))
     found = index.match(records_for(inputs.feed, inputs.plans))
     expected = {tuple(hit[name] for name in found.columns) for hit in shared_rows("hits", odd_dir)}
     assert_same_rows(rows_of(found), expected)
