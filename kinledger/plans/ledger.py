@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinledger.functions.dates import batch_time, load_time
 from kinledger.operators.cleansing import clean_records, distinct_records
 from kinledger.operators.increments import unseen_batches
 from kinledger.operators.master_rows import highest_id, is_base_row
 from kinledger.operators.numbering import numbered
-from kinledger.operators.ordered import MAX, SlicedOrdering
+from kinledger.operators.rollback import RevisableMaster
 from kinledger.operators.skew import filter_by_keys, lookup
+from kinledger.operators.timeline import batch_timeline
 from kinledger.operators.totals import count_per_batch, stacked
 from kinledger.schema import FEED_COLUMNS, FEED_SCHEMA, LEDGER_SCHEMA, RECORD_KEY, USER_FIELDS
 from kinledger.sources.folders import exists
@@ -69,16 +69,10 @@ def ledger_master_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     date first, and those counts are laid on one timeline with the batches.
     """
     inputs = Inputs(spark, data_dir)
-    batches = inputs.ledger.distinct().withColumn("at", batch_time(F.col("batch")))
-    loads = (
-        inputs.master.groupBy("load_date")
-        .agg(F.count_if(is_base_row()).alias("base"), F.count_if(~is_base_row()).alias("version"))
-        .withColumn("at", load_time(F.col("load_date")))
-    )
-    # A batch has no load date, so it sorts ahead of a load at the same second.
-    timeline = SlicedOrdering([], ["at", "load_date", "batch"]).running(
-        stacked(batches, loads), "owner", F.when(F.col("at").isNotNull(), F.col("batch")), MAX
+    loads = inputs.master.groupBy("load_date").agg(
+        F.count_if(is_base_row()).alias("base"), F.count_if(~is_base_row()).alias("version")
     )
+    timeline = batch_timeline(inputs.ledger, loads)
     last_load = F.max(F.when(F.col("load_date").isNotNull(), F.col("at")))
     return (
         timeline.groupBy(F.coalesce("batch", "owner").alias("batch"))
@@ -96,16 +90,35 @@ def records_missing_from_master(spark: SparkSession, data_dir: str) -> DataFrame
     """The cleansed records of entered batches that no master row holds.
 
     A load skips every batch that the ledger lists, so a row that arrives after its batch would
-    otherwise be lost without notice. The master is shuffled only as digests of its user fields.
+    otherwise be lost without notice. The master includes ``master_recent``, the rows of the latest
+    loads, and is shuffled only as digests of its user fields.
     """
     inputs = Inputs(spark, data_dir)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*USER_FIELDS)), 224)).alias("digest")
     entered = filter_by_keys(inputs.feed, inputs.ledger, ["id"])
     records = clean_records(entered, inputs.plans).select("*", digest)
-    stored = inputs.master.select(digest).distinct()
+    stored = inputs.master.union(inputs.table_if_any("master_recent")).select(digest).distinct()
     return lookup(records, stored, ["digest"], RECORD_KEY, "left_anti").select(FEED_COLUMNS)
 
 
+def rollback_master_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch: str = "2024_05_07_16_06_38",
+) -> DataFrame:
+    """Undo a batch's load on copies of master and ledger, and count the rows that each entity lost.
+
+    Later version rows that reached their entity only through the undone rows go too. A batch that
+    the ledger does not list changes nothing and gives no rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = RevisableMaster(spark, out_dir or work_folder(spark))
+    tables.take_over(inputs.master, inputs.ledger)
+    removed = tables.roll_back(batch).groupBy("entityid", "batch", "reason")
+    return removed.agg(F.count("*").alias("removed_rows"))
+
+
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the sizes of master, feed and ledger, and the highest id in use."""
     inputs = Inputs(spark, data_dir)
