@@ -4,16 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import get_args
 
 from kinledger.functions.dial_plans import DialPlans
-from kinledger.operators.loading import MasterLoader
+from kinledger.operators.loading import ROWS_PER_STEP, MasterLoader
+from kinledger.operators.named_tables import NamedTables
 from kinledger.plans.catalog import AREAS, JOBS, Job, jobs_in
 from kinledger.rules import ALL_RULES, STANDARD_RULES
 from kinledger.session import build_session
 from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.scratch import scratch_scope
 from kinledger.sources.warehouse import Warehouse
+from kinledger.streaming.backlog import FILES_PER_TRIGGER, BacklogConsumer
 from kinledger.streaming.consumers import consume_landing, consume_published
 from kinledger.streaming.producer import publish_arriving_polls
 
@@ -60,6 +63,10 @@ def consume(
     all_rules: bool,
     merge: bool,
     validate_lines: bool,
+    rows_per_step: int,
+    wait_seconds: float | None,
+    files_per_trigger: int,
+    namespace: str | None,
 ) -> None:
     """Keep the master up to date from the landing folder, batch by batch."""
     spark = build_session("kinledger consumer")
@@ -69,7 +76,14 @@ def consume(
         rules=ALL_RULES if all_rules else STANDARD_RULES,
         batch_by_batch=True,
         only_unmatched_found=merge,
+        rows_per_step=rows_per_step,
+        publish=NamedTables(spark, warehouse, namespace).refresh if namespace else None,
     )
+    if wait_seconds is not None:
+        pause = every and spark.sql(f"SELECT INTERVAL {every}").first()[0]
+        consumer = BacklogConsumer(landing, loader, warehouse, timedelta(seconds=wait_seconds))
+        consumer.run(files_per_trigger, pause)
+        return
     start = consume_landing if validate_lines else consume_published
     start(spark, landing, loader, warehouse, every).awaitTermination()
 
@@ -108,6 +122,13 @@ def _parser() -> argparse.ArgumentParser:
         "--validate-lines": "quarantine broken lines; for files that the producer did not write",
     }.items():
         consumer.add_argument(flag, action="store_true", help=meaning)
+    for flag, kind, default, meaning in (
+        ("--rows-per-step", int, ROWS_PER_STEP, "commit a backlog in steps of this many rows"),
+        ("--wait-seconds", float, None, "validate lines, and hold a batch this long for its files"),
+        ("--files-per-trigger", int, FILES_PER_TRIGGER, "files taken at a time while holding"),
+        ("--namespace", str, None, "keep the tables and two views current in the catalog"),
+    ):
+        consumer.add_argument(flag, type=kind, default=default, help=meaning)
 
     reader = add_command("sql", query)
     reader.add_argument("statement")

@@ -1,24 +1,30 @@
 """The ways of loading the master, from a first build to the running consumer."""
 
+import hashlib
+import math
 from dataclasses import replace
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinledger.operators.cleansing import cleanse
 from kinledger.operators.increments import not_yet_stored
-from kinledger.operators.loading import MasterLoader
+from kinledger.operators.loading import ROWS_PER_STEP, MasterLoader
 from kinledger.operators.master_rows import is_base_row
+from kinledger.operators.named_tables import NamedTables, table_sizes
 from kinledger.operators.ordered import SlicedOrdering
 from kinledger.operators.totals import count_per_batch
 from kinledger.rules import ALL_RULES
 from kinledger.schema import FEED_SCHEMA
 from kinledger.sources.inputs import Inputs
 from kinledger.sources.landing import publish_polls, read_published, restore_files
-from kinledger.sources.replay import stream_feed
+from kinledger.sources.replay import TRIGGER_SHARE, stream_feed
 from kinledger.sources.scratch import work_folder
 from kinledger.sources.tables import AppendTable
 from kinledger.sources.warehouse import Warehouse, added_by_loads
+from kinledger.streaming.backlog import FILES_PER_TRIGGER, BacklogConsumer
 from kinledger.streaming.consumers import (
     consume_feed,
     consume_landing,
@@ -61,14 +67,20 @@ def merge_into_master(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _appended_rows(loader)
 
 
-def stream_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_master(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_step: int = ROWS_PER_STEP,
+) -> DataFrame:
     """Consume the feed's new files, so that each batch matches all that came before it.
 
-    How the batches are spread over runs does not change the result. ``entity_ref`` names a
-    row's entity independently of the ids that were drawn.
+    A backlog is committed in steps of whole batches. How the batches are spread over steps and runs
+    does not change the result. ``entity_ref`` names a row's entity whatever ids were drawn.
     """
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
-    loader = replace(_continuing_loader(inputs, out_dir), batch_by_batch=True)
+    loader = _continuing_loader(inputs, out_dir)
+    loader = replace(loader, batch_by_batch=True, rows_per_step=rows_per_step)
     consume_feed(stream_feed(spark, inputs.path("user_feed")), loader, out_dir).awaitTermination()
     return added_by_loads(loader.warehouse.master)
 
@@ -82,6 +94,55 @@ def landing_to_master(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _appended_rows(loader)
 
 
+def consume_backlog_in_steps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_trigger: int | None = None,
+    wait_seconds: float = 10,
+) -> DataFrame:
+    """Load the landing folder a few files at a time, holding each batch until its files are in.
+
+    A batch closes ``wait_seconds`` after its first record landed. Each record comes out as
+    ``loaded``, as ``late``, or as ``listed`` if the ledger had its batch already.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    lines, landing = inputs.table("landing_lines"), f"{out_dir}/landing"
+    restore_files(lines, landing, in_order=True)
+    if files_per_trigger is None:
+        files = lines.select("file_name").distinct().count()
+        files_per_trigger = min(max(math.ceil(files * TRIGGER_SHARE), 1), FILES_PER_TRIGGER)
+    loader = replace(_continuing_loader(inputs, out_dir), batch_by_batch=True)
+    consumer = BacklogConsumer(landing, loader, out_dir, timedelta(seconds=wait_seconds))
+    consumer.run(files_per_trigger)
+    return consumer.outcomes()
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Load the feed while keeping five catalog tables current, and size them from another session.
+
+    The sizes are taken ``before`` the load, ``after`` it, and ``again`` after offering the same feed
+    a second time. By default the namespace is named after the folder.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
+    namespace = namespace or f"customers_{hashlib.sha256(out_dir.encode()).hexdigest()[:12]}"
+    tables = NamedTables(spark, out_dir, namespace)
+    loader = replace(_continuing_loader(inputs, out_dir), publish=tables.refresh)
+
+    def seen_at(stage: str) -> pa.Table:
+        sizes = table_sizes(spark.newSession(), namespace)
+        return sizes.select(F.lit(stage).alias("stage"), "*").toArrow()
+
+    loader.finish_staged()
+    stages = [seen_at("before")]
+    for stage in ("after", "again"):
+        loader.load(inputs.feed)
+        stages.append(seen_at(stage))
+    return spark.createDataFrame(pa.concat_tables(stages))
+
+
 def polls_to_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run producer and consumer from a clean start, and account for every batch's rows."""
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)

@@ -5,11 +5,25 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from kinledger.operators import master_index
 from kinledger.operators.integrity import broken_invariants
 from kinledger.operators.loading import MasterLoader
+from kinledger.operators.named_tables import NamedTables
+from kinledger.operators.timeline import current_entities
+from kinledger.plans.loads import load_master, publish_named_tables
+from kinledger.plans.match_reports import preview_load
 from kinledger.schema import FOUNDING_COLUMNS, MASTER_COLUMNS
 from kinledger.sources.warehouse import Warehouse, added_by_loads
-from tests.made_up import base_row, batch, feed_frame, frame, master_frame, record, version_row
+from tests.made_up import (
+    base_row,
+    batch,
+    feed_frame,
+    frame,
+    master_frame,
+    record,
+    version_row,
+    write_tables,
+)
 from tests.support import assert_same_rows, dicts_of, rows_of, stored_files
 
 NOW = "01-02-2025 03:04:05"
@@ -106,9 +120,12 @@ def test_a_new_warehouse_gathers_the_parts_of_an_old_one_and_carries_on(spark, p
 
 
 @pytest.mark.parametrize("master_is_written", [False, True])
+@pytest.mark.parametrize("is_indexed", [False, True])
 def test_a_stopped_load_is_finished_without_loss_or_repeats(
-    spark, plans, tmp_path, master_is_written
+    spark, plans, tmp_path, monkeypatch, master_is_written, is_indexed
 ):
+    if is_indexed:
+        monkeypatch.setattr(master_index, "fits_one_task", lambda rows: False)
     stopped = start_loader(spark, plans, tmp_path)
     load_no = stopped.stage(feed_frame(spark, CHAIN[:1]))
     if master_is_written:
@@ -122,6 +139,8 @@ def test_a_stopped_load_is_finished_without_loss_or_repeats(
     assert_same_rows(appended, [(batch(seconds), entityid) for seconds, entityid in expected])
     assert_same_rows(rows_of(restarted.warehouse.ledger.read()), zip(map(batch, [20, 30, 40])))
 
+    assert (tmp_path / "master_index/founders/part=1").exists() == is_indexed
+
     before = stored_files(tmp_path)
     restarted.load(feed)
     assert stored_files(tmp_path) == before
@@ -141,6 +160,55 @@ def test_one_load_of_many_batches_equals_a_load_for_each(spark, plans, tmp_path,
     assert broken_invariants(at_once.warehouse.master.read()).isEmpty()
 
 
+def test_a_backlog_is_committed_in_steps_of_whole_batches(spark, plans, tmp_path):
+    loader = start_loader(spark, plans, tmp_path, batch_by_batch=True, rows_per_step=3)
+    loader.load(feed_frame(spark, CHAIN))
+    ledger = loader.warehouse.ledger
+    assert [ledger.read([part]).count() for part in ledger.parts()] == [1, 1, 2]
+    under_stored = {row[:2] for row in placements(loader) if row[2] == "40"}
+    assert under_stored == {(batch(20), 1), (batch(40), 1), (batch(60), 1)}
+
+
+def test_a_preview_counts_what_the_load_then_appends(spark, odd_dir):
+    appended = load_master(spark, odd_dir).groupBy("batch")
+    is_version = F.col("relatedid") != -1
+    matched = F.count_distinct(F.when(is_version, F.col("source_id")))
+    counts = appended.agg(F.count_if(~is_version), matched, F.count_if(is_version))
+    assert_same_rows(rows_of(preview_load(spark, odd_dir).drop("most_per_record")), rows_of(counts))
+
+
+def test_loads_keep_the_named_tables_current_for_other_sessions(spark, plans, tmp_path):
+    tables = NamedTables(spark, str(tmp_path), "served")
+    loader = start_loader(spark, plans, tmp_path, publish=tables.refresh)
+    loader.load(feed_frame(spark, [CHAIN[0] | {"userid": 5}]))
+    assert_same_rows(
+        rows_of(spark.newSession().table("served.current_view")),
+        rows_of(current_entities(loader.warehouse.master.read())),
+    )
+
+    # This load, in the same second as the first, stops before the tables are brought up to date.
+    replace(loader, publish=None).load(feed_frame(spark, [CHAIN[2] | {"userid": 5}]))
+    assert rows_of(spark.newSession().table("served.accounts"), "username") == [("ada",)]
+    loader.finish_staged()
+    reader = spark.newSession()
+    assert rows_of(reader.table("served.accounts"), "username", "outcome") == [("moved", "updated")]
+    view = rows_of(reader.table("served.current_view"), "entityid", "loads")
+    assert_same_rows(view, [(40, 2), (41, 1), (42, 1)])
+    assert reader.read.parquet(f"{tmp_path}/current_view").count() == 3
+
+
+def test_table_sizes_before_and_after_a_load(spark, tmp_path):
+    feed = [CHAIN[0] | {"userid": 5}] * 2 + [record(30, 1, userid=6)]
+    ledger = [{"batch": batch(30)}] * 2
+    data_dir = write_tables(tmp_path, user_feed=feed, user_master=[STORED], batch_ledger=ledger)
+    names = ["staging", "master", "ledger", "current_view", "accounts"]
+    before = [(0, 0), (1, 1), (2, 1), (1, 1), (0, 0)]
+    after = [(1, 1), (3, 2), (3, 2), (2, 2), (1, 1)]
+    stages = {"before": before, "after": after, "again": after}
+    expected = [(s, name, *size) for s in stages for name, size in zip(names, stages[s])]
+    assert_same_rows(rows_of(publish_named_tables(spark, data_dir)), expected)
+
+
 def test_a_small_load_sifts_a_large_master_without_losing_matches(spark, plans, tmp_path, as_large):
     loader = start_loader(spark, plans, tmp_path)
     loader.load(feed_frame(spark, CHAIN))

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from kinledger.operators.cleansing import clean_records
 from kinledger.operators.master_rows import stored_founding_values
-from kinledger.operators.skew import sifted
+from kinledger.operators.numbering import distinct_with_ordinal
+from kinledger.operators.skew import filter_by_keys, sifted
+from kinledger.operators.timeline import current_entities
 from kinledger.plans import sql
 from kinledger.plans.catalog import JOBS
 from kinledger.rules import STANDARD_RULES, fields_of
 from kinledger.sources.inputs import Inputs
+from tests.made_up import base_row, record, write_tables
 
 
 @pytest.fixture
@@ -45,6 +48,31 @@ def test_a_short_key_list_filters_the_master_before_it_is_aggregated(spark, odd_
     assert tree.rindex("SortAggregate") < tree.index("BroadcastHashJoin LeftSemi")
 
 
+def test_a_small_file_of_large_keys_is_not_broadcast(spark, tmp_path, plan_of):
+    address = {"address1": "made up " * 500, "postcode": "Q1"}
+    master = [base_row(n, **address) for n in range(5_000)]
+    data_dir = write_tables(tmp_path, user_feed=[record(0, 1)], user_master=master)
+    assert (tmp_path / "user_master.parquet").stat().st_size < 200_000
+    assert "SortMergeJoin" in plan_of(JOBS["match_any_rule"](spark, data_dir))
+
+
+def test_key_lists_are_not_broadcast_where_the_session_forbids_it(spark, plan_of):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, keys = strict.range(9), strict.range(3)
+    assert "Broadcast" not in plan_of(filter_by_keys(rows, keys, ["id"]).union(sifted(rows, keys)))
+
+
+def test_a_load_sorts_and_dedupes_in_one_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(distinct_with_ordinal(Inputs(spark, odd_dir).feed, ["batch", "id"]))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_the_current_view_scans_the_master_once(spark, odd_dir, plan_of):
+    plan = plan_of(current_entities(Inputs(spark, odd_dir).master))
+    assert len(re.findall(r"\(\d+\) Scan", plan)) == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["match_key_hotspots", "review_sample"])
 def test_top_lists_are_trimmed_ahead_of_the_shuffle(spark, odd_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, odd_dir)))
@@ -52,5 +80,9 @@ def test_top_lists_are_trimmed_ahead_of_the_shuffle(spark, odd_dir, plan_of, nam
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(sql.names())))
 def test_jobs_without_a_statement_run_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"approx_distinct_customers": 1, "rule_removal_impact": len(STANDARD_RULES)}
+    fixed_rows = {
+        "approx_distinct_customers": 1,
+        "publish_named_tables": 15,
+        "rule_removal_impact": len(STANDARD_RULES),
+    }
     assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
