@@ -81,7 +81,8 @@ def loose_branches(members: pa.Table) -> pa.Table:
         np.add.at(sizes, level.parents, sizes[level.nodes])
     nodes, parents, vias, _ = map(np.concatenate, zip(*levels, strict=True))
     branches = [graph.node_ids[nodes], graph.node_ids[parents], graph.group_ids[vias], sizes[nodes]]
-    return pa.table(branches, BRANCH_COLUMNS).filter((totals[nodes] == group_tags[vias]).all(axis=1))
+    is_loose = (totals[nodes] == group_tags[vias]).all(axis=1)
+    return pa.table(branches, BRANCH_COLUMNS).filter(is_loose)
 
 
 class _Level(NamedTuple):

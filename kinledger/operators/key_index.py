@@ -51,4 +51,4 @@ def _history_and_latest_load(rows: DataFrame) -> list[DataFrame]:
     is_latest = F.col("load_date").eqNullSafe(latest)
     keys = rule_values(rows, STANDARD_RULES, ["entityid", "load_date"])
     entries = keys.groupBy(*_ENTRY, "load_date").agg(F.count("*").alias("master_rows"))
-    return [entries.where(chosen).sortWithinPartitions(_ENTRY) for chosen in (~is_latest, is_latest)]
+    return [entries.where(part).sortWithinPartitions(_ENTRY) for part in (~is_latest, is_latest)]

@@ -63,7 +63,7 @@ class NamedTables:
                 table.replace(forward(range(table.next_part(), last + 1)), last)
 
     def _view(self, loads: range) -> DataFrame:
-        """Merge the loads' rows into the view. Only a clock that went back needs the whole master."""
+        """Merge the loads' rows into the view, or start over if they are not strictly later."""
         stored, added = self.current_view.read(), current_entities(self._master_rows(loads))
         if not self.current_view.parts():
             return added
@@ -81,7 +81,7 @@ class NamedTables:
         return stored.join(added.select("entityid"), "entityid", "left_anti").union(changed)
 
     def _accounts(self, loads: range) -> DataFrame:
-        """Merge the loads' staged records into the accounts, which start from the rows taken over."""
+        """Merge the loads' records into the accounts, which start from the rows taken over."""
         accounts, staging = self.accounts.read(), self.warehouse.staging
         if TAKEN_OVER in loads:
             accounts = accounts_in_master(self._master_rows(range(TAKEN_OVER + 1)))

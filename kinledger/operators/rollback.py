@@ -8,6 +8,7 @@ batch, from a row before the undone load or from a base row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.dates import batch_time
 from kinledger.operators.master_rows import is_base_row
 from kinledger.operators.skew import filter_by_keys, lookup
 from kinledger.operators.succession import Succession
@@ -76,7 +77,8 @@ def rows_to_remove(master: DataFrame, ledger: DataFrame, undone: str, rules: Rul
     rows = lookup(touched, owners, ["load_date"], ROW_ID)
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
-    remaining = rows.where(batch != undone).withColumn("entity", F.col("entityid").cast("string"))
+    placed = {"entity": F.col("entityid").cast("string"), "turn": F.unix_seconds(batch_time(batch))}
+    remaining = rows.where(batch != undone).withColumns(placed)
     within_entity = {name: ["entity", *fields] for name, fields in rules.items()}
     is_secure = (batch < undone) | is_base_row()
     secure = remaining.where(is_secure).select("node", "entityid")

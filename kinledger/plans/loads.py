@@ -123,7 +123,7 @@ def publish_named_tables(
 ) -> DataFrame:
     """Load the feed while keeping five catalog tables current, and size them from another session.
 
-    The sizes are taken ``before`` the load, ``after`` it, and ``again`` after offering the same feed
+    The sizes are taken ``before`` the load, ``after`` it, and ``again`` after offering the feed
     a second time. By default the namespace is named after the folder.
     """
     inputs, out_dir = Inputs(spark, data_dir), out_dir or work_folder(spark)
