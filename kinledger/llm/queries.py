@@ -69,6 +69,11 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.where(~_is_held_out())
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of its assistant's answers."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read back each one's turns and loss mask as digests."""
     return read_back(format_conversations(turns))

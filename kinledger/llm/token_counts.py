@@ -9,6 +9,7 @@ A document that fits one chunk needs no splice. For the same reason it can be cu
 space that follows a visible character, so a segment that recurs is encoded only once.
 """
 
+import os
 from dataclasses import dataclass
 from functools import partial
 
@@ -119,6 +120,8 @@ def count_tokens(
 
 
 def _count_texts(counter: ChunkedCounter, texts: pa.Array) -> pa.Array:
+    # Spark gives a task one core, so the library is not to start a thread on every other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     huge = pc.utf8_length(texts).to_numpy() > counter.chunk_chars
     segments, sequence, offsets = distinct_segments(texts.filter(~huge))
     per_segment = np.zeros(len(segments), np.int32)
