@@ -96,14 +96,15 @@ def restore_files(lines: DataFrame, landing: str, in_order: bool = False) -> Non
     header_nos = files.select("file_name", "header_no")
 
     piece = f"(cast(line_no AS decimal(20)) - header_no) div {MAX_FILE_LINES}"
-    header_at = f"nvl(header_no + greatest(cast({piece} AS decimal(20)) * {MAX_FILE_LINES} - 1, 0), 0)"
+    offset = f"greatest(cast({piece} AS decimal(20)) * {MAX_FILE_LINES} - 1, 0)"
     placed = (
         lookup(lines, header_nos, ["file_name"], ["file_name", "line_no"])
-        .withColumn("header_at", F.expr(header_at).cast("bigint"))
+        .withColumn("header_at", F.expr(f"bigint(nvl(header_no + {offset}, 0))"))
         .withColumn("file", F.concat_ws("-", F.sha1("file_name"), "header_at"))
     )
     headers = placed.where("header_at > header_no").select("file", "header_at").distinct()
-    gap = F.col("line_no") - F.lag("line_no").over(Window.partitionBy("file").orderBy("line_no")) - 1
+    in_file = Window.partitionBy("file").orderBy("line_no")
+    gap = F.col("line_no") - F.lag("line_no").over(in_file) - 1
     blanks = F.when(F.col("line_no") > F.col("header_at"), F.repeat(F.lit("\n"), gap.cast("int")))
     texts = (
         placed.select("file", "header_at", "line_no", "line")

@@ -19,7 +19,9 @@ MAX_PAGE_LOOKUPS = 512
 class SortedTable(PartedTable):
     """A growing table in which a row may repeat. Each part lists the range of each of its files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str]
+    ):
         super().__init__(spark, path, schema)
         self.order, self.column = list(order), order[0]
 
@@ -54,7 +56,7 @@ class SortedTable(PartedTable):
         return [f"{self._folder(row[PART])}/{row['file']}" for row in chosen]
 
     def _search(self, wanted: np.ndarray) -> str:
-        """A binary search as a condition. Parquet prunes a long ``IN`` list only by its two ends."""
+        """A binary search as a condition. Parquet prunes a long ``IN`` list only by its ends."""
         if len(wanted) <= 8:
             return f"{self.column} IN ({', '.join(map(str, wanted))})"
         lower, upper = np.array_split(wanted, 2)

@@ -225,7 +225,7 @@ class KeyedTable(PartedTable):
         self._retire(merged)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The row written last for each key. ``narrow`` drops keys before their rows are compared."""
+        """The row written last for each key. ``narrow`` drops keys ahead of the shuffle."""
         parts = self.parts()
         written = narrow(self._scan(parts)) if narrow else self._scan(parts)
         return (self._newest(written) if len(parts) > 1 else written).select(self.schema.names)

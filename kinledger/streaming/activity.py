@@ -93,8 +93,8 @@ class BusyAddresses(_Monitor):
     """Sliding windows in which several accounts came from one ``ip_address``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._table = KeyedTable(spark, f"{folder}/summary", _WINDOWS, ["window_start", "ip_address"])
+        self.folder, key = folder, ["window_start", "ip_address"]
+        self._table = KeyedTable(spark, f"{folder}/summary", _WINDOWS, key)
         sighting = schema_of(VELOCITY_INPUT).add("slot", "long")
         self._records = AppendTable(spark, f"{folder}/records", sighting)
 
@@ -105,7 +105,8 @@ class BusyAddresses(_Monitor):
     def _update(self, rows: DataFrame, trigger_no: int) -> None:
         """Store each record once, with its slot, and count again the windows that gained one."""
         slot = F.floor(F.unix_seconds(batch_time(F.col("batch"))) / SLOT_SECONDS)
-        fresh = not_yet_stored(rows.dropna(subset="ip_address"), self._records.read_before(trigger_no))
+        seen = self._records.read_before(trigger_no)
+        fresh = not_yet_stored(rows.dropna(subset="ip_address"), seen)
         self._records.append(fresh.withColumn("slot", slot).dropna(subset="slot"), trigger_no)
         fresh, key = self._records.read([trigger_no]), ["window", "ip_address"]
         changed = _in_windows(fresh).select(key).distinct()

@@ -49,7 +49,9 @@ class BacklogConsumer:
         lines = stream_lines(self.spark, self.landing, files_per_trigger)
         return for_each_trigger(lines, self._take, f"{self.folder}/checkpoint")
 
-    def run(self, files_per_trigger: int = FILES_PER_TRIGGER, every: timedelta | None = None) -> None:
+    def run(
+        self, files_per_trigger: int = FILES_PER_TRIGGER, every: timedelta | None = None
+    ) -> None:
         """Work off the backlog and load the batches still open, or else keep going at intervals."""
         while every is not None:
             began = datetime.now(timezone.utc)
@@ -72,7 +74,7 @@ class BacklogConsumer:
                 self.loader.load(in_time, order=["closes_at", "batch"])
 
     def outcomes(self) -> DataFrame:
-        """``batch, id, file_name, outcome, version_rows`` for each record that is no longer held."""
+        """``batch, id, file_name, outcome, version_rows`` of the records no longer held."""
         warehouse = self.loader.warehouse
         appended = (
             added_by_loads(warehouse.master)
@@ -103,6 +105,7 @@ class BacklogConsumer:
 
         is_late = F.isnotnull("entered") | (F.col("landed_at") > F.col("closes_at"))
         outcome = F.when(F.col("is_listed"), "listed").when(is_late, "late")
-        timed = lookup(records, self.batches.read().join(ledger, "batch", "left"), ["batch"], ["id"])
+        batches = self.batches.read().join(ledger, "batch", "left")
+        timed = lookup(records, batches, ["batch"], ["id"])
         self.late.append(timed.withColumn("outcome", outcome).dropna(subset="outcome"), trigger_no)
         self.load_batches(F.col("closes_at") < records.agg(F.max("landed_at")).scalar())
