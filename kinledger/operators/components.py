@@ -52,10 +52,13 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every ``hub`` that a task gave it, and one of them as its ``component``."""
-    both_ways = edges.selectExpr("stack(2, node, hub, hub, node) AS (node, hub)")
-    # Ranges keep a node's edges together, yet cut those of a huge node into even pieces.
     tasks = task_count(edges, MIN_TASK_BYTES)
-    local = both_ways.repartitionByRange(tasks, "node", "hub").sortWithinPartitions("node")
+    if tasks == 1:
+        local = edges.select("node", "hub").coalesce(1)
+    else:
+        both_ways = edges.selectExpr("stack(2, node, hub, hub, node) AS (node, hub)")
+        # Ranges keep a node's edges together, yet cut those of a huge node into even pieces.
+        local = both_ways.repartitionByRange(tasks, "node", "hub").sortWithinPartitions("node")
     hubs = local.mapInArrow(
         partial(contract_edges, rows=EDGES_PER_CHUNK, seed=seed), "node bigint, hub bigint"
     )
