@@ -38,6 +38,9 @@ MIN_RATE_RATIO = 4.0
 STEM_BYTES = 5
 # The highest log-odds of a text in which no expression tells the classes apart.
 NEUTRAL_LOG_ODDS = -1.0
+# A task merges the trigrams of this much text ahead of the shuffle, into this many lists a word.
+COUNTED_BYTES = 6 * 2**20
+LANES = 8
 
 _CLASSES = ["ordinary", "toxic"]
 _WORD_BITS = 32
@@ -134,23 +137,32 @@ def _pair_keys(ids: np.ndarray, words: Words) -> np.ndarray:
     return _preceding(ids, words, 0) << np.uint64(_WORD_BITS) | ids
 
 
-def _list_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs with the word ``before`` them, whose lowest bit gives way to the label."""
-    for batch in text_slices(batches):
+def _list_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the distinct pairs of words that it follows. The top bit is the label.
+
+    The last word of a pair chooses a ``lane``, which spreads a frequent word over several tasks.
+    """
+    for batch in text_slices(batches, COUNTED_BYTES):
         words = plain_words(batch["text"])
         ids = _word_ids(words)
-        before = _preceding(_preceding(ids, words, 0), words, 0).astype(np.int32) & ~1
-        before |= np.repeat(batch["label"].to_numpy(), words.counts)
-        columns = [_pair_keys(ids, words).view(np.int64), _stem_ids(words).astype(np.int32), before]
-        table = pa.table(columns, ["key", "stem", "before"])
-        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+        histories = _pair_keys(_preceding(ids, words, 0), words).view(np.int64) & (2**63 - 1)
+        histories |= batch["label"].to_numpy().astype(np.int64).repeat(words.counts) << 63
+        key = {"word": ids, "stem": _stem_ids(words), "lane": histories % LANES}
+        table = pa.table({name: values.view(np.int64) for name, values in key.items()})
+        grouped = table.append_column("history", [histories]).group_by([*key], use_threads=False)
+        listed = grouped.aggregate([("history", "distinct")])
+        yield from listed.rename_columns([*key, "histories"]).to_batches(2**16)
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
     """``key, stem, ordinary, toxic``: how many different words each pair follows in each class."""
-    trigrams = sample.mapInArrow(_list_trigrams, "key bigint, stem int, before int")
-    counts = [F.count_if(F.expr(f"before & 1 = {n}")).alias(c) for n, c in enumerate(_CLASSES)]
-    return trigrams.repartition("key").distinct().groupBy("key", "stem").agg(*counts)
+    schema = "word bigint, stem bigint, lane bigint, histories array<bigint>"
+    lists = sample.mapInArrow(_list_histories, schema).repartition("word", "lane")
+    key, history = ["word", "stem", "lane"], F.col("history")
+    trigrams = lists.select(*key, F.explode("histories").alias("history"))
+    pair = F.shiftleft(history, _WORD_BITS).bitwiseOR(F.col("word")).alias("key")
+    counts = F.count_if(history >= 0).alias("ordinary"), F.count_if(history < 0).alias("toxic")
+    return trigrams.distinct().groupBy(*key, pair).agg(*counts).drop("word", "lane")
 
 
 def _estimate(pairs: DataFrame, max_entries: int) -> ToxicityModel:
