@@ -66,6 +66,15 @@ def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return cleared.union(suspects.join(keys, key == keys[0], "left_anti"))
 
 
+def drawn(rows: DataFrame, unique_id: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least hashes of their ids, in that order.
+
+    Only hashes low enough to stand a chance are ranked, so the work does not grow with the tasks.
+    """
+    ticket, share = F.xxhash64(unique_id), (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``text, label`` of at most ``max_rows`` documents, drawn by a hash of their ids.
 
@@ -80,8 +89,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .where("label = highest")
         .join(docs.select(id_of(docs)).distinct(), "doc_id", "left_semi")
     )
-    drawn = agreed.orderBy(F.xxhash64("doc_id")).limit(max_rows).select("doc_id", "label")
-    texts = docs.select(id_of(docs), text_of(docs)).join(F.broadcast(drawn), "doc_id")
+    chosen = drawn(materialize(agreed.select("doc_id", "label")), "doc_id", max_rows)
+    texts = docs.select(id_of(docs), text_of(docs)).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.literals import constant
-from kinledger.llm.corpus import id_of
+from kinledger.llm.corpus import drawn, id_of
 from kinledger.llm.dimension_scan import Scan, matrix_of, unit
 from kinledger.sources.scratch import materialize
 
@@ -60,8 +60,8 @@ def build_index(vectors: DataFrame, recall: float = 0.97, sample_rows: int = 65_
     dimensions = commonest["length"] if commonest else 1
     usable = _one_per_id(usable, dimensions)
     limit = max(1, min(sample_rows, SAMPLE_VALUES // dimensions))
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(limit).toArrow()
-    sample = unit(matrix_of(drawn["embedding"], dimensions)).astype(np.float32)
+    chosen = drawn(usable, "vec_id", limit).toArrow()
+    sample = unit(matrix_of(chosen["embedding"], dimensions)).astype(np.float32)
 
     trials = min(TRIAL_QUERIES, len(sample) // 4)
     lists = min(math.isqrt(commonest["count"]), len(sample) // SAMPLE_PER_LIST) if commonest else 0

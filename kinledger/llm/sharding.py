@@ -104,7 +104,7 @@ def _find_splitters(
     while True:
         bytes_below = [0, *accumulate(b.size for b in buckets)]
         rows_below = [0, *accumulate(b.rows for b in buckets)]
-        coarse = {b for b in buckets if b.rows > max(rows / ranges, 16) and b.low != b.high}
+        coarse = {b for b in buckets if b.rows > max(2 * rows / ranges, 16) and b.low != b.high}
         first_ranks = []
         for target in (total * shard / shards for shard in range(shards)):
             at = bisect_right(bytes_below, target) - 1
