@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.llm.arrays import SortedKeys, distinct, mix, sums, text_slices
+from kinledger.llm.arrays import SortedKeys, distinct, mix, run_offsets, sums, text_slices
 from kinledger.llm.corpus import id_of, labelled_sample, text_function, text_of
 from kinledger.llm.optimize import minimize
 from kinledger.llm.words import Words, plain_words
@@ -147,11 +147,20 @@ def _list_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids = _word_ids(words)
         histories = _pair_keys(_preceding(ids, words, 0), words).view(np.int64) & (2**63 - 1)
         histories |= batch["label"].to_numpy().astype(np.int64).repeat(words.counts) << 63
-        key = {"word": ids, "stem": _stem_ids(words), "lane": histories % LANES}
-        table = pa.table({name: values.view(np.int64) for name, values in key.items()})
-        grouped = table.append_column("history", [histories]).group_by([*key], use_threads=False)
-        listed = grouped.aggregate([("history", "distinct")])
-        yield from listed.rename_columns([*key, "histories"]).to_batches(2**16)
+        lists = ids.view(np.int64) * LANES + histories % LANES
+        # Sorting by a hash of the history within each list brings its repeats together.
+        order = np.argsort(lists << 24 | (mix(histories) >> np.uint64(40)).view(np.int64))
+        order = order[run_offsets(lists[order], histories[order])[:-1]]
+        offsets = run_offsets(lists[order])
+        firsts = order[offsets[:-1]]
+        yield pa.record_batch(
+            {
+                "word": lists[firsts] // LANES,
+                "stem": _stem_ids(words)[firsts].view(np.int64),
+                "lane": lists[firsts] % LANES,
+                "histories": pa.ListArray.from_arrays(offsets, histories[order]),
+            }
+        )
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
