@@ -87,11 +87,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
-        .join(docs.select(id_of(docs)).distinct(), "doc_id", "left_semi")
+        .join(docs.groupBy(id_of(docs)).agg((F.count("*") > 1).alias("repeats")), "doc_id")
     )
-    chosen = drawn(materialize(agreed.select("doc_id", "label")), "doc_id", max_rows)
-    texts = docs.select(id_of(docs), text_of(docs)).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
+    chosen = materialize(drawn(agreed, "doc_id", max_rows))
+
+    def texts_of(condition: str) -> DataFrame:
+        wanted = F.broadcast(chosen.where(condition))
+        return docs.select(id_of(docs), text_of(docs)).join(wanted, "doc_id")
+
+    sample = texts_of("NOT repeats").select("text", "label")
+    if chosen.where("repeats").isEmpty():
+        return sample
+    least = texts_of("repeats").groupBy("doc_id").agg(F.min("text"), F.min("label"))
+    return sample.union(least.drop("doc_id"))
 
 
 def _sieve(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
