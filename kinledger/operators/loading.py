@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_date_now
@@ -118,7 +118,12 @@ class MasterLoader:
         ledger = self.warehouse.ledger
         waiting = materialize(unseen_batches(feed, ledger.read()).sortWithinPartitions(*order))
         sizes = materialize(waiting.groupBy(*order).agg(F.count("*").alias("rows")))
-        while due := unseen_batches(sizes, ledger.read()).sort(*order).take(MAX_LABELS_IN_FILTER):
+
+        def next_batches() -> list[Row]:
+            unlisted = sizes.join(ledger.read(), "batch", "left_anti")
+            return unlisted.sort(*order).take(MAX_LABELS_IN_FILTER)
+
+        while due := next_batches():
             totals = accumulate(batch.rows for batch in due)
             fitting = sum(total <= self.rows_per_step for total in totals)
             yield waiting.where(F.col("batch").isin([row.batch for row in due[: max(fitting, 1)]]))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinledger.operators.increments import unseen_batches
 from kinledger.operators.loading import MasterLoader
 from kinledger.operators.master_rows import is_base_row
 from kinledger.operators.screening import QUARANTINE_SCHEMA, screen_lines
@@ -65,8 +64,8 @@ class BacklogConsumer:
         """Load the held batches that are due, in order of closing time and then of label."""
         self.loader.finish_staged()
         with scratch_scope(self.spark):
-            held = unseen_batches(self.batches.read(), self.loader.warehouse.ledger.read())
-            due = materialize(held.where(is_due))
+            ledger = self.loader.warehouse.ledger.read()
+            due = materialize(self.batches.read().where(is_due).join(ledger, "batch", "left_anti"))
             since = due.agg(F.min("first_trigger")).first()[0]
             if since is not None:
                 records = lookup(self.accepted.read_from(since), due, ["batch"], ["id"])

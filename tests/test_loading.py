@@ -160,7 +160,7 @@ def test_one_load_of_many_batches_equals_a_load_for_each(spark, plans, tmp_path,
     assert broken_invariants(at_once.warehouse.master.read()).isEmpty()
 
 
-def test_a_backlog_is_committed_in_steps_of_whole_batches(spark, plans, tmp_path):
+def test_a_backlog_is_committed_in_steps_of_whole_batches(spark, plans, tmp_path, as_large):
     loader = start_loader(spark, plans, tmp_path, batch_by_batch=True, rows_per_step=3)
     loader.load(feed_frame(spark, CHAIN))
     ledger = loader.warehouse.ledger
