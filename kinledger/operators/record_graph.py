@@ -12,7 +12,7 @@ from kinledger.operators.cleansing import cleanse, records_to_cleanse
 from kinledger.operators.components import connected_components, with_component
 from kinledger.operators.links import link_groups
 from kinledger.operators.matching import each_rule_no, rule_keys
-from kinledger.operators.numbering import ORDINAL, with_ordinal
+from kinledger.operators.numbering import ORDINAL, distinct_with_ordinal
 from kinledger.operators.pair_patterns import count_linked_pairs
 from kinledger.operators.skew import as_side, lookup, with_group_totals
 from kinledger.rules import STANDARD_RULES, Rules, fields_of
@@ -36,7 +36,8 @@ class RecordGraph:
         rules: Rules = STANDARD_RULES,
     ):
         wanted = list(dict.fromkeys([*fields, *fields_of(rules)]))
-        in_order = with_ordinal(records_to_cleanse(feed, wanted), RECORD_KEY)
+        rows = feed.select(records_to_cleanse(feed, wanted).columns)
+        in_order = distinct_with_ordinal(rows, RECORD_KEY)
         self.rules = rules
         self.records = materialize(cleanse(in_order, plans).withColumnRenamed(ORDINAL, "node"))
 

@@ -148,3 +148,14 @@ def test_a_housemate_stored_as_a_version_is_suspect(spark, trained, tmp_path):
         (3, 1, True, True),
         (4, 1, False, False),
     ]
+
+
+def test_scores_join_back_to_their_rows_and_agree_with_spot_checks(spark, trained):
+    folder, key = supplied("sf0.01"), ["entityid", "userid", "load_date", *IDENTITY_FIELDS]
+    scored = learning.score_stored_versions(spark, folder, model_dir=trained[1])
+    versions = spark.read.parquet(f"{folder}/user_master.parquet").where("relatedid != -1")
+    assert_same_rows(rows_of(scored, *key, "master_rows"), rows_of(versions.groupBy(key).count()))
+
+    checks = spark.read.parquet(f"{folder}/version_reviews.parquet").dropna(subset="same_person")
+    agrees = (F.col("is_suspect") != F.col("same_person")).cast("int")
+    assert scored.join(checks, ["entityid", "userid"]).agg(F.avg(agrees)).first()[0] >= 0.85
