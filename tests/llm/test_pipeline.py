@@ -6,6 +6,7 @@ import zlib
 import pytest
 
 import corpus_pipeline
+from kinledger.llm import __main__ as command_line
 from kinledger.llm import queries
 from kinledger.llm.sentence_pieces import load_model
 from kinledger.sources.scratch import materialize
@@ -83,3 +84,11 @@ def test_digests_and_checksums_are_those_of_the_texts(spark, folder, pieces):
     checksums = [(n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text, _ in texts]
     placed = queries.document_shards(spark, folder)
     assert_same_rows(rows_of(placed, "doc_id", "size", "text_crc32"), checksums)
+
+
+def test_the_command_line_saves_a_whole_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["token_counts", "--data-dir", folder, "--save", f"{tmp_path}/counts"])
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert counts.count() == len(CORPUS)
+    assert rows_of(counts.where("over_limit"), "doc_id") == [(90,)]
