@@ -87,6 +87,13 @@ def text_slices(
     for batch in batches:
         for span in spans(byte_lengths(batch["text"]), limit):
             yield batch[span]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def group_offsets(batch: pa.RecordBatch, key: str) -> np.ndarray:
@@ -105,6 +112,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         if last:
             yield rows[:last]
     yield from held
+    release_memory()
 
 
 class SortedKeys:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinledger.llm.arrays import SLICE_BYTES, byte_lengths, spans
+from kinledger.llm.arrays import SLICE_BYTES, byte_lengths, release_memory, spans
 from kinledger.sources.scratch import materialize
 
 # The bitmap that sifts rows ahead of a join has at most this many words of 64 bits.
@@ -38,7 +38,9 @@ def text_function(
 
     def in_slices(texts: pa.Array) -> pa.Array:
         slices = spans(byte_lengths(texts), slice_bytes)
-        return pa.concat_arrays([compute(texts[span]) for span in slices])
+        results = pa.concat_arrays([compute(texts[span]) for span in slices])
+        release_memory()
+        return results
 
     return F.arrow_udf(in_slices, data_type)
 

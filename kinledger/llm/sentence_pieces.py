@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kinledger.llm.arrays import byte_lengths, spans, text_slices
+from kinledger.llm.arrays import byte_lengths, release_memory, spans
 from kinledger.llm.corpus import id_of, text_of
 from kinledger.llm.words import distinct_segments
 
 # Words are looked for again within this much text.
-SHARED_BYTES = 12 * 2**20
+SHARED_BYTES = 8 * 2**20
 # Distinct words are turned into Python strings in portions of this size.
 PORTION_BYTES = 2**17
 # A task forgets what it has worked out about pairs or transitions beyond this many.
@@ -34,17 +35,19 @@ MEMO_ENTRIES = 300_000
 
 SPACE_MARK = "▁"
 
+_IDS = pa.list_(pa.int32())
+
 
 class _Memo(dict):
-    """The results of a function, worked out on first use and bounded in number."""
+    """The results of a method, worked out on first use, bounded, and freed with its owner."""
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._method = WeakMethod(compute)
 
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self._compute(key)
+        value = self[key] = self._method()(key)
         return value
 
 
@@ -67,22 +70,35 @@ class PrefixTableEncoder:
         self._states = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         self._steps = _Memo(self._step)
         self._histories = _Memo(self._history)
-        self._compatible = _Memo(self._test_pair)
+        self._may_follow: dict[str, dict[str, bool]] = {}
         self._reversed_ids = _Memo(self._ids_backwards)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ChunkedArray:
         """The ids of each text."""
-        normal = (self._model.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts)
-        words, sequence, offsets = distinct_segments(pa.array(normal, pa.large_string()))
+        return pa.chunked_array(list(self.in_portions(texts)), _IDS)
+
+    def in_portions(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of a few texts at a time. Each distinct word of all texts is encoded once."""
+        normal = map(self._normalize, _portions(texts))
+        words, sequence, offsets = distinct_segments(pa.concat_arrays(list(normal)))
+        release_memory()
         order = pc.sort_indices(words).to_numpy()
-        words = words.take(order)
-        portions = [words[span] for span in spans(byte_lengths(words), PORTION_BYTES)] or [words]
-        per_word = pa.concat_arrays([self._encode_words(p.to_pylist()) for p in portions])
-        in_sequence = per_word.take(np.argsort(order).astype(np.int32)[sequence])
-        return pa.ListArray.from_arrays(in_sequence.offsets.take(offsets), in_sequence.values)
+        in_order = (portion.to_pylist() for portion in _portions(words.take(order)))
+        per_word, place = pa.concat_arrays([*map(self._encode_words, in_order)]), np.argsort(order)
+        for span in spans(byte_lengths(texts), PORTION_BYTES):
+            starts = offsets[span.start : span.stop + 1]
+            ids = per_word.take(place[sequence[starts[0] : starts[-1]]])
+            yield pa.ListArray.from_arrays(ids.offsets.take(starts - starts[0]), ids.values)
+
+    def _normalize(self, texts: pa.Array) -> pa.Array:
+        normal = map(self._model.normalize, texts.to_pylist())
+        return pa.array([text.replace(SPACE_MARK, " ") for text in normal], pa.large_string())
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        steps, compatible, reversed_ids = self._steps, self._compatible, self._reversed_ids
+        if sum(map(len, self._may_follow.values())) > MEMO_ENTRIES:
+            for verdicts in self._may_follow.values():
+                verdicts.clear()
+        steps, reversed_ids = self._steps, self._reversed_ids
         states, last_pieces, previous, encodings = [""], [""], "", []
         for word in words:
             end = 0
@@ -95,8 +111,11 @@ class PrefixTableEncoder:
             for character in word[end:]:
                 end += 1
                 state, matches = steps[state + character]
-                for piece, length in matches:
-                    if compatible[last_pieces[end - length], piece]:
+                for piece, length, may_follow in matches:
+                    before = last_pieces[end - length]
+                    if (is_compatible := may_follow.get(before)) is None:
+                        is_compatible = may_follow[before] = self._test_pair(before, piece)
+                    if is_compatible:
                         break
                 else:
                     piece = character
@@ -109,14 +128,14 @@ class PrefixTableEncoder:
                 end -= len(piece)
             ids.reverse()
             encodings.append(ids)
-        return pa.array(encodings, pa.list_(pa.int32()))
+        return pa.array(encodings, _IDS)
 
-    def _step(self, read: str) -> tuple[str, tuple[tuple[str, int], ...]]:
+    def _step(self, read: str) -> tuple[str, list[tuple[str, int, dict[str, bool]]]]:
         """An Aho-Corasick transition: the next state, and the merged pieces that end in it."""
         suffixes = [read[start:] for start in range(len(read) + 1)]
         state = next(suffix for suffix in suffixes if suffix in self._states)
         pieces = (s for s in suffixes[:-2] if s in self._scores and self._histories[s][-1][0] == s)
-        return state, tuple((piece, len(piece)) for piece in pieces)
+        return state, [(p, len(p), self._may_follow.setdefault(p, {})) for p in pieces]
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """The stages of merging a piece's text: first part, last part, score of the next merge."""
@@ -130,11 +149,11 @@ class PrefixTableEncoder:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _test_pair(self, pair: tuple[str, str]) -> bool:
+    def _test_pair(self, first: str, second: str) -> bool:
         """Whether both pieces form before any merge across them. The leftmost merge wins a tie."""
-        if not pair[0]:
+        if not first:
             return True
-        left, right = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
+        left, right = iter(self._histories[first]), iter(self._histories[second])
         (_, before, left_next), (after, _, right_next) = next(left), next(right)
         while True:
             across = self._scores.get(before + after, -math.inf)
@@ -190,15 +209,25 @@ def decode_ids(ids: Column, model_path: str) -> Column:
 def _encode_batches(
     model: SentencePieceProcessor, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in text_slices(batches, SHARED_BYTES):
-        encoder = encoder or PrefixTableEncoder(model)
-        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
-        for span in spans(byte_lengths(batch["text"]), PORTION_BYTES):
-            rows = encoded[span]
-            if with_decoded:
-                rows = rows.append_column("decoded", _decode(model, rows["ids"]))
-            yield rows
+    for batch in batches:
+        yield from _encode_batch(model, with_decoded, batch)
+        del batch
+        release_memory()
+
+
+def _encode_batch(
+    model: SentencePieceProcessor, with_decoded: bool, batch: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    encoder, done = PrefixTableEncoder(model), 0
+    for span in spans(byte_lengths(batch["text"]), SHARED_BYTES):
+        for ids in encoder.in_portions(batch["text"][span]):
+            rows = pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
+            yield rows.append_column("decoded", _decode(model, ids)) if with_decoded else rows
+            done += len(ids)
+
+
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    return [texts[span] for span in spans(byte_lengths(texts), PORTION_BYTES)] or [texts]
 
 
 def _decode(model: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:

@@ -43,6 +43,7 @@ COUNTED_BYTES = 6 * 2**20
 LANES = 8
 
 _CLASSES = ["ordinary", "toxic"]
+_LIST_KEY = ["word", "stem", "lane"]
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
 _STEM_MARK = 2**_WORD_BITS
@@ -143,31 +144,36 @@ def _list_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     The last word of a pair chooses a ``lane``, which spreads a frequent word over several tasks.
     """
     for batch in text_slices(batches, COUNTED_BYTES):
-        words = plain_words(batch["text"])
-        ids = _word_ids(words)
-        histories = _pair_keys(_preceding(ids, words, 0), words).view(np.int64) & (2**63 - 1)
-        histories |= batch["label"].to_numpy().astype(np.int64).repeat(words.counts) << 63
-        lists = ids.view(np.int64) * LANES + histories % LANES
-        # Sorting by a hash of the history within each list brings its repeats together.
-        order = np.argsort(lists << 24 | (mix(histories) >> np.uint64(40)).view(np.int64))
-        order = order[run_offsets(lists[order], histories[order])[:-1]]
-        offsets = run_offsets(lists[order])
-        firsts = order[offsets[:-1]]
-        yield pa.record_batch(
-            {
-                "word": lists[firsts] // LANES,
-                "stem": _stem_ids(words)[firsts].view(np.int64),
-                "lane": lists[firsts] % LANES,
-                "histories": pa.ListArray.from_arrays(offsets, histories[order]),
-            }
-        )
+        slices = map(_trigrams, text_slices([batch]))
+        yield _as_lists(*map(np.concatenate, zip(*slices, strict=True)))
+
+
+def _trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts: the number of its list, its stem and its history."""
+    words = plain_words(batch["text"])
+    ids = _word_ids(words)
+    histories = _pair_keys(_preceding(ids, words, 0), words).view(np.int64) & (2**63 - 1)
+    histories |= batch["label"].to_numpy().astype(np.int64).repeat(words.counts) << 63
+    lists = ids.view(np.int64) * LANES + histories % LANES
+    return lists, _stem_ids(words).astype(np.int32), histories
+
+
+def _as_lists(lists: np.ndarray, stems: np.ndarray, histories: np.ndarray) -> pa.RecordBatch:
+    # Sorting by a hash of the history within each list brings its repeats together.
+    order = np.argsort(lists << 24 | (mix(histories) >> np.uint64(40)).view(np.int64))
+    order = order[run_offsets(lists[order], histories[order])[:-1]]
+    offsets = run_offsets(lists[order])
+    firsts = order[offsets[:-1]]
+    words, lanes = np.divmod(lists[firsts], LANES)
+    listed = pa.ListArray.from_arrays(offsets, histories[order])
+    return pa.record_batch([words, stems[firsts], lanes, listed], [*_LIST_KEY, "histories"])
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
     """``key, stem, ordinary, toxic``: how many different words each pair follows in each class."""
-    schema = "word bigint, stem bigint, lane bigint, histories array<bigint>"
+    schema = "word bigint, stem int, lane bigint, histories array<bigint>"
     lists = sample.mapInArrow(_list_histories, schema).repartition("word", "lane")
-    key, history = ["word", "stem", "lane"], F.col("history")
+    key, history = _LIST_KEY, F.col("history")
     trigrams = lists.select(*key, F.explode("histories").alias("history"))
     pair = F.shiftleft(history, _WORD_BITS).bitwiseOR(F.col("word")).alias("key")
     counts = F.count_if(history >= 0).alias("ordinary"), F.count_if(history < 0).alias("toxic")

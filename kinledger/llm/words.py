@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kinledger.llm.arrays import mix, offsets_of, ranges, sums, text_bytes
+from kinledger.llm.arrays import SLICE_BYTES, mix, offsets_of, ranges, sums, text_bytes
 
 BLANK = ord(" ")
 
@@ -76,18 +76,24 @@ def distinct_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray
     Returns the distinct segments, the sequence of their numbers, and each text's offset in it.
     """
     data, offsets = text_bytes(texts)
-    visible = (data[1:-1] > BLANK) & (data[1:-1] < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = visible & (data[2:] == BLANK)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _segment_starts(data, offsets)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
     return segments.dictionary, segments.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
+def _segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    for start in range(2, len(data), SLICE_BYTES):
+        part = data[start - 2 : start + SLICE_BYTES]
+        visible = (part[1:-1] > BLANK) & (part[1:-1] < 0x7F)
+        # No two-byte character from U+00C0 on is white space.
+        visible |= (part[:-2] >= 0xC3) & (part[:-2] <= 0xDF)
+        is_cut[start : start + len(visible)] = visible & (part[2:] == BLANK)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     nothing, blank = (pa.scalar(text, texts.type) for text in ("", " "))
     data, offsets = text_bytes(pc.binary_join_element_wise(texts, nothing, blank))
