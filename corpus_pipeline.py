@@ -15,30 +15,38 @@ from kinledger.llm.sentence_pieces import encode_documents
 from kinledger.llm.toxicity import drop_toxic, fit_toxicity
 from kinledger.sources.scratch import scratch_scope, work_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6_000_000
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
+    _bound_batches(spark)
     labels = training_labels(spark, sf_dir, "toxic")
     return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters or are not clearly in a language of the corpus."""
+    _bound_batches(spark)
     return keep_languages(docs, fit_languages(read_table(spark, sf_dir, "documents")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 in runs of five words."""
+    _bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item, in any order."""
+    _bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids``: the SentencePiece encoding of each whole text."""
+    _bound_batches(spark)
     return encode_documents(docs, tokenizer_path(PIECE_MODEL))
 
 
@@ -60,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send text to Python in small batches.
+
+    A batch is held outside the heap on both sides, and the default lets it reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

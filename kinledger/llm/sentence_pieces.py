@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from kinledger.llm.arrays import byte_lengths, release_memory, spans
+from kinledger.llm.arrays import byte_lengths, release_memory, spans, text_slices
 from kinledger.llm.corpus import id_of, text_of
 from kinledger.llm.words import distinct_segments
 
@@ -209,21 +209,15 @@ def decode_ids(ids: Column, model_path: str) -> Column:
 def _encode_batches(
     model: SentencePieceProcessor, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _encode_batch(model, with_decoded, batch)
-        del batch
-        release_memory()
-
-
-def _encode_batch(
-    model: SentencePieceProcessor, with_decoded: bool, batch: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    encoder, done = PrefixTableEncoder(model), 0
-    for span in spans(byte_lengths(batch["text"]), SHARED_BYTES):
-        for ids in encoder.in_portions(batch["text"][span]):
+    encoder = None
+    for batch in text_slices(batches, SHARED_BYTES):
+        encoder, done = encoder or PrefixTableEncoder(model), 0
+        for ids in encoder.in_portions(batch["text"]):
             rows = pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
             yield rows.append_column("decoded", _decode(model, ids)) if with_decoded else rows
             done += len(ids)
+    del encoder
+    release_memory()
 
 
 def _portions(texts: pa.Array) -> list[pa.Array]:
