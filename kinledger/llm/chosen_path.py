@@ -85,6 +85,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[firsts[:-1]], np.searchsorted(firsts, offsets)
 
 
+def shingle_lists(plan: JoinPlan, texts: pa.Array) -> pa.Array:
+    """The set of each text as a list of longs."""
+    values, offsets = shingle_sets(texts, plan.shingle_words)
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64))
+
+
 def sign(plan: JoinPlan, batches: Batches) -> Batches:
     """Replace ``text`` with the size, a 128-bit fingerprint and the signature of its set."""
     factors = mix(np.arange(TOKENS)).astype(np.uint32) | np.uint32(1)

@@ -8,6 +8,8 @@
    a group all full sets are compared, and a task emits edges that span its links, never the pairs.
 4. A large group is compared in pieces first, which connects most of it. The documents outside its
    main component are then compared with every piece, so that no link between components is lost.
+5. Where those are many, as among pages with one template, the shingles that each member shares with
+   other components are counted first. Comparisons that this count proves hopeless are left out.
 """
 
 from functools import partial, reduce
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kinledger.llm import chosen_path
 from kinledger.llm.chosen_path import JoinPlan
-from kinledger.llm.corpus import id_of, only, row_key, text_of, with_totals, without
+from kinledger.llm.corpus import id_of, only, row_key, text_function, text_of, with_totals, without
 from kinledger.operators.components import connected_components
 from kinledger.sources.scratch import materialize
 
@@ -31,6 +33,8 @@ PIECE_DOCS = 128
 PIECE_BYTES = 2 * 2**20
 # One in so many documents of a large group is put into a second piece too, to tie pieces together.
 BRIDGE_ONE_IN = 8
+# With more pieces than this outside its main component, a group is cheaper to screen than to tile.
+UNSCREENED_PIECES = 4
 
 
 def near_duplicate_groups(
@@ -157,22 +161,71 @@ def _confirmed_links(plan: JoinPlan, groups: DataFrame, texts: DataFrame) -> Dat
         .join(connected_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    return links.union(_compare(plan, _stray_tiles(materialize(labelled)), texts))
+    return links.union(_compare(plan, _stray_tiles(plan, materialize(labelled), texts), texts))
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its group's main component meets every other member."""
+def _stray_tiles(plan: JoinPlan, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its group's main component meets all it may link to."""
     main = F.max(F.struct("count", "component"))["component"].alias("main")
-    mains = materialize(members.groupBy("anchor", "component").count().groupBy("anchor").agg(main))
-    strays = members.join(mains, "anchor").where("component != main")
-    cuts = materialize(strays.groupBy("anchor").agg(_piece_count().alias("stray_pieces")))
+    stray_pieces = F.col("pieces") * (1 - F.max("count") / F.sum("count"))
+    mains = materialize(
+        members.groupBy("anchor", "pieces", "component")
+        .count()
+        .groupBy("anchor", "pieces")
+        .agg(main, (stray_pieces > UNSCREENED_PIECES).alias("scattered"))
+        .drop("pieces")
+    )
+    members = members.join(mains, "anchor").withColumn("stray", F.expr("component != main"))
+    united = members.where("NOT scattered")
+    tiles = _grid("united", united.where("stray"), united)
+    if mains.where("scattered").isEmpty():
+        return tiles
+
+    def reaching(leaders: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        smallest = materialize(leaders.groupBy("anchor").agg(F.min("size").alias("smallest")))
+        return leaders, others.join(smallest, "anchor").where("reach >= smallest")
+
+    # The smaller set of a link reaches its own size, so two members that do not need never meet.
+    bounded = _with_reach(plan, members.where("scattered"), texts)
+    stray, leads = F.col("stray"), F.col("reach") >= F.col("size")
+    led_by_strays = reaching(bounded.where(stray & leads), bounded)
+    led_by_main = reaching(bounded.where(~stray & leads), bounded.where(stray & ~leads))
+    return tiles.union(_grid("stray", *led_by_strays)).union(_grid("main", *led_by_main))
+
 
-    def once_per(rows: DataFrame, pieces: str) -> DataFrame:
+def _with_reach(plan: JoinPlan, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's set ``size`` and ``reach``, the largest set that it can still be linked to.
+
+    A member of another component shares with it at most the shingles that occur outside its own.
+    Members without any such shingle are left out.
+    """
+    shingles = text_function(partial(chosen_path.shingle_lists, plan), "array<bigint>")
+    described = ["anchor", "member", "n_bytes", "stray"]
+    sets = materialize(
+        members.join(texts, "member").select(*described, "component", shingles("text").alias("set"))
+    )
+    held = sets.select("anchor", "member", "component", F.explode("set").alias("shingle"))
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    crossing = materialize(held.groupBy("anchor", "shingle").agg(crosses).where("crosses"))
+    shared = held.join(crossing, ["anchor", "shingle"], "left_semi").groupBy("anchor", "member")
+    parts, whole = plan.threshold.as_integer_ratio()
+    reach = F.expr(f"count * {parts + whole} DIV {parts} - size")
+    sizes = sets.select(*described, F.size("set").alias("size"))
+    return materialize(sizes.join(shared.count(), ["anchor", "member"]).withColumn("reach", reach))
+
+
+def _grid(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Tiles in which each piece of ``left`` meets each piece of ``right`` with the same anchor."""
+    rows = left.groupBy("anchor").agg(_piece_count().alias("rows"))
+    columns = right.groupBy("anchor").agg(_piece_count().alias("columns"))
+    cuts, grid = materialize(rows.join(columns, "anchor")), F.lit(name)
+
+    def once_per(side: DataFrame, pieces: str) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(pieces) - 1))
-        return rows.join(cuts, "anchor").withColumn("other", numbers)
+        return side.join(cuts, "anchor").withColumn("other", numbers)
 
-    across = once_per(strays, "pieces").select("member", _tile(_piece("stray_pieces"), "other"))
-    down = once_per(members, "stray_pieces").select("member", _tile("other", _piece("pieces")))
+    across = once_per(left, "columns").select("member", _tile(grid, _piece("rows"), "other"))
+    down = once_per(right, "rows").select("member", _tile(grid, "other", _piece("columns")))
     return across.union(down)
 
 

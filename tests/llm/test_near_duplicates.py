@@ -1,7 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +60,25 @@ def test_crowds_and_shared_passages_lose_no_link_when_split(spark, monkeypatch):
     assert_same_rows(rows_of(found), all_pairs_groups(enumerate(texts), 2))
 
 
+def test_pages_of_one_template_meet_only_where_a_link_is_possible(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE_DOCS", 4)
+    template = numbered_words("t", 80)
+    # The three bare templates are the main component. A page with 20 words of its own is linked to
+    # them exactly at the threshold, and two pages with 10 are linked to each other.
+    own_words = [0, 0, 0, 10, 10, *[20] * 20, *[21] * 40]
+    texts = {n: f"{template} {numbered_words(n, words)}" for n, words in enumerate(own_words)}
+    docs = documents(spark, texts.items()).selectExpr("doc_id AS member", "text")
+    members = docs.selectExpr(
+        "member", "0L AS anchor", "17L AS pieces", "1 AS n_bytes", "greatest(member, 2) component"
+    )
+    plan = chosen_path.JoinPlan.for_recall(1, 0.8, 0.999)
+    tiles = near_duplicates._stray_tiles(plan, members, docs).groupBy("tile")
+    together = rows_of(tiles.agg({"member": "collect_set"}))
+    met = {pair for _, tile in together for pair in combinations(sorted(tile), 2)}
+    assert met >= {(3, 4), *product(range(3), range(3, 25))}
+    assert max(later for _, later in met) == 24 and len(met) < 25 * 24 / 2
+
+
 def test_pairs_exactly_at_the_threshold_meet_in_some_tree():
     plan = chosen_path.JoinPlan.for_recall(1, 0.8, 0.999)
     texts = [numbered_words(pair, words) for pair in range(2_000) for words in (40, 50)]
