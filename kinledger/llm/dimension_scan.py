@@ -1,4 +1,4 @@
-"""Scanning one list of vectors for many queries, abandoning candidates early.
+"""Scanning lists of vectors for many queries, abandoning candidates early.
 
 See Gao and Long, "High-dimensional approximate nearest neighbor search: with reliable and efficient
 distance comparison operations" (2023). After a random rotation, the squared distance over the first
@@ -7,6 +7,7 @@ after each block a candidate is dropped if its partial distance rejects the hypo
 as near as the query's k-th neighbour so far. Survivors are scored on the original vectors.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kinledger.llm.arrays import ranges, run_offsets
+from kinledger.llm.arrays import distinct, owners, ranges, run_offsets
 
 BLOCK_COLUMNS = 16
 # So many queries meet at most so many candidates in one step.
-QUERIES_PER_STEP = 256
+QUERIES_PER_STEP = 512
 CANDIDATES_PER_STEP = 2_048
 # While more than this share of a step's pairs is alive, a matrix product is the cheaper way on.
 DENSE_SHARE = 0.05
@@ -28,6 +29,7 @@ ROUNDING = 1e-4
 
 class _Candidates(NamedTuple):
     ids: np.ndarray
+    lists: np.ndarray
     vectors: np.ndarray
     blocks: np.ndarray
 
@@ -41,40 +43,39 @@ class Scan:
     caution: float
 
     def nearest(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """``query_id, vec_id, score`` of each query's best candidates that reach its ``floor``."""
-        dimensions = len(self.rotation)
-        query_ids, asked = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"], dimensions)
-        ids, vectors = self._without_surplus_copies(candidates)
-        stored = _Candidates(ids, vectors, self._column_blocks(vectors))
-        floors = queries["floor"].to_numpy()
-        found = [(query_ids[:0], ids[:0], floors[:0])]
-        for first in range(0, len(asked), QUERIES_PER_STEP):
-            step = slice(first, first + QUERIES_PER_STEP)
-            found.append(self._search(query_ids[step], asked[step], floors[step], stored))
+        """``query_id, vec_id, score`` of each query's best candidates that reach its ``floor``.
+
+        A query sees only the candidates whose ``list`` is among its ``lists``.
+        """
+        stored = self._laid_out(candidates)
+        found = [(stored.ids[:0], stored.ids[:0], np.zeros(0))]
+        for first in range(0, len(queries), QUERIES_PER_STEP):
+            found.append(self._search(queries.slice(first, QUERIES_PER_STEP), stored))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
     def _search(
-        self, query_ids: np.ndarray, asked: np.ndarray, floors: np.ndarray, candidates: _Candidates
+        self, queries: pa.Table, candidates: _Candidates
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Go through the candidates in growing steps, raising each query's floor on the way."""
-        ids, stored, blocks = candidates
-        own_blocks, floors = self._column_blocks(asked), floors.copy()
+        """Go through the probed lists, raising each query's floor on the way."""
+        ids, lists, stored, blocks = candidates
+        query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy().copy()
+        asked = matrix_of(queries["embedding"], len(self.rotation))
+        own_blocks = self._column_blocks(asked)
         rows, places, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        start = 0
-        while start < len(ids):
-            stop = start + min(max(3 * start, 64), CANDIDATES_PER_STEP)
-            bounds = 2 - 2 * floors + ROUNDING
-            row, place = self._survivors(own_blocks, blocks[:, start:stop], bounds)
-            foreign = query_ids[row] != ids[start + place]
-            row, place = row[foreign], start + place[foreign]
+        for asking, step in _steps(queries["lists"], lists):
+            bounds = 2 - 2 * floors[asking] + ROUNDING
+            row, place = self._survivors(own_blocks[:, asking], blocks[:, step], bounds)
+            row, place = asking[row], step.start + place
+            foreign = query_ids[row] != ids[place]
+            row, place = row[foreign], place[foreign]
             rows, places = np.append(rows, row), np.append(places, place)
             scores = np.append(scores, _cosines(asked, row, stored, place))
             order = np.lexsort((ids[places], -scores, rows))
             ranks = ranges(1, np.diff(run_offsets(rows[order])))
             last, best = order[ranks == self.k], order[ranks <= self.k]
             floors[rows[last]] = np.maximum(floors[rows[last]], scores[last])
-            rows, places, scores, start = rows[best], places[best], scores[best], stop
+            rows, places, scores = rows[best], places[best], scores[best]
         return query_ids[rows], ids[places], scores
 
     def _survivors(
@@ -106,15 +107,16 @@ class Scan:
         padded[:, : len(self.rotation)] = unit(vectors) @ self.rotation
         return padded.reshape(len(vectors), count, BLOCK_COLUMNS).swapaxes(0, 1).copy()
 
-    def _without_surplus_copies(self, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Ties go to the lesser id, so of equal vectors only the first k + 1 can be an answer."""
-        ids = candidates["vec_id"].to_numpy()
+    def _laid_out(self, candidates: pa.Table) -> _Candidates:
+        """The candidates by list and id. Of equal vectors only the first k + 1 can be an answer."""
+        ids, lists = candidates["vec_id"].to_numpy(), candidates["list"].to_numpy()
         vectors = matrix_of(candidates["embedding"], len(self.rotation))
         _, same = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)
-        order = np.lexsort((ids, same))
-        needed = order[ranges(0, np.diff(run_offsets(same[order]))) <= self.k]
-        needed = needed[np.argsort(ids[needed])]
-        return ids[needed], vectors[needed]
+        order = np.lexsort((ids, lists, same))
+        needed = order[ranges(0, np.diff(run_offsets(same[order], lists[order]))) <= self.k]
+        needed = needed[np.lexsort((ids[needed], lists[needed]))]
+        vectors = vectors[needed]
+        return _Candidates(ids[needed], lists[needed], vectors, self._column_blocks(vectors))
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -128,6 +130,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
+def _steps(probed: pa.ChunkedArray, lists: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The queries that probe a list, with ever longer stretches of it in the sorted ``lists``."""
+    wanted = pc.list_flatten(probed).to_numpy()
+    askers = owners(pc.list_value_length(probed).to_numpy())
+    for number in distinct(wanted):
+        first, end = np.searchsorted(lists, [number, number + 1])
+        asking, start = askers[wanted == number], first
+        while start < end:
+            stop = min(start + min(max(3 * (start - first), 64), CANDIDATES_PER_STEP), end)
+            yield asking, slice(start, stop)
+            start = stop
+
+
 def _cosines(
     left: np.ndarray, rows: np.ndarray, right: np.ndarray, places: np.ndarray
 ) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 Every vector is filed under its nearest centroid. A query first scans its own list, which gives it
 a score to beat, and then the other lists that it probes, where most candidates are abandoned after
-a few dimensions. Neither side is broadcast: a list and its queries are cut into tiles of bounded
-size, so a crowded list is spread over many tasks.
+a few dimensions. Small lists share a shelf, to which a query travels once however many of them it
+probes. Neither side is broadcast: a shelf and its queries are cut into tiles of bounded size, so a
+crowded list is spread over many tasks.
 """
 
 import math
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinledger.functions.literals import constant
+from kinledger.llm.arrays import owners, run_offsets, spans
 from kinledger.llm.corpus import drawn, id_of
 from kinledger.llm.dimension_scan import Scan, matrix_of, unit
 from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import shuffle_width
 
 # Each side of a tile holds about this many vector components at most.
 TILE_VALUES = 2**20
@@ -71,7 +74,9 @@ def build_index(vectors: DataFrame, recall: float = 0.97, sample_rows: int = 65_
     else:
         centroids, probes = np.ones((1, dimensions), np.float32), 1
     rotation, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((dimensions, dimensions)))
-    return VectorIndex(materialize(_probe(usable, centroids, 0, 1)), centroids, rotation, probes)
+    filed = _probe(usable, centroids, np.arange(len(centroids)), 0, 1)
+    rows = materialize(filed.selectExpr("vec_id", "embedding", "lists[0] AS list"))
+    return VectorIndex(rows, centroids, rotation, probes)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, caution: float = CAUTION) -> DataFrame:
@@ -85,10 +90,12 @@ def search(index: VectorIndex, queries: DataFrame, k: int, caution: float = CAUT
         raise ValueError("At least one neighbour must be asked for")
     scan, lists = Scan(index.rotation, k, caution), len(index.centroids)
     queries = materialize(_one_per_id(_usable(queries), len(index.rotation)))
-    pieces = _pieces_per_list(index, index.rows)
+    shelves, pieces = _shelve(index)
+    stored = index.rows.withColumn("shelf", F.get(constant(shelves.tolist(), "array<int>"), "list"))
 
     def scan_lists(asking: DataFrame, first: int, stop: int) -> DataFrame:
-        return _scan_tiles(index, pieces, _probe(asking, index.centroids, first, stop), scan)
+        visits = _probe(asking, index.centroids, shelves, first, stop)
+        return _scan_tiles(stored, pieces, visits, scan)
 
     def with_floor(best: DataFrame) -> DataFrame:
         last = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
@@ -163,46 +170,75 @@ def _probes_needed(
     return int(np.quantile(turns, recall, method="higher")) + 1
 
 
-def _probe(vectors: DataFrame, centroids: np.ndarray, first: int, stop: int) -> DataFrame:
-    """Each row with each ``list`` from its ``first`` nearest, counted from 0, up to ``stop``."""
-    schema = vectors.withColumn("list", F.lit(0)).schema.toNullable()
-    return vectors.mapInArrow(partial(_probe_batches, centroids, first, stop), schema)
+def _probe(
+    vectors: DataFrame, centroids: np.ndarray, shelves: np.ndarray, first: int, stop: int
+) -> DataFrame:
+    """Each row once per ``shelf``, with those of its nearest ``lists`` that lie there.
+
+    The lists are those from its ``first`` nearest, counted from 0, up to ``stop``.
+    """
+    added = {"shelf": F.lit(0), "lists": F.array(F.lit(0))}
+    schema = vectors.withColumns(added).schema.toNullable()
+    return vectors.mapInArrow(partial(_probe_batches, centroids, shelves, first, stop), schema)
 
 
 def _probe_batches(
-    centroids: np.ndarray, first: int, stop: int, batches: Iterator[pa.RecordBatch]
+    centroids: np.ndarray,
+    shelves: np.ndarray,
+    first: int,
+    stop: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     dimensions = centroids.shape[1]
     size = max(1, TILE_VALUES // (dimensions * (stop - first)))
     for batch in batches:
         for rows in (batch[start : start + size] for start in range(0, len(batch), size)):
-            lists = _nearest_lists(matrix_of(rows["embedding"], dimensions), centroids, stop)
-            repeated = rows.take(np.arange(len(rows)).repeat(stop - first))
-            yield repeated.append_column("list", pa.array(lists[:, first:].ravel(), pa.int32()))
+            nearest = _nearest_lists(matrix_of(rows["embedding"], dimensions), centroids, stop)
+            lists = np.sort(nearest[:, first:]).ravel().astype(np.int32)
+            askers = np.arange(len(rows)).repeat(stop - first)
+            offsets = run_offsets(askers, shelves[lists])
+            yield (
+                rows.take(askers[offsets[:-1]])
+                .append_column("shelf", pa.array(shelves[lists[offsets[:-1]]], pa.int32()))
+                .append_column("lists", pa.ListArray.from_arrays(offsets, lists))
+            )
+
+
+def _shelve(index: VectorIndex) -> tuple[np.ndarray, list[int]]:
+    """The shelf of each list, and the pieces of each shelf. A small index still fills all tasks."""
+    lists, dimensions = index.centroids.shape
+    values = dimensions * _row_counts(index.rows, "list", lists)
+    capacity = min(TILE_VALUES, values.sum() // shuffle_width(index.rows))
+    shelves = owners([span.stop - span.start for span in spans(values, capacity)])
+    return shelves, _piece_counts(np.bincount(shelves, values))
 
 
-def _pieces_per_list(index: VectorIndex, rows: DataFrame) -> list[int]:
-    sizes = dict(rows.groupBy("list").count().collect())
-    lists, dimensions = index.centroids.shape
-    return [math.ceil(sizes.get(number, 0) * dimensions / TILE_VALUES) for number in range(lists)]
+def _row_counts(rows: DataFrame, number: str, stop: int) -> np.ndarray:
+    counts = dict(rows.groupBy(number).count().collect())
+    return np.array([counts.get(value, 0) for value in range(stop)])
+
+
+def _piece_counts(values: np.ndarray) -> list[int]:
+    return [math.ceil(count / TILE_VALUES) for count in values]
 
 
-def _scan_tiles(index: VectorIndex, pieces: list[int], probes: DataFrame, scan: Scan) -> DataFrame:
-    """Scan each piece of a list for each piece of the queries that probe it."""
-    counts = {"stored_piece": pieces, "query_piece": _pieces_per_list(index, probes)}
+def _scan_tiles(stored: DataFrame, pieces: list[int], visits: DataFrame, scan: Scan) -> DataFrame:
+    """Scan each piece of a shelf for each piece of the queries that visit it."""
+    asked = len(scan.rotation) * _row_counts(visits, "shelf", len(pieces))
+    counts = {"stored_piece": pieces, "query_piece": _piece_counts(asked)}
 
     def by_tile(rows: DataFrame, own: str):
-        for name, per_list in counts.items():
-            count = F.get(constant(per_list, "array<int>"), "list")
+        for name, per_shelf in counts.items():
+            count = F.get(constant(per_shelf, "array<int>"), "shelf")
             every = F.explode(F.sequence(F.lit(0), count - 1))
             piece = F.pmod(F.hash("vec_id"), count) if name == own else every
             rows = rows.where(count > 0).withColumn(name, piece)
-        return rows.groupBy("list", *counts)
+        return rows.groupBy("shelf", *counts)
 
     def nearest(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return scan.nearest(queries, candidates)
 
-    tiles = by_tile(probes, "query_piece").cogroup(by_tile(index.rows, "stored_piece"))
+    tiles = by_tile(visits, "query_piece").cogroup(by_tile(stored, "stored_piece"))
     return tiles.applyInArrow(nearest, "query_id bigint, vec_id bigint, score double")
 
 

@@ -58,6 +58,21 @@ def test_a_query_short_of_neighbours_goes_on_to_other_lists(spark):
     assert_same_rows(rows_of(found), brute_force(matrix, [0], 500))
 
 
+def test_a_query_visits_a_shelf_once_and_scans_only_the_lists_that_it_probes(spark):
+    matrix = np.random.default_rng(0).normal(size=(2_000, 12))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = replace(build_index(vectors), probes=20)
+    shelves, _ = neighbours._shelve(index)
+    visits = neighbours._probe(index.rows.where("vec_id = 0"), index.centroids, shelves, 0, 20)
+    probed = np.argsort(-index.centroids @ matrix[0])[:20]
+    assert visits.count() == len({*shelves[probed]}) < 20
+
+    seen = {n for n, home in rows_of(index.rows, "vec_id", "list") if home in probed}
+    nearest = [n for _, _, n, _ in brute_force(matrix, [0], 2_000) if n in seen][:700]
+    found = search(index, vectors.where("vec_id = 0"), 700)
+    assert_same_rows(rows_of(found, "rank", "vec_id"), enumerate(nearest, 1))
+
+
 def test_a_candidate_is_abandoned_on_its_first_columns_alone():
     query, candidate = np.zeros((2, 1, 256))
     query[0, -1] = candidate[0, -1] = 1
