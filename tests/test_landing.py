@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from kinledger.sources.inputs import SCHEMAS
 from kinledger.sources.landing import HEADER, publish_polls, read_published, restore_files
 from kinledger.sources.tables import AppendTable
 from kinledger.sources.warehouse import Warehouse
+from kinledger.streaming import backlog
 from kinledger.streaming.backlog import BacklogConsumer
 from kinledger.streaming.consumers import consume_landing, ingest_landing
 from tests.made_up import NOON, batch, feed_line, frame, record, write_tables
@@ -173,3 +175,24 @@ def test_a_batch_is_held_across_triggers_and_a_restart(spark, plans, folder, tmp
     ]
     assert_same_rows(rows_of(consumer.outcomes()), expected)
     assert consumer.loader.warehouse.ledger.parts() == [1, 2]
+
+
+def test_a_running_consumer_loads_a_batch_once_the_clock_passes_its_close(
+    spark, plans, folder, tmp_path, monkeypatch
+):
+    (folder / "only.csv").write_text(f"{HEADER}\n{feed_line(record(0, 1))}")
+    os.utime(folder / "only.csv", (1, NOON.timestamp()))
+    loader = MasterLoader(Warehouse.at(spark, str(tmp_path)), plans, batch_by_batch=True)
+    consumer = BacklogConsumer(str(folder), loader, str(tmp_path), timedelta(seconds=10))
+    clock, seen = [NOON + timedelta(seconds=10), NOON + timedelta(seconds=11)], []
+
+    def pause(seconds: float) -> None:
+        seen.append(rows_of(consumer.outcomes(), "id", "outcome"))
+        if not clock:
+            raise InterruptedError
+
+    monkeypatch.setattr(backlog, "datetime", SimpleNamespace(now=lambda zone: clock.pop(0)))
+    monkeypatch.setattr(backlog, "time", SimpleNamespace(sleep=pause))
+    with pytest.raises(InterruptedError):
+        consumer.run(every=timedelta(seconds=1))
+    assert seen == [[], [(1, "loaded")]]
