@@ -7,11 +7,15 @@ both sides becomes a tile, again and again. Tiles may lie in any order, so an it
 if its sentences were moved around or other text was put between them.
 
 The benchmark is taken in blocks of bounded size. Each is sent to the tasks, so no text is shuffled.
+Two shortcuts keep the work from growing with documents times items, and neither changes a tile.
+Seeds that many items share, such as a template's, are taken as matched instead of being joined.
+And an item is tiled only against those stretches of a document that its seeds cover.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from kinledger.llm.arrays import (
     SortedKeys,
     distinct,
+    offsets_of,
     owners,
     ranges,
     run_offsets,
@@ -36,11 +41,13 @@ from kinledger.sources.scratch import materialize
 BLOCK_BYTES = 8 * 2**20
 # A task goes through about this many matches of a document's seed with an item's at a time.
 SEED_MATCHES = 2**20
+# A seed with more places than this in a block is kept out of the join wherever that loses nothing.
+COMMON_SEED_PLACES = 32
 
 _TILE_FIELDS = ["doc_word", "item_word", "words"]
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in _TILE_FIELDS]))
 _LEAK_SCHEMA = (
-    f"key {ROW_KEY_TYPE}, item_id bigint, coverage double, "
+    f"key {ROW_KEY_TYPE}, n_items bigint, item_id bigint, coverage double, "
     "tiles array<struct<doc_word: bigint, item_word: bigint, words: bigint>>"
 )
 
@@ -64,7 +71,7 @@ def contamination_report(
         _find_leaks(docs, benchmark, min_match, min_coverage)
         .distinct()
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), best.alias("best"))
+        .agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     )
     keyed = docs.select(row_key(docs).alias("key"))
     return keyed.join(materialize(per_document), "key", "left").select(
@@ -140,17 +147,27 @@ def _longest_match(doc: _Marked, item: _Marked, shortest: int, longest: int) ->
 class _SeedIndex:
     """A block of benchmark items, with the places of each distinct seed among their words."""
 
-    def __init__(self, items: pa.Table, min_match: int):
-        self.item_ids, self.min_match = items["item_id"].combine_chunks(), min_match
-        self.words = plain_words(items["text"].combine_chunks())
-        starts, hashes = self._seeds_of(self.words)
+    def __init__(self, items: pa.Table, min_match: int, min_coverage: float):
+        self.min_match, self.min_coverage = min_match, min_coverage
+        self.item_ids = items["item_id"].combine_chunks()
+        words = plain_words(items["text"].combine_chunks())
+        self._words, self._firsts, self._lengths = words.hashes, words.offsets, words.counts
+        self._item_at = owners(self._lengths).astype(np.int32)
+        starts, hashes = self._seeds_of(words)
+        waived = self._waived(starts, hashes)
+        gains = _gains(starts[waived], min_match)
+        self._credit = np.bincount(self._item_at[starts[waived]], gains, len(items))
+        starts, hashes = np.delete(starts, waived), np.delete(hashes, waived)
         order = np.argsort(hashes)
         self._places, self._offsets = starts[order], run_offsets(hashes[order])
         self._seeds = SortedKeys(hashes[order][self._offsets[:-1]])
-        self._item_at = owners(self.words.counts).astype(np.int32)
 
-    def candidates(self, docs: Words, min_coverage: float) -> Iterator[tuple[int, int]]:
-        """The documents and items whose shared seeds cover enough of the item."""
+    def words_of(self, item: int) -> np.ndarray:
+        """The hashes of an item's words."""
+        return self._words[self._firsts[item] : self._firsts[item + 1]]
+
+    def candidates(self, docs: Words) -> Iterator[tuple[int, int]]:
+        """The documents and items, in order, whose shared seeds may cover enough of the item."""
         starts, hashes = self._seeds_of(docs)
         found, seeds = self._seeds.find(hashes)
         stride = len(self._item_at) + 1
@@ -162,33 +179,73 @@ class _SeedIndex:
             places = self._places[ranges(self._offsets[seeds[rows]], matches[rows])]
             joined = np.sort(np.repeat(holders[rows], matches[rows]) * stride + places)
             doc, item = joined // stride, self._item_at[joined % stride]
-            gained = np.minimum(np.diff(joined, append=joined[-1] + self.min_match), self.min_match)
             pairs = run_offsets(doc, item)
             doc, item = doc[pairs[:-1]], item[pairs[:-1]]
-            enough = sums(gained, pairs) / self.words.counts[item] >= min_coverage
+            covered = sums(_gains(joined, self.min_match), pairs) + self._credit[item]
+            enough = covered / self._lengths[item] >= self.min_coverage
             yield from zip(doc[enough].tolist(), item[enough].tolist(), strict=True)
 
     def _seeds_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         starts = ranges(words.offsets[:-1], np.maximum(words.counts - self.min_match + 1, 0))
         return starts, KarpRabin(words.hashes).of(starts, self.min_match)
 
+    def _waived(self, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """As many of each item's common seeds as cover too little of it to make a leak alone."""
+        _, seeds, places = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(places[seeds] > COMMON_SEED_PLACES)
+        items = self._item_at[starts[common]]
+        running, firsts = offsets_of(_gains(starts[common], self.min_match)), run_offsets(items)
+        covered = running[1:] - running[firsts[:-1]].repeat(np.diff(firsts))
+        return common[covered / self._lengths[items] < self.min_coverage]
+
+
+class _Document:
+    """A word sequence with its seeds sorted, so that tiling an item does not go through it all."""
+
+    def __init__(self, words: np.ndarray, min_match: int):
+        self._words, self._min_match = words, min_match
+        seeds = self._seeds_of(words)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """``greedy_tiles`` of the whole document, from the stretches that share a seed."""
+        wanted = distinct(self._seeds_of(item))
+        low, high = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        starts = np.sort(self._starts[ranges(low, high - low)])
+        gains = _gains(starts, self._min_match)
+        places = ranges(starts + self._min_match - gains, gains)
+        # A zero, which stands for no word, keeps a tile from running across what is left out.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        excerpt, places = np.insert(self._words[places], gaps, 0), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(excerpt, item, self._min_match)
+        return [(int(places[here]), there, length) for here, there, length in tiles]
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        return KarpRabin(words).of(np.arange(len(words) - self._min_match + 1), self._min_match)
+
+
+def _gains(starts: np.ndarray, min_match: int) -> np.ndarray:
+    """For seeds in order of their starts, how many words each adds to those before it."""
+    return np.minimum(np.diff(starts, prepend=-min_match), min_match)
+
 
 def _find_leaks(
     docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
 ) -> DataFrame:
-    """A stored row for each document and each item that it covers."""
+    """A stored row for each document and each ``block`` in which it covers an item."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A tile needs at least one word, and coverage lies above 0 and up to 1")
     texts, leaks = docs.select(row_key(docs).alias("key"), text_of(docs)), None
-    for items in _blocks(benchmark):
-        tile = partial(_tile_batches, _SeedIndex(items, min_match), min_coverage)
-        found = materialize(texts.mapInArrow(tile, _LEAK_SCHEMA))
+    for block, items in enumerate(_blocks(benchmark)):
+        tile = partial(_tile_batches, _SeedIndex(items, min_match, min_coverage))
+        found = materialize(texts.mapInArrow(tile, _LEAK_SCHEMA)).withColumn("block", F.lit(block))
         leaks = found if leaks is None else leaks.union(found)
     return leaks
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, hashed into ever more blocks until each one is small enough."""
+    """The distinct items, in order of id, hashed into ever more blocks until each is small."""
     items = benchmark.select(id_of(benchmark, "item_id"), text_of(benchmark)).distinct()
     size, count = F.octet_length("text") + 8, 1
     while True:
@@ -199,28 +256,38 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
             break
         count = count * heaviest // BLOCK_BYTES + 1
     for number in range(count):
-        yield items.where(block == number).toArrow()
+        order = [("item_id", "ascending"), ("text", "ascending")]
+        yield items.where(block == number).toArrow().sort_by(order, null_placement="at_start")
 
 
-def _tile_batches(
-    index: _SeedIndex, min_coverage: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    item_words = [index.words.hashes[a:b] for a, b in pairwise(index.words.offsets)]
+def _tile_batches(index: _SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each contaminated document, the number of items it covers and the first of the best."""
     for batch in text_slices(batches):
         words, leaks = plain_words(batch["text"]), []
-        for doc, item in index.candidates(words, min_coverage):
-            doc_words = words.hashes[words.offsets[doc] : words.offsets[doc + 1]]
-            tiles = greedy_tiles(doc_words, item_words[item], index.min_match)
-            coverage = sum(length for _, _, length in tiles) / len(item_words[item])
-            if coverage >= min_coverage:
-                leaks.append((doc, item, coverage, tiles))
+        for doc, pairs in groupby(index.candidates(words), itemgetter(0)):
+            hashes = words.hashes[words.offsets[doc] : words.offsets[doc + 1]]
+            if covered := list(_covered(index, hashes, map(itemgetter(1), pairs))):
+                leaks.append((doc, len(covered), *max(covered, key=itemgetter(1))))
         if leaks:
-            docs, items, coverages, tilings = map(list, zip(*leaks, strict=True))
+            docs, counts, items, coverages, tilings = map(list, zip(*leaks, strict=True))
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(docs),
+                    "n_items": counts,
                     "item_id": index.item_ids.take(items),
                     "coverage": coverages,
                     "tiles": pa.array(tilings, _TILES),
                 }
             )
+
+
+def _covered(
+    index: _SeedIndex, words: np.ndarray, items: Iterator[int]
+) -> Iterator[tuple[int, float, list[tuple[int, int, int]]]]:
+    """The number, the coverage and the tiles of each of the items that these words cover enough."""
+    document = _Document(words, index.min_match)
+    for item in items:
+        tiles = document.tiles(index.words_of(item))
+        coverage = sum(length for _, _, length in tiles) / len(index.words_of(item))
+        if coverage >= index.min_coverage:
+            yield item, coverage, tiles

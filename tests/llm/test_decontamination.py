@@ -4,10 +4,13 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from kinledger.llm import decontamination
 from kinledger.llm.arrays import mix
 from kinledger.llm.decontamination import contamination_report, drop_contaminated, greedy_tiles
+from kinledger.llm.words import plain_words
 from tests.llm.made_up import ODD_DOCS, documents, prose, with_clashes
 from tests.made_up import frame
 from tests.support import assert_same_rows, dicts_of, rows_of
@@ -65,6 +68,54 @@ def test_coverage_decides_whatever_the_blocks_and_odd_rows(spark, monkeypatch):
     assert_same_rows(rows_of(kept), rows_of(documents(spark, clean)))
 
 
+@pytest.mark.parametrize("common_places, min_match, min_coverage", [(0, 2, 0.9), (2, 3, 0.5)])
+def test_the_report_is_that_of_tiling_every_pair_whole(
+    spark, monkeypatch, common_places, min_match, min_coverage
+):
+    monkeypatch.setattr(decontamination, "COMMON_SEED_PLACES", common_places)
+    draw = random.Random(min_match)
+    docs = [draw.choices(range(7), k=draw.randint(0, 60)) for _ in range(80)]
+    items = [draw.choices(range(5), k=draw.randint(8, 16)) for _ in range(20)]
+    expected = []
+    for doc_id, doc in enumerate(docs):
+        tilings = [tiles_by_search(doc, item, min_match) for item in items]
+        shares = [sum(n for *_, n in tiles) / len(item) for tiles, item in zip(tilings, items)]
+        best, count = shares.index(max(shares)), sum(share >= min_coverage for share in shares)
+        if count:
+            expected.append((doc_id, count, best, shares[best], tilings[best]))
+
+    def spelled(sequences):
+        return [(n, " ".join(f"w{word}" for word in words)) for n, words in enumerate(sequences)]
+
+    tables = documents(spark, spelled(docs)), benchmark(spark, spelled(items))
+    report = contamination_report(*tables, min_match, min_coverage).where("contaminated")
+    found = rows_of(report.drop("contaminated"))
+    assert 0 < len(expected) < len(docs)
+    assert_same_rows([(*row, [(*t.values(),) for t in tiles]) for *row, tiles in found], expected)
+
+
+def test_a_template_of_all_items_is_joined_to_none_of_them():
+    texts = [f"{passage(0, 9)} {passage(20 * n, 20 * n + 11)}" for n in range(1, 101)]
+    index = decontamination._SeedIndex(pa.table({"item_id": range(100), "text": texts}), 4, 0.5)
+    assert np.diff(index._offsets).max() == 1
+    docs = pa.array([passage(0, 9), f"{passage(147, 151)} and {passage(0, 6)}"])
+    assert list(index.candidates(plain_words(docs))) == [(1, 6)]
+
+
+def test_a_copy_of_the_whole_benchmark_is_not_gone_through_for_each_item(monkeypatch):
+    texts, lengths = [passage(20 * n, 20 * n + 20) for n in range(300)], []
+
+    def watched(doc, item, min_match):
+        lengths.append(len(doc))
+        return greedy_tiles(doc, item, min_match)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", watched)
+    index = decontamination._SeedIndex(pa.table({"item_id": range(300), "text": texts}), 4, 0.5)
+    dump = pa.record_batch({"key": [1], "text": ["\n".join(texts)]})
+    [found] = decontamination._tile_batches(index, [dump])
+    assert found["n_items"].to_pylist() == [300] and lengths == [20] * 300
+
+
 def test_one_run_of_a_document_covers_a_repetitive_item_only_once(spark):
     items = benchmark(spark, [(1, f"{passage(0, 5)} " * 4)])
     assert drop_contaminated(documents(spark, [(1, passage(0, 5))]), items).count() == 1
