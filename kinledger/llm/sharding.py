@@ -6,7 +6,8 @@ exact bytes between them over all partitions, and the next probes longer prefixe
 splitter is still too far off. The documents themselves are then exchanged once.
 
 The same counts tell how many rows lie below each boundary. So a shard is sorted and numbered
-in several ranges at once, and need not fit into a task.
+in several ranges at once, and need not fit into a task. Repeats of one row that would overfill a
+range, such as empty texts without an id, are first given keys of their own.
 """
 
 import math
@@ -63,13 +64,20 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ranges = RANGES_PER_TASK * shuffle_width(docs)
-    with scratch_scope(docs.sparkSession):
-        keys = materialize(docs.select(_key(docs).alias("key"), record_size(docs).alias("size")))
-        buckets, first_ranks = _find_splitters(keys, shards, tolerance, ranges)
-    range_keys, range_ranks = _sort_ranges(buckets, ranges)
+
+    def histogram(rows: DataFrame) -> tuple[list[_Bucket], list[int]]:
+        with scratch_scope(docs.sparkSession):
+            keys = materialize(rows.select("key", "size"))
+            return _find_splitters(keys, shards, tolerance, ranges)
 
     carried = {f"column_{number}": name for number, name in enumerate(docs.columns)}
-    keyed = docs.select("*", _key(docs)).toDF(*carried, "key")
+    keyed = docs.select("*", _key(docs), record_size(docs)).toDF(*carried, "key", "size")
+    buckets, first_ranks = histogram(keyed)
+    if crowded := _overfull(buckets, ranges):
+        keyed = _told_apart(keyed, [bucket.low for bucket in crowded])
+        buckets, first_ranks = histogram(keyed)
+    range_keys, range_ranks = _sort_ranges(buckets, ranges)
+
     position = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     ranked = keyed.withColumn("range", _interval(F.col("key"), range_keys, "string")).withColumn(
         "rank", F.get(constant(range_ranks, "array<bigint>"), "range") + position
@@ -89,7 +97,25 @@ def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0
 
 def _key(docs: DataFrame) -> Column:
     parts = F.coalesce(docs["text"].cast("string"), F.lit("")), docs["doc_id"]
-    return F.concat(*[F.lpad(F.hex(F.xxhash64(part)), 16, "0") for part in parts])
+    return F.concat(*map(_hex_hash, parts))
+
+
+def _hex_hash(value: Column) -> Column:
+    return F.lpad(F.hex(F.xxhash64(value)), 16, "0")
+
+
+def _told_apart(keyed: DataFrame, keys: list[str]) -> DataFrame:
+    """Lengthen these keys differently in each row. The rows are stored, so that retries agree."""
+    is_crowded = F.col("key").isin(keys)
+    longer = F.concat("key", _hex_hash(F.monotonically_increasing_id()))
+    repeats = materialize(keyed.where(is_crowded).withColumn("key", longer))
+    return keyed.where(~is_crowded).union(repeats)
+
+
+def _overfull(buckets: list[_Bucket], ranges: int) -> list[_Bucket]:
+    """The buckets with more rows than two even ranges have."""
+    allowed = max(2 * sum(b.rows for b in buckets) / ranges, 16)
+    return [b for b in buckets if b.rows > allowed]
 
 
 def _find_splitters(
@@ -99,12 +125,12 @@ def _find_splitters(
     buckets = _count(keys, _probe_digits(1))
     if not buckets:
         return [], [0]
-    total, rows = sum(b.size for b in buckets), sum(b.rows for b in buckets)
+    total = sum(b.size for b in buckets)
     slack = max(tolerance * total / shards, max(b.largest for b in buckets) / 2)
     while True:
         bytes_below = [0, *accumulate(b.size for b in buckets)]
         rows_below = [0, *accumulate(b.rows for b in buckets)]
-        coarse = {b for b in buckets if b.rows > max(2 * rows / ranges, 16) and b.low != b.high}
+        coarse = {b for b in _overfull(buckets, ranges) if b.low != b.high}
         first_ranks = []
         for target in (total * shard / shards for shard in range(shards)):
             at = bisect_right(bytes_below, target) - 1

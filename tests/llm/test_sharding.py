@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinledger.llm import sharding
 from kinledger.llm.sharding import assign_shards, write_shards
@@ -39,6 +40,16 @@ def test_bytes_are_even_to_within_one_document(spark, monkeypatch, crowd):
     assert all(abs(loads[shard] - loads.total() / 7) <= largest for shard in range(7))
 
 
+def test_repeats_of_one_row_are_spread_over_the_tasks(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = VARIED[:400] + [(None, None)] * 3_600
+    placed = assign_shards(documents(unmerged, rows), 3)
+    checked(placed, rows)
+    per_task = Counter(rows_of(placed.select(F.spark_partition_id(), F.isnull("slot"))))
+    assert max(per_task.values()) < len(rows) / 3
+
+
 def test_equal_texts_stay_together_and_the_layout_does_not_matter(spark):
     docs = documents(spark, VARIED)
     placed = checked(assign_shards(docs, 24, tolerance=0.01), VARIED)
