@@ -24,7 +24,6 @@ from kinledger.operators.cleansing import cleanse
 from kinledger.operators.increments import MAX_LABELS_IN_FILTER, unseen_batches
 from kinledger.operators.master_index import MasterIndex
 from kinledger.operators.master_rows import as_base_rows, as_version_rows, highest_id, is_base_row
-from kinledger.operators.matching import rule_hits, rule_keys
 from kinledger.operators.numbering import distinct_with_ordinal, with_position
 from kinledger.operators.skew import lookup
 from kinledger.operators.succession import Succession
@@ -140,7 +139,6 @@ class MasterLoader:
     def _new_rows(self, records: DataFrame) -> DataFrame:
         """The base and version rows of records whose ``node`` is their position in the load."""
         load_date, index = self.clock(), MasterIndex(self.warehouse.master, self.rules)
-        index.catch_up()
         founders = records.withColumn("entityid", F.col("node") + self._last_id())
         matches = self._match_stored(records, index)
         origins = index.founding_values(matches.select("entityid"))
@@ -165,6 +163,4 @@ class MasterLoader:
         """``node, entityid`` for each record and stored entity that it matches."""
         if not self.warehouse.master.parts():
             return empty_frame(records.sparkSession, "node bigint, entityid bigint")
-        keys = rule_keys(records, self.rules, ["node"])
-        hits = rule_hits(keys, index.stored_keys(keys), ["node"])
-        return materialize(hits.select("node", "entityid").distinct())
+        return materialize(index.matches(records))

@@ -4,6 +4,9 @@ Both are kept in sorted tables beside the master, so that a load reads only the
 pages, that can hold its keys and its entities. The newest master parts are read directly until
 they outgrow one task, and are then indexed together under the number of the last. An index part
 is derived from finished master parts and appears whole, so no stop can leave it wrong.
+
+A load that is large beside the master would read the whole index anyway. It scans the master
+instead, and leaves the indexing to the next small load.
 """
 
 import hashlib
@@ -12,15 +15,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kinledger.operators.master_rows import founding_rows, stored_founding_values
-from kinledger.operators.matching import rule_keys
-from kinledger.operators.skew import sifted
+from kinledger.operators.matching import rule_hits, rule_keys
+from kinledger.operators.shared_keys import bulk_hits
+from kinledger.operators.skew import sifted, sifted_by_ids
 from kinledger.rules import Rules
 from kinledger.schema import FOUNDING_COLUMNS, schema_of
+from kinledger.sources.inputs import with_row_ids
 from kinledger.sources.scratch import materialize
 from kinledger.sources.sizes import fits_one_task
 from kinledger.sources.sorted_table import SortedTable
 from kinledger.sources.tables import AppendTable
 
+# A load is small if it has at most this many records, or at most this share of the master's rows.
+SMALL_LOAD_RECORDS = 1_000
+SMALL_LOAD_SHARE = 0.01
+
 
 class MasterIndex:
     """The index of a warehouse's master. Each set of rules has keys of its own."""
@@ -41,6 +50,17 @@ class MasterIndex:
             ["entityid"],
         )
 
+    def matches(self, records: DataFrame) -> DataFrame:
+        """``node, entityid`` for each record and stored entity that it matches."""
+        master, count = self._master.read(), records.count()
+        if count <= SMALL_LOAD_RECORDS or count <= SMALL_LOAD_SHARE * master.count():
+            self.catch_up()
+            keys = rule_keys(records, self._rules, ["node"])
+            hits = rule_hits(keys, self.stored_keys(keys), ["node"])
+        else:
+            hits = bulk_hits(records, with_row_ids(master), self._rules, ["node"], ["entityid"])
+        return hits.select("node", "entityid").distinct()
+
     def catch_up(self) -> None:
         """Index the master parts that have become too large to be read by every load."""
         self._extend(self.keys, lambda rows: rule_keys(rows, self._rules, ["entityid"]).distinct())
@@ -59,6 +79,8 @@ class MasterIndex:
         stored = self._not_in(self.founders).select(self.founders.schema.names)
         if self.founders.parts():
             stored = sifted(self.founders.around(entities).union(stored), entities)
+        else:
+            stored = sifted_by_ids(stored, entities)
         return stored_founding_values(stored)
 
     def _not_in(self, index: SortedTable) -> DataFrame:

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinledger.sources.scratch import materialize
 from kinledger.sources.sizes import (
     fits_broadcast,
     fits_one_task,
@@ -206,6 +207,33 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
 
+def sifted_by_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Like ``sifted`` for one integer column, of which many more fit if they lie close together."""
+    marked = _marked(rows, ids)
+    return rows if marked is None else marked.where("_is_listed").select(rows.columns)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose value in an integer column is not among ``ids``, if possible unshuffled."""
+    marked = _marked(rows, ids)
+    if marked is None:
+        return rows.join(ids.distinct(), ids.columns, "left_anti").select(rows.columns)
+    return marked.where("NOT _is_listed").select(rows.columns)
+
+
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame | None:
+    """Add ``_is_listed`` from a bitmap of the ids; None if rows are few or the bitmap too large."""
+    if fits_one_task(rows):
+        return None
+    [name] = ids.columns
+    word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int(`{name}` & 63))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    if not within_broadcast_limit(bitmap := materialize(bitmap)):
+        return None
+    joined = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return joined.withColumn("_is_listed", F.nvl(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0)
+
+
 def with_group_totals(
     rows: DataFrame, on: Sequence[str], row_id: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:

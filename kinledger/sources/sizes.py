@@ -63,6 +63,12 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     return max(1, min(math.ceil(input_bytes(rows) / bytes_per_task), shuffle_width(rows)))
 
 
+def tasks_for_rows(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks, in whole waves over the cores, keep to ``rows_per_task``. A job counts."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows.count() / rows_per_task / cores), 1)
+
+
 def dealt_out(rows: DataFrame) -> DataFrame:
     """Spread rows that a single task may be reading, ahead of costly work on each of them."""
     tasks = task_count(rows, bytes_per_task=2**20)

@@ -25,6 +25,8 @@ from kinledger.sources.landing import (
     stream_lines,
     stream_published,
 )
+from kinledger.sources.scratch import materialize
+from kinledger.sources.sizes import fits_one_task
 from kinledger.sources.tables import AppendTable
 from kinledger.streaming.triggers import for_each_trigger
 
@@ -116,5 +118,9 @@ def _load(loader: MasterLoader, folder: str, rows: DataFrame, trigger_no: int) -
     late = AppendTable(rows.sparkSession, f"{folder}/late_rows", FEED_SCHEMA)
     known = warehouse.staging.read().select(RECORD_KEY).union(late.read().select(RECORD_KEY))
     listed = filter_by_keys(rows, warehouse.ledger.read(), ["id"])
+    if not fits_one_task(known):
+        # Keys alone show which batches bring nothing new, and their rows are never shuffled.
+        with_news = not_yet_stored(listed.select(RECORD_KEY), known).select("batch").distinct()
+        listed = filter_by_keys(rows, materialize(with_news), ["id"])
     late.append(not_yet_stored(listed, known), trigger_no)
     loader.load(rows)

@@ -15,7 +15,9 @@ from kinledger.operators import (
     crowds,
     fuzzy_names,
     increments,
+    master_index,
     pair_patterns,
+    shared_keys,
     similar_records,
     skew,
     traversal,
@@ -43,7 +45,9 @@ def treat_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(crowds, "CROWDED_FOR_PAIRING", 2)
     patch.setattr(fuzzy_names, "LARGE_BLOCK", 2)
     patch.setattr(increments, "MAX_LABELS_IN_FILTER", 2)
+    patch.setattr(master_index, "SMALL_LOAD_RECORDS", 20)
     patch.setattr(pair_patterns, "MAX_COMPARED_GROUP", 4)
+    patch.setattr(shared_keys, "MAX_KEYS_PER_VALUE", 256)
     patch.setattr(similar_records, "CROWDED_BUCKET", 4)
     patch.setattr(traversal, "MAX_CLUSTER_IN_TASK", 6)
 
