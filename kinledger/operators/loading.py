@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_date_now
 from kinledger.functions.dial_plans import DialPlans
+from kinledger.operators.chained_versions import chained_versions
 from kinledger.operators.cleansing import cleanse
 from kinledger.operators.increments import MAX_LABELS_IN_FILTER, unseen_batches
 from kinledger.operators.master_index import MasterIndex
@@ -139,7 +140,8 @@ class MasterLoader:
     def _new_rows(self, records: DataFrame) -> DataFrame:
         """The base and version rows of records whose ``node`` is their position in the load."""
         load_date, index = self.clock(), MasterIndex(self.warehouse.master, self.rules)
-        founders = records.withColumn("entityid", F.col("node") + self._last_id())
+        last_id = self._last_id()
+        founders = records.withColumn("entityid", F.col("node") + last_id)
         matches = self._match_stored(records, index)
         origins = index.founding_values(matches.select("entityid"))
         if self.only_unmatched_found:
@@ -150,11 +152,11 @@ class MasterLoader:
             if self.only_unmatched_found:
                 founders = founders.join(succession.successors(), "node", "left_anti")
             inherited = succession.inherited(matches.union(founders.select(matches.columns)))
-            matches = materialize(matches.union(inherited).distinct())
-            origins = origins.union(as_base_rows(founders, load_date).select(origins.columns))
-
-        versions = lookup(matches, records, ["node"], ["entityid"])
-        versions = lookup(versions, origins, ["entityid"], ["node"])
+            matches = matches.union(inherited).distinct()
+            versions = chained_versions(matches, records, origins, last_id)
+        else:
+            versions = lookup(matches, records, ["node"], ["entityid"])
+            versions = lookup(versions, origins, ["entityid"], ["node"])
         return as_base_rows(founders, load_date).unionByName(
             as_version_rows(versions, F.col("entityid"), load_date)
         )

@@ -44,6 +44,11 @@ def founding_values() -> dict[str, Column]:
     return {name: F.col(field) for name, field in ORIGINAL_COLUMNS.items()} | composite_values()
 
 
+def entity_ref() -> Column:
+    """The name that a record gives the entity it founds."""
+    return F.concat_ws("/", "batch", "id")
+
+
 def founder_fields() -> dict[str, Column]:
     """What a master row tells of its founder: all fields, or just those of the original columns."""
     remembered = {field: F.col(original) for original, field in ORIGINAL_COLUMNS.items()}
@@ -76,7 +81,7 @@ def as_base_rows(records: DataFrame, load_date: str) -> DataFrame:
             **founding_values(),
             **_audit_values(load_date, None),
             "source_id": F.col("id"),
-            "entity_ref": F.concat_ws("/", "batch", "id"),
+            "entity_ref": entity_ref(),
             "id": F.col("entityid"),
             "relatedid": F.lit(BASE_ROW).cast("bigint"),
         }

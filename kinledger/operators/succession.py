@@ -59,8 +59,11 @@ class Succession:
         held = lookup(placed, self._givers, ["node"], ["entityid"]).groupBy("group", "entityid")
         known = fresh = materialize(held.agg(F.min("turn").alias("since")))
         while True:
+            leading_on = crossings
+            if not fits_one_task(crossings):
+                leading_on = sifted(crossings, fresh.select("group"))
             offered = (
-                pair_join(fresh, crossings, ["group"], ["entityid"], ["onward", "turn"])
+                pair_join(fresh, leading_on, ["group"], ["entityid"], ["onward", "turn"])
                 .where("turn > since")
                 .groupBy(F.col("onward").alias("group"), "entityid")
                 .agg(F.min("turn").alias("since"))

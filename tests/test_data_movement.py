@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from kinledger.functions.packing import packed, unpack
-from kinledger.operators import master_index
+from kinledger.operators import master_index, skew
 from kinledger.operators.increments import not_yet_stored
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
 from kinledger.streaming.consumers import consume_feed
 from tests.made_up import batch, feed_frame, frame, record, write_tables
 from tests.support import assert_same_rows, rows_of
-from tests.test_loading import CHAIN, placements, start_loader
+from tests.test_loading import ADA, CHAIN, placements, start_loader
 
 
 def shuffles_of(rows: DataFrame) -> list[set[str]]:
@@ -83,3 +83,21 @@ def test_a_redelivery_shuffles_only_batches_with_late_records(spark, plans, tmp_
     assert_same_rows(compared, [(batch(40), 1), (batch(40), 9)])
     late = spark.read.parquet(f"{tmp_path}/again/late_rows")
     assert rows_of(late, "batch", "id") == [(batch(40), 9)]
+
+
+@pytest.mark.parametrize("piece_rows", [4, 1_000])
+def test_chained_versions_meet_their_founders(
+    spark, plans, tmp_path, shuffled, monkeypatch, piece_rows
+):
+    monkeypatch.setattr(skew, "PIECE_ROWS", piece_rows)
+    loader = start_loader(spark, plans, tmp_path, batch_by_batch=True)
+    feed = [record(turn, 1, **ADA | {"last_name": f"Name {turn}"}) for turn in range(5)]
+    loader.stage(feed_frame(spark, feed))
+    shuffled.clear()
+    loader.finish_staged()
+    assert "home" in shuffled and "county" not in shuffled
+
+    founders = [("40", ADA["last_name"]), *[(f"{batch(n)}/1", f"Name {n}") for n in range(5)]]
+    expected = [(f"Name {turn}", *each) for turn in range(5) for each in founders[: turn + 1]]
+    versions = loader.warehouse.master.read([1]).where("comparestatus = '0'")
+    assert_same_rows(rows_of(versions, "last_name", "entity_ref", "originallastname"), expected)
