@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_time
-from kinledger.operators.timeline import last_row, timed_rows
+from kinledger.functions.packing import pack, unpack
+from kinledger.operators.timeline import timed_rows
 from kinledger.schema import TEXT_FIELDS, USER_FIELDS, schema_of
 
 # ``outcome`` is what merging the newest record did to the account's stored row.
@@ -13,19 +14,22 @@ ACCOUNT_SCHEMA = schema_of(USER_FIELDS).add("updated_at", "timestamp").add("outc
 
 def accounts_in_master(master: DataFrame) -> DataFrame:
     """Each account as the master last saw it."""
-    latest = timed_rows(master).dropna(subset="userid").groupBy("userid").agg(last_row())
-    fields = [f"last.{name}" for name in USER_FIELDS]
-    return latest.selectExpr(*fields, "last.loaded_at AS updated_at", "'kept' AS outcome")
+    latest = _last_per_account(timed_rows(master), "loaded_at")
+    return latest.selectExpr(*USER_FIELDS, "loaded_at AS updated_at", "'kept' AS outcome")
 
 
 def newest_records(feed: DataFrame) -> DataFrame:
     """Each account's last record, with the time of its batch as ``updated_at``."""
-    return (
-        feed.where(F.col("userid").isNotNull() & batch_time(F.col("batch")).isNotNull())
-        .groupBy("userid")
-        .agg(F.max(F.struct("batch", "id", *TEXT_FIELDS)).alias("record"))
-        .select("userid", "record.*", batch_time(F.col("record.batch")).alias("updated_at"))
-    )
+    sent_at = batch_time(F.col("batch"))
+    newest = _last_per_account(feed.where(sent_at.isNotNull()), "batch", "id")
+    return newest.withColumn("updated_at", sent_at)
+
+
+def _last_per_account(rows: DataFrame, *order: str) -> DataFrame:
+    """``userid``, ``order`` and the text fields of each account's greatest row in those columns."""
+    accounts = pack(rows.dropna(subset="userid"), "texts", TEXT_FIELDS).groupBy("userid")
+    latest = accounts.agg(F.max(F.struct(*order, "texts")).alias("last"))
+    return unpack(latest.select("userid", "last.*"), "texts", TEXT_FIELDS)
 
 
 def merged_accounts(accounts: DataFrame, newest: DataFrame) -> DataFrame:

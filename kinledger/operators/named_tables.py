@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinledger.functions.dates import load_time
 from kinledger.operators.accounts import (
     ACCOUNT_SCHEMA,
     accounts_in_master,
@@ -13,7 +14,7 @@ from kinledger.operators.accounts import (
 )
 from kinledger.operators.timeline import current_entities
 from kinledger.schema import USER_FIELDS, schema_of
-from kinledger.sources.scratch import materialize, scratch_scope
+from kinledger.sources.scratch import scratch_scope
 from kinledger.sources.tables import SnapshotTable
 from kinledger.sources.warehouse import TAKEN_OVER, Warehouse
 
@@ -64,21 +65,16 @@ class NamedTables:
 
     def _view(self, loads: range) -> DataFrame:
         """Merge the loads' rows into the view, or start over if they are not strictly later."""
-        stored, added = self.current_view.read(), current_entities(self._master_rows(loads))
+        stored, added = self.current_view.read(), self._master_rows(loads)
         if not self.current_view.parts():
-            return added
-        added = materialize(added)
-        earliest = added.agg(F.min("first_loaded")).scalar()
+            return current_entities(added)
+        dates = added.select("load_date").distinct()
+        earliest = dates.agg(F.min(load_time(F.col("load_date")))).scalar()
         overlapping = stored.where(F.col("last_loaded") >= earliest)
-        if not overlapping.join(added, "entityid", "left_semi").isEmpty():
+        touched = added.select("entityid").distinct()
+        if not overlapping.join(touched, "entityid", "left_semi").isEmpty():
             return current_entities(self._master_rows(range(loads.stop)))
-        before = stored.selectExpr("entityid", "first_loaded AS since", "loads AS earlier_loads")
-        totals = {
-            "first_loaded": F.coalesce("since", "first_loaded"),
-            "loads": F.expr("loads + nvl(earlier_loads, 0)"),
-        }
-        changed = added.join(before, "entityid", "left").withColumns(totals).select(stored.columns)
-        return stored.join(added.select("entityid"), "entityid", "left_anti").union(changed)
+        return current_entities(added, earlier=stored)
 
     def _accounts(self, loads: range) -> DataFrame:
         """Merge the loads' records into the accounts, which start from the rows taken over."""

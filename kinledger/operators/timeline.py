@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dates import batch_time, load_time
+from kinledger.functions.packing import packed, unpack
 from kinledger.functions.text import has_text
 from kinledger.operators.ordered import MAX, Ordering, SlicedOrdering, in_ordered_groups
 from kinledger.operators.totals import stacked
-from kinledger.schema import USER_FIELDS
+from kinledger.schema import TEXT_FIELDS, USER_FIELDS
 
 GOLDEN_FIELDS = ["first_name", "last_name", "dob", "email", "mobilephone", "landline"]
 ADDRESS_FIELDS = ["address1", "postcode", "city"]
@@ -29,18 +30,31 @@ def last_row() -> Column:
     return F.max(F.struct("loaded_at", *USER_FIELDS)).alias("last")
 
 
-def current_entities(master: DataFrame) -> DataFrame:
-    """Each entity's latest user fields, with ``first_loaded``, ``last_loaded`` and ``loads``."""
-    per_load = timed_rows(master).groupBy("entityid", "loaded_at").agg(last_row())
-    totals = {
-        "first_loaded": F.min("loaded_at"),
-        "last_loaded": F.max("loaded_at"),
-        "loads": F.count("*"),
-    }
-    entities = per_load.groupBy("entityid").agg(
-        F.max("last").alias("last"), *[total.alias(name) for name, total in totals.items()]
+def current_entities(master: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each entity's latest user fields, with ``first_loaded``, ``last_loaded`` and ``loads``.
+
+    ``earlier`` is such a result for strictly earlier loads, to which those of ``master`` are added.
+    It takes one shuffle, in which an entity has one packed row and one time for each of its loads.
+    """
+
+    def state(time: str) -> Column:
+        texts = packed(TEXT_FIELDS).alias("texts")
+        return F.struct(F.col(time).alias("last_loaded"), "userid", texts).alias("state")
+
+    first_loaded = F.col("loaded_at").alias("first_loaded")
+    states = timed_rows(master).select(
+        "entityid", state("loaded_at"), first_loaded, F.lit(0).alias("loads"), "loaded_at"
+    )
+    if earlier is not None:
+        carried = earlier.select("entityid", state("last_loaded"), "first_loaded", "loads")
+        states = stacked(states, carried)
+    entities = states.groupBy("entityid").agg(
+        F.max("state").alias("last"),
+        F.min("first_loaded").alias("first_loaded"),
+        (F.sum("loads") + F.size(F.collect_set("loaded_at"))).alias("loads"),
     )
-    return entities.select("entityid", *[f"last.{name}" for name in USER_FIELDS], *totals)
+    entities = unpack(entities.select("*", "last.*"), "texts", TEXT_FIELDS)
+    return entities.select("entityid", *USER_FIELDS, "first_loaded", "last_loaded", "loads")
 
 
 def batch_timeline(ledger: DataFrame, loads: DataFrame) -> DataFrame:

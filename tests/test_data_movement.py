@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from kinledger.functions.packing import packed, unpack
 from kinledger.operators import master_index, skew
 from kinledger.operators.increments import not_yet_stored
+from kinledger.operators.timeline import current_entities
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
 from kinledger.streaming.consumers import consume_feed
-from tests.made_up import batch, feed_frame, frame, record, write_tables
+from tests.made_up import base_row, batch, feed_frame, frame, master_frame, record, write_tables
 from tests.support import assert_same_rows, rows_of
 from tests.test_loading import ADA, CHAIN, placements, start_loader
 
@@ -101,3 +102,17 @@ def test_chained_versions_meet_their_founders(
     expected = [(f"Name {turn}", *each) for turn in range(5) for each in founders[: turn + 1]]
     versions = loader.warehouse.master.read([1]).where("comparestatus = '0'")
     assert_same_rows(rows_of(versions, "last_name", "entity_ref", "originallastname"), expected)
+
+
+def test_the_current_view_takes_in_later_loads_with_one_shuffle(spark):
+    def loaded(entityid: int, day: int, **fields) -> dict:
+        return base_row(entityid, **fields) | {"load_date": f"01-0{day}-2025 00:00:00"}
+
+    earlier = [loaded(1, 1), loaded(1, 2, city="Z"), loaded(2, 2, city="")]
+    later = [loaded(1, 3, city="A"), loaded(1, 3), loaded(3, 3), loaded(3, 4, city="B")]
+    stored = spark.createDataFrame(current_entities(master_frame(spark, earlier)).toArrow())
+    view = current_entities(master_frame(spark, later), stored)
+    assert len(shuffles_of(view)) == 1
+    expected = [(1, "A", 3), (2, "", 1), (3, "B", 2)]
+    assert_same_rows(rows_of(view, "entityid", "city", "loads"), expected)
+    assert_same_rows(rows_of(view), rows_of(current_entities(master_frame(spark, earlier + later))))
