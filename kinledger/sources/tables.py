@@ -25,6 +25,9 @@ PART = "part"
 # A table that can merge its parts starts to do so at this many.
 MAX_PARTS = 8
 
+# Most columns hold names and addresses, on which a dictionary costs time and saves little.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": False}
+
 # Headed CSV that keeps every character of a value: quotes are doubled and nothing is trimmed.
 CSV_OPTIONS = {
     "header": True,
@@ -72,7 +75,7 @@ class PartedTable:
         return part
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder)
 
     def _scan(self, parts: Sequence[int]) -> DataFrame:
         if not parts:

@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -14,6 +15,7 @@ from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.timeline import current_entities
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
+from kinledger.sources.tables import AppendTable
 from kinledger.streaming.consumers import consume_feed
 from tests.made_up import base_row, batch, feed_frame, frame, master_frame, record, write_tables
 from tests.support import assert_same_rows, rows_of
@@ -116,3 +118,12 @@ def test_the_current_view_takes_in_later_loads_with_one_shuffle(spark):
     expected = [(1, "A", 3), (2, "", 1), (3, "B", 2)]
     assert_same_rows(rows_of(view, "entityid", "city", "loads"), expected)
     assert_same_rows(rows_of(view), rows_of(current_entities(master_frame(spark, earlier + later))))
+
+
+def test_a_table_takes_less_room_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(5_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text")
+    rows.write.parquet(f"{tmp_path}/plain")
+    AppendTable(spark, f"{tmp_path}/table", "id bigint, text string").append(rows)
+    table, plain = (next((tmp_path / name).rglob("*.parquet")) for name in ("table", "plain"))
+    assert table.stat().st_size < 0.7 * plain.stat().st_size
+    assert pq.ParquetFile(table).read().to_pylist() == pq.ParquetFile(plain).read().to_pylist()
