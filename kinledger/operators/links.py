@@ -13,15 +13,24 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.keys import bit
 from kinledger.operators.matching import KEY
+from kinledger.operators.shared_keys import with_key_totals
 from kinledger.operators.skew import with_group_totals
+from kinledger.rules import Rules
 
 # Masks are 64 bits wide, so a node leads at most this many groups.
 _GROUPS_PER_HUB = 64
 
 
-def star_edges(keys: DataFrame) -> DataFrame:
-    """``node, hub``: an edge to the least node of each key. It connects what the links do."""
-    with_hub = with_group_totals(keys, KEY, ["node"], {"hub": F.min("node")})
+def star_edges(rows: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """``node, hub``: an edge to the least node of each key. It connects what the links do.
+
+    ``rows`` have the fields that ``rules`` compare, or without rules are keys already.
+    """
+    hub = {"hub": F.min("node")}
+    if rules is None:
+        with_hub = with_group_totals(rows, KEY, ["node"], hub)
+    else:
+        with_hub = with_key_totals(rows, rules, ["node"], hub)
     return with_hub.where("node != hub").select("node", "hub").distinct()
 
 

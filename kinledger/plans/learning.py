@@ -12,7 +12,6 @@ from kinledger.learning.rule_search import choose_rules, rule_quality
 from kinledger.operators.cleansing import clean_records
 from kinledger.operators.links import star_edges
 from kinledger.operators.master_rows import FOUNDER_ORDER, founder_fields, is_base_row
-from kinledger.operators.matching import rule_keys
 from kinledger.operators.record_graph import RecordGraph
 from kinledger.operators.skew import as_side, lookup
 from kinledger.schema import IDENTITY_FIELDS
@@ -78,7 +77,7 @@ def learned_customer_clusters(
     shared = graph.clusters.where("cluster_size > 1").selectExpr("node", "string(root) AS cluster")
     records = materialize(comparable_form(graph.records.join(shared, "node")))
     within_cluster = {name: ["cluster", *fields] for name, fields in learned.items()}
-    persons = graph.cluster_by(star_edges(rule_keys(records, within_cluster, ["node"]))).selectExpr(
+    persons = graph.cluster_by(star_edges(records, within_cluster)).selectExpr(
         "node", "root_batch AS person_batch", "root_id AS person_id", "cluster_size AS person_size"
     )
     assignment = graph.clusters.join(persons, "node").drop("node", "root", "cluster_size")

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from kinledger.functions.packing import packed, unpack
-from kinledger.operators import master_index, skew
+from kinledger.operators import master_index, shared_keys, skew
 from kinledger.operators.increments import not_yet_stored
+from kinledger.operators.links import star_edges
+from kinledger.operators.matching import rule_keys
 from kinledger.operators.timeline import current_entities
+from kinledger.rules import ALL_RULES
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
 from kinledger.sources.tables import AppendTable
@@ -127,3 +130,24 @@ def test_a_table_takes_less_room_than_plain_parquet(spark, tmp_path):
     table, plain = (next((tmp_path / name).rglob("*.parquet")) for name in ("table", "plain"))
     assert table.stat().st_size < 0.7 * plain.stat().st_size
     assert pq.ParquetFile(table).read().to_pylist() == pq.ParquetFile(plain).read().to_pylist()
+
+
+def neighbours() -> list[dict]:
+    """Made-up records that agree in many combinations of fields, most of them in the first name."""
+    values = product(["Ada", "Ada", "Ada", "Bo", None], ["Q1", "Q2", None], ["a@b.example", None])
+    return [
+        record(0, n, **ADA | {"first_name": name, "postcode": code, "email": email})
+        for n, (name, code, email) in enumerate(values)
+    ]
+
+
+@pytest.mark.parametrize("has_hot_value", [False, True])
+def test_edges_by_many_rules_shuffle_keys_for_hot_values_only(spark, monkeypatch, has_hot_value):
+    rows = feed_frame(spark, neighbours()).withColumnRenamed("id", "node")
+    expected = rows_of(star_edges(rule_keys(rows, ALL_RULES, ["node"])))
+    monkeypatch.setattr(sizes, "ONE_TASK_BYTES", -1)
+    if has_hot_value:
+        monkeypatch.setattr(shared_keys, "MAX_KEYS_PER_VALUE", 12 * len(ALL_RULES))
+    edges = star_edges(rows, ALL_RULES)
+    assert any("key" in columns for columns in shuffles_of(edges)) == has_hot_value
+    assert_same_rows(rows_of(edges), expected)
