@@ -6,7 +6,7 @@ as it has members, where listing its links would take the square of that.
 The input of these functions has a numeric ``node`` and is unique in node, rule and key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,13 @@ def star_edges(rows: DataFrame, rules: Rules | None = None) -> DataFrame:
     return with_hub.where("node != hub").select("node", "hub").distinct()
 
 
-def link_groups(keys: DataFrame, totals: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per ``node`` and ``group`` of two or more nodes that it belongs to.
+def link_groups(
+    rows: DataFrame,
+    rules: Rules,
+    keep: Sequence[str] = (),
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per ``node`` and ``group`` of two or more nodes that it belongs to, with ``keep``.
 
     A group has a ``size``, its least node as ``hub``, and any further ``totals``. Keys with
     exactly the same members, as true duplicates have, form one group with a mask of ``rules``.
@@ -46,7 +51,7 @@ def link_groups(keys: DataFrame, totals: Mapping[str, Column] | None = None) ->
         "member_digest": F.bit_xor(F.xxhash64("node")),
         **(totals or {}),
     }
-    shared = with_group_totals(keys, KEY, ["node"], described).where("size > 1")
+    shared = with_key_totals(rows, rules, ["node", *keep], described).where("size > 1")
     return (
         shared.groupBy([name for name in shared.columns if name not in KEY])
         .agg(

@@ -11,7 +11,7 @@ from kinledger.functions.keys import bit
 from kinledger.operators.cleansing import cleanse, records_to_cleanse
 from kinledger.operators.components import connected_components, with_component
 from kinledger.operators.links import link_groups
-from kinledger.operators.matching import each_rule_no, rule_keys
+from kinledger.operators.matching import each_rule_no
 from kinledger.operators.numbering import ORDINAL, distinct_with_ordinal
 from kinledger.operators.pair_patterns import count_linked_pairs
 from kinledger.operators.skew import as_side, lookup, with_group_totals
@@ -44,7 +44,7 @@ class RecordGraph:
     @cached_property
     def groups(self) -> DataFrame:
         """Each node's memberships of link groups."""
-        return materialize(link_groups(rule_keys(self.records, self.rules, ["node"])))
+        return materialize(link_groups(self.records, self.rules))
 
     @cached_property
     def clusters(self) -> DataFrame:

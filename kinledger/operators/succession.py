@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.operators.links import link_groups
-from kinledger.operators.matching import rule_keys
 from kinledger.operators.skew import lookup, pair_join, sifted
 from kinledger.rules import Rules
 from kinledger.sources.scratch import materialize
@@ -39,8 +38,8 @@ class Succession:
     @classmethod
     def by_turn(cls, rows: DataFrame, rules: Rules) -> "Succession":
         """The links among rows that each have a ``node`` of their own and a ``turn``."""
-        keys = rule_keys(rows, rules, ["node", "turn"])
-        groups = link_groups(keys, {"first_turn": F.min("turn"), "last_turn": F.max("turn")})
+        span = {"first_turn": F.min("turn"), "last_turn": F.max("turn")}
+        groups = link_groups(rows, rules, ["turn"], span)
         return cls(materialize(groups.where("first_turn < last_turn")))
 
     def successors(self) -> DataFrame:

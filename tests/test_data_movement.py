@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from kinledger.functions.packing import packed, unpack
 from kinledger.operators import master_index, shared_keys, skew
 from kinledger.operators.increments import not_yet_stored
-from kinledger.operators.links import star_edges
+from kinledger.operators.links import link_groups, star_edges
 from kinledger.operators.matching import rule_keys
 from kinledger.operators.timeline import current_entities
 from kinledger.rules import ALL_RULES
@@ -151,3 +151,12 @@ def test_edges_by_many_rules_shuffle_keys_for_hot_values_only(spark, monkeypatch
     edges = star_edges(rows, ALL_RULES)
     assert any("key" in columns for columns in shuffles_of(edges)) == has_hot_value
     assert_same_rows(rows_of(edges), expected)
+
+
+def test_link_groups_of_a_large_table_form_without_shuffling_keys(spark, monkeypatch):
+    rows = feed_frame(spark, neighbours()).withColumnRenamed("id", "node")
+    expected = rows_of(link_groups(rows, ALL_RULES))
+    monkeypatch.setattr(sizes, "ONE_TASK_BYTES", -1)
+    groups = link_groups(rows, ALL_RULES)
+    assert not any("key" in columns for columns in shuffles_of(groups))
+    assert_same_rows(rows_of(groups), expected)
