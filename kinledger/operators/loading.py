@@ -26,7 +26,7 @@ from kinledger.operators.increments import MAX_LABELS_IN_FILTER, unseen_batches
 from kinledger.operators.master_index import MasterIndex
 from kinledger.operators.master_rows import as_base_rows, as_version_rows, highest_id, is_base_row
 from kinledger.operators.numbering import distinct_with_ordinal, with_position
-from kinledger.operators.skew import lookup
+from kinledger.operators.skew import lookup, without_ids
 from kinledger.operators.succession import Succession
 from kinledger.rules import STANDARD_RULES, Rules
 from kinledger.sources.scratch import materialize, scratch_scope
@@ -145,12 +145,12 @@ class MasterLoader:
         matches = self._match_stored(records, index)
         origins = index.founding_values(matches.select("entityid"))
         if self.only_unmatched_found:
-            founders = founders.join(matches.select("node").distinct(), "node", "left_anti")
+            founders = without_ids(founders, matches.select("node"))
 
         succession = Succession.among(records, self.rules) if self.batch_by_batch else None
         if succession is not None:
             if self.only_unmatched_found:
-                founders = founders.join(succession.successors(), "node", "left_anti")
+                founders = without_ids(founders, succession.successors())
             inherited = succession.inherited(matches.union(founders.select(matches.columns)))
             matches = matches.union(inherited).distinct()
             versions = chained_versions(matches, records, origins, last_id)

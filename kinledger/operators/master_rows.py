@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.keys import all_present, least_row
+from kinledger.functions.packing import packed, unpack
 from kinledger.schema import (
     BASE_ROW,
     COMPOSITE_COLUMNS,
@@ -64,9 +65,10 @@ def founding_rows(master: DataFrame) -> DataFrame:
     In a sound master all rows of an entity agree. Where they do not, the base row wins and
     then the least values, with nulls last, so that the choice never depends on row order.
     """
-    columns = [*FOUNDER_ORDER, "entity_ref"]
-    chosen = master.groupBy("entityid").agg(least_row(columns).alias("chosen"))
-    return chosen.selectExpr("entityid", *[f"chosen.{name}" for name in columns])
+    texts = [*FOUNDING_COLUMNS, "entity_ref"]
+    entities = master.withColumn("texts", packed(texts, nulls_last=True)).groupBy("entityid")
+    chosen = entities.agg(least_row(["relatedid", "texts"]).alias("chosen"))
+    return unpack(chosen.select("entityid", "chosen.relatedid", "chosen.texts"), "texts", texts)
 
 
 def stored_founding_values(master: DataFrame) -> DataFrame:

@@ -160,3 +160,15 @@ def test_link_groups_of_a_large_table_form_without_shuffling_keys(spark, monkeyp
     groups = link_groups(rows, ALL_RULES)
     assert not any("key" in columns for columns in shuffles_of(groups))
     assert_same_rows(rows_of(groups), expected)
+
+
+def test_a_merge_finds_its_founders_without_shuffling_them(spark, plans, tmp_path, shuffled):
+    loader = start_loader(spark, plans, tmp_path, only_unmatched_found=True)
+    loader.load(feed_frame(spark, CHAIN[:2]))
+    expected = [(batch(20), 1, "40", "0"), (batch(20), 2, f"{batch(20)}/2", None)]
+    assert_same_rows([row[:4] for row in placements(loader)], expected)
+
+    listed, others = [-(2**63), -1, 0, 63, 2**63 - 1], [-64, 1, 64, 127, None]
+    rows, ids = (frame(spark, "id bigint", zip(each)) for each in (listed + others, listed * 2))
+    assert not shuffles_of(rest := skew.without_ids(rows, ids))
+    assert_same_rows(rows_of(rest), zip(others))
