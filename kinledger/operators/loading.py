@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from kinledger.functions.dates import load_date_now
 from kinledger.functions.dial_plans import DialPlans
+from kinledger.functions.packing import pack, unpack
 from kinledger.operators.chained_versions import chained_versions
 from kinledger.operators.cleansing import cleanse
 from kinledger.operators.increments import MAX_LABELS_IN_FILTER, unseen_batches
 from kinledger.operators.master_index import MasterIndex
 from kinledger.operators.master_rows import as_base_rows, as_version_rows, highest_id, is_base_row
 from kinledger.operators.numbering import distinct_with_ordinal, with_position
-from kinledger.operators.skew import lookup, without_ids
+from kinledger.operators.skew import lookup, sifted_by_ids, without_ids
 from kinledger.operators.succession import Succession
 from kinledger.rules import STANDARD_RULES, Rules
+from kinledger.schema import TEXT_FIELDS
 from kinledger.sources.scratch import materialize, scratch_scope
 from kinledger.sources.tables import empty_frame
 from kinledger.sources.warehouse import TAKEN_OVER, Warehouse
@@ -155,8 +157,10 @@ class MasterLoader:
             matches = matches.union(inherited).distinct()
             versions = chained_versions(matches, records, origins, last_id)
         else:
-            versions = lookup(matches, records, ["node"], ["entityid"])
+            matched = pack(sifted_by_ids(records, matches.select("node")), "record", TEXT_FIELDS)
+            versions = lookup(matches, matched, ["node"], ["entityid"])
             versions = lookup(versions, origins, ["entityid"], ["node"])
+            versions = unpack(versions, "record", TEXT_FIELDS)
         return as_base_rows(founders, load_date).unionByName(
             as_version_rows(versions, F.col("entityid"), load_date)
         )

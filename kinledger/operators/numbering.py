@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.literals import constant
+from kinledger.functions.packing import moved_packed
 from kinledger.operators.skew import oversized_keys
 from kinledger.sources.scratch import materialize
 
@@ -35,8 +36,11 @@ def distinct_with_ordinal(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     sampled = rows.select(*order, F.monotonically_increasing_id().alias(ORDINAL))
     if hot := oversized_keys(sampled, order, [ORDINAL]):
         rows = hot.without(rows).unionByName(hot.only(rows).distinct())
-    in_order = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
-    return in_order.withColumn(ORDINAL, F.monotonically_increasing_id())
+
+    def in_order(copies: DataFrame) -> DataFrame:
+        return copies.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+
+    return moved_packed(rows, order, in_order).withColumn(ORDINAL, F.monotonically_increasing_id())
 
 
 def with_position(stored: DataFrame, name: str, after: int = 0) -> DataFrame:

@@ -172,3 +172,10 @@ def test_a_merge_finds_its_founders_without_shuffling_them(spark, plans, tmp_pat
     rows, ids = (frame(spark, "id bigint", zip(each)) for each in (listed + others, listed * 2))
     assert not shuffles_of(rest := skew.without_ids(rows, ids))
     assert_same_rows(rows_of(rest), zip(others))
+
+
+def test_a_load_shuffles_its_records_only_in_packed_form(spark, plans, tmp_path, shuffled):
+    loader = start_loader(spark, plans, tmp_path)
+    loader.load(feed_frame(spark, CHAIN * 2))
+    assert "node" in shuffled and not shuffled & ADA.keys()
+    assert len(placements(loader)) == len(CHAIN) + 1
