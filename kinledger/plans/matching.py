@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinledger.functions.contacts import clean_email
 from kinledger.functions.dates import load_date_now
 from kinledger.functions.keys import VALUE_COLUMNS, bit, names_in
+from kinledger.functions.packing import pack, unpack
 from kinledger.functions.text import folded
 from kinledger.operators.cleansing import clean_records, distinct_records
 from kinledger.operators.common_keys import match_by_rare_keys, score_by_rarity
@@ -25,7 +26,8 @@ from kinledger.operators.matching import (
     unmatched_records,
     with_rule_names,
 )
-from kinledger.operators.skew import lookup, pair_join, pairs_sharing
+from kinledger.operators.shared_keys import bulk_hits
+from kinledger.operators.skew import lookup, pairs_sharing
 from kinledger.rules import (
     FOUR_OF_FIVE_RULES,
     MINIMAL_RULES,
@@ -39,6 +41,7 @@ from kinledger.schema import (
     IDENTITY_FIELDS,
     MASTER_COLUMNS,
     RECORD_KEY,
+    TEXT_FIELDS,
 )
 from kinledger.sources.inputs import ROW_ID, Inputs
 from kinledger.sources.scratch import materialize, work_folder
@@ -197,17 +200,20 @@ def score_matches_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_rows_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full evidence trail: a version row for each rule and master row that a record matches.
 
-    Only keys are matched. The wide columns of both sides are attached to the hits afterwards.
+    Only keys are matched. The wide columns of both sides are attached afterwards, once for each
+    record and master row, and only then repeated for the rules that fired between them.
     """
     inputs, rules = Inputs(spark, data_dir), STANDARD_RULES
-    records = materialize(clean_records(inputs.feed, inputs.plans))
+    records = clean_records(inputs.feed, inputs.plans)
+    records = materialize(records.withColumn("node", F.monotonically_increasing_id()))
     master = inputs.master_with_row_ids
-    keys, stored_keys = rule_keys(records, rules, RECORD_KEY), rule_keys(master, rules, ROW_ID)
-    hits = pair_join(keys, stored_keys, KEY, RECORD_KEY, ROW_ID)
-    hits = materialize(hits.select("rule_no", *RECORD_KEY, *ROW_ID))
+    hits = bulk_hits(records, master, rules, RECORD_KEY, ROW_ID).groupBy(*RECORD_KEY, *ROW_ID)
+    pairs = materialize(hits.agg(F.collect_list("rule_no").alias("fired")))
 
     matched_rows = master.selectExpr(*ROW_ID, "id AS matched_id", "entityid", *FOUNDING_COLUMNS)
-    evidence = lookup(lookup(hits, records, RECORD_KEY, ROW_ID), matched_rows, ROW_ID, RECORD_KEY)
+    pairs = lookup(pairs, pack(records.drop("node"), "record", TEXT_FIELDS), RECORD_KEY, ROW_ID)
+    pairs = unpack(lookup(pairs, matched_rows, ROW_ID, RECORD_KEY), "record", TEXT_FIELDS)
+    evidence = pairs.withColumn("rule_no", F.explode("fired"))
     versions = as_version_rows(evidence, F.col("matched_id"), load_date_now())
     return versions.select(rule_name(rules), "batch", "source_id", *MASTER_COLUMNS)
 

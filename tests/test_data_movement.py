@@ -15,6 +15,7 @@ from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.links import link_groups, star_edges
 from kinledger.operators.matching import rule_keys
 from kinledger.operators.timeline import current_entities
+from kinledger.plans.matching import version_rows_per_rule
 from kinledger.rules import ALL_RULES
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
@@ -22,7 +23,7 @@ from kinledger.sources.tables import AppendTable
 from kinledger.streaming.consumers import consume_feed
 from tests.made_up import base_row, batch, feed_frame, frame, master_frame, record, write_tables
 from tests.support import assert_same_rows, rows_of
-from tests.test_loading import ADA, CHAIN, placements, start_loader
+from tests.test_loading import ADA, CHAIN, STORED, placements, start_loader
 
 
 def shuffles_of(rows: DataFrame) -> list[set[str]]:
@@ -179,3 +180,11 @@ def test_a_load_shuffles_its_records_only_in_packed_form(spark, plans, tmp_path,
     loader.load(feed_frame(spark, CHAIN * 2))
     assert "node" in shuffled and not shuffled & ADA.keys()
     assert len(placements(loader)) == len(CHAIN) + 1
+
+
+def test_the_evidence_trail_is_repeated_per_rule_only_after_its_shuffles(spark, tmp_path):
+    data_dir = write_tables(tmp_path, user_feed=[record(0, 1, **ADA)], user_master=[STORED] * 2)
+    trail = version_rows_per_rule(spark, data_dir)
+    assert not any("rule_no" in columns for columns in shuffles_of(trail))
+    expected = [(rule, ADA["city"]) for rule in STANDARD_RULES if rule != "M8"] * 2
+    assert_same_rows(rows_of(trail, "rule_name", "city"), expected)
