@@ -7,6 +7,7 @@ factor per pass (Bögeholz, Brand and Todor, "In-database connected component an
 A component is never gathered in one place: a giant one is spread like any other edges.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from kinledger.operators.in_task import contract_edges
 from kinledger.operators.skew import lookup
 from kinledger.sources.scratch import materialize
-from kinledger.sources.sizes import task_count
+from kinledger.sources.sizes import input_bytes, task_count
 
 # A task contracts this many edges at a time, in about 200 MB.
 EDGES_PER_CHUNK = 2_000_000
 # A task gets at least this much of the stored edges. Fewer cuts leave fewer links to follow.
 MIN_TASK_BYTES = 4 * 2**20
+# It gets at most this much, however few partitions the session's shuffles have.
+MAX_TASK_BYTES = 8 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every ``hub`` that a task gave it, and one of them as its ``component``."""
-    tasks = task_count(edges, MIN_TASK_BYTES)
+    tasks = max(task_count(edges, MIN_TASK_BYTES), math.ceil(input_bytes(edges) / MAX_TASK_BYTES))
     if tasks == 1:
         local = edges.select("node", "hub").coalesce(1)
     else:
@@ -62,5 +65,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     hubs = local.mapInArrow(
         partial(contract_edges, rows=EDGES_PER_CHUNK, seed=seed), "node bigint, hub bigint"
     )
+    if tasks > 1:
+        hubs = hubs.repartition(tasks, "node")
     # A node has one row for each chunk that saw it, so this window is small.
     return hubs.withColumn("component", F.min("hub").over(Window.partitionBy("node"))).distinct()

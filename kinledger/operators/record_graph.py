@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinledger.functions.dial_plans import DialPlans
-from kinledger.functions.keys import bit
+from kinledger.functions.keys import bit, has_all
 from kinledger.operators.cleansing import cleanse, records_to_cleanse
 from kinledger.operators.components import connected_components, with_component
 from kinledger.operators.links import link_groups
@@ -72,17 +72,39 @@ class RecordGraph:
     def clusters_without_each_rule(self) -> DataFrame:
         """``rule_no, cluster_size`` for each cluster of several records if that rule were off.
 
-        One copy of the graph per rule is laid side by side, so a single search serves them all.
+        Links by several rules outlast the loss of any one, so what they connect is first merged
+        into cores. Only the links between cores are laid side by side, in one copy per rule, for
+        a single search that serves all rules.
         """
-        copies = len(self.rules)
+        copies, is_firm = len(self.rules), F.bit_count("rules") > 1
+        links = materialize(_merged_links(self.groups))
+        nodes = self.groups.select("node").distinct()
+        cores = materialize(with_component(nodes, links.where(is_firm).select("node", "hub")))
+        weights = materialize(cores.groupBy(F.col("component").alias("core")).count())
+
+        loose = links.where(~is_firm)
+        for end, other in (("hub", "node"), ("node", "hub")):
+            loose = lookup(loose, cores.withColumnRenamed("node", end), [end], [other])
+            loose = loose.selectExpr(f"component AS {end}", other, "rules")
         edges = (
-            self.groups.where("node != hub")
+            _merged_links(loose)
             .select("*", each_rule_no(self.rules))
             .where(F.col("rules") != bit("rule_no"))
             .selectExpr(*[f"{end} * {copies} + rule_no AS {end}" for end in ("node", "hub")])
         )
-        sizes = connected_components(edges.distinct()).groupBy("component").count()
-        return sizes.selectExpr(f"int(component % {copies}) AS rule_no", "count AS cluster_size")
+        joined = connected_components(edges).selectExpr(
+            f"node div {copies} AS core", f"int(node % {copies}) AS rule_no", "component"
+        )
+        merged = joined.join(weights, "core").groupBy("rule_no", "component")
+        joined_in = joined.groupBy("core").agg(F.bit_or(bit("rule_no")).alias("copies"))
+        alone = (
+            weights.where("count > 1")
+            .join(joined_in, "core", "left")
+            .select("*", each_rule_no(self.rules))
+            .where(F.isnull("copies") | ~has_all(F.col("copies"), bit("rule_no")))
+        )
+        sizes = merged.agg(F.sum("count").alias("cluster_size")).drop("component")
+        return sizes.union(alone.select("rule_no", "count"))
 
     def linked_pairs(self, fields: Sequence[str], per_cluster: bool = False) -> DataFrame:
         """Directly linked pairs counted by their agreement in ``fields``, and by ``root``."""
@@ -94,3 +116,8 @@ class RecordGraph:
         """Add ``<side>_batch`` and ``<side>_id`` for the node in the column ``<side>_node``."""
         names = as_side(self.records.select("node", *RECORD_KEY), side)
         return lookup(rows, names, [f"{side}_node"], row_id)
+
+
+def _merged_links(links: DataFrame) -> DataFrame:
+    """One row per ``node`` and other ``hub``, with the mask of all ``rules`` that link them."""
+    return links.where("node != hub").groupBy("node", "hub").agg(F.bit_or("rules").alias("rules"))

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from kinledger.functions.packing import packed, unpack
-from kinledger.operators import master_index, shared_keys, skew
+from kinledger.operators import components, master_index, record_graph, shared_keys, skew
 from kinledger.operators.increments import not_yet_stored
 from kinledger.operators.links import link_groups, star_edges
 from kinledger.operators.matching import rule_keys
 from kinledger.operators.timeline import current_entities
+from kinledger.plans.clusters import rule_removal_impact
 from kinledger.plans.matching import version_rows_per_rule
-from kinledger.rules import ALL_RULES
+from kinledger.rules import ALL_RULES, STANDARD_RULES
 from kinledger.sources import sizes
 from kinledger.sources.replay import stream_feed
 from kinledger.sources.tables import AppendTable
@@ -188,3 +189,19 @@ def test_the_evidence_trail_is_repeated_per_rule_only_after_its_shuffles(spark,
     assert not any("rule_no" in columns for columns in shuffles_of(trail))
     expected = [(rule, ADA["city"]) for rule in STANDARD_RULES if rule != "M8"] * 2
     assert_same_rows(rows_of(trail, "rule_name", "city"), expected)
+
+
+def test_only_links_that_one_rule_holds_are_copied_per_rule(spark, tmp_path, monkeypatch):
+    feed = [record(0, n, **ADA) for n in range(10)]
+    feed += [record(0, 10, first_name="Ada", username="ada"), record(0, 11)]
+    searched = []
+
+    def noting(edges: DataFrame) -> DataFrame:
+        searched.append(edges.count())
+        return components.connected_components(edges)
+
+    monkeypatch.setattr(record_graph, "connected_components", noting)
+    impact = rule_removal_impact(spark, write_tables(tmp_path, user_feed=feed))
+    expected = [(rule, 3, 2, 10) if rule == "M2" else (rule, 2, 1, 11) for rule in STANDARD_RULES]
+    assert_same_rows(rows_of(impact), expected)
+    assert searched == [len(STANDARD_RULES) - 1]
